@@ -1,0 +1,238 @@
+"""Recommendation lists: by model, by review text, by a blend of both and by popularity.
+
+Every function returns one row per user and `rank`, best `score` first, ties to the lower `asin`.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from shelfrank.functions.numbers import SCORE_DECIMALS, stable
+from shelfrank.models.model import Model
+from shelfrank.models.scoring import pair_score
+from shelfrank.operators.catalog import distinct_ids, product_catalog
+from shelfrank.operators.joins import lookup
+from shelfrank.operators.ordering import number_rows, top_k
+from shelfrank.operators.search import EXACT, DotProduct, SearchSettings, ranked, rerank, search
+from shelfrank.operators.similarity import neighbour_lists
+from shelfrank.operators.tfidf import TextModel
+from shelfrank.runtime import concurrently, local_table, materialize
+
+LIST_LENGTH = 10
+# A blend takes this many entries from either list and gives the model this weight.
+BLEND_DEPTH, MODEL_WEIGHT = 20, 0.7
+# Text recommendations start from this many of a user's likes.
+SEED_LIKES = 5
+SHORTLIST = 500
+# Hardly any user has reviewed this many of the most popular products.
+POPULAR_HEAD = 2000
+
+
+def seen_pairs(train: DataFrame) -> DataFrame:
+    """The (`reviewer_id`, `asin`) of every train review."""
+    return train.select("reviewer_id", "asin").dropna()
+
+
+def rankable(items: DataFrame, train: DataFrame) -> DataFrame:
+    """The rows of `items` whose product is in the catalog."""
+    return items.join(distinct_ids(train, "asin"), "asin", "left_semi")
+
+
+def candidate_counts(users: DataFrame, items: DataFrame, train: DataFrame) -> DataFrame:
+    """How many rankable products each user has seen and may get; one who has seen all may get all."""
+    products = materialize(rankable(items.select("asin"), train))
+    total = products.count()
+    pairs = seen_pairs(train)
+    seen = lookup(pairs.distinct(), products, ["asin"], spread_by=["reviewer_id"], keys_like=pairs)
+    counts = seen.groupBy("reviewer_id").agg(F.count("*").alias("seen_count"))
+    unseen = total - F.col("seen_count")
+    return (
+        users.join(counts, "reviewer_id", "left")
+        .fillna({"seen_count": 0})
+        .select(
+            "user_id",
+            "seen_count",
+            F.when(unseen > 0, unseen).otherwise(total).alias("candidate_count"),
+            (unseen == 0).alias("fallback"),
+        )
+    )
+
+
+def recommend_by_model(
+    model: Model,
+    train: DataFrame,
+    k: int = LIST_LENGTH,
+    exclude_seen: bool = True,
+    also_seen: DataFrame | None = None,
+    settings: SearchSettings = EXACT,
+) -> DataFrame:
+    """The best catalog products for each of the model's users.
+
+    A user has seen the products of their train reviews and of their pairs in `also_seen`. Whoever has seen
+    all gets repeats.
+    """
+    users, products = model.user_vectors(), rankable(model.item_vectors(), train)
+    seen = None
+    if exclude_seen:
+        seen = seen_pairs(train) if also_seen is None else seen_pairs(train).unionByName(also_seen)
+    lists = search(users, products, model.scorer, k, seen=seen, repeat_if_all_seen=True, settings=settings)
+    return ranked(lists)
+
+
+def recommend_in_two_stages(
+    cheap: Model,
+    costly: Model,
+    train: DataFrame,
+    k: int = LIST_LENGTH,
+    shortlist: int = SHORTLIST,
+    settings: SearchSettings = EXACT,
+) -> DataFrame:
+    """Shortlist unseen products by one model (`shortlist_score`), and rank only those by the other."""
+    users, products = cheap.user_vectors(), rankable(cheap.item_vectors(), train).select("asin", "vector")
+    seen = seen_pairs(train)
+    lists = search(users, products, cheap.scorer, shortlist, seen=seen, repeat_if_all_seen=True, settings=settings)
+    queries = lists.select("reviewer_id", F.col("matches.asin").alias("links")).join(
+        costly.user_vectors().select("reviewer_id", "vector").hint("shuffle_hash"), "reviewer_id"
+    )
+    best = ranked(rerank(queries, costly.item_vectors().select("asin", "vector"), costly.scorer, k, settings))
+
+    details = cheap.item_vectors().select("asin", F.col("vector").alias("item_vector"))
+    pairs = lookup(materialize(best), details, ["asin"], spread_by=["reviewer_id"]).join(users, "reviewer_id")
+    first_score = pair_score(cheap.scorer, "vector", "item_vector")
+    return pairs.withColumn("shortlist_score", first_score).drop("vector", "item_vector")
+
+
+def recommend_by_text(
+    text_model: TextModel,
+    train: DataFrame,
+    k: int = LIST_LENGTH,
+    users: DataFrame | None = None,
+    exclude_seen: bool = False,
+    settings: SearchSettings = EXACT,
+) -> DataFrame:
+    """Products whose reviews read like those of a user's best and latest likes, by summed similarity.
+
+    `users`, one row per `reviewer_id`, restricts the lists to these users and adds its columns to them.
+    """
+    likes = train.where(F.col("is_positive") == 1).dropna(subset=["reviewer_id", "asin"])
+    order = [F.desc("overall"), F.desc_nulls_last("unix_review_time"), "row_no"]
+    seeds = top_k(likes, ["reviewer_id"], order, SEED_LIKES).select("reviewer_id", "asin")
+    seeds = materialize(seeds if users is None else seeds.join(users, "reviewer_id"))
+    owner = seeds.drop("asin").columns
+
+    neighbours = neighbour_lists(text_model, of=distinct_ids(seeds, "asin"), settings=settings)
+    scores = (
+        lookup(seeds.withColumnRenamed("asin", "product"), neighbours, ["product"], spread_by=owner)
+        .repartition("reviewer_id")
+        .select(*owner, F.inline("matches"))
+        .groupBy(*owner, "asin")
+        .agg(stable(F.sum("score")).alias("score"))
+    )
+    if exclude_seen:
+        scores = scores.join(seen_pairs(train).distinct(), ["reviewer_id", "asin"], "left_anti")
+    return _best(scores, owner, k).select(*owner, "rank", "asin", "score")
+
+
+def lists_to_blend(model: Model, text_model: TextModel, train: DataFrame) -> list[DataFrame]:
+    """The model list and the text list of each of the model's users, built side by side and materialized."""
+    users = model.user_vectors().drop("vector")
+    return concurrently(
+        train.sparkSession,
+        lambda: materialize(recommend_by_model(model, train, BLEND_DEPTH)),
+        lambda: materialize(recommend_by_text(text_model, train, BLEND_DEPTH, users)),
+    )
+
+
+def blend(
+    by_model: DataFrame,
+    by_text: DataFrame,
+    owner: Sequence[str],
+    k: int = LIST_LENGTH,
+    model_weight: float = MODEL_WEIGHT,
+    rescale: bool = False,
+) -> DataFrame:
+    """Rank by the weighted sum of `ml_score` and `text_score` from the heads of two lists; absent is 0.
+
+    With `rescale`, each user's lists are first stretched to the range 0 to 1.
+    """
+
+    def entries(lists: DataFrame, from_model: bool) -> DataFrame:
+        head = lists.where(F.col("rank") <= BLEND_DEPTH)
+        return head.select(*owner, "asin", "score", F.lit(from_model).alias("from_model"))
+
+    def score_from(side: Column) -> Column:
+        return F.coalesce(F.max(F.when(side, F.col("score"))), F.lit(0.0))
+
+    both = entries(by_model, True).union(entries(by_text, False)).repartition(*owner)
+    if rescale:
+        low, high = (extreme("score").over(Window.partitionBy(*owner, "from_model")) for extreme in (F.min, F.max))
+        both = both.withColumn("score", F.coalesce(F.try_divide(F.col("score") - low, high - low), F.lit(1.0)))
+    sides = both.groupBy(*owner, "asin").agg(
+        score_from(F.col("from_model")).alias("ml_score"), score_from(~F.col("from_model")).alias("text_score")
+    )
+    mixed = model_weight * F.col("ml_score") + round(1 - model_weight, 12) * F.col("text_score")
+    # Weights in tenths add exactly one decimal to unscaled scores.
+    decimals = SCORE_DECIMALS if rescale else SCORE_DECIMALS + 1
+    best = _best(sides.withColumn("score", F.round(mixed, decimals)), owner, k)
+    return best.select(*owner, "rank", "asin", "score", "ml_score", "text_score")
+
+
+def side_by_side(users: DataFrame, lists: dict[str, DataFrame], k: int) -> DataFrame:
+    """Exactly `k` rows per row of `users`, with each named list's asin at that rank, or null."""
+    keys = [*users.columns, "rank"]
+    rows = users.withColumn("rank", F.explode(F.sequence(F.lit(1), F.lit(k))))
+    for name, entries in lists.items():
+        column = entries.where(F.col("rank") <= k).select(*keys, F.col("asin").alias(name))
+        rows = rows.join(column, keys, "left")
+    return rows
+
+
+def most_popular(catalog: DataFrame, count: int) -> list[tuple]:
+    """The (rank, asin, avg_rating, num_reviews) of the `count` most reviewed products."""
+    head = catalog.orderBy(*_popularity()).limit(count).select("asin", "avg_rating", "num_reviews")
+    return [(rank, *row) for rank, row in enumerate(head.collect(), start=1)]
+
+
+def recommend_popular(
+    users: DataFrame, train: DataFrame, k: int = LIST_LENGTH, head_size: int = POPULAR_HEAD
+) -> DataFrame:
+    """The most popular unseen products for each distinct `reviewer_id`. Whoever has seen all gets repeats.
+
+    A bounded head of the popularity order fills nearly every list. The few users who have seen most of it
+    are searched against the whole catalog.
+    """
+    catalog, seen = product_catalog(train), seen_pairs(train)
+    rows = most_popular(catalog, head_size + k)
+    head = local_table(train.sparkSession, rows, "place int, asin string, avg_rating double, num_reviews bigint")
+    taken = seen.join(F.broadcast(head), "asin").groupBy("reviewer_id").agg(F.collect_set("place").alias("taken"))
+
+    def from_head(people: DataFrame) -> DataFrame:
+        gone = F.coalesce("taken", F.array().cast("array<int>"))
+        free = F.slice(F.array_except(F.sequence(F.lit(1), F.size(gone) + k), gone), 1, k)
+        places = people.select("reviewer_id", F.posexplode(free).alias("index", "place"))
+        return places.join(F.broadcast(head), "place").withColumn("rank", F.col("index") + 1)
+
+    columns = ["reviewer_id", "rank", "asin", "avg_rating", "num_reviews"]
+    if len(rows) < head_size + k:
+        return from_head(users.join(taken.where(F.size("taken") < len(rows)), "reviewer_id", "left")).select(columns)
+
+    people = materialize(users.join(taken, "reviewer_id", "left"))
+    well_read = F.coalesce(F.array_size("taken"), F.lit(0)) > head_size
+    lists = from_head(people.where(~well_read)).select(columns)
+    if people.where(well_read).isEmpty():
+        return lists
+    queries = people.where(well_read).select("reviewer_id", F.array(F.lit(0.0)).alias("vector"))
+    products = number_rows(catalog, _popularity(), "place").withColumn("vector", F.array(-1.0 * F.col("place")))
+    deep = search(queries, products, DotProduct(1), k, seen=seen, repeat_if_all_seen=True)
+    return lists.union(ranked(deep).select(columns))
+
+
+def _popularity() -> list[Column]:
+    return [F.desc("num_reviews"), stable("avg_rating").desc(), F.asc("asin")]
+
+
+def _best(scores: DataFrame, owner: Sequence[str], k: int) -> DataFrame:
+    return top_k(scores, owner, [F.desc("score"), "asin"], k)

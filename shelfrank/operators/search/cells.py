@@ -1,0 +1,102 @@
+"""Clusters of similar product vectors, with bounds that tell a query which of them it can skip."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfrank.functions.arrays import row_chunks, sum_rows_by, to_lists, to_matrix
+from shelfrank.operators.search.scorers import DotProduct
+from shelfrank.runtime import materialize
+
+MAX_CELLS = 2048
+SAMPLES_PER_CELL = 32
+REFINEMENTS = 10
+
+
+@dataclass(frozen=True)
+class Cells:
+    """For each cell: its size, its centre under its highest bias, and how far its vectors stray from it."""
+
+    sizes: np.ndarray
+    centres: np.ndarray
+    radii: np.ndarray
+
+    def most_promising(self, scorer: DotProduct, min_products: int) -> Column:
+        """For each query, the cells with the best centres that together hold `min_products`."""
+
+        def choose(queries: np.ndarray, _: np.ndarray) -> np.ndarray:
+            order = np.argsort(-scorer.grid(queries, self.centres), axis=1)
+            held_before = np.cumsum(self.sizes[order], axis=1) - self.sizes[order]
+            chosen = np.empty(order.shape, bool)
+            np.put_along_axis(chosen, order, held_before < min_products, axis=1)
+            return chosen
+
+        return self._route(choose)
+
+    def within_reach(self, scorer: DotProduct, reach: float) -> Column:
+        """For each query, the cells that may hold a product scoring its `floor`.
+
+        By the Cauchy-Schwarz inequality no product beats its cell's centre by more than the cell's radius
+        times the query's length. A `reach` of 1 allows for all of that margin.
+        """
+
+        def choose(queries: np.ndarray, floors: np.ndarray) -> np.ndarray:
+            margin = np.outer(np.linalg.norm(queries[:, 1:], axis=1), reach * self.radii)
+            return scorer.grid(queries, self.centres) + margin >= scorer.lowest_raw(floors)[:, None]
+
+        return self._route(choose)
+
+    def _route(self, choose: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Column:
+        @F.arrow_udf("array<int>")
+        def route(vectors: pa.Array, floors: pa.Array) -> pa.Array:
+            queries = to_matrix(vectors, self.centres.shape[1])
+            lists = []
+            for rows in row_chunks(len(queries), len(self.sizes)):
+                owners, cells = np.nonzero(choose(queries[rows], floors.to_numpy()[rows]) & (self.sizes > 0))
+                lists.append(to_lists(owners, cells.astype(np.int32), rows.stop - rows.start))
+            return pa.concat_arrays(lists)
+
+        return route("vector", "floor")
+
+
+def cluster(products: DataFrame, num_products: int, width: int) -> tuple[DataFrame, Cells]:
+    """Give every product a `cell`. Centres are fitted to a bounded sample; the bounds cover all products."""
+    num_cells = min(math.ceil(math.sqrt(num_products) / 3), MAX_CELLS)
+    sample = products.orderBy(F.xxhash64("asin")).limit(num_cells * SAMPLES_PER_CELL).select("vector")
+    centres = _fit_centres(to_matrix(sample.toArrow()["vector"], width), num_cells)
+
+    @F.arrow_udf("cell int, stray double")
+    def place(vectors: pa.Array) -> pa.Array:
+        matrix = to_matrix(vectors, width)
+        cells = _nearest(matrix, centres)
+        strays = np.linalg.norm((matrix - centres[cells])[:, 1:], axis=1)
+        return pa.StructArray.from_arrays([cells.astype(np.int32), strays], ["cell", "stray"])
+
+    placed = materialize(products.withColumn("place", place("vector")).select(*products.columns, "place.*"))
+    extents = placed.groupBy("cell").agg(F.count("*"), F.max("stray"), F.max(F.col("vector")[0]))
+    cells = Cells(np.zeros(num_cells, int), centres.copy(), np.zeros(num_cells))
+    for cell, size, radius, top_bias in extents.collect():
+        cells.sizes[cell], cells.radii[cell], cells.centres[cell, 0] = size, radius, top_bias
+    return placed.drop("stray"), cells
+
+
+def _fit_centres(sample: np.ndarray, count: int) -> np.ndarray:
+    centres = sample[:count].copy()
+    for _ in range(REFINEMENTS):
+        cells = _nearest(sample, centres)
+        used, sums = sum_rows_by(cells, sample)
+        centres[used] = sums / np.bincount(cells)[used, None]
+    return centres
+
+
+def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    half_squares = np.vecdot(centres, centres) / 2
+    chunks = row_chunks(len(vectors), len(centres))
+    return np.concatenate([np.argmax(vectors[rows] @ centres.T - half_squares, axis=1) for rows in chunks])
