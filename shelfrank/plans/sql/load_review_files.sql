@@ -1,0 +1,2 @@
+-- uses: export_records
+SELECT * EXCLUDE (titles) FROM export_records

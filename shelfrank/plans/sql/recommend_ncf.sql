@@ -1,0 +1,2 @@
+-- uses: ncf_rankings
+SELECT * FROM ncf_rankings WHERE rank <= 10

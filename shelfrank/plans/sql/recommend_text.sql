@@ -1,0 +1,2 @@
+-- uses: text_rankings
+SELECT * FROM text_rankings WHERE rank <= 10

@@ -1,0 +1,2 @@
+-- uses: stratified_split
+SELECT * FROM stratified_split WHERE split = 'train'
