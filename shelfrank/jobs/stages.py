@@ -46,11 +46,15 @@ def run_stages(
     def model() -> Model:
         return load_model(spark, f"{output_dir}/models", model_name)
 
+    def recommend() -> DataFrame:
+        train = only(splits(), "train")
+        return recommend_top_items(model().covering(train), train, output_dir, k)
+
     steps = {
         "preprocess": lambda: preprocess_reviews(spark, reviews_path, processed_dir, synthetic_ids),
         "train": lambda: train_model(splits(), output_dir, shape, settings).history,
         "evaluate": lambda: evaluate_model(splits(), model(), output_dir, keep_unknown=True),
-        "recommend": lambda: recommend_top_items(model(), only(splits(), "train"), output_dir, k),
+        "recommend": recommend,
     }
     for stage in STAGES:
         if stage in stages or not stages:

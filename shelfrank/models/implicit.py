@@ -15,8 +15,8 @@ from shelfrank.runtime import materialize
 
 DIM = 64
 ITERATIONS = 5
-SHRINKAGE = 0.3
-CONFIDENCE = 1.0
+# How much more a like weighs than a missing pair, and the L2 penalty per like; chosen on validation hits.
+CONFIDENCE, SHRINKAGE = 10.0, 2.5
 BLOCK_LIKES = 2_000_000
 
 
@@ -38,11 +38,11 @@ def fit_implicit_factors(train: DataFrame, dim: int = DIM) -> tuple[DataFrame, D
         alpha=CONFIDENCE,
         userCol="user_idx",
         itemCol="item_idx",
-        ratingCol="",
+        ratingCol="liked",
         checkpointInterval=ITERATIONS,
         seed=SEED,
     ).setNumBlocks(count_blocks(train.sparkSession, num_likes, BLOCK_LIKES))
-    fitted = solver.fit(attach(likes, users, items))
+    fitted = solver.fit(attach(likes, users, items).withColumn("liked", F.lit(1.0)))
     return (
         users.join(fitted.userFactors.toDF("user_idx", "factors"), "user_idx").drop("user_idx"),
         items.join(fitted.itemFactors.toDF("item_idx", "factors"), "item_idx").drop("item_idx"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.models.architecture import Architecture, architecture
 from shelfrank.models.network import Network
+from shelfrank.operators.catalog import distinct_ids
 from shelfrank.operators.search import DotProduct, Scorer
 from shelfrank.runtime import collect_fixed
 from shelfrank.sources.files import require_path
@@ -53,6 +54,21 @@ class Model:
         """The same model, restricted to the users whose key is among the distinct `keys`."""
         return replace(self, users=self.users.join(keys, keys.columns, "left_semi"))
 
+    def covering(self, reviews: DataFrame) -> Model:
+        """The same model, with a `blank_embedding` for each user and product of `reviews` that it lacks."""
+
+        def complete(vectors: DataFrame, key: str) -> DataFrame:
+            rows = vectors.join(distinct_ids(reviews, key), key, "full")
+            filled = rows.withColumn("vector", F.coalesce("vector", self.blank_embedding()))
+            return filled.select(*vectors.drop("vector").columns, *embedding_columns(self.shape, "vector"))
+
+        users, items = complete(self.user_vectors(), "reviewer_id"), complete(self.item_vectors(), "asin")
+        return replace(self, users=users, items=items)
+
+    def blank_embedding(self) -> Column:
+        """Zeros: the value that training pulls every embedding towards, and so that of an unseen key."""
+        return F.array_repeat(F.lit(0).cast("float"), self.shape.width)
+
     def _vector(self) -> Column:
         parts = [F.array(name) if name == self.shape.bias_column else name for name in self.shape.columns]
         return F.concat(*parts).alias("vector")

@@ -27,13 +27,13 @@ def score_reviews(reviews: DataFrame, model: Model, keep_unknown: bool = False)
     """Add `model`, `label`, `score`, `predicted` and the model's ids to rows of a split.
 
     Reviews whose user or product has no embedding are left out, or with `keep_unknown` are scored with
-    zeros in its place, which is the value that training pulls every embedding towards.
+    the blank embedding in its place.
     """
     users = model.user_vectors().withColumnRenamed("vector", "user_vector")
     items = model.item_vectors().withColumnRenamed("vector", "item_vector")
     pairs = attach(reviews, users, items, how="left" if keep_unknown else "inner")
-    zeros = F.array_repeat(F.lit(0).cast("float"), model.shape.width)
-    score = pair_score(model.network, F.coalesce("user_vector", zeros), F.coalesce("item_vector", zeros))
+    blank = model.blank_embedding()
+    score = pair_score(model.network, F.coalesce("user_vector", blank), F.coalesce("item_vector", blank))
     return (
         pairs.withColumns({"model": F.lit(model.shape.name), "label": F.col("is_positive"), "score": score})
         .withColumn("predicted", predicts_positive().cast("int"))

@@ -8,7 +8,7 @@ WITH examples AS (
     JOIN user_embeddings u USING (user_id)
     JOIN item_embeddings i USING (item_id)
     JOIN model_layers ON layer_name = 'mf.global'
-    WHERE interaction_type = 'rate' AND rating BETWEEN 1 AND 5
+    WHERE interaction_type = 'rate' AND rating BETWEEN 1 AND 5 AND NOT isnan(rating)
 ), touches AS (
     SELECT 'user' AS kind, user_id AS id, error, [user_bias] || user_vec AS olds, [1] || item_vec AS slopes
     FROM examples

@@ -19,4 +19,4 @@ SELECT file_id, reviewer_id,
     coalesce(age <= 30, false)::INT AS is_recent,
     0.5 * (overall - 1) / 4 + 0.3 * helpfulness_ratio + 0.2 * recency_score AS engagement_score
 FROM filled
-WHERE overall BETWEEN 1 AND 5 AND (review_text IS NOT NULL OR NOT list_contains(titles, 'reviewText'))
+WHERE overall BETWEEN 1 AND 5 AND NOT isnan(overall) AND (review_text IS NOT NULL OR NOT list_contains(titles, 'reviewText'))
