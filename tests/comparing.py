@@ -37,8 +37,8 @@ class Expected:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal column names and types, and equal rows in any order, floats up to rounding."""
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
-    assert _columns(actual) == _columns(expected)
-    assert actual.num_rows == expected.num_rows
+    assert _columns(actual) == _columns(expected), f"{_columns(actual)} instead of {_columns(expected)}"
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert _close(found, wanted), f"{actual.column_names}\n found {found}\nwanted {wanted}"
 
