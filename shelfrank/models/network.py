@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 import numpy as np
 
 from shelfrank.functions.arrays import sigmoid
 from shelfrank.models.architecture import Architecture
 from shelfrank.models.dense import DenseStack
-from shelfrank.operators.search.scorers import Scorer, Screen
+from shelfrank.operators.search.scorers import SCREEN_ERROR, DotProduct, Scorer, Screen
 
 BATCH_NORM_EPSILON = 1e-5
 # This many products' hidden values stay in a core's cache while one user is scored against them.
@@ -86,12 +86,13 @@ class Network(Scorer):
 
     def screen(self, products: np.ndarray) -> Screen:
         """Run the stack in single precision, with its first layer split into a user and a product half."""
+        shallow = DotProduct(1 + self.shape.dim, self.offset.item()).screen(self._shallow_part(products, 1))
         (first, first_bias), *later = self.stack.layers
         product_halves = (products[:, self.deep] @ first[self.shape.dim :]).astype(np.float32)
         largest_half = np.abs(product_halves).max(axis=0, initial=0)
         later_weights = [weights.astype(np.float32) for weights, _ in later]
 
-        def compare(users: np.ndarray, wanted: Sequence[np.ndarray] | None) -> tuple[np.ndarray, np.ndarray]:
+        def compare(users: np.ndarray, wanted: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
             # relu(x + s) = max(x, -s) + s, so what is the same for all products passes the layers only once.
             shifts = [users[:, self.deep] @ first[: self.shape.dim] + first_bias]
             magnitude = largest_half
@@ -100,22 +101,24 @@ class Network(Scorer):
                 shifts.append(shifts[-1] @ weights + bias)
             lows = [(-shift).astype(np.float32) for shift in shifts[:-1]]
 
-            raw = (users[:, self.product] * self.product_weights) @ products[:, self.product].T
-            raw += shifts[-1] + self.offset
-            if self.shape.bias_column:
-                raw += users[:, :1] + products[:, 0]
-            everything = [slice(at, at + CACHED_PRODUCTS) for at in range(0, len(products), CACHED_PRODUCTS)]
-            for user, (logits, *user_lows) in enumerate(zip(raw, *lows)):
-                for columns in everything if wanted is None else [wanted[user]]:
-                    values = product_halves[columns]
+            shallow_raw, error = shallow(self._shallow_part(users, self.product_weights), wanted)
+            raw = shallow_raw + shifts[-1]
+            for start in range(0, raw.shape[1], CACHED_PRODUCTS):
+                columns = slice(start, start + CACHED_PRODUCTS)
+                for user, user_lows in enumerate(zip(*lows)):
+                    values = product_halves[columns if wanted is None else wanted[user, columns]]
                     for low, weights in zip(user_lows, later_weights):
                         values = np.maximum(values, low) @ weights
-                    logits[columns] += values[:, 0]
-            # A sum of n terms is off by at most n rounding errors of the sum of their magnitudes.
-            return raw, magnitude[:, 0] * (sum(self.shape.hidden) + 8) * np.finfo(np.float32).eps
+                    raw[user, columns] += values[:, 0]
+            return raw, error + magnitude[:, 0] * (sum(self.shape.hidden) + 8) * SCREEN_ERROR
 
         return compare
 
+    def _shallow_part(self, embeddings: np.ndarray, weights: np.ndarray | int) -> np.ndarray:
+        """Each embedding's bias, or 0, followed by its weighted vector for the element-wise product."""
+        bias = embeddings[:, 0] if self.shape.bias_column else np.zeros(len(embeddings))
+        return np.column_stack([bias, embeddings[:, self.product] * weights])
+
     def _forward(
         self, users: np.ndarray, items: np.ndarray, rng: np.random.Generator | None
     ) -> tuple[np.ndarray, list[np.ndarray]]:

@@ -4,10 +4,10 @@ Queries and products are DataFrames with a `vector` column; products are identif
 other columns are carried to the result.
 
 * A catalog that fits a fixed byte budget is broadcast, and each task scores its own queries against it.
-* A larger catalog is clustered into cells. A query first visits its most promising cells, which sets the
-  score to beat, and then only those whose upper bound can still beat it. That is exact. With smaller
-  bounds (`reach` below 1) it visits fewer cells and is approximate.
-* A scorer without bounds visits the whole catalog, one bounded tile per task.
+* Of a larger catalog only a head of likely winners is broadcast, which gives every query a score to beat.
+  Similar queries are then grouped, and a group meets only those other products whose upper bound reaches
+  that score. This is exact. With smaller bounds (`reach` below 1) it meets fewer and is approximate.
+* A scorer without bounds meets the whole catalog, one bounded tile per task.
 """
 
 from shelfrank.operators.search.scorers import DotProduct, Scorer

@@ -10,7 +10,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from shelfrank.functions.arrays import places_in_runs, positions_in, row_chunks, to_lists, to_matrix
-from shelfrank.operators.search.scorers import Scorer
+from shelfrank.operators.search.scorers import Scorer, Screen
+
+# A row is folded into this many times `k` lanes. The k-th highest of their peaks is at most its k-th best.
+LANES_PER_PLACE = 16
+
+Cells = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -19,7 +24,7 @@ class Matcher:
 
     A query may have `links`, a list of asins: the products it must not get or, with `links_only`, the only
     ones it may get. The output has the query's `carried` columns and its `matches`, best first, ties to
-    the lower asin.
+    the lower asin. Products are screened in single precision; those that could win get exact scores.
     """
 
     scorer: Scorer
@@ -33,52 +38,61 @@ class Matcher:
         details = {name: block[name].combine_chunks() for name in block.column_names if name != "vector"}
         screen = self.scorer.screen(vectors)
         for batch in batches:
-            queries = to_matrix(batch["vector"], self.scorer.width)
-            floors = batch["floor"].to_numpy()
+            queries, floors = to_matrix(batch["vector"], self.scorer.width), batch["floor"].to_numpy()
             link_rows, link_columns = _locate_links(batch, details["asin"])
-            for rows in row_chunks(len(queries), len(vectors)):
-                size = rows.stop - rows.start
+            for rows in row_chunks(len(queries), len(vectors) // 2):
                 linked = slice(*np.searchsorted(link_rows, [rows.start, rows.stop]))
                 links = (link_rows[linked] - rows.start, link_columns[linked])
-                if self.links_only:
-                    wanted = np.split(links[1], np.searchsorted(links[0], np.arange(1, size)))
-                    screened, error = screen(queries[rows], wanted)
-                    raw = np.full_like(screened, -np.inf)
-                    raw[links] = screened[links]
-                else:
-                    raw, error = screen(queries[rows], None)
-                    raw[links] = -np.inf
-
-                owners, columns, scores = self._best(raw, error, floors[rows], queries[rows], vectors)
+                contenders = self._contenders(screen, queries[rows], floors[rows], links)
+                owners, columns, scores = self._winners(contenders, queries[rows], floors[rows], vectors)
+
                 found = [*(column.take(columns) for column in details.values()), scores]
-                matches = to_lists(owners, pa.StructArray.from_arrays(found, [*details, "score"]), size)
-                yield batch.select(self.carried).slice(rows.start, size).append_column("matches", matches)
+                matches = pa.StructArray.from_arrays(found, [*details, "score"])
+                carried = batch.select(self.carried)[rows]
+                yield carried.append_column("matches", to_lists(owners, matches, len(carried)))
+
+    def _contenders(self, screen: Screen, queries: np.ndarray, floors: np.ndarray, links: Cells) -> Cells:
+        """The query rows and product columns that may be among the best."""
+        if not self.links_only:
+            raw, error = screen(queries, None)
+            raw[links] = -np.inf
+            return self._near_the_top(raw, error, floors)
 
-    def _best(
-        self, raw: np.ndarray, error: np.ndarray, floors: np.ndarray, queries: np.ndarray, products: np.ndarray
+        places = places_in_runs(links[0])
+        allowed = np.full((len(queries), places.max(initial=-1) + 1), -1)
+        allowed[links[0], places] = links[1]
+        raw, error = screen(queries, allowed)
+        raw[allowed < 0] = -np.inf
+        rows, places = self._near_the_top(raw, error, floors)
+        return rows, allowed[rows, places]
+
+    def _near_the_top(self, raw: np.ndarray, error: np.ndarray, floors: np.ndarray) -> Cells:
+        to_beat, width = floors, raw.shape[1]
+        if self.k is not None and self.k < width:
+            lanes = width // max(width // (LANES_PER_PLACE * self.k), 1)
+            peaks = raw[:, : width - width % lanes].reshape(len(raw), -1, lanes).max(axis=1)
+            kth_peak = np.partition(peaks, -self.k, axis=1)[:, -self.k]
+            to_beat = np.maximum(floors, self.scorer.score(kth_peak - error))
+        bar = np.maximum(self.scorer.lowest_raw(to_beat) - error, np.finfo(raw.dtype).min)
+        return np.divmod(np.flatnonzero(raw >= bar.astype(raw.dtype)[:, None]), max(width, 1))
+
+    def _winners(
+        self, contenders: Cells, queries: np.ndarray, floors: np.ndarray, products: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Row, column and score of the winners. Only cells that could win get an exact score and a rank."""
-        to_beat = floors
-        if self.k is not None and self.k < len(products):
-            kth_best = np.partition(raw, -self.k, axis=1)[:, -self.k]
-            to_beat = np.maximum(floors, self.scorer.score(kth_best - error))
-        bar = np.maximum(self.scorer.lowest_raw(to_beat) - error, np.finfo(float).min)
-        rows, columns = np.divmod(np.flatnonzero(raw >= bar[:, None]), max(len(products), 1))
-
-        exact = raw[rows, columns]
-        if error.any():
-            for part in row_chunks(len(rows), self.scorer.width):
-                exact[part] = self.scorer.raw(queries[rows[part]], products[columns[part]])
-        scores = self.scorer.score(exact)
-
-        order = np.lexsort((-scores, rows))
+        """Row, column and exact score of the best contenders, in list order."""
+        rows, columns = contenders
+        scores = np.empty(len(rows))
+        for part in row_chunks(len(rows), 16 * self.scorer.width):
+            scores[part] = self.scorer.score(self.scorer.raw(queries[rows[part]], products[columns[part]]))
+
+        order = np.lexsort((columns, -scores, rows))
         order = order[scores[order] >= floors[rows[order]]]
         if self.k is not None:
             order = order[places_in_runs(rows[order]) < self.k]
         return rows[order], columns[order], scores[order]
 
 
-def _locate_links(batch: pa.RecordBatch, asins: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _locate_links(batch: pa.RecordBatch, asins: pa.Array) -> Cells:
     """The query row and product column of every link that points into the block."""
     if "links" not in batch.column_names:
         return np.empty(0, int), np.empty(0, int)

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import numpy as np
 
 from shelfrank.functions.arrays import sigmoid
 from shelfrank.functions.numbers import SCORE_DECIMALS
 
-# Takes query rows and, optionally, the only products that matter for each. Gives the raw value of every
-# query and product, and for each query how far its values may be off.
-Screen = Callable[[np.ndarray, Sequence[np.ndarray] | None], tuple[np.ndarray, np.ndarray]]
+# Takes query rows and, optionally, a matrix of the only product numbers that matter for each. Gives the
+# raw value of each query with each of those products, and for each query how far its values may be off.
+Screen = Callable[[np.ndarray, np.ndarray | None], tuple[np.ndarray, np.ndarray]]
+
+# In single precision, a sum of n products is off by less than n times this share of their magnitudes.
+SCREEN_ERROR = float(np.finfo(np.float32).eps)
 
 
 class Scorer(ABC):
@@ -54,11 +57,18 @@ class DotProduct(Scorer):
         return np.vecdot(queries[:, 1:], products[:, 1:]) + queries[:, 0] + products[:, 0] + self.offset
 
     def grid(self, queries: np.ndarray, products: np.ndarray) -> np.ndarray:
-        """The raw value of every query with every product."""
-        raw = queries[:, 1:] @ products[:, 1:].T
-        raw += products[:, 0] + self.offset
-        raw += queries[:, :1]
-        return raw
+        """The exact raw value of every query with every product."""
+        return queries[:, 1:] @ products[:, 1:].T + (queries[:, :1] + self.offset) + products[:, 0]
 
     def screen(self, products: np.ndarray) -> Screen:
-        return lambda queries, _: (self.grid(queries, products), np.zeros(len(queries)))
+        """One matrix product, in which each bias meets a constant 1."""
+        right = np.column_stack([np.ones(len(products)), products]).astype(np.float32)
+        largest = np.abs(right).max(axis=0, initial=0)
+
+        def compare(queries: np.ndarray, wanted: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+            left = np.column_stack([queries[:, 0] + self.offset, np.ones(len(queries)), queries[:, 1:]])
+            single = left.astype(np.float32)
+            raw = single @ right.T if wanted is None else np.vecdot(single[:, None], right[wanted])
+            return raw, np.abs(left) @ largest * (self.width + 2) * SCREEN_ERROR
+
+        return compare

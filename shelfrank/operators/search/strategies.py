@@ -2,28 +2,28 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions.arrays import to_matrix
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.ordering import top_k
-from shelfrank.operators.search.cells import cluster
 from shelfrank.operators.search.matching import Matcher
+from shelfrank.operators.search.pivots import fit_pivots, likely_winners, route, standing
 from shelfrank.operators.search.scorers import DotProduct, Scorer
-from shelfrank.operators.search.tiles import match_broadcast, match_in_tiles, matches_schema
+from shelfrank.operators.search.tiles import WHOLE_CATALOG, Grouped, match_broadcast, match_in_tiles, matches_schema
 from shelfrank.runtime import collect_at_most, materialize, shuffle_partitions
 
-# A query's first visit covers this many times `k` products, so that it sets a demanding score to beat.
-FIRST_VISIT_DEPTH = 4
-
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """`broadcast_bytes` bounds the product vectors that are broadcast, `tile_side` the rows of either kind
-    in a tile. `reach` is the share of a cell's worst-case margin that a query allows for; 1 is exact.
+    """`broadcast_bytes` bounds the catalog that is broadcast whole, `tile_side` the rows of either kind in a
+    tile. `reach` is the share of the worst-case margin over its pivot that a query allows for; 1 is exact.
     """
 
     broadcast_bytes: int = 32 << 20
@@ -32,8 +32,8 @@ class SearchSettings:
 
 
 EXACT = SearchSettings()
-# In many dimensions a vector rarely strays from its centre in just the query's direction.
-APPROXIMATE = SearchSettings(broadcast_bytes=0, reach=0.35)
+# In many dimensions a query rarely departs from its pivot in just a product's direction.
+APPROXIMATE = SearchSettings(broadcast_bytes=16 << 20, reach=0.5)
 
 
 def search(
@@ -62,14 +62,15 @@ def search(
         return _search_broadcast(queries, products, block, matcher, seen, repeat_if_all_seen)
 
     if seen is None and k is not None:
-        products = top_k(products, ["vector"], ["asin"], k).drop("rank")  # further copies lose every tie
-    products = materialize(products)
-    num_products = products.count()
-    if seen is not None and repeat_if_all_seen:
-        seen = _without_exhausted(seen, products, num_products)
-    if isinstance(scorer, DotProduct):
-        return _search_cells(queries, products, num_products, matcher, seen, settings)
-    return _search_everywhere(queries, products, num_products, matcher, seen, settings)
+        products = _without_further_copies(products, k)
+    queries, products = materialize(queries), materialize(products)
+    num_queries, num_products = queries.count(), products.count()
+    if seen is not None:
+        seen = _binding_pairs(seen, products, num_products if repeat_if_all_seen else None)
+    if isinstance(scorer, DotProduct) and num_queries:
+        return _search_with_bounds(queries, num_queries, products, matcher, seen, settings)
+    everywhere = Grouped.as_one(queries, num_queries), Grouped.as_one(products, num_products)
+    return _search_everywhere(*everywhere, matcher, seen, settings)
 
 
 def rerank(
@@ -79,13 +80,15 @@ def rerank(
     matcher = Matcher(scorer, k, tuple(queries.drop("vector", "links").columns), links_only=True)
     queries = queries.withColumn("floor", F.lit(float("-inf")))
     block = _collect_if_small(products, scorer, settings)
-    if block is not None:
-        return match_broadcast(queries, block, matcher, matches_schema(queries, products, matcher))
-
-    queries = materialize(queries)
-    links = queries.select(matcher.carried[0], F.explode("links").alias("asin"))
-    wanted = materialize(products.join(links.select("asin").distinct(), "asin"))
-    return _search_everywhere(queries.drop("links"), wanted, wanted.count(), matcher, links, settings)
+    if block is None:
+        queries = materialize(queries)
+        links = queries.select(*matcher.carried, F.explode("links").alias("asin"))
+        products = materialize(products.join(links.select("asin").distinct(), "asin"))
+        block = _collect_if_small(products, scorer, settings)
+        if block is None:
+            everywhere = (Grouped.as_one(rows, rows.count()) for rows in (queries.drop("links"), products))
+            return _search_everywhere(*everywhere, matcher, links, settings)
+    return match_broadcast(queries, block, matcher, matches_schema(queries, products, matcher))
 
 
 def ranked(lists: DataFrame) -> DataFrame:
@@ -107,11 +110,10 @@ def _search_broadcast(
     seen: DataFrame | None,
     repeat_if_all_seen: bool,
 ) -> DataFrame:
-    spark = queries.sparkSession
     owner = matcher.carried if seen is None else seen.drop("asin").columns
-    queries = queries.repartition(shuffle_partitions(spark), *owner)
+    queries = queries.repartition(shuffle_partitions(queries.sparkSession), *owner)
     if seen is not None:
-        in_block = seen.join(F.broadcast(spark.createDataFrame(block.select(["asin"]))), "asin", "left_semi")
+        in_block = seen.join(F.broadcast(_asins_of(block, products)), "asin", "left_semi")
         links = in_block.groupBy(*owner).agg(F.collect_set("asin").alias("links"))
         if repeat_if_all_seen:
             links = links.where(F.size("links") < block.num_rows)
@@ -119,60 +121,79 @@ def _search_broadcast(
     return match_broadcast(queries, block, matcher, matches_schema(queries, products, matcher))
 
 
-def _search_cells(
+def _search_with_bounds(
     queries: DataFrame,
+    num_queries: int,
     products: DataFrame,
-    num_products: int,
     matcher: Matcher,
     seen: DataFrame | None,
     settings: SearchSettings,
 ) -> DataFrame:
-    scorer, owner = matcher.scorer, list(matcher.carried)
-    placed, cells = cluster(products, num_products, scorer.width)
-    in_reach = cells.within_reach(scorer, settings.reach)
-
-    def visit(routed: DataFrame) -> DataFrame:
-        return match_in_tiles(routed, placed, cells.sizes, seen, matcher, settings.tile_side)
-
-    if matcher.k is None:
-        return visit(materialize(queries.withColumn("cells", in_reach)))
-
-    promising = cells.most_promising(scorer, FIRST_VISIT_DEPTH * matcher.k)
-    first_routes = materialize(queries.withColumn("cells", promising))
-    first = materialize(_merge(visit(first_routes), matcher))
-    to_beat = first.select(*owner, F.get("matches", matcher.k - 1)["score"].alias("to_beat"))
-    second_routes = (
-        first_routes.join(to_beat, owner, "left")
-        .withColumn("floor", F.coalesce("to_beat", "floor"))
-        .withColumn("cells", F.array_except(in_reach, "cells"))
+    """Match all queries with the head of the catalog, then each group with the rest that it cannot rule out."""
+    scorer, k, owner = matcher.scorer, matcher.k, list(matcher.carried)
+    pivots = fit_pivots(queries, math.ceil(num_queries / settings.tile_side), scorer.width)
+    head = likely_winners(products, pivots, scorer, k or 1)
+    length = float(np.linalg.norm(to_matrix(head["vector"], scorer.width)[:, 1:], axis=1).mean())
+
+    keeping_vectors = replace(matcher, carried=(*owner, "vector", "floor"))
+    opening = _search_broadcast(queries, products, head, keeping_vectors, seen, repeat_if_all_seen=False)
+    if k is not None:
+        opening = opening.withColumn("floor", F.coalesce(F.get("matches", k - 1)["score"], "floor"))
+    opening = materialize(opening.withColumn("standing", standing(pivots, scorer, length, settings.reach)))
+
+    tail = products.join(F.broadcast(_asins_of(head, products)), "asin", "left_anti").select(products.columns)
+    groups, candidates = route(opening.drop("matches"), num_queries, tail, pivots, scorer, length, settings.tile_side)
+    links = None if seen is None else _within_groups(seen, groups, candidates)
+    found = match_in_tiles(groups, candidates, links, matcher, settings.tile_side)
+    lists = opening.select(*owner, "matches")
+    if k is None:
+        return lists.union(found)
+
+    standings = F.transform(
+        F.concat("matches", "challengers"), lambda match: F.struct(-match.score, match.asin, match.alias("match"))
     )
-    return _merge(first.union(visit(materialize(second_routes.drop("to_beat")))), matcher)
+    merged = F.coalesce(F.slice(F.sort_array(standings)["match"], 1, k), "matches").alias("matches")
+    challengers = _merge(found, matcher).withColumnRenamed("matches", "challengers")
+    return lists.join(challengers, owner, "left").select(*owner, merged)
 
 
 def _search_everywhere(
-    queries: DataFrame,
-    products: DataFrame,
-    num_products: int,
-    matcher: Matcher,
-    links: DataFrame | None,
-    settings: SearchSettings,
+    queries: Grouped, products: Grouped, matcher: Matcher, links: DataFrame | None, settings: SearchSettings
 ) -> DataFrame:
-    routed, placed = queries.withColumn("cells", F.array(F.lit(0))), products.withColumn("cell", F.lit(0))
-    return _merge(match_in_tiles(routed, placed, [num_products], links, matcher, settings.tile_side), matcher)
+    grouped_links = None if links is None else links.withColumn("group", F.lit(WHOLE_CATALOG))
+    return _merge(match_in_tiles(queries, products, grouped_links, matcher, settings.tile_side), matcher)
 
 
-def _without_exhausted(seen: DataFrame, products: DataFrame, num_products: int) -> DataFrame:
-    """The pairs of `seen` whose query has not seen every product."""
+def _asins_of(block: pa.Table, products: DataFrame) -> DataFrame:
+    return products.sparkSession.createDataFrame(block.select(["asin"]))
+
+
+def _without_further_copies(products: DataFrame, k: int) -> DataFrame:
+    """Of products with equal vectors only the first `k` can be listed, since the others lose every tie."""
+    hashed = products.withColumn("digest", F.xxhash64("vector"))
+    return top_k(hashed, ["digest", "vector"], ["asin"], k).select(products.columns)
+
+
+def _binding_pairs(seen: DataFrame, products: DataFrame, exhausted_at: int | None) -> DataFrame:
+    """The distinct pairs of `seen` among `products`, but none of a query that has `exhausted_at` of them."""
     owner = seen.drop("asin").columns
-    pairs = materialize(seen.distinct())
-    counts = lookup(pairs, products.select("asin"), ["asin"], spread_by=owner).groupBy(*owner).count()
-    exhausted = materialize(counts.where(F.col("count") == num_products))
+    pairs = materialize(lookup(seen.distinct(), products.select("asin"), ["asin"], spread_by=owner, keys_like=seen))
+    if exhausted_at is None:
+        return pairs
+    exhausted = materialize(pairs.groupBy(*owner).count().where(F.col("count") == exhausted_at))
     if exhausted.isEmpty():
         return pairs
     marked = lookup(pairs, exhausted, owner, spread_by=["asin"], how="left")
     return materialize(marked.where(F.col("count").isNull()).drop("count"))
 
 
+def _within_groups(seen: DataFrame, queries: Grouped, products: Grouped) -> DataFrame:
+    """The pairs of `seen`, with their query's `group`, whose product is in that group."""
+    owner = seen.drop("asin").columns
+    grouped = materialize(lookup(seen, queries.rows.select(*owner, "group").distinct(), owner, spread_by=["asin"]))
+    return lookup(grouped, products.rows.select("group", "asin"), ["group", "asin"], spread_by=owner)
+
+
 def _merge(partial_lists: DataFrame, matcher: Matcher) -> DataFrame:
     """One list of the `k` best matches per query."""
     matches = partial_lists.select(*matcher.carried, F.explode("matches").alias("match"))

@@ -3,25 +3,39 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from shelfrank.functions.numbers import long_array
-from shelfrank.operators.joins import lookup
 from shelfrank.operators.search.matching import Matcher
 from shelfrank.runtime import cores, shuffle_partitions
 
+# The group of the queries that meet every product. Other groups are numbered from 0.
+WHOLE_CATALOG = -1
 # Tiles differ in cost, so they get more tasks than an ordinary shuffle.
 TASKS_PER_PARTITION = 4
+TILE = ("group", "shard", "band")
+
+
+class Grouped(NamedTuple):
+    """Rows with a `group`, and the number of rows in each group."""
+
+    rows: DataFrame
+    sizes: dict[int, int]
+
+    @classmethod
+    def as_one(cls, rows: DataFrame, size: int) -> Grouped:
+        return cls(rows.withColumn("group", F.lit(WHOLE_CATALOG)), {WHOLE_CATALOG: size})
 
 
 def match_broadcast(queries: DataFrame, block: pa.Table, matcher: Matcher, schema: StructType) -> DataFrame:
-    """Match the queries, where they are, with a catalog that is known to be small."""
+    """Match the queries, where they are, with a block of products that is known to be small."""
     shared = queries.sparkSession.sparkContext.broadcast(block)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -31,47 +45,45 @@ def match_broadcast(queries: DataFrame, block: pa.Table, matcher: Matcher, schem
 
 
 def match_in_tiles(
-    routed: DataFrame,
-    placed: DataFrame,
-    cell_sizes: Sequence[int],
-    links: DataFrame | None,
-    matcher: Matcher,
-    tile_side: int,
+    queries: Grouped, products: Grouped, links: DataFrame | None, matcher: Matcher, tile_side: int
 ) -> DataFrame:
-    """Match each query with the products of its `cells`, giving one row of `matches` per tile it meets.
+    """Match each query with the products of its group, giving one row of `matches` per tile it meets.
 
-    A cell's visitors are hashed into bands and its products into shards of about `tile_side` rows, so a
-    cell that is large or that every query wants becomes many tiles. `routed` is read twice.
+    A group's queries are hashed into bands and its products into shards of about `tile_side` rows, so a
+    large group becomes many tiles. `links` pairs query columns and their `group` with asins of that group.
     """
-    spark = routed.sparkSession
-    visits = routed.withColumn("cell", F.explode("cells")).drop("cells")
-    visitors = dict(visits.groupBy("cell").count().collect())
-    band_counts = [math.ceil(visitors.get(cell, 0) / tile_side) for cell in range(len(cell_sizes))]
-    shard_counts = [math.ceil(size / tile_side) for size in cell_sizes]
-    bands, shards = (long_array(counts)[F.col("cell")] for counts in (band_counts, shard_counts))
-
-    sharded = placed.where(bands > 0).withColumn("shard", F.pmod(F.xxhash64("asin", "cell"), shards))
-    products = sharded.withColumn("band", F.explode(F.sequence(F.lit(0), bands - 1)))
-    banded = visits.withColumn("band", F.pmod(F.xxhash64(*matcher.carried), bands))
-    queries = banded.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+    spark = queries.rows.sparkSession
+    grids = {
+        group: (math.ceil(size / tile_side), math.ceil(products.sizes[group] / tile_side))
+        for group, size in queries.sizes.items()
+    }
+
+    def per_group(side: int) -> Column:
+        groups = range(WHOLE_CATALOG, max(products.sizes) + 1)
+        return long_array(grids.get(group, (0, 0))[side] for group in groups)[F.col("group") - WHOLE_CATALOG]
+
+    bands, shards = per_group(0), per_group(1)
+    has_tiles = bands * shards > 0
+    band = F.pmod(F.xxhash64(*matcher.carried), F.greatest(bands, F.lit(1)))
+    shard = F.pmod(F.xxhash64("asin"), F.greatest(shards, F.lit(1)))
+    left = queries.rows.where(has_tiles).withColumns({"band": band, "shard": _each_of(shards)})
+    right = products.rows.where(has_tiles).withColumns({"band": _each_of(bands), "shard": shard})
     if links is not None:
-        owner = links.drop("asin").columns
-        located = lookup(links, sharded.select("asin", "cell", "shard"), ["asin"], spread_by=owner)
-        per_shard = located.groupBy(*owner, "cell", "shard").agg(F.collect_set("asin").alias("links"))
-        queries = queries.join(per_shard, [*owner, "cell", "shard"], "left")
+        keys = [*links.drop("asin").columns, "shard"]
+        per_shard = links.withColumn("shard", shard).groupBy(keys).agg(F.collect_set("asin").alias("links"))
+        left = left.join(per_shard, keys, "left")
 
-    tile = ["cell", "shard", "band"]
-    schema = matches_schema(routed, placed.drop("cell"), matcher)
+    schema = matches_schema(queries.rows, products.rows.drop("group"), matcher)
     arrow_schema = to_arrow_schema(schema)
 
-    def match(band: pa.Table, shard: pa.Table) -> pa.Table:
-        batches = matcher.match(band.to_batches(), shard.drop_columns(tile))
+    def match(band_rows: pa.Table, shard_rows: pa.Table) -> pa.Table:
+        batches = matcher.match(band_rows.to_batches(), shard_rows.drop_columns(list(TILE)))
         return pa.Table.from_batches([batch.cast(arrow_schema) for batch in batches], arrow_schema)
 
-    num_tiles = sum(map(math.prod, zip(band_counts, shard_counts)))
+    num_tiles = sum(map(math.prod, grids.values()))
     tasks = max(min(num_tiles // 2, TASKS_PER_PARTITION * shuffle_partitions(spark)), cores(spark))
-    left, right = (side.toDF(*side.columns).repartition(tasks, *tile) for side in (queries, products))
-    return left.groupBy(*tile).cogroup(right.groupBy(*tile)).applyInArrow(match, schema)
+    left, right = (side.toDF(*side.columns).repartition(tasks, *TILE) for side in (left, right))
+    return left.groupBy(*TILE).cogroup(right.groupBy(*TILE)).applyInArrow(match, schema)
 
 
 def matches_schema(queries: DataFrame, products: DataFrame, matcher: Matcher) -> StructType:
@@ -79,3 +91,7 @@ def matches_schema(queries: DataFrame, products: DataFrame, matcher: Matcher) ->
     match = StructType([*products.drop("vector").schema, StructField("score", DoubleType())])
     fields = [*(queries.schema[name] for name in matcher.carried), StructField("matches", ArrayType(match))]
     return StructType(fields).toNullable()
+
+
+def _each_of(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count - 1))

@@ -1,16 +1,21 @@
 """Queries that estimate or sample stay within their stated errors."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shelfrank.operators import evaluation, exploration, splits
+from shelfrank.dataset import Dataset
+from shelfrank.operators import evaluation, exploration, recommend, similarity, splits
+from shelfrank.operators.search import APPROXIMATE
 from shelfrank.plans import content, preparation, quality, recommendations, reporting
 from tests.comparing import assert_same_rows, auc
 
+AS_IF_LARGE = replace(APPROXIMATE, broadcast_bytes=0, tile_side=16)
+
 
 @pytest.fixture(params=["sample", "awkward"])
 def tables(request):
@@ -28,16 +33,19 @@ def check_near_lists(found, best, truth, owner, item, value):
 
 
 def test_approximate_neighbours(spark, tables):
-    found = content.similar_products_approx(spark, tables.folder).toPandas()
     best, truth = tables["similar_products"].to_pandas(), tables["text_similarities"].to_pandas()
-    check_near_lists(found, best, truth, "asin", "neighbor_asin", "similarity")
+    as_if_large = similarity.similar_products(Dataset(spark, tables.folder).text_model(), settings=AS_IF_LARGE)
+    for found in (content.similar_products_approx(spark, tables.folder), as_if_large):
+        check_near_lists(found.toPandas(), best, truth, "asin", "neighbor_asin", "similarity")
 
 
 def test_approximate_recommendations(spark, tables):
-    found = recommendations.recommend_mf_approx(spark, tables.folder).toPandas()
-    best = tables["recommend_mf"].to_pandas()
-    assert found.groupby("user_id").size().equals(best.groupby("user_id").size())
-    check_near_lists(found, best, tables["mf_rankings"].to_pandas(), "user_id", "asin", "score")
+    data, best = Dataset(spark, tables.folder), tables["recommend_mf"].to_pandas()
+    as_if_large = recommend.recommend_by_model(data.model("mf"), data.train, settings=AS_IF_LARGE)
+    for lists in (recommendations.recommend_mf_approx(spark, tables.folder), as_if_large):
+        found = lists.toPandas()
+        assert found.groupby("user_id").size().equals(best.groupby("user_id").size())
+        check_near_lists(found, best, tables["mf_rankings"].to_pandas(), "user_id", "asin", "score")
 
 
 def test_estimated_dataset_stats(spark, tables):

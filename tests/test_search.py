@@ -5,17 +5,15 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import from_matrix, to_matrix
 from shelfrank.operators import recommend, similarity
 from shelfrank.operators.catalog import distinct_ids
-from shelfrank.operators.search import APPROXIMATE, EXACT, DotProduct, SearchSettings, ranked, search
-from shelfrank.operators.search.cells import cluster
+from shelfrank.operators.search import APPROXIMATE, EXACT, DotProduct, SearchSettings, ranked, search, strategies
 from shelfrank.plans.recommendations import LIST_COLUMNS
 from tests.comparing import assert_same_rows
 
-IN_TILES = SearchSettings(broadcast_bytes=0, tile_side=9)
+IN_TILES = SearchSettings(broadcast_bytes=0, tile_side=4)
 STRATEGIES = pytest.mark.parametrize("settings", [EXACT, IN_TILES], ids=["broadcast", "tiles"])
 WIDTH = 17
 
@@ -57,20 +55,24 @@ def test_exact_search_with_a_third_of_the_products_being_copies(spark, settings,
     assert found == all_pairs(queries, products, 7, seen if with_seen else set())
 
 
-def test_approximate_search_finds_nearly_everything(spark):
-    queries, products = clustered_vectors(300, 3), clustered_vectors(4000, 4)
-    found = {(query, asin) for query, _, asin in found_by(spark, queries, products, 10, settings=APPROXIMATE)}
-    best = {(query, asin) for query, _, asin in all_pairs(queries, products, 10)}
-    assert len(found) == len(best) and len(found & best) >= 0.95 * len(best)
+def test_bounds_rule_out_most_pairs_and_smaller_bounds_rule_out_more(spark, monkeypatch):
+    queries, products, shares_met = clustered_vectors(1500, 3), clustered_vectors(3000, 4), []
+    match_in_tiles = strategies.match_in_tiles
 
+    def counting(groups, candidates, *rest):
+        pairs = sum(size * candidates.sizes[group] for group, size in groups.sizes.items())
+        shares_met.append(pairs / len(queries) / len(products))
+        return match_in_tiles(groups, candidates, *rest)
 
-def test_exact_bounds_rule_out_most_cells(spark):
-    queries, products = clustered_vectors(200, 5), clustered_vectors(4000, 6)
-    _, cells = cluster(vector_table(spark, "asin", products), len(products), WIDTH)
-    floors = np.sort(DotProduct(WIDTH).grid(queries, products), axis=1)[:, -10]
-    routed = spark.createDataFrame(pa.table({"vector": from_matrix(queries), "floor": floors}))
-    visits = routed.select(cells.within_reach(DotProduct(WIDTH), 1.0)).collect()
-    assert np.mean([cells.sizes[row[0]].sum() for row in visits]) < 0.4 * len(products)
+    monkeypatch.setattr(strategies, "match_in_tiles", counting)
+    exact, approximate = (
+        found_by(spark, queries, products, 10, settings=replace(settings, broadcast_bytes=0, tile_side=50))
+        for settings in (EXACT, APPROXIMATE)
+    )
+    assert exact == all_pairs(queries, products, 10)
+    best, found = ({(query, asin) for query, _, asin in rows} for rows in (exact, approximate))
+    assert len(found) == len(best) and len(found & best) >= 0.98 * len(best)
+    assert 0 < shares_met[1] < shares_met[0] < 0.25
 
 
 @pytest.mark.parametrize("name", ["ncf", "deepfm"])
