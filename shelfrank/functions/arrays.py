@@ -38,7 +38,9 @@ def positions_in(values: pa.Array | pa.ChunkedArray, known: pa.Array | pa.Chunke
 
 def places_in_runs(sorted_keys: np.ndarray) -> np.ndarray:
     """Number equal neighbours 0, 1, 2 and so on."""
-    return np.arange(len(sorted_keys)) - np.searchsorted(sorted_keys, sorted_keys)
+    places = np.arange(len(sorted_keys))
+    run_starts = places * (sorted_keys != np.roll(sorted_keys, 1))
+    return places - np.maximum.accumulate(run_starts)
 
 
 def sum_rows_by(keys: np.ndarray, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

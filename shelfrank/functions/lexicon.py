@@ -6,12 +6,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.arrays import positions_in
-from shelfrank.functions.text import Tokens, clean_batch, split_batch
+from shelfrank.functions.tokens import Tokens, cleaned_words
 from shelfrank.runtime import collect_fixed
 
 # The fixed lists of positive and negative words whose distinct hits are counted.
@@ -62,7 +60,7 @@ def word_list_hits(text: Column | str, strip_punctuation: bool = False) -> Colum
 
     @F.arrow_udf(HITS)
     def hits(texts: pa.Array) -> pa.Array:
-        tokens = split_batch(clean_batch(texts))
+        tokens = cleaned_words(texts)
         counts = _distinct_hits(tokens.without_punctuation() if strip_punctuation else tokens, len(texts))
         return pa.StructArray.from_arrays(list(counts.values()), list(counts))
 
@@ -74,11 +72,10 @@ def word_tallies(text: Column | str, lexicon: Lexicon) -> Column:
 
     @F.arrow_udf(TALLIES)
     def tallies(texts: pa.Array) -> pa.Array:
-        cleaned = clean_batch(texts)
-        tokens = split_batch(cleaned)
+        tokens = cleaned_words(texts)
         fields = {
-            "is_empty": pc.equal(cleaned, ""),
-            **_score_sums(tokens.without_punctuation(), lexicon, len(texts)),
+            "is_empty": np.bincount(tokens.rows, minlength=len(texts)) == 0,
+            **_score_sums(tokens.without_punctuation().non_empty(), lexicon, len(texts)),
             **_distinct_hits(tokens, len(texts)),
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
@@ -88,9 +85,10 @@ def word_tallies(text: Column | str, lexicon: Lexicon) -> Column:
 
 
 def _distinct_hits(tokens: Tokens, num_texts: int) -> dict[str, np.ndarray]:
-    entries = positions_in(tokens.words, pa.array(POSITIVE_WORDS + NEGATIVE_WORDS))
+    entries = tokens.positions_in(POSITIVE_WORDS + NEGATIVE_WORDS)
+    hits = np.flatnonzero(entries >= 0)
     found = np.zeros((num_texts, len(POSITIVE_WORDS) + len(NEGATIVE_WORDS)), bool)
-    found[tokens.rows[entries >= 0], entries[entries >= 0]] = True
+    found[tokens.rows[hits], entries[hits]] = True
     return {
         "positive_words_count": found[:, : len(POSITIVE_WORDS)].sum(axis=1, dtype=np.int32),
         "negative_words_count": found[:, len(POSITIVE_WORDS) :].sum(axis=1, dtype=np.int32),
@@ -98,7 +96,7 @@ def _distinct_hits(tokens: Tokens, num_texts: int) -> dict[str, np.ndarray]:
 
 
 def _score_sums(tokens: Tokens, lexicon: Lexicon, num_texts: int) -> dict[str, np.ndarray]:
-    all_entries = positions_in(tokens.words, lexicon.words)
+    all_entries = tokens.positions_in(lexicon.words)
     places = np.flatnonzero(all_entries >= 0)
     rows, entries = tokens.rows[places], all_entries[places]
 

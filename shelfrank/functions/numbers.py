@@ -43,3 +43,8 @@ def count_values(column: Column | str, where: Column | None = None) -> Column:
 def long_array(values: Iterable[int]) -> Column:
     """A literal array<bigint>, built in one call to the JVM however long it is."""
     return F.expr(f"array({', '.join(f'{int(value)}L' for value in values)})").cast("array<bigint>")
+
+
+def double_array(values: Iterable[float]) -> Column:
+    """A literal array<double> of finite values, built in one call to the JVM however long it is."""
+    return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})").cast("array<double>")

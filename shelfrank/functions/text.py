@@ -1,74 +1,22 @@
-"""Normalising and splitting review text.
+"""Column expressions on review text.
 
-These run as Arrow functions on whole batches. Arrow's regular expressions (RE2) take linear time on
-any input and are over ten times faster than the JVM's on wide character classes, and text is most of
-what the jobs read.
+Cleaning and word counting run as Arrow functions on whole batches. Arrow's regular expressions take linear time on
+any input and are several times faster than the JVM's, and text is most of what the jobs read.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space plus the separators U+001C to U+001F, as the body of a character class.
-WHITE_SPACE = (
-    r"\x09-\x0d\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
-)
-
-# What cleaning deletes, in order: links, mail addresses, tags, all but letters, digits and punctuation.
-NOISE_PATTERNS = (
-    f"(?:http|www)[^{WHITE_SPACE}]+",
-    f"[^{WHITE_SPACE}]+@[^{WHITE_SPACE}]+",
-    r"<[^>\n]*>",
-    f"[^a-z0-9{WHITE_SPACE}.!?,'-]+",
-)
-PUNCTUATION = ".!?,'-"
-
-# In text without noise: any stretch of white space other than one plain space.
-UNEVEN_SPACE = f" [{WHITE_SPACE}]+|[^ -~][{WHITE_SPACE}]*"
-
-
-class Tokens(NamedTuple):
-    """The words of a batch of texts in reading order, each with the index of its text."""
-
-    rows: np.ndarray
-    words: pa.Array
-
-    def where(self, keep: pa.Array) -> Tokens:
-        return Tokens(self.rows[keep.to_numpy(zero_copy_only=False)], self.words.filter(keep))
-
-    def without_punctuation(self) -> Tokens:
-        bare = pc.ascii_trim(self.words, PUNCTUATION)
-        return Tokens(self.rows, bare).where(pc.not_equal(bare, ""))
-
-
-def clean_batch(texts: pa.Array) -> pa.Array:
-    """The batch form of `clean_text`."""
-    texts = pc.utf8_lower(texts.fill_null(""))
-    for pattern in NOISE_PATTERNS:
-        texts = pc.replace_substring_regex(texts, pattern, "")
-    return pc.ascii_trim(pc.replace_substring_regex(texts, UNEVEN_SPACE, " "), " ")
-
-
-def split_batch(texts: pa.Array) -> Tokens:
-    """Split texts at plain spaces."""
-    pieces = pc.split_pattern(texts, " ")
-    return Tokens(pc.list_parent_indices(pieces).to_numpy(), pieces.flatten())
+from shelfrank.functions.tokens import WHITE_SPACE, cleaned_texts
 
 
 def clean_text(text: Column | str) -> Column:
     """Lower-case text without links, mail addresses, tags and special characters; empty for null."""
-
-    @F.arrow_udf("string")
-    def cleaned(texts: pa.Array) -> pa.Array:
-        return clean_batch(texts)
-
-    return cleaned(text)
+    return F.arrow_udf(cleaned_texts, "string")(text)
 
 
 def word_count(text: Column | str) -> Column:

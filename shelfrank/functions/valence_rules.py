@@ -14,9 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfrank.functions.arrays import positions_in
 from shelfrank.functions.lexicon import Lexicon
-from shelfrank.functions.text import PUNCTUATION, clean_batch, split_batch
+from shelfrank.functions.tokens import Tokens, cleaned_words
 
 # Words that negate what follows, besides the lexicon's words with a negative multiplier.
 NEGATIONS = """
@@ -61,17 +60,16 @@ def contextual_tallies(text: Column | str, lexicon: Lexicon) -> Column:
 
     @F.arrow_udf(TALLIES)
     def tallies(texts: pa.Array) -> pa.Array:
-        cleaned = clean_batch(texts)
-        rows, pieces = split_batch(cleaned)
-        words = pc.ascii_trim(pieces, PUNCTUATION)
-        sentences, clauses = _numbered_spans(rows, pieces, ".!?"), _numbered_spans(rows, pieces, ".!?,")
+        tokens = cleaned_words(texts)
+        rows, words = tokens.rows, tokens.without_punctuation()
+        sentences, clauses = _numbered_spans(tokens, ".!?"), _numbered_spans(tokens, ".!?,")
 
-        entries = positions_in(words, lexicon.words)
+        entries = words.positions_in(lexicon.words)
         idiom_valence, in_idiom = _find_phrases(words, clauses, phrases)
         valence = np.where(in_idiom, idiom_valence, np.nan_to_num(lexicon.valence[entries]))
-        default = np.where(positions_in(words, pa.array(NEGATIONS)) >= 0, NEGATION_FACTOR, 1.0)
+        default = np.where(words.positions_in(NEGATIONS) >= 0, NEGATION_FACTOR, 1.0)
         multiplier = np.where(np.isnan(lexicon.multiplier[entries]), default, lexicon.multiplier[entries])
-        turns = positions_in(words, pa.array(CONTRASTS)) >= 0
+        turns = words.positions_in(CONTRASTS) >= 0
 
         opinions = np.flatnonzero(valence)
         factor = _modifier_factors(opinions, np.where(in_idiom, 1.0, multiplier), clauses)
@@ -80,14 +78,17 @@ def contextual_tallies(text: Column | str, lexicon: Lexicon) -> Column:
         def count(places: np.ndarray) -> np.ndarray:
             return np.bincount(rows[places], minlength=len(texts)).astype(np.int32)
 
+        def marks(mark: str) -> np.ndarray:
+            return np.bincount(rows, tokens.each(pc.count_substring(tokens.words, mark)), len(texts)).astype(np.int32)
+
         fields = {
             "valence_sum": np.bincount(rows[opinions], weighted, len(texts)).astype(np.float64),
             "opinion_words": count(opinions),
             "negated_words": count(opinions[factor < 0]),
             "idioms": count(idiom_valence != 0),
             "contrasts": count(turns),
-            "exclamation_marks": pc.count_substring(cleaned, "!").cast(pa.int32()),
-            "question_marks": pc.count_substring(cleaned, "?").cast(pa.int32()),
+            "exclamation_marks": marks("!"),
+            "question_marks": marks("?"),
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
@@ -95,21 +96,21 @@ def contextual_tallies(text: Column | str, lexicon: Lexicon) -> Column:
     return tallies.asNondeterministic()(text)
 
 
-def _numbered_spans(rows: np.ndarray, pieces: pa.Array, closing_marks: str) -> np.ndarray:
+def _numbered_spans(tokens: Tokens, closing_marks: str) -> np.ndarray:
     """A number per word that rises after each of the closing marks and with each new text."""
-    closes = positions_in(pc.utf8_slice_codeunits(pieces, -1), pa.array(list(closing_marks))) >= 0
-    return rows + np.cumsum(closes) - closes
+    closes = tokens.each(pc.match_substring_regex(tokens.words, f"[{closing_marks}]$"))
+    return tokens.rows + np.cumsum(closes) - closes
 
 
-def _find_phrases(words: pa.Array, clauses: np.ndarray, phrases: dict) -> tuple[np.ndarray, np.ndarray]:
+def _find_phrases(words: Tokens, clauses: np.ndarray, phrases: dict[str, float]) -> tuple[np.ndarray, np.ndarray]:
     """Each phrase's valence at its first word, and which words belong to one. Longer phrases win."""
     parts = sorted({part for phrase in phrases for part in phrase.split()})
-    codes = positions_in(words, pa.array(parts))
+    codes = words.positions_in(parts)
     candidates = np.flatnonzero(codes >= 0)
-    valence, taken = np.zeros(len(words)), np.zeros(len(words), bool)
+    valence, taken = np.zeros(len(codes)), np.zeros(len(codes), bool)
     for phrase in sorted(phrases, key=lambda phrase: (-phrase.count(" "), phrase)):
         wanted = np.searchsorted(parts, phrase.split())
-        starts = candidates[(codes[candidates] == wanted[0]) & (candidates + len(wanted) <= len(words))]
+        starts = candidates[(codes[candidates] == wanted[0]) & (candidates + len(wanted) <= len(codes))]
         spans = starts[:, None] + np.arange(len(wanted))
         intact = (codes[spans] == wanted) & ~taken[spans] & (clauses[spans] == clauses[starts, None])
         spans = spans[intact.all(axis=1)]

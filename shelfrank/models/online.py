@@ -18,7 +18,7 @@ from shelfrank.functions.arrays import from_matrix, sigmoid, sum_rows_by, to_mat
 from shelfrank.functions.numbers import is_liked
 from shelfrank.models.model import Model, embedding_columns, select_model
 from shelfrank.models.updates import apply_updates, update_rows, weighted_means
-from shelfrank.operators.joins import lookup
+from shelfrank.operators.skew import lookup
 from shelfrank.operators.search import DotProduct
 from shelfrank.runtime import local_table
 from shelfrank.sources.versioned import VersionedTable

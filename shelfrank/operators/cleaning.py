@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import count_values, is_valid_rating
 from shelfrank.functions.text import fingerprint, word_count
-from shelfrank.operators.joins import lookup
+from shelfrank.operators.skew import lookup
 
 TEXT_COLUMNS = ("review_text", "summary")
 CLEAN_COLUMNS = (

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.functions.numbers import ratio
+from shelfrank.functions.numbers import double_array, ratio
 from shelfrank.operators.ordering import running_totals
 from shelfrank.runtime import local_table, materialize
 
@@ -226,7 +226,7 @@ def estimate_auc(scored: DataFrame) -> DataFrame:
 
     Quantiles follow the scores wherever they crowd, so unlike with fixed bins the error bound always holds.
     """
-    shares = F.expr(f"array({', '.join(f'{(step + 0.5) / AUC_QUANTILES}D' for step in range(AUC_QUANTILES))})")
+    shares = double_array((step + 0.5) / AUC_QUANTILES for step in range(AUC_QUANTILES))
     sketches = materialize(
         scored.groupBy("label").agg(
             F.count("*").alias("size"), F.percentile_approx("score", shares, SKETCH_ACCURACY).alias("scores")

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import places_in_runs
-from shelfrank.functions.text import clean_batch, split_batch
+from shelfrank.functions.tokens import cleaned_words
 from shelfrank.operators.ordering import top_k
-from shelfrank.runtime import spread
+from shelfrank.operators.skew import pieces_of_key
+from shelfrank.runtime import shuffle_partitions, spread
 
+NUM_KEYWORDS = 10
 MIN_KEYWORD_LENGTH = 3
 # The function words of that length or more, which are never keywords.
 FUNCTION_WORDS = """
@@ -23,51 +24,61 @@ FUNCTION_WORDS = """
     every both few more most other some such nor not only own same than too very just don now
 """.split()
 
+# A word's count within some reviews of a product, and the review and place where it first occurs there.
+PARTIAL_COUNTS = "asin string, row_no bigint, rank int, word string, freq bigint, place bigint"
 
-def review_keywords(reviews: DataFrame, count: int = 10) -> DataFrame:
+
+def review_keywords(reviews: DataFrame, count: int = NUM_KEYWORDS) -> DataFrame:
     """The top keywords of each review. A review is ranked where it is read, without a shuffle."""
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, places, words, freq = _tally(batch["review_text"], np.arange(batch.num_rows))
-            order = np.lexsort((places, -freq, rows))
-            ranks = places_in_runs(rows[order]).astype(np.int32) + 1
-            best = order[ranks <= count]
-            columns = [batch["row_no"].take(rows[best]), ranks[ranks <= count], words.take(best), freq[best]]
-            yield pa.record_batch(columns, ["row_no", "rank", "word", "freq"])
+            yield _rank_in_groups(batch, np.arange(len(batch)), count).drop_columns("place")
 
     texts = spread(reviews, "row_no").select("row_no", "review_text")
     return texts.mapInArrow(rank, "row_no bigint, rank int, word string, freq bigint")
 
 
-def product_keywords(reviews: DataFrame, count: int = 10) -> DataFrame:
-    """The top keywords over all reviews of each product."""
-    totals = _totals(reviews.where(F.col("asin").isNotNull()))
-    ranked = top_k(totals, ["asin"], [F.desc("freq"), "row_no", "place"], count)
+def product_keywords(reviews: DataFrame, count: int = NUM_KEYWORDS) -> DataFrame:
+    """The top keywords over all reviews of each product.
+
+    Texts are smaller than their (product, word) counts, so the texts are shuffled, hot products in pieces. A
+    product that lies wholly within one batch is cut to its top words there; only the others hand on all counts.
+    """
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            products = batch["asin"].dictionary_encode().indices.to_numpy()
+            in_pieces = products[batch["pieces"].to_numpy() > 1]
+            incomplete = np.append(in_pieces, products[[0, -1]])
+            yield _rank_in_groups(batch.drop_columns("pieces"), products, count, keep_all_of=incomplete)
+
+    named = reviews.where(F.col("asin").isNotNull())
+    texts = named.select("asin", "row_no", "review_text", pieces_of_key(named, ["asin"]).alias("pieces"))
+    piece = F.pmod(F.xxhash64("row_no"), "pieces")
+    by_product = texts.repartition(shuffle_partitions(reviews.sparkSession), "asin", piece)
+    partial = by_product.sortWithinPartitions("asin", "row_no").mapInArrow(rank, PARTIAL_COUNTS)
+    ranked = top_k(_add_up(partial), ["asin"], [F.desc("freq"), "row_no", "place"], count)
     return ranked.select("asin", "rank", "word", "freq")
 
 
-def corpus_keywords(reviews: DataFrame, count: int = 10) -> DataFrame:
-    """The top keywords over all reviews."""
+def corpus_keywords(reviews: DataFrame, count: int = NUM_KEYWORDS) -> DataFrame:
+    """The top keywords over all reviews. Each batch hands on one count per distinct word."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _rank_in_groups(batch.sort_by("row_no"), np.zeros(len(batch), int), count, keep_all_of=[0])
+
+    texts = spread(reviews, "row_no").select(F.lit("").alias("asin"), "row_no", "review_text")
+    totals = _add_up(texts.mapInArrow(tally, PARTIAL_COUNTS))
     standing = F.struct(-F.col("freq"), "row_no", "place", "word", "freq").alias("standing")
-    best = _totals(reviews.withColumn("asin", F.lit(""))).select(standing).orderBy("standing").limit(count)
+    best = totals.select(standing).orderBy("standing").limit(count)
     ranked = best.select(F.posexplode(F.sort_array(F.collect_list("standing"))))
     return ranked.select((F.col("pos") + 1).alias("rank"), "col.word", "col.freq")
 
 
-def _totals(reviews: DataFrame) -> DataFrame:
+def _add_up(partial: DataFrame) -> DataFrame:
     """Per `asin` and `word`: its `freq`, and the `row_no` and `place` of its first occurrence."""
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for unsorted in batches:
-            batch = unsorted.sort_by("row_no")
-            products = batch["asin"].dictionary_encode().indices.to_numpy()
-            rows, places, words, freq = _tally(batch["review_text"], products)
-            columns = [batch["asin"].take(rows), words, freq, batch["row_no"].take(rows), places]
-            yield pa.record_batch(columns, ["asin", "word", "freq", "row_no", "place"])
-
-    texts = spread(reviews, "row_no").select("asin", "row_no", "review_text")
-    partial = texts.mapInArrow(tally, "asin string, word string, freq bigint, row_no bigint, place bigint")
     return partial.groupBy("asin", "word").agg(
         F.sum("freq").alias("freq"),
         F.min("row_no").alias("row_no"),
@@ -75,15 +86,23 @@ def _totals(reviews: DataFrame) -> DataFrame:
     )
 
 
-def _tally(texts: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array, np.ndarray]:
-    """For each group of texts and keyword: the text and place where it first occurs, the word, its count."""
-    tokens = split_batch(clean_batch(texts))
-    encoded = tokens.words.dictionary_encode()
-    words, codes = encoded.dictionary, encoded.indices.to_numpy()
-    long_enough = pc.greater_equal(pc.binary_length(words), MIN_KEYWORD_LENGTH)
-    is_keyword = pc.and_not(long_enough, pc.is_in(words, pa.array(FUNCTION_WORDS)))
-    places = np.flatnonzero(is_keyword.to_numpy(zero_copy_only=False)[codes])
-    pairs = groups[tokens.rows[places]].astype(np.int64) * len(words) + codes[places]
-    _, first, freq = np.unique(pairs, return_index=True, return_counts=True)
-    places = places[first]
-    return tokens.rows[places], places, words.take(codes[places]), freq
+def _rank_in_groups(
+    batch: pa.RecordBatch, groups: np.ndarray, count: int, keep_all_of: Sequence[int] = ()
+) -> pa.RecordBatch:
+    """The top `count` keywords of each group of reviews, with the columns of the review where each first occurs."""
+    tokens = cleaned_words(batch["review_text"], FUNCTION_WORDS, MIN_KEYWORD_LENGTH)
+    owners = groups.astype(np.int64).take(tokens.rows)
+    # Dictionary codes count up in order of first appearance.
+    entries = pa.array(owners * len(tokens.words) + tokens.codes).dictionary_encode().indices.to_numpy()
+    places = np.flatnonzero(np.diff(np.maximum.accumulate(entries), prepend=-1))
+    freq = np.bincount(entries)
+
+    order = np.lexsort((-freq, owners[places]))
+    places, freq = places[order], freq[order]
+    ranks = places_in_runs(owners[places]).astype(np.int32) + 1
+    kept = np.flatnonzero((ranks <= count) | np.isin(owners[places], keep_all_of))
+    places = places[kept]
+
+    reviews = batch.drop_columns("review_text").take(tokens.rows[places])
+    found = {"rank": ranks[kept], "word": tokens.words.take(tokens.codes[places]), "freq": freq[kept], "place": places}
+    return pa.record_batch(dict(zip(reviews.column_names, reviews.columns)) | found)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfrank.models.model import Model
 from shelfrank.operators.catalog import distinct_ids, product_catalog, with_catalog_details
 from shelfrank.operators.interactions import accepted
-from shelfrank.operators.joins import lookup
+from shelfrank.operators.skew import lookup
 from shelfrank.operators.ordering import running_totals
 from shelfrank.operators.recommend import LIST_LENGTH, blend, most_popular, recommend_by_model, recommend_by_text
 from shelfrank.operators.tfidf import TextModel

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import to_matrix
-from shelfrank.operators.joins import lookup
+from shelfrank.operators.skew import lookup
 from shelfrank.operators.ordering import top_k
 from shelfrank.operators.search.matching import Matcher
 from shelfrank.operators.search.pivots import fit_pivots, likely_winners, route, standing

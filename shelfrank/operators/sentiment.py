@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.lexicon import Lexicon, word_tallies
 from shelfrank.functions.numbers import ratio, stable
 from shelfrank.functions.valence_rules import contextual_tallies
-from shelfrank.operators.joins import lookup
+from shelfrank.operators.skew import lookup
 from shelfrank.operators.ordering import top_k
 from shelfrank.runtime import local_table, materialize, spread
 

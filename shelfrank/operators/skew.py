@@ -1,11 +1,11 @@
-"""Joining rows to per-key details when one key may hold a large share of the rows."""
+"""Splitting hot keys, so that no task receives a large share of the rows."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import long_array
@@ -18,6 +18,23 @@ MIN_HOT_SAMPLES = 20
 PIECE_OF_TASK = 0.125
 
 
+def pieces_of_key(frame: DataFrame, keys: Sequence[str]) -> Column:
+    """Into how many pieces to cut the rows of a row's key: 1 unless a sample of `frame` shows the key to be hot.
+
+    Only so many keys can exceed a fixed share of the rows, so what is collected depends on the number of tasks alone.
+    """
+    all_pieces = math.ceil(shuffle_partitions(frame.sparkSession) / PIECE_OF_TASK)
+    digest = F.xxhash64(*keys)
+    sample = frame.select(digest.alias("digest")).sample(SAMPLE_FRACTION, seed=0)
+    counts = dict(sample.rollup("digest").count().orderBy(F.desc("count")).limit(all_pieces + 1).collect())
+    piece = max(counts.pop(None, 0) / all_pieces, MIN_HOT_SAMPLES)
+    hot = {key: math.ceil(count / piece) for key, count in counts.items() if count > piece}
+    if not hot:
+        return F.lit(1)
+    pieces_by_digest = F.map_from_arrays(long_array(hot), long_array(hot.values()))
+    return F.when(digest.isin(*hot), pieces_by_digest[digest]).otherwise(1)
+
+
 def lookup(
     facts: DataFrame,
     details: DataFrame,
@@ -29,30 +46,17 @@ def lookup(
 ) -> DataFrame:
     """Inner or left join of `facts` to `details`, which has a few rows per key at most. Null matches null.
 
-    If either side is under Spark's broadcast threshold, this is a plain join. Otherwise the rows of each
-    hot key are salted by their `spread_by` columns, and only those keys' details are repeated. Hot keys
-    are found in a sample of `facts`, or of `keys_like` if that is cheaper to read.
+    If either side is under Spark's broadcast threshold, this is a plain join. Otherwise the rows of each hot key
+    are salted by their `spread_by` columns, and only those keys' details are repeated. Hot keys are found in a
+    sample of `facts`, or of `keys_like` if that is cheaper to read.
     """
     on = list(keys)
     if not (fits_broadcast(details) or fits_broadcast(facts)):
-        hot = _hot_keys(facts if keys_like is None else keys_like, keys)
-        if hot:
-            digest = F.xxhash64(*keys)
-            pieces_by_digest = F.map_from_arrays(long_array(hot), long_array(hot.values()))
-            pieces = F.when(digest.isin(*hot), pieces_by_digest[digest]).otherwise(1)
-            facts = facts.withColumn("salt", F.pmod(F.xxhash64(*spread_by), pieces))
-            details = details.withColumn("salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-            on.append("salt")
+        pieces = pieces_of_key(facts if keys_like is None else keys_like, keys)
+        facts = facts.withColumn("salt", F.pmod(F.xxhash64(*spread_by), pieces))
+        details = details.withColumn("salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+        on.append("salt")
 
     renamed = {key: f"detail_{key}" for key in on}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return facts.join(details.withColumnsRenamed(renamed), matches, how).drop("salt", *renamed.values())
-
-
-def _hot_keys(frame: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The hashes of the keys that are too large for one piece, with the number of pieces they need."""
-    all_pieces = math.ceil(shuffle_partitions(frame.sparkSession) / PIECE_OF_TASK)
-    sample = frame.select(F.xxhash64(*keys).alias("digest")).sample(SAMPLE_FRACTION, seed=0)
-    counts = dict(sample.rollup("digest").count().orderBy(F.desc("count")).limit(all_pieces + 1).collect())
-    piece = max(counts.pop(None, 0) / all_pieces, MIN_HOT_SAMPLES)
-    return {digest: math.ceil(count / piece) for digest, count in counts.items() if count > piece}

@@ -1,35 +1,37 @@
 """The text model: unit-length TF-IDF weights per product over a capped vocabulary.
 
-The texts are read twice and never shuffled. The first pass only totals terms to choose the vocabulary;
-the second counts those few terms per product. One pass would have to shuffle every (product, term) pair.
+The texts are read twice and never shuffled. The first pass only totals terms to choose the vocabulary; the second
+counts those few terms per product. One pass would have to shuffle every (product, term) pair.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.arrays import positions_in
-from shelfrank.functions.text import split_batch
+from shelfrank.functions.arrays import from_matrix, to_lists
+from shelfrank.functions.numbers import double_array
+from shelfrank.functions.text import has_ink
+from shelfrank.functions.tokens import Tokens, terms
+from shelfrank.operators.grouping import aggregate_batches
 from shelfrank.operators.product_text import text_pieces
 from shelfrank.runtime import collect_fixed, local_table, materialize, spread
 
 MAX_STOP_WORDS = 100_000
 MIN_TERM_LENGTH = 2
-# Anything but letters, numbers and underscores separates terms.
-SEPARATORS = r"[^\pL\pN_ ]+"
-# The two capitals whose lower case Arrow's letter-by-letter mapping can get wrong.
-SPECIAL_CAPITALS = "[İΣ]"
-# Stands in for a term number on the row that marks a product as having any text.
-HAS_TEXT = -1
+# Stands in for a term that every product has, so that the products are counted along with the terms.
+ANY_TERM = -1
 
-VOCABULARY = "term_no int, term string, total_count bigint, doc_freq bigint"
+VOCABULARY = "term_no int, term string, total_count bigint, doc_freq bigint, idf double"
+TERM_COUNTS = "asin string, term_nos array<int>, term_counts array<bigint>"
+
+Tokenizer = Callable[[pa.Array], Tokens]
 
 
 @dataclass(frozen=True)
@@ -47,100 +49,100 @@ WORDS_AND_PAIRS = TextSettings(max_terms=1000, terms_per_product=1000, word_pair
 
 @dataclass(frozen=True)
 class TextModel:
-    """A vocabulary of `size` terms with their `idf`, and each product's `term_count` per `term_no`."""
+    """A `vocabulary` with the `idf` of each `term_no`, and one row of `counts` per product that has text."""
 
     vocabulary: DataFrame
-    size: int
+    idf: np.ndarray
     counts: DataFrame
 
+    @property
+    def size(self) -> int:
+        """The number of terms in the vocabulary."""
+        return len(self.idf)
+
     def weights(self) -> DataFrame:
         """One row per product and vocabulary term in its texts."""
-        raw = F.col("term_count") * F.col("idf")
-        norm = F.sqrt(F.sum(raw * raw).over(Window.partitionBy("asin")))
-        return self.counts.join(F.broadcast(self.vocabulary), "term_no").select(
-            "asin", "term_no", "term", "term_count", (raw / norm).alias("weight")
+        idf = double_array(self.idf)
+        raw = F.zip_with("term_nos", "term_counts", lambda term_no, count: count * F.get(idf, term_no))
+        norm = F.sqrt(F.aggregate(F.array_compact(raw), F.lit(0.0), lambda total, value: total + value * value))
+        return (
+            self.counts.withColumn("norm", norm)
+            .select("asin", "norm", F.inline(F.arrays_zip("term_nos", "term_counts")).alias("term_no", "term_count"))
+            .join(F.broadcast(self.vocabulary), "term_no")
+            .select("asin", "term", "term_count", (F.col("term_count") * F.col("idf") / F.col("norm")).alias("weight"))
         )
 
     def vectors(self) -> DataFrame:
-        """The weights as one dense `vector` per product."""
-        size = self.size
+        """The weights as one dense `vector` for each product that has any."""
+        idf = self.idf
 
         @F.arrow_udf("array<double>")
-        def dense(entries: pa.Array) -> pa.Array:
-            term_numbers, weights = entries.flatten().flatten()
-            matrix = np.zeros((len(entries), size))
-            matrix[pc.list_parent_indices(entries), term_numbers] = weights
-            return pa.ListArray.from_arrays(np.arange(len(entries) + 1, dtype=np.int32) * size, matrix.ravel())
+        def unit_vector(term_nos: pa.Array, term_counts: pa.Array) -> pa.Array:
+            rows, columns = pc.list_parent_indices(term_nos).to_numpy(), term_nos.flatten().to_numpy()
+            known = columns < len(idf)
+            raw = np.zeros((len(term_nos), len(idf)))
+            raw[rows[known], columns[known]] = term_counts.flatten().to_numpy()[known] * idf[columns[known]]
+            return from_matrix(raw / np.linalg.norm(raw, axis=1, keepdims=True))
 
-        sparse = self.weights().groupBy("asin").agg(F.collect_list(F.struct("term_no", "weight")).alias("terms"))
-        return sparse.select("asin", dense("terms").alias("vector"))
+        described = self.counts.where(F.array_min("term_nos") < self.size)
+        return described.select("asin", unit_vector("term_nos", "term_counts").alias("vector"))
 
 
 def fit_text_model(reviews: DataFrame, stop_words: DataFrame, settings: TextSettings = WORDS) -> TextModel:
     """Fit on all bodies and summaries. With fewer than two products that have text, the model is empty."""
-    ignored = collect_fixed(stop_words, MAX_STOP_WORDS, "the stop word list")["word"].combine_chunks()
-    texts = text_pieces(spread(reviews, "row_no")).select("asin", "text")
-    frequent = _most_frequent_terms(texts, ignored, settings)
-    counts = materialize(_count_per_product(texts, ignored, [term for term, _ in frequent], settings))
+    ignored = collect_fixed(stop_words, MAX_STOP_WORDS, "the stop word list")["word"].to_pylist()
 
-    doc_freq = dict(counts.groupBy("term_no").count().collect())
-    products = doc_freq.get(HAS_TEXT, 0)
-    kept = frequent[: settings.terms_per_product * products] if products >= 2 else []
-    rows = [(number, term, total, doc_freq[number]) for number, (term, total) in enumerate(kept)]
-    idf = F.log((1 + products) / (1 + F.col("doc_freq"))) + 1
-    return TextModel(local_table(reviews.sparkSession, rows, VOCABULARY).withColumn("idf", idf), len(kept), counts)
+    def tokenize(batch: pa.Array) -> Tokens:
+        singles = terms(batch, ignored, MIN_TERM_LENGTH)
+        return singles.with_pairs() if settings.word_pairs else singles
 
+    texts = text_pieces(spread(reviews, "row_no")).where(has_ink(F.col("text"))).select("asin", "text")
+    totals = _most_frequent_terms(texts, tokenize, settings.max_terms)
+    counts = materialize(_count_per_product(texts, tokenize, list(totals)))
 
-def _most_frequent_terms(texts: DataFrame, ignored: pa.Array, settings: TextSettings) -> list[tuple[str, int]]:
-    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, codes, terms = _find_terms(batch["text"], ignored, settings.word_pairs)
-            yield pa.record_batch([terms, np.bincount(codes, minlength=len(terms))], ["term", "count"])
+    present = counts.select(F.explode(F.array_append("term_nos", ANY_TERM)).alias("term_no"))
+    doc_freq = dict(present.groupBy("term_no").count().collect())
+    products = doc_freq.get(ANY_TERM, 0)
+    kept = list(totals)[: settings.terms_per_product * products] if products >= 2 else []
+    idf = np.log([(1 + products) / (1 + doc_freq[number]) for number in range(len(kept))]) + 1
+    rows = [(number, term, totals[term], doc_freq[number], idf[number]) for number, term in enumerate(kept)]
+    return TextModel(local_table(reviews.sparkSession, rows, VOCABULARY), idf, counts)
 
-    totals = texts.mapInArrow(total, "term string, count bigint").groupBy("term").agg(F.sum("count").alias("n"))
-    return totals.orderBy(F.desc("n"), "term").limit(settings.max_terms).collect()
 
+def _most_frequent_terms(texts: DataFrame, tokenize: Tokenizer, limit: int) -> dict[str, int]:
+    """The total counts of the `limit` most frequent terms, highest first."""
 
-def _count_per_product(texts: DataFrame, ignored: pa.Array, chosen: list[str], settings: TextSettings) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, codes, terms = _find_terms(batch["text"], ignored, settings.word_pairs)
-            numbers = positions_in(terms, pa.array(chosen, pa.string()))[codes]
-            inked = np.flatnonzero(pc.not_equal(pc.utf8_trim_whitespace(batch["text"]), ""))
-            rows = np.append(rows[numbers >= 0], inked)
-            numbers = np.append(numbers[numbers >= 0], np.full(len(inked), HAS_TEXT, np.int32))
-
-            products = batch["asin"].dictionary_encode()
-            found = pa.table({"product": products.indices.take(rows), "term_no": numbers})
-            tally = found.group_by(["product", "term_no"], use_threads=False).aggregate([([], "count_all")])
-            columns = [products.dictionary.take(tally["product"]), tally["term_no"], tally["count_all"]]
-            yield from pa.table(columns, ["asin", "term_no", "count"]).to_batches()
-
-    partial = texts.mapInArrow(count, "asin string, term_no int, count bigint")
-    return partial.groupBy("asin", "term_no").agg(F.sum("count").alias("term_count"))
-
-
-def _find_terms(texts: pa.Array, ignored: pa.Array, word_pairs: bool) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """For every term occurrence its text's index and its code, and the distinct terms that codes refer to."""
-    if pc.any(pc.match_substring_regex(texts, SPECIAL_CAPITALS)).as_py():
-        lowered = pa.array([text.lower() for text in texts.to_pylist()], texts.type)
-    else:
-        lowered = pc.utf8_lower(texts)
-    rows, runs = split_batch(pc.replace_substring_regex(lowered, SEPARATORS, " "))
-    encoded = runs.dictionary_encode()
-    long_enough = pc.greater_equal(pc.utf8_length(encoded.dictionary), MIN_TERM_LENGTH)
-    terms = encoded.dictionary.filter(pc.and_not(long_enough, pc.is_in(encoded.dictionary, ignored)))
-    codes = positions_in(encoded.dictionary, terms)[encoded.indices.to_numpy()]
-    rows, codes = rows[codes >= 0], codes[codes >= 0].astype(np.int64)
-    if not word_pairs:
-        return rows, codes, terms
-
-    firsts = np.flatnonzero(rows[:-1] == rows[1:])
-    pairs, pair_codes = np.unique(codes[firsts] * len(terms) + codes[firsts + 1], return_inverse=True)
-    halves = [terms.take(half) for half in np.divmod(pairs, len(terms))]
-    pair_terms = pc.binary_join_element_wise(*halves, pa.scalar(" ", terms.type))
-    return (
-        np.append(rows, rows[firsts]),
-        np.append(codes, pair_codes + len(terms)),
-        pa.concat_arrays([terms, pair_terms]),
-    )
+            tokens = tokenize(batch["text"])
+            yield pa.record_batch({"term": tokens.words, "count": np.bincount(tokens.codes)})
+
+    partial = texts.select("text").mapInArrow(total, "term string, count bigint")
+    totals = partial.groupBy("term").agg(F.sum("count").alias("total"))
+    return dict(totals.orderBy(F.desc("total"), "term").limit(limit).collect())
+
+
+def _count_per_product(texts: DataFrame, tokenize: Tokenizer, chosen: list[str]) -> DataFrame:
+    """Per `asin`, the places in `chosen` of the terms that it has, and how often it has each."""
+    stride = len(chosen) + 1
+
+    def per_product(asins: pa.Array, cells: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        owners, term_nos = np.divmod(cells, stride)
+        lists = [to_lists(owners, values, len(asins)) for values in (term_nos.astype(np.int32), counts)]
+        return pa.record_batch([asins, *lists], ["asin", "term_nos", "term_counts"])
+
+    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
+        products, tokens = batch["asin"].dictionary_encode(), tokenize(batch["text"])
+        term_nos = tokens.positions_in(chosen)
+        found = np.flatnonzero(term_nos >= 0)
+        owners = products.indices.to_numpy().astype(np.int64)[tokens.rows[found]]
+        return per_product(products.dictionary, *np.unique(owners * stride + term_nos[found], return_counts=True))
+
+    def add_up(batch: pa.RecordBatch) -> pa.RecordBatch:
+        products = batch["asin"].dictionary_encode()
+        owners = products.indices.to_numpy().astype(np.int64)[pc.list_parent_indices(batch["term_nos"])]
+        cells, cell_of_entry = np.unique(owners * stride + batch["term_nos"].flatten(), return_inverse=True)
+        totals = np.bincount(cell_of_entry, batch["term_counts"].flatten()).astype(np.int64)
+        return per_product(products.dictionary, cells, totals)
+
+    return aggregate_batches(texts, ["asin"], count, add_up, TERM_COUNTS)

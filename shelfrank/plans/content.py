@@ -23,12 +23,12 @@ def tfidf_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's unit-length TF-IDF weights over that vocabulary."""
-    return Dataset(spark, data_dir).text_model().weights().drop("term_no")
+    return Dataset(spark, data_dir).text_model().weights()
 
 
 def tfidf_bigram_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's weights over the 1,000 most frequent words and word pairs."""
-    return Dataset(spark, data_dir).text_model(WORDS_AND_PAIRS).weights().drop("term_no")
+    return Dataset(spark, data_dir).text_model(WORDS_AND_PAIRS).weights()
 
 
 def cosine_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

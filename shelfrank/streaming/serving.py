@@ -9,7 +9,7 @@ from shelfrank.functions.numbers import is_liked
 from shelfrank.models import online
 from shelfrank.models.model import Model
 from shelfrank.operators.interactions import accepted, ratings
-from shelfrank.operators.joins import lookup
+from shelfrank.operators.skew import lookup
 from shelfrank.operators.ordering import top_k
 from shelfrank.operators.recommend import LIST_LENGTH, recommend_by_model
 from shelfrank.runtime import concurrently, materialize

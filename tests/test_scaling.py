@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfrank.models.blocks import cut_into_blocks
-from shelfrank.operators.joins import lookup
+from shelfrank.operators.skew import lookup
 from shelfrank.operators.ordering import number_rows, running_totals, top_k
 from shelfrank.plans.index import all_queries
 from shelfrank.runtime import collect_at_most, collect_fixed, spread

@@ -9,7 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shelfrank.functions.text import clean_batch, clean_text, fingerprint, has_ink, word_count
+from shelfrank.functions.text import clean_text, fingerprint, has_ink, word_count
+from shelfrank.functions.tokens import Tokens, cleaned_texts, cleaned_words, terms
 from shelfrank.operators.keywords import corpus_keywords, product_keywords, review_keywords
 from shelfrank.operators.product_text import product_documents
 from shelfrank.operators.tfidf import WORDS_AND_PAIRS, fit_text_model
@@ -17,6 +18,7 @@ from tests.comparing import assert_same_rows
 from tests.tables import frame, reviews_with
 
 FRAGMENTS = [*"aZ9@<> \n\r\t\x1f\x85 　​.!'-_İΣK\U0001f44d", "http", "WWW"]
+BATCHES = st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), max_size=4)
 
 
 def clean_by_hand(text: str) -> str:
@@ -34,10 +36,25 @@ def clean_by_hand(text: str) -> str:
     return " ".join("".join(char for char in " ".join(kept) if char in allowed or char.isspace()).split())
 
 
+def spelled_out(tokens: Tokens) -> list[tuple[int, str]]:
+    return list(zip(tokens.rows.tolist(), tokens.words.take(tokens.codes).to_pylist()))
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(BATCHES)
+def test_cleaning_follows_the_rules_on_any_text(texts):
+    batch, expected = pa.array(["sliced off", *texts])[1:], [clean_by_hand(text or "") for text in texts]
+    words = [(row, word) for row, text in enumerate(expected) for word in text.split()]
+    assert cleaned_texts(batch).to_pylist() == expected
+    assert spelled_out(cleaned_words(batch)) == words
+
+
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join))
-def test_cleaning_follows_the_rules_on_any_text(text):
-    assert clean_batch(pa.array([text])).to_pylist() == [clean_by_hand(text)]
+@given(BATCHES)
+def test_terms_are_the_word_runs_of_any_text(texts):
+    runs = [(row, run) for row, text in enumerate(texts) for run in re.findall(r"\w\w+", (text or "").lower())]
+    found = terms(pa.array(["sliced off", *texts])[1:], ignored=["http"], min_length=2)
+    assert spelled_out(found) == [(row, run) for row, run in runs if run != "http"]
 
 
 def test_cleaning_handles_texts_that_make_backtracking_patterns_crawl(spark):
