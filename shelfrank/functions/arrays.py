@@ -43,11 +43,20 @@ def places_in_runs(sorted_keys: np.ndarray) -> np.ndarray:
     return places - np.maximum.accumulate(run_starts)
 
 
+def add_rows(totals: np.ndarray, targets: np.ndarray, matrix: np.ndarray) -> None:
+    """Add each row of `matrix` to its target row of `totals`. Targets may repeat."""
+    width = totals.shape[1]
+    for rows in row_chunks(len(targets), 16 * width):
+        cells = targets[rows, None].astype(np.intp) * width + np.arange(width)
+        np.add.at(totals.reshape(-1), cells.ravel(), matrix[rows].astype(totals.dtype, copy=False).ravel())
+
+
 def sum_rows_by(keys: np.ndarray, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in ascending order, and for each the sum of its rows of `matrix`."""
-    order = np.argsort(keys, kind="stable")
-    distinct, starts = np.unique(keys[order], return_index=True)
-    return distinct, np.add.reduceat(matrix[order], starts)
+    distinct, targets = np.unique(keys, return_inverse=True)
+    totals = np.zeros((len(distinct), matrix.shape[1]), matrix.dtype)
+    add_rows(totals, targets, matrix)
+    return distinct, totals
 
 
 def row_chunks(num_rows: int, row_cells: int) -> Iterator[slice]:

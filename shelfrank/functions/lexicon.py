@@ -74,7 +74,7 @@ def word_tallies(text: Column | str, lexicon: Lexicon) -> Column:
     def tallies(texts: pa.Array) -> pa.Array:
         tokens = cleaned_words(texts)
         fields = {
-            "is_empty": np.bincount(tokens.rows, minlength=len(texts)) == 0,
+            "is_empty": tokens.per_text(len(texts)) == 0,
             **_score_sums(tokens.without_punctuation().non_empty(), lexicon, len(texts)),
             **_distinct_hits(tokens, len(texts)),
         }
@@ -98,31 +98,33 @@ def _distinct_hits(tokens: Tokens, num_texts: int) -> dict[str, np.ndarray]:
 def _score_sums(tokens: Tokens, lexicon: Lexicon, num_texts: int) -> dict[str, np.ndarray]:
     all_entries = tokens.positions_in(lexicon.words)
     places = np.flatnonzero(all_entries >= 0)
-    rows, entries = tokens.rows[places], all_entries[places]
+    rows, entries = tokens.rows[places].astype(int), all_entries[places].astype(int)
 
-    def total(values: np.ndarray) -> np.ndarray:
-        return np.bincount(rows, np.nan_to_num(values), num_texts).astype(np.float64)
+    def total(per_entry: np.ndarray) -> np.ndarray:
+        return np.bincount(rows, np.nan_to_num(per_entry)[entries], num_texts).astype(np.float64)
 
-    def count(chosen: np.ndarray) -> np.ndarray:
-        return np.bincount(rows[chosen], minlength=num_texts).astype(np.int32)
+    def count(per_entry: np.ndarray) -> np.ndarray:
+        return total(per_entry).astype(np.int32)
 
-    def multiplier_before(steps: int) -> np.ndarray:
-        earlier = np.maximum(places - steps, 0)
-        same_text = (places >= steps) & (tokens.rows[earlier] == rows)
-        return lexicon.multiplier[np.where(same_text, all_entries[earlier], -1)]
+    is_opinion = ~np.isnan(lexicon.polarity)
+    # A modifier is in the lexicon itself, so it can only be the match just before.
+    adjacent = (np.diff(places, prepend=-2) == 1) & (np.diff(rows, prepend=-1) == 0)
+    multiplier_before = lexicon.multiplier[np.where(adjacent, np.roll(entries, 1), -1)]
+    modified = np.flatnonzero(is_opinion[entries] & ~np.isnan(multiplier_before))
+    factor = multiplier_before[modified] * np.nan_to_num(multiplier_before[modified - 1], nan=1)
+    polarity = np.nan_to_num(lexicon.polarity)[entries]
+    polarity[modified] *= factor
 
-    polarity, subjectivity = lexicon.polarity[entries], lexicon.subjectivity[entries]
-    valence = np.nan_to_num(lexicon.valence[entries])
-    factor = multiplier_before(1) * np.nan_to_num(multiplier_before(2), nan=1)
+    valence = np.nan_to_num(lexicon.valence)
     return {
-        "polarity_sum": total(polarity),
-        "polarity_words": count(~np.isnan(polarity)),
-        "subjectivity_sum": total(subjectivity),
-        "subjectivity_words": count(~np.isnan(subjectivity)),
+        "polarity_sum": total(lexicon.polarity),
+        "polarity_words": count(is_opinion),
+        "subjectivity_sum": total(lexicon.subjectivity),
+        "subjectivity_words": count(~np.isnan(lexicon.subjectivity)),
         "valence_sum": total(valence),
         "positive_mass": total((valence > 0) * (valence + 1)),
         "negative_mass": total((valence < 0) * (1 - valence)),
-        "neutral_words": np.bincount(tokens.rows, minlength=num_texts).astype(np.int32) - count(valence != 0),
-        "modified_sum": total(np.clip(polarity * np.nan_to_num(factor, nan=1), -1, 1)),
-        "modified_words": count(~np.isnan(polarity * factor)),
+        "neutral_words": tokens.per_text(num_texts) - count(valence != 0),
+        "modified_sum": np.bincount(rows, np.clip(polarity, -1, 1), num_texts).astype(np.float64),
+        "modified_words": np.bincount(rows[modified], minlength=num_texts).astype(np.int32),
     }

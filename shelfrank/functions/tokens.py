@@ -40,6 +40,10 @@ class Tokens(NamedTuple):
     codes: np.ndarray
     words: pa.Array
 
+    def per_text(self, num_texts: int) -> np.ndarray:
+        """How many tokens each text has."""
+        return np.diff(np.searchsorted(self.rows, np.arange(num_texts + 1, dtype=np.int32))).astype(np.int32)
+
     def each(self, per_word: pa.Array) -> np.ndarray:
         """Turn one value per entry of `words` into one value per token."""
         return per_word.to_numpy(zero_copy_only=False).take(self.codes)

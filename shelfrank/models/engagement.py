@@ -5,6 +5,7 @@ Each block of rows trains a copy of the network for one pass, and the copies are
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -27,7 +28,7 @@ from shelfrank.models.updates import (
 )
 from shelfrank.operators.evaluation import score_counts, validation_metrics
 from shelfrank.operators.splits import only
-from shelfrank.runtime import local_table
+from shelfrank.runtime import local_table, shuffle_partitions
 from shelfrank.sources.files import read_table, write_table
 
 # Nothing here is derived from the stars, which define the label.
@@ -76,54 +77,68 @@ class EngagementModel:
         return cls(*map(np.array, read_table(spark, path, SAVED, "engagement model").first()))
 
 
+@dataclass(frozen=True)
 class EngagementLearner:
-    """Learns from the train rows of `splits`, which must have the `INPUTS`, and validates on the val rows."""
-
-    def __init__(self, splits: DataFrame, settings: TrainSettings) -> None:
-        self.settings, self.val = settings, only(splits, "val")
-        train = only(splits, "train")
-        self.num_rows, means, spreads = train.agg(
-            F.count("*"),
-            F.array(*[F.coalesce(F.avg(value), F.lit(0.0)) for value in _inputs()]),
-            F.array(*[F.when(F.stddev_pop(value) > 1e-9, F.stddev_pop(value)).otherwise(1.0) for value in _inputs()]),
-        ).first()
+    """The `model` at one point of training on `splits`, which must have the `INPUTS`."""
+
+    splits: DataFrame
+    settings: TrainSettings
+    num_examples: int
+    model: EngagementModel
+    train_loss: float | None = None
+
+    @classmethod
+    def untrained(cls, splits: DataFrame, settings: TrainSettings) -> EngagementLearner:
+        """Random weights, and a scaling that is fitted on the train rows."""
+        means = F.array(*[F.coalesce(F.avg(value), F.lit(0.0)) for value in _inputs()])
+        spreads = F.array(*[F.when(spread > 1e-9, spread).otherwise(1.0) for spread in map(F.stddev_pop, _inputs())])
+        num_examples, *scaling = only(splits, "train").agg(F.count("*"), means, spreads).first()
         values = DenseStack.initial_values(LAYER_SIZES, np.random.default_rng(settings.seed))
-        self.model = EngagementModel(np.array(means), np.array(spreads), values)
+        return cls(splits, settings, num_examples, EngagementModel(*np.array(scaling), values))
 
-        num_blocks = count_blocks(splits.sparkSession, self.num_rows, settings.block_rows)
+    def trained(self, epoch: int, learning_rate: float) -> EngagementLearner:
+        if not self.num_examples:
+            return self
+        spark, num_values = self.splits.sparkSession, len(self.model.values)
+        num_blocks = count_blocks(spark, self.num_examples, self.settings.block_rows)
         block = F.pmod(F.hash("row_no"), F.lit(num_blocks)).alias("block")
-        examples = train.select(block, "row_no", "is_positive", F.array(*_inputs()).alias("inputs"))
-        self.blocks = examples.repartitionById(num_blocks, "block").groupBy("block")
-
-    def train_epoch(self, epoch: int, learning_rate: float) -> float | None:
-        if not self.num_rows:
-            return None
-        model, settings = self.model, self.settings
-
-        def train_block(unsorted: pa.Table) -> pa.Table:
-            rows = unsorted.sort_by("row_no")
-            rng = np.random.default_rng([settings.seed, epoch, rows["block"][0].as_py()])
-            inputs = model.scaled(rows["inputs"]).astype(np.float32)
-            labels = rows["is_positive"].to_numpy().astype(np.float32)
-            optimiser = Adam(model.values.astype(np.float32), learning_rate)
-            stack, loss = DenseStack(LAYER_SIZES, optimiser.values), 0.0
-            for batch in mini_batches(len(rows), settings.batch_size, rng):
-                logits, fed = stack.forward(inputs[batch], DROPOUT, rng)
-                optimiser.step(stack.backward(fed, (sigmoid(logits) - labels[batch]) / len(batch), DROPOUT)[0])
-                loss += log_loss(logits, labels[batch], 1)
-            return shared_updates(optimiser.values, loss / len(rows), len(rows), PIECE_WIDTH)
-
-        def average(_: pa.RecordBatch, sums: np.ndarray) -> dict[str, pa.Array]:
-            return {"vector": from_matrix(weighted_means(sums).astype(np.float32))}
-
-        pieces = shared_rows(self.val.sparkSession, len(model.values), PIECE_WIDTH)
-        averaged = apply_updates(pieces, self.blocks.applyInArrow(train_block, UPDATES), PIECE_WIDTH + 1, average)
-        values, loss = collect_shared(averaged, len(model.values), PIECE_WIDTH)
-        self.model = replace(model, values=values)
-        return loss
+        updates = (
+            only(self.splits, "train")
+            .select(block, "row_no", "is_positive", F.array(*_inputs()).alias("inputs"))
+            .repartitionById(min(num_blocks, shuffle_partitions(spark)), "block")
+            .groupBy("block")
+            .applyInArrow(_block_trainer(self.model, self.settings, epoch, learning_rate), UPDATES)
+        )
+        averaged = apply_updates(shared_rows(spark, num_values, PIECE_WIDTH), updates, PIECE_WIDTH + 1, _average)
+        values, loss = collect_shared(averaged, num_values, PIECE_WIDTH)
+        return replace(self, model=replace(self.model, values=values), train_loss=loss)
 
     def validate(self) -> Row:
-        return validation_metrics(score_counts(self.model.score(self.val))).first()
+        return validation_metrics(score_counts(self.model.score(only(self.splits, "val")))).first()
+
+
+def _block_trainer(
+    model: EngagementModel, settings: TrainSettings, epoch: int, learning_rate: float
+) -> Callable[[pa.Table], pa.Table]:
+    def train_block(unsorted: pa.Table) -> pa.Table:
+        rows = unsorted.sort_by("row_no")
+        rng = np.random.default_rng([settings.seed, epoch, rows["block"][0].as_py()])
+        inputs = model.scaled(rows["inputs"]).astype(np.float32)
+        labels = rows["is_positive"].to_numpy().astype(np.float32)
+        optimiser = Adam(model.values.astype(np.float32), learning_rate)
+        stack, loss = DenseStack(LAYER_SIZES, optimiser.values), 0.0
+        for batch in mini_batches(len(rows), settings.batch_size, rng):
+            logits, fed = stack.forward(inputs[batch], DROPOUT, rng)
+            gradient, _ = stack.backward(fed, (sigmoid(logits) - labels[batch]) / len(batch), DROPOUT)
+            optimiser.step(gradient)
+            loss += log_loss(logits, labels[batch], 1)
+        return shared_updates(optimiser.values, loss / len(rows), len(rows), PIECE_WIDTH)
+
+    return train_block
+
+
+def _average(_: pa.RecordBatch, sums: np.ndarray) -> dict[str, pa.Array]:
+    return {"vector": from_matrix(weighted_means(sums).astype(np.float32))}
 
 
 def _inputs() -> list[Column]:

@@ -20,6 +20,8 @@ USER_KEYS = ("user_id", "reviewer_id")
 ITEM_KEYS = ("item_id", "asin")
 LAYER_COLUMNS = ("layer_name", "n_out", "n_in", "weights", "bias", "batch_norm")
 MAX_LAYERS = 64
+# Weights hardly ever repeat, so looking for repeats would only slow the writer down.
+WEIGHT_ENCODING = {"parquet.enable.dictionary": "false"}
 
 
 @dataclass(frozen=True)
@@ -98,10 +100,10 @@ def select_model(shape: Architecture, users: DataFrame, items: DataFrame, layers
 
 def save_model(model: Model, models_dir: str) -> None:
     """Write a checkpoint under the model's name. One commit covers all parts, so none is ever stale."""
-    parts = {"users": model.users, "items": model.items, "layers": model.layers}
+    parts = {"users": model.users, "items": model.items, "layers": model.layers.coalesce(1)}
     tagged = [frame.withColumn("part", F.lit(part)) for part, frame in parts.items()]
     whole = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
-    writer = whole.write.option("partitionOverwriteMode", "static").partitionBy("part")
+    writer = whole.write.options(partitionOverwriteMode="static", **WEIGHT_ENCODING).partitionBy("part")
     writer.parquet(f"{models_dir}/{model.shape.name}", mode="overwrite")
 
 

@@ -1,13 +1,13 @@
 """The best products for each query vector, without ever producing the table of all pairs.
 
-Queries and products are DataFrames with a `vector` column; products are identified by `asin`. All their
-other columns are carried to the result.
+Queries and products are DataFrames with a `vector` column; products are identified by `asin`. All their other
+columns are carried to the result.
 
 * A catalog that fits a fixed byte budget is broadcast, and each task scores its own queries against it.
-* Of a larger catalog only a head of likely winners is broadcast, which gives every query a score to beat.
-  Similar queries are then grouped, and a group meets only those other products whose upper bound reaches
-  that score. This is exact. With smaller bounds (`reach` below 1) it meets fewer and is approximate.
-* A scorer without bounds meets the whole catalog, one bounded tile per task.
+* Of a larger catalog only a head of likely winners is broadcast, which gives every query a score to beat. Similar
+  queries are then grouped, and a group meets only a part of the other products, in tiles of bounded size. An exact
+  search chooses that part by upper bounds; an approximate one tightens them as far as a trial sample allows.
+* A scorer without bounds meets the whole catalog, one tile per task.
 """
 
 from shelfrank.operators.search.scorers import DotProduct, Scorer

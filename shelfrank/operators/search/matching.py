@@ -1,30 +1,81 @@
-"""What one task does in a search: match a batch of queries with a bounded block of products."""
+"""What one task does in a search: match batches of queries with a bounded block of products.
+
+The block is worked through in stripes, most promising first. Each stripe raises the score that a query's later
+products must reach, and a query skips the stripes whose upper bound is below that.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfrank.functions.arrays import places_in_runs, positions_in, row_chunks, to_lists, to_matrix
-from shelfrank.operators.search.scorers import Scorer, Screen
+from shelfrank.functions.arrays import WORK_CELLS, places_in_runs, positions_in, row_chunks, to_lists, to_matrix
+from shelfrank.operators.search.scorers import Ceiling, Scorer, Screen
 
+STRIPE_PRODUCTS = 4096
 # A row is folded into this many times `k` lanes. The k-th highest of their peaks is at most its k-th best.
-LANES_PER_PLACE = 16
+LANES_PER_PLACE = 8
+
+
+class Cells(NamedTuple):
+    """Pairs of a query row and a product column."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+
+
+class Scored(NamedTuple):
+    """Such pairs with their exact scores."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    scores: np.ndarray
+
+
+class Stripe(NamedTuple):
+    """A range of a block's columns, ready to be compared with queries."""
 
-Cells = tuple[np.ndarray, np.ndarray]
+    columns: slice
+    screen: Screen
+    ceiling: Ceiling
+
+
+class Block:
+    """A task's products in stripes. `tie_order` is each product's place in the order of the asins."""
+
+    def __init__(self, products: pa.Table, scorer: Scorer, stripe_products: int) -> None:
+        vectors = to_matrix(products["vector"], scorer.width)
+        order = np.argsort(-scorer.promise(vectors), kind="stable")
+        self.vectors = vectors[order]
+        self.details = {name: products[name].take(order).combine_chunks() for name in _detail_names(products)}
+        self.tie_order = pc.rank(self.details["asin"]).to_numpy()
+        spans = [slice(start, start + stripe_products) for start in range(0, len(order), stripe_products)]
+        self.stripes = [Stripe(at, scorer.screen(self.vectors[at]), scorer.ceiling(self.vectors[at])) for at in spans]
+
+    def locate(self, links: pa.Array) -> Cells:
+        """The query row and product column of every link that points into the block."""
+        rows = np.repeat(np.arange(len(links)), pc.list_value_length(links).fill_null(0))
+        columns = positions_in(links.flatten(), self.details["asin"])
+        return Cells(rows[columns >= 0], columns[columns >= 0])
+
+    def lists(self, winners: Scored, num_queries: int) -> pa.Array:
+        """One list per query with the details and the score of its winners."""
+        fields = [*(column.take(winners.columns) for column in self.details.values()), winners.scores]
+        return to_lists(winners.rows, pa.StructArray.from_arrays(fields, [*self.details, "score"]), num_queries)
 
 
 @dataclass(frozen=True)
 class Matcher:
     """Keeps each query's `k` best products (all if None) that score at least its `floor`.
 
-    A query may have `links`, a list of asins: the products it must not get or, with `links_only`, the only
-    ones it may get. The output has the query's `carried` columns and its `matches`, best first, ties to
-    the lower asin. Products are screened in single precision; those that could win get exact scores.
+    A query may have `links`, a list of asins: the products it must not get or, with `links_only`, the only ones it
+    may get. The output has the query's `carried` columns and its `matches`, best first, ties to the lower asin.
+    Products are screened in single precision; those that could win get exact scores.
     """
 
     scorer: Scorer
@@ -33,38 +84,48 @@ class Matcher:
     links_only: bool = False
 
     def match(self, batches: Iterable[pa.RecordBatch], products: pa.Table) -> Iterator[pa.RecordBatch]:
-        block = products.sort_by("asin")
-        vectors = to_matrix(block["vector"], self.scorer.width)
-        details = {name: block[name].combine_chunks() for name in block.column_names if name != "vector"}
-        screen = self.scorer.screen(vectors)
+        block = Block(products, self.scorer, max(len(products), 1) if self.links_only else STRIPE_PRODUCTS)
         for batch in batches:
             queries, floors = to_matrix(batch["vector"], self.scorer.width), batch["floor"].to_numpy()
-            link_rows, link_columns = _locate_links(batch, details["asin"])
-            for rows in row_chunks(len(queries), len(vectors) // 2):
-                linked = slice(*np.searchsorted(link_rows, [rows.start, rows.stop]))
-                links = (link_rows[linked] - rows.start, link_columns[linked])
-                contenders = self._contenders(screen, queries[rows], floors[rows], links)
-                owners, columns, scores = self._winners(contenders, queries[rows], floors[rows], vectors)
-
-                found = [*(column.take(columns) for column in details.values()), scores]
-                matches = pa.StructArray.from_arrays(found, [*details, "score"])
+            has_links = "links" in batch.column_names
+            links = block.locate(batch["links"] if has_links else pa.array([], pa.list_(pa.string())))
+            for rows in row_chunks(len(queries), STRIPE_PRODUCTS):
+                own = slice(*np.searchsorted(links.rows, [rows.start, rows.stop]))
+                own_links = Cells(links.rows[own] - rows.start, links.columns[own])
+                winners = self._winners(block, queries[rows], floors[rows], own_links)
                 carried = batch.select(self.carried)[rows]
-                yield carried.append_column("matches", to_lists(owners, matches, len(carried)))
-
-    def _contenders(self, screen: Screen, queries: np.ndarray, floors: np.ndarray, links: Cells) -> Cells:
-        """The query rows and product columns that may be among the best."""
-        if not self.links_only:
-            raw, error = screen(queries, None)
-            raw[links] = -np.inf
-            return self._near_the_top(raw, error, floors)
-
-        places = places_in_runs(links[0])
-        allowed = np.full((len(queries), places.max(initial=-1) + 1), -1)
-        allowed[links[0], places] = links[1]
-        raw, error = screen(queries, allowed)
-        raw[allowed < 0] = -np.inf
-        rows, places = self._near_the_top(raw, error, floors)
-        return rows, allowed[rows, places]
+                yield carried.append_column("matches", block.lists(winners, len(carried)))
+
+    def _winners(self, block: Block, queries: np.ndarray, floors: np.ndarray, links: Cells) -> Scored:
+        found = [Scored(np.empty(0, int), np.empty(0, int), np.empty(0))]
+        leading = np.full((len(queries), self.k or 0), -np.inf)
+        for stripe in block.stripes:
+            hopeful = stripe.ceiling(queries) >= self.scorer.lowest_raw(floors)
+            if not hopeful.any():
+                continue
+            scored = self._score(block, queries, self._contenders(stripe, hopeful, queries, floors, links))
+            found.append(scored)
+            if self.k is not None:
+                leading = np.hstack([leading, _padded(scored.rows, scored.scores, len(queries), -np.inf)])
+                leading = np.partition(leading, -self.k, axis=1)[:, -self.k :]
+                floors = np.maximum(floors, leading[:, 0])
+                if sum(len(part.rows) for part in found) > WORK_CELLS:
+                    found = [self._best(block, found, floors)]
+        return self._best(block, found, floors)
+
+    def _contenders(
+        self, stripe: Stripe, hopeful: np.ndarray, queries: np.ndarray, floors: np.ndarray, links: Cells
+    ) -> Cells:
+        """The pairs of a hopeful query and a product of the stripe that may be among the best."""
+        first, end = stripe.columns.start, stripe.columns.stop
+        inside = hopeful[links.rows] & (links.columns >= first) & (links.columns < end)
+        linked = Cells(np.cumsum(hopeful)[links.rows[inside]] - 1, links.columns[inside] - first)
+
+        allowed = _padded(*linked, hopeful.sum(), -1) if self.links_only else None
+        raw, error = stripe.screen(queries[hopeful], allowed)
+        raw[linked if allowed is None else allowed < 0] = -np.inf
+        rows, places = self._near_the_top(raw, error, floors[hopeful])
+        return Cells(np.flatnonzero(hopeful)[rows], first + (places if allowed is None else allowed[rows, places]))
 
     def _near_the_top(self, raw: np.ndarray, error: np.ndarray, floors: np.ndarray) -> Cells:
         to_beat, width = floors, raw.shape[1]
@@ -74,29 +135,31 @@ class Matcher:
             kth_peak = np.partition(peaks, -self.k, axis=1)[:, -self.k]
             to_beat = np.maximum(floors, self.scorer.score(kth_peak - error))
         bar = np.maximum(self.scorer.lowest_raw(to_beat) - error, np.finfo(raw.dtype).min)
-        return np.divmod(np.flatnonzero(raw >= bar.astype(raw.dtype)[:, None]), max(width, 1))
-
-    def _winners(
-        self, contenders: Cells, queries: np.ndarray, floors: np.ndarray, products: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Row, column and exact score of the best contenders, in list order."""
-        rows, columns = contenders
-        scores = np.empty(len(rows))
-        for part in row_chunks(len(rows), 16 * self.scorer.width):
-            scores[part] = self.scorer.score(self.scorer.raw(queries[rows[part]], products[columns[part]]))
-
-        order = np.lexsort((columns, -scores, rows))
-        order = order[scores[order] >= floors[rows[order]]]
+        return Cells(*np.divmod(np.flatnonzero(raw >= bar.astype(raw.dtype)[:, None]), max(width, 1)))
+
+    def _score(self, block: Block, queries: np.ndarray, cells: Cells) -> Scored:
+        raw = np.empty(len(cells.rows))
+        for part in row_chunks(len(raw), 16 * self.scorer.width):
+            raw[part] = self.scorer.raw(queries[cells.rows[part]], block.vectors[cells.columns[part]])
+        return Scored(*cells, self.scorer.score(raw))
+
+    def _best(self, block: Block, found: list[Scored], floors: np.ndarray) -> Scored:
+        """The `k` best of each query that reach its floor, in list order."""
+        rows, columns, scores = map(np.concatenate, zip(*found))
+        kept = np.flatnonzero(scores >= floors[rows])
+        kept = kept[np.lexsort((block.tie_order[columns[kept]], -scores[kept], rows[kept]))]
         if self.k is not None:
-            order = order[places_in_runs(rows[order]) < self.k]
-        return rows[order], columns[order], scores[order]
-
-
-def _locate_links(batch: pa.RecordBatch, asins: pa.Array) -> Cells:
-    """The query row and product column of every link that points into the block."""
-    if "links" not in batch.column_names:
-        return np.empty(0, int), np.empty(0, int)
-    links = batch["links"]
-    rows = np.repeat(np.arange(len(links)), pc.list_value_length(links).fill_null(0))
-    columns = positions_in(links.flatten(), asins)
-    return rows[columns >= 0], columns[columns >= 0]
+            kept = kept[places_in_runs(rows[kept]) < self.k]
+        return Scored(rows[kept], columns[kept], scores[kept])
+
+
+def _detail_names(products: pa.Table) -> list[str]:
+    return [name for name in products.column_names if name != "vector"]
+
+
+def _padded(rows: np.ndarray, values: np.ndarray, num_rows: int, filler: float) -> np.ndarray:
+    """The `values` of each of the ascending `rows` side by side in a matrix."""
+    places = places_in_runs(rows)
+    matrix = np.full((num_rows, places.max(initial=-1) + 1), filler)
+    matrix[rows, places] = values
+    return matrix

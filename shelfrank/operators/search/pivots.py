@@ -1,139 +1,98 @@
-"""Grouping similar queries around pivots, so that a group can rule out most products unseen.
+"""Pivots: cluster centres that stand in for the queries near them.
 
-By the Cauchy-Schwarz inequality, a query's dot product with a product exceeds its pivot's by at most the
-query's distance from the pivot times the product's length. Clustering the queries rather than the products
-follows Abuzaid et al., "To Index or Not to Index: Optimizing Exact Maximum Inner Product Search" (2019).
+Clustering the queries rather than the products follows Abuzaid et al., "To Index or Not to Index: Optimizing Exact
+Maximum Inner Product Search" (ICDE 2019).
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.arrays import row_chunks, sum_rows_by, to_lists, to_matrix
+from shelfrank.functions.arrays import row_chunks, sum_rows_by, to_matrix
 from shelfrank.operators.ordering import top_k
-from shelfrank.operators.search.scorers import DotProduct
-from shelfrank.operators.search.tiles import WHOLE_CATALOG, Grouped
-from shelfrank.runtime import materialize
+from shelfrank.operators.search.scorers import DotProduct, vector_lengths
 
-MAX_PIVOTS = 512
+MAX_PIVOTS = 1024
 SAMPLES_PER_PIVOT = 64
 REFINEMENTS = 10
 # The head takes each pivot's best products, this many times `k`, and never more than MAX_HEAD in all.
 HEAD_DEPTH, MAX_HEAD = 4, 16_384
-# Each tier of a pivot's queries holds this share of the next easier one, so outliers only hold up their like.
-TIER_SHARE = 0.25
-# Sending a product to a tile takes about as long as comparing it with this share of a tile's side.
-SHIPPING_COST = 0.5
-
-
-def fit_pivots(queries: DataFrame, count: int, width: int) -> np.ndarray:
-    """Up to `count` cluster centres of a bounded sample of the queries, as vectors without a bias."""
-    count = min(count, MAX_PIVOTS)
-    drawn = queries.select("vector").orderBy(F.xxhash64(*queries.columns)).limit(count * SAMPLES_PER_PIVOT)
-    sample = to_matrix(drawn.toArrow()["vector"], width)
-    sample[:, 0] = 0
-    pivots = sample[:count].copy()
-    for _ in range(REFINEMENTS):
-        nearest = _nearest(sample, pivots)
-        used, sums = sum_rows_by(nearest, sample)
-        pivots[used] = sums / np.bincount(nearest)[used, None]
-    return pivots
-
-
-def likely_winners(products: DataFrame, pivots: np.ndarray, scorer: DotProduct, k: int) -> pa.Table:
-    """The head of the catalog: the rows of the products that score highest with the pivots."""
-    depth = min(HEAD_DEPTH * k, MAX_HEAD)
-
-    def leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = np.full((len(pivots), depth), -np.inf)
-        for batch in batches:
-            contenders = np.hstack([best, scorer.grid(pivots, to_matrix(batch["vector"], scorer.width))])
-            picks = np.argpartition(contenders, -depth, axis=1)[:, -depth:]
-            best = np.take_along_axis(contenders, picks, axis=1)
-            new = np.nonzero(picks >= depth)
-            asins = batch["asin"].take(picks[new] - depth)
-            yield pa.record_batch({"pivot": new[0].astype(np.int32), "asin": asins, "raw": best[new]})
-
-    rows = products.select("asin", "vector").mapInArrow(leaders, "pivot int, asin string, raw double")
-    ranks = top_k(rows, ["pivot"], [F.desc("raw"), "asin"], depth).groupBy("asin").agg(F.min("rank").alias("rank"))
-    head = ranks.orderBy("rank", "asin").limit(MAX_HEAD)
-    return products.join(F.broadcast(head), "asin", "left_semi").select(products.columns).toArrow()
-
-
-def standing(pivots: np.ndarray, scorer: DotProduct, typical_length: float, reach: float) -> Column:
-    """A struct of a query's nearest `pivot`, the `margin` it allows per unit of product length, and its `bar`.
-
-    A product of typical length can reach the query's `floor` only if it reaches the bar with the pivot.
-    """
-
-    @F.arrow_udf("pivot int, margin double, bar double")
-    def place(vectors: pa.Array, floors: pa.Array) -> pa.Array:
-        queries = to_matrix(vectors, scorer.width)
-        nearest = _nearest(queries, pivots)
-        margin = reach * np.linalg.norm((queries - pivots[nearest])[:, 1:], axis=1)
-        bar = scorer.lowest_raw(floors.to_numpy()) - queries[:, 0] - margin * typical_length
-        return pa.StructArray.from_arrays([nearest.astype(np.int32), margin, bar], ["pivot", "margin", "bar"])
-
-    return place("vector", "floor")
-
-
-def route(
-    queries: DataFrame,
-    num_queries: int,
-    products: DataFrame,
-    pivots: np.ndarray,
-    scorer: DotProduct,
-    typical_length: float,
-    tile_side: int,
-) -> tuple[Grouped, Grouped]:
-    """Group the queries by their `standing`, and give each group the products that may reach its floors.
-
-    Queries without a floor, and groups that would save too little, share the group of the whole catalog.
-    """
-    pivot, margin, bar = (F.col("standing")[name] for name in ("pivot", "margin", "bar"))
-    bounded = bar > float("-inf")
-    num_tiers = max(math.ceil(math.log(tile_side / num_queries, TIER_SHARE)), 1)
-    shares = [TIER_SHARE**level for level in range(1, num_tiers + 1)]
-    cuts = queries.where(bounded).select(bar.alias("bar")).approxQuantile("bar", shares, max(shares[-1] / 4, 1e-5))
-    tier = sum((bar >= cut).cast("int") for cut in cuts)
-    grouped = queries.withColumn("group", F.when(bounded, tier * len(pivots) + pivot).otherwise(WHOLE_CATALOG))
-
-    extents = grouped.groupBy("group").agg(F.count("*"), F.min(bar), F.min(margin), F.max(margin)).collect()
-    query_counts = {group: count for group, count, *_ in extents}
-    groups, _, bars, least_margins, most_margins = map(np.array, zip(*extents))
-
-    @F.arrow_udf("array<int>")
-    def wanted_by(vectors: pa.Array) -> pa.Array:
-        matrix, lists = to_matrix(vectors, scorer.width), []
-        for rows in row_chunks(len(matrix), len(groups)):
-            excess = np.linalg.norm(matrix[rows, 1:], axis=1, keepdims=True) - typical_length
-            with_pivot = scorer.grid(pivots, matrix[rows])[groups % len(pivots)].T
-            wanted = with_pivot + np.maximum(excess * least_margins, excess * most_margins) >= bars
-            owners, columns = np.nonzero(wanted & (groups != WHOLE_CATALOG))
-            lists.append(to_lists(owners, groups[columns].astype(np.int32), len(wanted)))
-        return pa.concat_arrays(lists)
-
-    listed = materialize(products.withColumn("groups", F.array_append(wanted_by("vector"), WHOLE_CATALOG)))
-    routed = listed.withColumn("group", F.explode("groups")).drop("groups")
-    product_counts = dict.fromkeys([WHOLE_CATALOG, *query_counts], 0) | dict(routed.groupBy("group").count().collect())
-
-    worthwhile = {
-        group: count
-        for group, count in query_counts.items()
-        if product_counts[group] * (count + SHIPPING_COST * tile_side) < product_counts[WHOLE_CATALOG] * count
-    }
-    regrouped = F.when(F.col("group").isin(list(worthwhile)), F.col("group")).otherwise(WHOLE_CATALOG)
-    sizes = worthwhile | {WHOLE_CATALOG: num_queries - sum(worthwhile.values())}
-    return Grouped(grouped.withColumn("group", regrouped).drop("standing"), sizes), Grouped(routed, product_counts)
-
-
-def _nearest(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    half_squares = np.vecdot(pivots, pivots) / 2
-    chunks = row_chunks(len(vectors), len(pivots))
-    return np.concatenate([np.argmax(vectors[rows] @ pivots.T - half_squares, axis=1) for rows in chunks])
+
+
+@dataclass(frozen=True)
+class Pivots:
+    """The `centres` are vectors without a bias. A product's affinity to a pivot is their raw value."""
+
+    centres: np.ndarray
+    scorer: DotProduct
+
+    @classmethod
+    def fit(cls, queries: DataFrame, count: int, scorer: DotProduct) -> Pivots:
+        """Up to `count` k-means centres of a bounded sample of the queries."""
+        count = min(count, MAX_PIVOTS)
+        drawn = queries.orderBy(F.xxhash64(*queries.drop("vector").columns)).limit(count * SAMPLES_PER_PIVOT)
+        sample = to_matrix(drawn.select("vector").toArrow()["vector"], scorer.width)
+        sample[:, 0] = 0
+        pivots = cls(sample[:count].copy(), scorer)
+        for _ in range(REFINEMENTS):
+            nearest = pivots.nearest(sample)
+            used, sums = sum_rows_by(nearest, sample)
+            pivots.centres[used] = sums / np.bincount(nearest)[used, None]
+        return pivots
+
+    def __len__(self) -> int:
+        return len(self.centres)
+
+    def nearest(self, queries: np.ndarray) -> np.ndarray:
+        """The number of each query's nearest pivot."""
+        half_squares = np.vecdot(self.centres, self.centres) / 2
+        chunks = row_chunks(len(queries), len(self))
+        return np.concatenate([np.argmax(queries[rows] @ self.centres.T - half_squares, axis=1) for rows in chunks])
+
+    def affinities(self, products: np.ndarray) -> np.ndarray:
+        """A row per pivot with each product's affinity to it."""
+        return self.scorer.grid(self.centres, products)
+
+    def standing(self) -> Column:
+        """A struct of a query's nearest `pivot` and its `distance` from it.
+
+        It also holds what a product is `required` to add to the query's bias in order to reach the query's `floor`.
+        """
+
+        @F.arrow_udf("pivot int, distance double, required double")
+        def locate(vectors: pa.Array, floors: pa.Array) -> pa.Array:
+            queries = to_matrix(vectors, self.scorer.width)
+            nearest = self.nearest(queries)
+            fields = {
+                "pivot": nearest.astype(np.int32),
+                "distance": vector_lengths(queries - self.centres[nearest]),
+                "required": self.scorer.lowest_raw(floors.to_numpy()) - queries[:, 0],
+            }
+            return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+        return locate("vector", "floor")
+
+    def likely_winners(self, products: DataFrame, k: int) -> pa.Table:
+        """The head of the catalog: the rows of the products with the highest affinity to some pivot."""
+        depth = min(HEAD_DEPTH * k, MAX_HEAD)
+
+        def leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            best = np.full((len(self), depth), -np.inf)
+            for batch in batches:
+                contenders = np.hstack([best, self.affinities(to_matrix(batch["vector"], self.scorer.width))])
+                picks = np.argpartition(contenders, -depth, axis=1)[:, -depth:]
+                best = np.take_along_axis(contenders, picks, axis=1)
+                new = np.nonzero(picks >= depth)
+                asins = batch["asin"].take(picks[new] - depth)
+                yield pa.record_batch({"pivot": new[0].astype(np.int32), "asin": asins, "affinity": best[new]})
+
+        rows = products.select("asin", "vector").mapInArrow(leaders, "pivot int, asin string, affinity double")
+        ranks = top_k(rows, ["pivot"], [F.desc("affinity"), "asin"], depth)
+        head = ranks.groupBy("asin").agg(F.min("rank").alias("rank")).orderBy("rank", "asin").limit(MAX_HEAD)
+        return products.join(F.broadcast(head), "asin", "left_semi").select(products.columns).toArrow()

@@ -13,6 +13,8 @@ from shelfrank.functions.numbers import SCORE_DECIMALS
 # Takes query rows and, optionally, a matrix of the only product numbers that matter for each. Gives the
 # raw value of each query with each of those products, and for each query how far its values may be off.
 Screen = Callable[[np.ndarray, np.ndarray | None], tuple[np.ndarray, np.ndarray]]
+# Takes query rows and gives for each a raw value that none of some products exceeds.
+Ceiling = Callable[[np.ndarray], np.ndarray]
 
 # In single precision, a sum of n products is off by less than n times this share of their magnitudes.
 SCREEN_ERROR = float(np.finfo(np.float32).eps)
@@ -33,6 +35,14 @@ class Scorer(ABC):
     def screen(self, products: np.ndarray) -> Screen:
         """Prepare to compare many queries with all of `products`."""
 
+    def ceiling(self, products: np.ndarray) -> Ceiling:
+        """Prepare to bound the raw values of `products`. In general there is no bound."""
+        return lambda queries: np.full(len(queries), np.inf)
+
+    def promise(self, products: np.ndarray) -> np.ndarray:
+        """A figure per product that is high for those worth trying first."""
+        return np.zeros(len(products))
+
     def score(self, raw: np.ndarray) -> np.ndarray:
         return np.round(sigmoid(raw) if self.logistic else raw, SCORE_DECIMALS)
 
@@ -60,6 +70,22 @@ class DotProduct(Scorer):
         """The exact raw value of every query with every product."""
         return queries[:, 1:] @ products[:, 1:].T + (queries[:, :1] + self.offset) + products[:, 0]
 
+    def promise(self, products: np.ndarray) -> np.ndarray:
+        """The most that each product adds for a query that is as long as the average product."""
+        lengths = vector_lengths(products)
+        return products[:, 0] + lengths * lengths.sum() / max(len(lengths), 1)
+
+    def ceiling(self, products: np.ndarray) -> Ceiling:
+        """The highest promise, corrected for each query's actual length."""
+        lengths = vector_lengths(products)
+        highest, average, shortest, longest = self.promise(products).max(), lengths.mean(), lengths.min(), lengths.max()
+
+        def bound(queries: np.ndarray) -> np.ndarray:
+            excess = vector_lengths(queries) - average
+            return queries[:, 0] + self.offset + highest + np.maximum(excess * shortest, excess * longest)
+
+        return bound
+
     def screen(self, products: np.ndarray) -> Screen:
         """One matrix product, in which each bias meets a constant 1."""
         right = np.column_stack([np.ones(len(products)), products]).astype(np.float32)
@@ -72,3 +98,8 @@ class DotProduct(Scorer):
             return raw, np.abs(left) @ largest * (self.width + 2) * SCREEN_ERROR
 
         return compare
+
+
+def vector_lengths(vectors: np.ndarray) -> np.ndarray:
+    """The Euclidean length of each row without its bias."""
+    return np.sqrt(np.vecdot(vectors[:, 1:], vectors[:, 1:]))

@@ -5,35 +5,44 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, replace
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import to_matrix
-from shelfrank.operators.skew import lookup
 from shelfrank.operators.ordering import top_k
 from shelfrank.operators.search.matching import Matcher
-from shelfrank.operators.search.pivots import fit_pivots, likely_winners, route, standing
-from shelfrank.operators.search.scorers import DotProduct, Scorer
+from shelfrank.operators.search.pivots import Pivots
+from shelfrank.operators.search.routing import group_queries, route, surplus_for_recall
+from shelfrank.operators.search.scorers import DotProduct, Scorer, vector_lengths
 from shelfrank.operators.search.tiles import WHOLE_CATALOG, Grouped, match_broadcast, match_in_tiles, matches_schema
-from shelfrank.runtime import collect_at_most, materialize, shuffle_partitions
+from shelfrank.operators.skew import lookup
+from shelfrank.runtime import collect_at_most, estimated_bytes, materialize, shuffle_partitions
+
+# An approximate search first answers this share of the queries exactly, within these limits.
+TRIAL_SHARE, MIN_TRIALS, MAX_TRIALS = 0.01, 32, 2048
 
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """`broadcast_bytes` bounds the catalog that is broadcast whole, `tile_side` the rows of either kind in a
-    tile. `reach` is the share of the worst-case margin over its pivot that a query allows for; 1 is exact.
+    """How much a task may hold, and how many of the best products a search must find.
+
+    A catalog of up to `broadcast_bytes` is broadcast and searched exactly. A larger one is searched in tiles of
+    about `tile_side` queries, aiming to find the share `recall` of the best products; 1 is exact.
     """
 
-    broadcast_bytes: int = 32 << 20
-    tile_side: int = 8192
-    reach: float = 1.0
+    broadcast_bytes: int = 64 << 20
+    tile_side: int = 16_384
+    recall: float = 1.0
+
+    @property
+    def shipping_cost(self) -> int:
+        """How many queries it takes to make sending them a product worthwhile."""
+        return math.ceil(self.tile_side / 4)
 
 
 EXACT = SearchSettings()
-# In many dimensions a query rarely departs from its pivot in just a product's direction.
-APPROXIMATE = SearchSettings(broadcast_bytes=16 << 20, reach=0.5)
+APPROXIMATE = SearchSettings(broadcast_bytes=32 << 20, recall=0.98)
 
 
 def search(
@@ -49,28 +58,26 @@ def search(
 ) -> DataFrame:
     """Each query's `k` best products that score at least `min_score`, as its list of `matches`.
 
-    With `k` None all such products are returned, and a query's matches may be spread over several rows.
-    `seen` pairs query columns with each `asin` that the query must not get; with `repeat_if_all_seen` it is
-    ignored for queries that would be left with nothing.
+    With `k` None all such products are returned, and a query's matches may be spread over several rows. `seen`
+    pairs query columns with each `asin` that the query must not get; with `repeat_if_all_seen` it is ignored for
+    queries that would be left with nothing.
     """
     if k is not None and k < 1:
         raise ValueError(f"A list needs room for at least one product, not {k}")
     matcher = Matcher(scorer, k, tuple(queries.drop("vector").columns))
     queries = queries.withColumn("floor", F.lit(min_score))
-    block = _collect_if_small(products, scorer, settings)
+    products, block = _collect_if_small(products, scorer, settings)
     if block is not None:
         return _search_broadcast(queries, products, block, matcher, seen, repeat_if_all_seen)
 
     if seen is None and k is not None:
-        products = _without_further_copies(products, k)
-    queries, products = materialize(queries), materialize(products)
-    num_queries, num_products = queries.count(), products.count()
-    if seen is not None:
-        seen = _binding_pairs(seen, products, num_products if repeat_if_all_seen else None)
-    if isinstance(scorer, DotProduct) and num_queries:
-        return _search_with_bounds(queries, num_queries, products, matcher, seen, settings)
-    everywhere = Grouped.as_one(queries, num_queries), Grouped.as_one(products, num_products)
-    return _search_everywhere(*everywhere, matcher, seen, settings)
+        products = materialize(_without_further_copies(products, k))
+    if seen is not None and repeat_if_all_seen:
+        seen = _unless_all_seen(seen, products)
+    queries = materialize(queries)
+    if isinstance(scorer, DotProduct) and not queries.isEmpty():
+        return _search_in_groups(queries, products, matcher, seen, settings)
+    return _search_in_tiles(Grouped.as_one(queries), Grouped.as_one(products), matcher, seen, settings)
 
 
 def rerank(
@@ -79,15 +86,13 @@ def rerank(
     """Each query's `k` best products among the asins in its `links`, as its list of `matches`."""
     matcher = Matcher(scorer, k, tuple(queries.drop("vector", "links").columns), links_only=True)
     queries = queries.withColumn("floor", F.lit(float("-inf")))
-    block = _collect_if_small(products, scorer, settings)
+    products, block = _collect_if_small(products, scorer, settings)
     if block is None:
         queries = materialize(queries)
         links = queries.select(*matcher.carried, F.explode("links").alias("asin"))
-        products = materialize(products.join(links.select("asin").distinct(), "asin"))
-        block = _collect_if_small(products, scorer, settings)
+        products, block = _collect_if_small(products.join(links.select("asin").distinct(), "asin"), scorer, settings)
         if block is None:
-            everywhere = (Grouped.as_one(rows, rows.count()) for rows in (queries.drop("links"), products))
-            return _search_everywhere(*everywhere, matcher, links, settings)
+            return _search_in_tiles(Grouped.as_one(queries), Grouped.as_one(products), matcher, links, settings)
     return match_broadcast(queries, block, matcher, matches_schema(queries, products, matcher))
 
 
@@ -98,8 +103,15 @@ def ranked(lists: DataFrame) -> DataFrame:
     return rows.select(*owner, (F.col("place") + 1).alias("rank"), "match.*")
 
 
-def _collect_if_small(products: DataFrame, scorer: Scorer, settings: SearchSettings) -> pa.Table | None:
-    return collect_at_most(products, settings.broadcast_bytes // (8 * scorer.width))
+def _collect_if_small(
+    products: DataFrame, scorer: Scorer, settings: SearchSettings
+) -> tuple[DataFrame, pa.Table | None]:
+    """The products and, if they fit the broadcast budget, their rows. If not, they come back materialized."""
+    room = settings.broadcast_bytes // (8 * scorer.width)
+    if estimated_bytes(products) <= settings.broadcast_bytes and (block := collect_at_most(products, room)) is not None:
+        return products, block
+    stored = materialize(products)
+    return stored, stored.toArrow() if stored.count() <= room else None
 
 
 def _search_broadcast(
@@ -108,8 +120,9 @@ def _search_broadcast(
     block: pa.Table,
     matcher: Matcher,
     seen: DataFrame | None,
-    repeat_if_all_seen: bool,
+    repeat_if_all_seen: bool = False,
 ) -> DataFrame:
+    """Match all queries with the rows in `block`, whose size also bounds each query's set of seen products."""
     owner = matcher.carried if seen is None else seen.drop("asin").columns
     queries = queries.repartition(shuffle_partitions(queries.sparkSession), *owner)
     if seen is not None:
@@ -121,47 +134,60 @@ def _search_broadcast(
     return match_broadcast(queries, block, matcher, matches_schema(queries, products, matcher))
 
 
-def _search_with_bounds(
-    queries: DataFrame,
-    num_queries: int,
-    products: DataFrame,
-    matcher: Matcher,
-    seen: DataFrame | None,
-    settings: SearchSettings,
+def _search_in_groups(
+    queries: DataFrame, products: DataFrame, matcher: Matcher, seen: DataFrame | None, settings: SearchSettings
 ) -> DataFrame:
-    """Match all queries with the head of the catalog, then each group with the rest that it cannot rule out."""
+    """Match all queries with the head of the catalog, then each group with the part of the tail that it needs."""
     scorer, k, owner = matcher.scorer, matcher.k, list(matcher.carried)
-    pivots = fit_pivots(queries, math.ceil(num_queries / settings.tile_side), scorer.width)
-    head = likely_winners(products, pivots, scorer, k or 1)
-    length = float(np.linalg.norm(to_matrix(head["vector"], scorer.width)[:, 1:], axis=1).mean())
+    num_queries = queries.count()
+    pivots = Pivots.fit(queries, math.ceil(2 * num_queries / settings.tile_side), scorer)
+    head = pivots.likely_winners(products, k or 1)
+    tail = products.join(F.broadcast(_asins_of(head, products)), "asin", "left_anti").select(products.columns)
+    typical_length = float(vector_lengths(to_matrix(head["vector"], scorer.width)).mean())
 
-    keeping_vectors = replace(matcher, carried=(*owner, "vector", "floor"))
-    opening = _search_broadcast(queries, products, head, keeping_vectors, seen, repeat_if_all_seen=False)
+    opening = _search_broadcast(queries, products, head, replace(matcher, carried=(*owner, "vector", "floor")), seen)
     if k is not None:
         opening = opening.withColumn("floor", F.coalesce(F.get("matches", k - 1)["score"], "floor"))
-    opening = materialize(opening.withColumn("standing", standing(pivots, scorer, length, settings.reach)))
+    opening = materialize(opening.withColumn("standing", pivots.standing()))
+    grouped, bounds = group_queries(opening, pivots, typical_length)
 
-    tail = products.join(F.broadcast(_asins_of(head, products)), "asin", "left_anti").select(products.columns)
-    groups, candidates = route(opening.drop("matches"), num_queries, tail, pivots, scorer, length, settings.tile_side)
-    links = None if seen is None else _within_groups(seen, groups, candidates)
-    found = match_in_tiles(groups, candidates, links, matcher, settings.tile_side)
-    lists = opening.select(*owner, "matches")
-    if k is None:
-        return lists.union(found)
+    def finish(groups: Grouped, candidates: Grouped) -> DataFrame:
+        challengers = _search_in_tiles(groups, candidates, matcher, seen, settings)
+        return _admit(groups.rows.select(*owner, "matches"), challengers, k)
 
-    standings = F.transform(
-        F.concat("matches", "challengers"), lambda match: F.struct(-match.score, match.asin, match.alias("match"))
-    )
-    merged = F.coalesce(F.slice(F.sort_array(standings)["match"], 1, k), "matches").alias("matches")
-    challengers = _merge(found, matcher).withColumnRenamed("matches", "challengers")
-    return lists.join(challengers, owner, "left").select(*owner, merged)
+    least_surplus = 0.0
+    if settings.recall < 1:
+        num_trials = min(max(math.ceil(TRIAL_SHARE * num_queries), MIN_TRIALS), MAX_TRIALS)
+        sample = materialize(grouped.rows.orderBy(F.hash(*owner), *owner).limit(num_trials))
+        trials = finish(Grouped.as_one(sample), Grouped.as_one(tail)).join(sample.select(*owner, "group"), owner)
+        least_surplus = surplus_for_recall(trials, tail, bounds, settings.recall)
+    return finish(*route(grouped, tail, bounds.groups_wanting("vector", least_surplus), settings.shipping_cost))
 
 
-def _search_everywhere(
-    queries: Grouped, products: Grouped, matcher: Matcher, links: DataFrame | None, settings: SearchSettings
+def _search_in_tiles(
+    queries: Grouped, products: Grouped, matcher: Matcher, pairs: DataFrame | None, settings: SearchSettings
 ) -> DataFrame:
-    grouped_links = None if links is None else links.withColumn("group", F.lit(WHOLE_CATALOG))
-    return _merge(match_in_tiles(queries, products, grouped_links, matcher, settings.tile_side), matcher)
+    """Each query's matches among the products of its group; `pairs` are the matcher's links."""
+    links = None if pairs is None else _within_groups(pairs, queries, products)
+    partial_lists = match_in_tiles(queries, products, links, matcher, settings.tile_side)
+    if matcher.k is None:
+        return partial_lists
+    owner = matcher.carried
+    matches = partial_lists.repartition(*owner).select(*owner, F.explode("matches").alias("match"))
+    best = top_k(matches, owner, [F.desc("match.score"), "match.asin"], matcher.k)
+    return best.groupBy(*owner).agg(F.sort_array(F.collect_list(F.struct("rank", "match")))["match"].alias("matches"))
+
+
+def _admit(lists: DataFrame, challengers: DataFrame, k: int | None) -> DataFrame:
+    """Merge each query's list of challengers, if it has one, into its list."""
+    if k is None:
+        return lists.union(challengers)
+    owner = lists.drop("matches").columns
+    keyed = F.transform(
+        F.concat("matches", "challengers"), lambda match: F.struct(-match.score, match.asin, match.alias("match"))
+    )
+    merged = F.coalesce(F.slice(F.sort_array(keyed)["match"], 1, k), "matches").alias("matches")
+    return lists.join(challengers.withColumnRenamed("matches", "challengers"), owner, "left").select(*owner, merged)
 
 
 def _asins_of(block: pa.Table, products: DataFrame) -> DataFrame:
@@ -174,29 +200,24 @@ def _without_further_copies(products: DataFrame, k: int) -> DataFrame:
     return top_k(hashed, ["digest", "vector"], ["asin"], k).select(products.columns)
 
 
-def _binding_pairs(seen: DataFrame, products: DataFrame, exhausted_at: int | None) -> DataFrame:
-    """The distinct pairs of `seen` among `products`, but none of a query that has `exhausted_at` of them."""
-    owner = seen.drop("asin").columns
-    pairs = materialize(lookup(seen.distinct(), products.select("asin"), ["asin"], spread_by=owner, keys_like=seen))
-    if exhausted_at is None:
-        return pairs
-    exhausted = materialize(pairs.groupBy(*owner).count().where(F.col("count") == exhausted_at))
-    if exhausted.isEmpty():
-        return pairs
-    marked = lookup(pairs, exhausted, owner, spread_by=["asin"], how="left")
-    return materialize(marked.where(F.col("count").isNull()).drop("count"))
+def _unless_all_seen(seen: DataFrame, products: DataFrame) -> DataFrame:
+    """`seen` without the pairs of the queries that have seen every product."""
+    owner, num_products = seen.drop("asin").columns, products.count()
 
+    def with_enough(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy(*owner).count().where(F.col("count") >= num_products)
 
-def _within_groups(seen: DataFrame, queries: Grouped, products: Grouped) -> DataFrame:
-    """The pairs of `seen`, with their query's `group`, whose product is in that group."""
-    owner = seen.drop("asin").columns
-    grouped = materialize(lookup(seen, queries.rows.select(*owner, "group").distinct(), owner, spread_by=["asin"]))
-    return lookup(grouped, products.rows.select("group", "asin"), ["group", "asin"], spread_by=owner)
+    if with_enough(seen).isEmpty():
+        return seen
+    pairs = materialize(lookup(seen.distinct(), products.select("asin"), ["asin"], spread_by=owner, keys_like=seen))
+    marked = lookup(pairs, with_enough(pairs), owner, spread_by=["asin"], how="left")
+    return materialize(marked.where(F.col("count").isNull()).drop("count"))
 
 
-def _merge(partial_lists: DataFrame, matcher: Matcher) -> DataFrame:
-    """One list of the `k` best matches per query."""
-    matches = partial_lists.select(*matcher.carried, F.explode("matches").alias("match"))
-    best = top_k(matches, matcher.carried, [F.desc("match.score"), "match.asin"], matcher.k)
-    in_rank_order = F.sort_array(F.collect_list(F.struct("rank", "match")))["match"]
-    return best.groupBy(*matcher.carried).agg(in_rank_order.alias("matches"))
+def _within_groups(pairs: DataFrame, queries: Grouped, products: Grouped) -> DataFrame:
+    """The distinct `pairs` of these queries whose product is in the query's `group`."""
+    owner = pairs.drop("asin").columns
+    met = products.rows.where(F.col("group").isin([group for group, size in queries.sizes.items() if size]))
+    groups = queries.rows.select(*owner, "group").distinct()
+    grouped = materialize(lookup(pairs.distinct(), groups, owner, spread_by=["asin"], keys_like=pairs))
+    return lookup(grouped, met.select("group", "asin"), ["group", "asin"], spread_by=owner)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -14,13 +15,14 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from shelfrank.functions.numbers import long_array
 from shelfrank.operators.search.matching import Matcher
-from shelfrank.runtime import cores, shuffle_partitions
+from shelfrank.runtime import shuffle_partitions
 
 # The group of the queries that meet every product. Other groups are numbered from 0.
 WHOLE_CATALOG = -1
 # Tiles differ in cost, so they get more tasks than an ordinary shuffle.
 TASKS_PER_PARTITION = 4
-TILE = ("group", "shard", "band")
+# Every shard gives a query one more list to merge, so shards are this many times as long as bands.
+SHARD_LENGTH = 2
 
 
 class Grouped(NamedTuple):
@@ -30,8 +32,15 @@ class Grouped(NamedTuple):
     sizes: dict[int, int]
 
     @classmethod
-    def as_one(cls, rows: DataFrame, size: int) -> Grouped:
-        return cls(rows.withColumn("group", F.lit(WHOLE_CATALOG)), {WHOLE_CATALOG: size})
+    def counted(cls, rows: DataFrame) -> Grouped:
+        return cls(rows, dict(rows.groupBy("group").count().collect()))
+
+    @classmethod
+    def as_one(cls, rows: DataFrame) -> Grouped:
+        return cls.counted(rows.withColumn("group", F.lit(WHOLE_CATALOG)))
+
+    def size(self, group: int) -> int:
+        return self.sizes.get(group, 0)
 
 
 def match_broadcast(queries: DataFrame, block: pa.Table, matcher: Matcher, schema: StructType) -> DataFrame:
@@ -49,41 +58,39 @@ def match_in_tiles(
 ) -> DataFrame:
     """Match each query with the products of its group, giving one row of `matches` per tile it meets.
 
-    A group's queries are hashed into bands and its products into shards of about `tile_side` rows, so a
-    large group becomes many tiles. `links` pairs query columns and their `group` with asins of that group.
+    A group's queries are hashed into bands of about `tile_side` rows and its products into shards, and every band
+    meets every shard in a tile. `links` pairs query columns and their `group` with asins of that group.
     """
-    spark = queries.rows.sparkSession
-    grids = {
-        group: (math.ceil(size / tile_side), math.ceil(products.sizes[group] / tile_side))
-        for group, size in queries.sizes.items()
-    }
-
-    def per_group(side: int) -> Column:
-        groups = range(WHOLE_CATALOG, max(products.sizes) + 1)
-        return long_array(grids.get(group, (0, 0))[side] for group in groups)[F.col("group") - WHOLE_CATALOG]
-
-    bands, shards = per_group(0), per_group(1)
-    has_tiles = bands * shards > 0
-    band = F.pmod(F.xxhash64(*matcher.carried), F.greatest(bands, F.lit(1)))
-    shard = F.pmod(F.xxhash64("asin"), F.greatest(shards, F.lit(1)))
-    left = queries.rows.where(has_tiles).withColumns({"band": band, "shard": _each_of(shards)})
-    right = products.rows.where(has_tiles).withColumns({"band": _each_of(bands), "shard": shard})
+    groups = range(WHOLE_CATALOG, max(queries.sizes | products.sizes, default=WHOLE_CATALOG) + 1)
+    band_counts = [math.ceil(queries.size(group) / tile_side) for group in groups]
+    shard_counts = [math.ceil(products.size(group) / (SHARD_LENGTH * tile_side)) for group in groups]
+    *first_tiles, num_tiles = accumulate(map(math.prod, zip(band_counts, shard_counts)), initial=0)
+    bands, shards, first_tile = map(_of_group, (band_counts, shard_counts, first_tiles))
+
+    def tile(band: Column, shard: Column) -> Column:
+        return (first_tile + band * shards + shard).cast("int")
+
+    owner = matcher.carried if links is None else links.drop("asin", "group").columns
+    own_band, own_shard = _hashed_into(bands, *owner), _hashed_into(shards, "asin")
+    across_shards = F.transform(F.sequence(F.lit(0), shards - 1), lambda shard: tile(own_band, shard))
+    across_bands = F.transform(F.sequence(F.lit(0), bands - 1), lambda band: tile(band, own_shard))
+    left = queries.rows.where(shards > 0).select(*matcher.carried, "vector", "floor", _each_tile(across_shards))
+    right = products.rows.where(bands > 0).select("*", _each_tile(across_bands)).drop("group")
     if links is not None:
-        keys = [*links.drop("asin").columns, "shard"]
-        per_shard = links.withColumn("shard", shard).groupBy(keys).agg(F.collect_set("asin").alias("links"))
-        left = left.join(per_shard, keys, "left")
+        placed = links.withColumn("tile", tile(own_band, own_shard))
+        per_tile = placed.groupBy(*owner, "tile").agg(F.collect_set("asin").alias("links"))
+        left = left.join(per_tile, [*owner, "tile"], "left")
 
     schema = matches_schema(queries.rows, products.rows.drop("group"), matcher)
     arrow_schema = to_arrow_schema(schema)
 
     def match(band_rows: pa.Table, shard_rows: pa.Table) -> pa.Table:
-        batches = matcher.match(band_rows.to_batches(), shard_rows.drop_columns(list(TILE)))
+        batches = matcher.match(band_rows.to_batches(), shard_rows.drop_columns("tile"))
         return pa.Table.from_batches([batch.cast(arrow_schema) for batch in batches], arrow_schema)
 
-    num_tiles = sum(map(math.prod, grids.values()))
-    tasks = max(min(num_tiles // 2, TASKS_PER_PARTITION * shuffle_partitions(spark)), cores(spark))
-    left, right = (side.toDF(*side.columns).repartition(tasks, *TILE) for side in (left, right))
-    return left.groupBy(*TILE).cogroup(right.groupBy(*TILE)).applyInArrow(match, schema)
+    tasks = max(min(num_tiles, TASKS_PER_PARTITION * shuffle_partitions(left.sparkSession)), 1)
+    left, right = (side.toDF(*side.columns).repartitionById(tasks, "tile") for side in (left, right))
+    return left.groupBy("tile").cogroup(right.groupBy("tile")).applyInArrow(match, schema)
 
 
 def matches_schema(queries: DataFrame, products: DataFrame, matcher: Matcher) -> StructType:
@@ -93,5 +100,13 @@ def matches_schema(queries: DataFrame, products: DataFrame, matcher: Matcher) ->
     return StructType(fields).toNullable()
 
 
-def _each_of(count: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), count - 1))
+def _of_group(values: Iterable[int]) -> Column:
+    return long_array(values)[F.col("group") - WHOLE_CATALOG]
+
+
+def _hashed_into(count: Column, *columns: str) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.greatest(count, F.lit(1)))
+
+
+def _each_tile(tiles: Column) -> Column:
+    return F.explode(tiles).alias("tile")

@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import from_matrix, to_lists
 from shelfrank.functions.numbers import double_array
-from shelfrank.functions.text import has_ink
 from shelfrank.functions.tokens import Tokens, terms
+from shelfrank.operators.cleaning import TEXT_COLUMNS
 from shelfrank.operators.grouping import aggregate_batches
-from shelfrank.operators.product_text import text_pieces
 from shelfrank.runtime import collect_fixed, local_table, materialize, spread
 
 MAX_STOP_WORDS = 100_000
@@ -96,7 +95,7 @@ def fit_text_model(reviews: DataFrame, stop_words: DataFrame, settings: TextSett
         singles = terms(batch, ignored, MIN_TERM_LENGTH)
         return singles.with_pairs() if settings.word_pairs else singles
 
-    texts = text_pieces(spread(reviews, "row_no")).where(has_ink(F.col("text"))).select("asin", "text")
+    texts = spread(reviews, "row_no").where(F.col("asin").isNotNull()).select("asin", *TEXT_COLUMNS)
     totals = _most_frequent_terms(texts, tokenize, settings.max_terms)
     counts = materialize(_count_per_product(texts, tokenize, list(totals)))
 
@@ -114,10 +113,10 @@ def _most_frequent_terms(texts: DataFrame, tokenize: Tokenizer, limit: int) -> d
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens = tokenize(batch["text"])
+            tokens = tokenize(_inked_texts(batch)["text"])
             yield pa.record_batch({"term": tokens.words, "count": np.bincount(tokens.codes)})
 
-    partial = texts.select("text").mapInArrow(total, "term string, count bigint")
+    partial = texts.mapInArrow(total, "term string, count bigint")
     totals = partial.groupBy("term").agg(F.sum("count").alias("total"))
     return dict(totals.orderBy(F.desc("total"), "term").limit(limit).collect())
 
@@ -132,7 +131,8 @@ def _count_per_product(texts: DataFrame, tokenize: Tokenizer, chosen: list[str])
         return pa.record_batch([asins, *lists], ["asin", "term_nos", "term_counts"])
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        products, tokens = batch["asin"].dictionary_encode(), tokenize(batch["text"])
+        inked = _inked_texts(batch)
+        products, tokens = inked["asin"].dictionary_encode(), tokenize(inked["text"])
         term_nos = tokens.positions_in(chosen)
         found = np.flatnonzero(term_nos >= 0)
         owners = products.indices.to_numpy().astype(np.int64)[tokens.rows[found]]
@@ -146,3 +146,11 @@ def _count_per_product(texts: DataFrame, tokenize: Tokenizer, chosen: list[str])
         return per_product(products.dictionary, cells, totals)
 
     return aggregate_batches(texts, ["asin"], count, add_up, TERM_COUNTS)
+
+
+def _inked_texts(reviews: pa.RecordBatch) -> pa.RecordBatch:
+    """The `asin` and `text` of every body and summary that holds more than white space."""
+    texts = pa.concat_arrays([reviews[name] for name in TEXT_COLUMNS])
+    asins = pa.concat_arrays([reviews["asin"]] * len(TEXT_COLUMNS))
+    inked = pc.and_not(pc.not_equal(texts, ""), pc.utf8_is_space(texts))
+    return pa.record_batch({"asin": asins, "text": texts}).filter(inked)

@@ -9,7 +9,7 @@ import pytest
 from shelfrank.functions.arrays import from_matrix, to_matrix
 from shelfrank.operators import recommend, similarity
 from shelfrank.operators.catalog import distinct_ids
-from shelfrank.operators.search import APPROXIMATE, EXACT, DotProduct, SearchSettings, ranked, search, strategies
+from shelfrank.operators.search import APPROXIMATE, EXACT, DotProduct, SearchSettings, matching, ranked, search, strategies
 from shelfrank.plans.recommendations import LIST_COLUMNS
 from tests.comparing import assert_same_rows
 
@@ -24,9 +24,8 @@ def clustered_vectors(count: int, seed: int) -> np.ndarray:
     return centres[rng.integers(12, size=count)] + rng.normal(0, 0.2, (count, WIDTH))
 
 
-def vector_table(spark, key: str, matrix: np.ndarray):
-    keys = [f"{number:05}" for number in range(len(matrix))]
-    return spark.createDataFrame(pa.table({key: keys, "vector": from_matrix(matrix)}))
+def vector_rows(key: str, matrix: np.ndarray) -> pa.Table:
+    return pa.table({key: [f"{number:05}" for number in range(len(matrix))], "vector": from_matrix(matrix)})
 
 
 def all_pairs(queries: np.ndarray, products: np.ndarray, k: int, seen=frozenset()) -> set[tuple]:
@@ -39,7 +38,8 @@ def all_pairs(queries: np.ndarray, products: np.ndarray, k: int, seen=frozenset(
 
 
 def found_by(spark, queries, products, k, **options) -> set[tuple]:
-    lists = search(vector_table(spark, "query", queries), vector_table(spark, "asin", products), DotProduct(WIDTH), k, **options)
+    sides = map(spark.createDataFrame, [vector_rows("query", queries), vector_rows("asin", products)])
+    lists = search(*sides, DotProduct(WIDTH), k, **options)
     return {tuple(row) for row in ranked(lists).drop("score").collect()}
 
 
@@ -55,12 +55,34 @@ def test_exact_search_with_a_third_of_the_products_being_copies(spark, settings,
     assert found == all_pairs(queries, products, 7, seen if with_seen else set())
 
 
-def test_bounds_rule_out_most_pairs_and_smaller_bounds_rule_out_more(spark, monkeypatch):
+@pytest.mark.parametrize("k", [1, 7, 400])
+@pytest.mark.parametrize("bias_scale", [0, 20], ids=["nothing to skip", "most stripes skipped"])
+def test_a_task_finds_the_best_across_many_stripes(monkeypatch, k, bias_scale):
+    monkeypatch.setattr(matching, "STRIPE_PRODUCTS", 32)
+    monkeypatch.setattr(matching, "WORK_CELLS", 5000)
+    queries, products = clustered_vectors(300, 5), clustered_vectors(350, 6)
+    queries *= np.linspace(0, 3, len(queries))[:, None]
+    products[:, 0] *= bias_scale
+    products[::3] = products[0]
+    seen = {(query, product) for query in range(300) for product in range(query % 5, query, 3)}
+    links = [[f"{product:05}" for product in range(350) if (query, product) in seen] for query in range(300)]
+    rows = vector_rows("query", queries).append_column("links", [links]).append_column("floor", [[-np.inf] * 300])
+
+    lists = matching.Matcher(DotProduct(WIDTH), k, ("query",)).match(rows.to_batches(), vector_rows("asin", products))
+    found = {
+        (row["query"], rank, match["asin"])
+        for row in pa.Table.from_batches(lists).to_pylist()
+        for rank, match in enumerate(row["matches"], start=1)
+    }
+    assert found == all_pairs(queries, products, k, seen)
+
+
+def test_bounds_rule_out_most_pairs_and_a_trial_rules_out_more(spark, monkeypatch):
     queries, products, shares_met = clustered_vectors(1500, 3), clustered_vectors(3000, 4), []
     match_in_tiles = strategies.match_in_tiles
 
     def counting(groups, candidates, *rest):
-        pairs = sum(size * candidates.sizes[group] for group, size in groups.sizes.items())
+        pairs = sum(size * candidates.size(group) for group, size in groups.sizes.items())
         shares_met.append(pairs / len(queries) / len(products))
         return match_in_tiles(groups, candidates, *rest)
 
@@ -72,7 +94,8 @@ def test_bounds_rule_out_most_pairs_and_smaller_bounds_rule_out_more(spark, monk
     assert exact == all_pairs(queries, products, 10)
     best, found = ({(query, asin) for query, _, asin in rows} for rows in (exact, approximate))
     assert len(found) == len(best) and len(found & best) >= 0.98 * len(best)
-    assert 0 < shares_met[1] < shares_met[0] < 0.25
+    by_bounds, on_trial, after_trial = shares_met
+    assert 0 < on_trial + after_trial < by_bounds < 0.25
 
 
 @pytest.mark.parametrize("name", ["ncf", "deepfm"])

@@ -1,6 +1,6 @@
 """Trained models against simple baselines on held-out reviews, and the rules of early stopping."""
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -18,37 +18,43 @@ from shelfrank.runtime import concurrently
 from tests.comparing import assert_same_rows, auc
 
 
+@dataclass(frozen=True)
 class ScriptedLearner:
-    def __init__(self, aucs):
-        self.aucs, self.epoch = aucs, 0
+    """Has the given validation AUCs, and notes the rate of every epoch that it is asked to train."""
 
-    def train_epoch(self, epoch, learning_rate):
-        self.epoch = epoch
-        return 1 / epoch
+    aucs: list
+    rates: list
+    epoch: int = 0
+    train_loss: float = 0.5
+
+    def trained(self, epoch, learning_rate):
+        self.rates.append(learning_rate)
+        return replace(self, epoch=epoch)
 
     def validate(self):
         return Row(loss=0.5, auc=self.aucs[self.epoch - 1], precision=0.0, recall=0.0, f1=0.0)
 
 
-def run_script(aucs):
-    learner, kept = ScriptedLearner(aucs), []
-    history = fit(learner, TrainSettings(learning_rate=8.0), keep=lambda: kept.append(learner.epoch))
+def run_script(spark, aucs):
+    untrained, kept = ScriptedLearner(aucs, rates=[]), []
+    history = fit(spark, untrained, TrainSettings(learning_rate=8.0), keep=lambda learner: kept.append(learner.epoch))
+    assert untrained.rates == [epoch.learning_rate for epoch in history.epochs]
     return history, kept
 
 
-def test_the_rate_halves_after_three_stale_epochs_and_training_ends_after_five():
-    history, kept = run_script([0.6, 0.6, 0.5, 0.5, 0.7, 0.7, 0.1, 0.1, 0.1, 0.1, 0.9])
+def test_the_rate_halves_after_three_stale_epochs_and_training_ends_after_five(spark):
+    history, kept = run_script(spark, [0.6, 0.6, 0.5, 0.5, 0.7, 0.7, 0.1, 0.1, 0.1, 0.1, 0.9])
     assert [epoch.learning_rate for epoch in history.epochs] == [8, 8, 8, 8, 4, 4, 4, 4, 2, 2]
     assert (kept, history.best.epoch) == ([1, 5], 5)
 
 
-def test_training_ends_after_twenty_epochs():
-    history, kept = run_script(np.linspace(0.5, 0.9, 30))
+def test_training_ends_after_twenty_epochs(spark):
+    history, kept = run_script(spark, np.linspace(0.5, 0.9, 30))
     assert len(history.epochs) == kept[-1] == 20
 
 
-def test_without_a_validation_auc_the_last_model_is_kept():
-    history, kept = run_script([None] * 9)
+def test_without_a_validation_auc_the_last_model_is_kept(spark):
+    history, kept = run_script(spark, [None] * 9)
     assert (len(history.epochs), history.best, kept) == (5, None, [5])
 
 
@@ -95,9 +101,9 @@ def test_tastes_that_no_bias_explains_are_learned_across_blocks(spark, name):
         F.when(F.pmod(F.hash(user, item), F.lit(5)) == 0, "val").otherwise("train").alias("split"),
     )
     settings = TrainSettings(block_rows=1500)
-    learner = CollaborativeLearner(splits, ARCHITECTURES[name], settings)
+    learner = CollaborativeLearner.untrained(splits, ARCHITECTURES[name], settings)
     for epoch in range(1, 13):
-        learner.train_epoch(epoch, settings.learning_rate)
+        learner = learner.trained(epoch, settings.learning_rate)
     assert learner.validate().auc > 0.95
 
 
