@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.functions.lexicon import Lexicon, load_lexicon
 from shelfrank.models.architecture import architecture
-from shelfrank.models.model import Model, select_model
+from shelfrank.models.model import Model, load_model, select_model
 from shelfrank.models.scoring import score_reviews
 from shelfrank.operators.cleaning import dedupe_reviews, fill_ages, valid_reviews
 from shelfrank.operators.features import review_features
@@ -24,10 +24,14 @@ RATING_COLUMNS = ("row_no", "reviewer_id", "asin", "overall", "unix_review_time"
 
 @dataclass(frozen=True)
 class Dataset:
-    """Reads `<folder>/<table>.parquet`. An instance computes each intermediate result once at most."""
+    """Reads `<folder>/<table>.parquet`. An instance computes each intermediate result once at most.
+
+    Models come from the folder's own tables, or from the checkpoints in `models_dir` if that is given.
+    """
 
     spark: SparkSession
     folder: str
+    models_dir: str | None = None
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -74,10 +78,14 @@ class Dataset:
         return load_lexicon(self.table("sentiment_lexicon"))
 
     def model(self, name: str) -> Model:
-        """One of the stored models."""
-        return select_model(architecture(name), *map(self.table, ("user_embeddings", "item_embeddings", "model_layers")))
+        """A model by name. A checkpoint that lacks the service's ids gets them from the folder's tables."""
+        if self.models_dir:
+            return load_model(self.spark, self.models_dir, name).with_service_ids(self.users, self.items)
+        tables = map(self.table, ("user_embeddings", "item_embeddings", "model_layers"))
+        return select_model(architecture(name), *tables)
 
     def text_model(self, settings: TextSettings = WORDS) -> TextModel:
+        """The TF-IDF model of all review texts."""
         return fit_text_model(self.reviews, self.table("stop_words"), settings)
 
     def recommender_inputs(self, name: str) -> tuple[Model, TextModel, DataFrame]:

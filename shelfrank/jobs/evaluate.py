@@ -10,10 +10,27 @@ from pyspark.sql import functions as F
 
 from shelfrank.models.model import Model
 from shelfrank.models.scoring import score_reviews
-from shelfrank.operators.evaluation import METRIC_TITLES, classification_report, model_metrics
+from shelfrank.operators.evaluation import (
+    METRIC_TITLES,
+    classification_report,
+    confusion_matrix,
+    model_metrics,
+    pr_points,
+    roc_points,
+    score_quantiles,
+)
+from shelfrank.operators.exploration import score_histogram
 from shelfrank.operators.splits import only
 from shelfrank.runtime import concurrently, materialize
-from shelfrank.sources.files import write_report
+from shelfrank.sources.files import write_report, write_table
+
+DIAGNOSTICS = {
+    "confusion_matrix": confusion_matrix,
+    "roc_points": roc_points,
+    "pr_points": pr_points,
+    "score_histogram": score_histogram,
+    "score_quantiles": score_quantiles,
+}
 
 
 def compare_models(
@@ -25,22 +42,20 @@ def compare_models(
     With `keep_unknown`, reviews count even if the model has not seen their user or product.
     """
     spark, names = splits.sparkSession, [model.shape.name for model in models]
-    test = only(splits, "test").dropna(subset=["reviewer_id", "asin"])
-    scores = [score_reviews(test, model, keep_unknown).select("model", "row_no", "label", "score") for model in models]
-    scored = materialize(reduce(DataFrame.union, scores))
+    scored = _test_scores(splits, models, keep_unknown)
 
     def save_classes(name: str) -> None:
         report = classification_report(scored.where(F.col("model") == name))
         write_report(report, f"{output_dir}/evaluation/{name}/classification_report")
 
-    def save_metrics(name: str) -> None:
-        row = metrics.where(F.col("model") == name).drop("model").withColumnsRenamed(METRIC_TITLES)
-        write_report(row, f"{output_dir}/evaluation/{name}/metrics")
+    def save_metrics() -> DataFrame:
+        table = materialize(model_metrics(scored, names))
+        for name in names:
+            row = table.where(F.col("model") == name).drop("model").withColumnsRenamed(METRIC_TITLES)
+            write_report(row, f"{output_dir}/evaluation/{name}/metrics")
+        return table
 
-    metrics, *_ = concurrently(
-        spark, lambda: materialize(model_metrics(scored, names)), *[partial(save_classes, name) for name in names]
-    )
-    concurrently(spark, *[partial(save_metrics, name) for name in names])
+    metrics, *_ = concurrently(spark, save_metrics, *[partial(save_classes, name) for name in names])
     return metrics
 
 
@@ -48,3 +63,19 @@ def evaluate_model(splits: DataFrame, model: Model, output_dir: str, keep_unknow
     """`compare_models` for one model, as (`metric`, `value`) rows."""
     metrics = compare_models(splits, [model], output_dir, keep_unknown)
     return metrics.withColumnsRenamed(METRIC_TITLES).unpivot([], list(METRIC_TITLES.values()), "metric", "value")
+
+
+def diagnose_model(splits: DataFrame, model: Model, output_dir: str) -> dict[str, DataFrame]:
+    """Score the test split once, and save and return each of the `DIAGNOSTICS` under `evaluation/<name>`."""
+    scored = _test_scores(splits, [model], keep_unknown=False)
+
+    def save(name: str) -> DataFrame:
+        return write_table(DIAGNOSTICS[name](scored), f"{output_dir}/evaluation/{model.shape.name}/{name}")
+
+    return dict(zip(DIAGNOSTICS, concurrently(splits.sparkSession, *[partial(save, name) for name in DIAGNOSTICS])))
+
+
+def _test_scores(splits: DataFrame, models: Sequence[Model], keep_unknown: bool) -> DataFrame:
+    test = only(splits, "test").dropna(subset=["reviewer_id", "asin"])
+    scores = [score_reviews(test, model, keep_unknown).select("model", "row_no", "label", "score") for model in models]
+    return materialize(reduce(DataFrame.union, scores))

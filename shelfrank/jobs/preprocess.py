@@ -2,30 +2,22 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfrank.operators import cleaning, features, ids
 from shelfrank.operators.exploration import dataset_stats
-from shelfrank.operators.splits import SPLITS, only, split_report, stratified_split
+from shelfrank.operators.splits import split_report, stratified_split
 from shelfrank.runtime import concurrently, materialize
 from shelfrank.sources.csv_exports import loaded_records, overlong_records, read_reviews, split_records
 from shelfrank.sources.files import require_path, write_report, write_table
 
-SPLIT_COLUMNS = (
-    "row_no",
-    "split",
-    "reviewer_id",
-    "asin",
-    "user_idx",
-    "item_idx",
-    "overall",
-    "helpful_yes",
-    "total_vote",
-    "day_diff",
-    *features.FEATURE_COLUMNS,
+SAVED_SPLITS = (
+    "row_no bigint, split string, reviewer_id string, asin string, user_idx bigint, item_idx bigint, overall double, "
+    "helpful_yes int, total_vote int, day_diff double, is_positive int, rating_normalized double, review_length int, "
+    "review_word_count int, summary_length int, helpfulness_ratio double, recency_score double, is_recent int, "
+    "engagement_score double, unix_review_time bigint, review_text string, summary string"
 )
 EXPORT_RESULT_COLUMNS = (
     "file_id",
@@ -46,9 +38,9 @@ def preprocess_reviews(
 ) -> DataFrame:
     """Clean, describe and split the reviews at a Parquet or CSV path, and return the saved splits.
 
-    Writes `train`, `val` and `test` with texts and features, `user_features`, `item_features` and three
-    `reports`. All steps work on rows without texts, which are joined back only to be saved. For exports
-    that lack real keys, `synthetic_ids` puts substitutes in their place.
+    Writes `splits` with texts and features, in a folder per split, then `user_features`, `item_features` and three
+    `reports`. All steps work on rows without texts, which are joined back only to be saved. For exports that lack
+    real keys, `synthetic_ids` puts substitutes in their place.
     """
     reviews = read_reviews(spark, reviews_path)
     distinct = materialize(cleaning.dedupe_reviews(reviews))
@@ -63,9 +55,8 @@ def preprocess_reviews(
         )
         indexed = ids.attach(splits, users.select("reviewer_id", "user_idx"), items.select("asin", "item_idx"))
         texts = reviews.select("row_no", *cleaning.TEXT_COLUMNS).fillna({"summary": ""})
-        whole = materialize(indexed.select(*SPLIT_COLUMNS, "unix_review_time").join(texts, "row_no"))
-        writes = [partial(write_table, only(whole, name), f"{output_dir}/{name}") for name in SPLITS]
-        return reduce(DataFrame.union, concurrently(spark, *writes))
+        whole = indexed.join(texts, "row_no").to(StructType.fromDDL(SAVED_SPLITS))
+        return write_table(whole, f"{output_dir}/splits", partition_by="split")
 
     saved, *_ = concurrently(
         spark,
@@ -78,10 +69,9 @@ def preprocess_reviews(
 
 
 def read_splits(spark: SparkSession, processed_dir: str) -> DataFrame:
-    """The three splits that `preprocess_reviews` saved."""
-    for name in SPLITS:
-        require_path(spark, f"{processed_dir}/{name}/_SUCCESS", f"preprocessed {name} split")
-    return spark.read.parquet(*[f"{processed_dir}/{name}" for name in SPLITS])
+    """The splits that `preprocess_reviews` saved. A filter on `split` reads only that split's folder."""
+    require_path(spark, f"{processed_dir}/splits/_SUCCESS", "preprocessed splits")
+    return spark.read.schema(SAVED_SPLITS).parquet(f"{processed_dir}/splits")
 
 
 def load_review_files(files: DataFrame, output_dir: str, *also: str) -> DataFrame:

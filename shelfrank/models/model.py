@@ -56,6 +56,12 @@ class Model:
         """The same model, restricted to the users whose key is among the distinct `keys`."""
         return replace(self, users=self.users.join(keys, keys.columns, "left_semi"))
 
+    def with_service_ids(self, users: DataFrame, items: DataFrame) -> Model:
+        """The same model with a `user_id` and an `item_id` per row. Keys that have no id cannot be served."""
+        if "user_id" in self.users.columns:
+            return self
+        return replace(self, users=users.join(self.users, "reviewer_id"), items=items.join(self.items, "asin"))
+
     def covering(self, reviews: DataFrame) -> Model:
         """The same model, with a `blank_embedding` for each user and product of `reviews` that it lacks."""
 

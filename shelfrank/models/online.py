@@ -18,8 +18,8 @@ from shelfrank.functions.arrays import from_matrix, sigmoid, sum_rows_by, to_mat
 from shelfrank.functions.numbers import is_liked
 from shelfrank.models.model import Model, embedding_columns, select_model
 from shelfrank.models.updates import apply_updates, update_rows, weighted_means
-from shelfrank.operators.skew import lookup
 from shelfrank.operators.search import DotProduct
+from shelfrank.operators.skew import lookup
 from shelfrank.runtime import local_table
 from shelfrank.sources.versioned import VersionedTable
 
@@ -63,19 +63,12 @@ def weights_for(weights: DataFrame, pairs: DataFrame) -> DataFrame:
 def gradient_step(weights: DataFrame, pairs: DataFrame, width: int, rate: float = LEARNING_RATE) -> DataFrame:
     """All `weights` after one step on the counted examples. Pairs with an unknown id are ignored."""
 
+    def side(kind: str) -> DataFrame:
+        return weights.where(F.col("kind") == kind).select("key", "vector").toDF(f"{kind}_id", f"{kind}_vector")
+
     def gradients(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            users, items = to_matrix(batch["user_vector"], width), to_matrix(batch["item_vector"], width)
-            examples = batch["examples"].to_numpy()
-            logits = DotProduct(width).raw(users, items) + batch["offset"].to_numpy()
-            errors = examples * sigmoid(logits) - batch["likes"].to_numpy()
-            for kind, keys, partners in (
-                ("user", batch["user_id"].to_numpy(), items),
-                ("item", batch["item_id"].to_numpy(), users),
-                ("global", np.zeros_like(examples), np.zeros_like(users)),
-            ):
-                distinct, sums = sum_rows_by(keys, np.column_stack([errors, errors[:, None] * partners[:, 1:], examples]))
-                yield from update_rows(kind, pa.array(distinct), sums).to_batches()
+            yield from _summed_gradients(batch, width).to_batches()
 
     def descend(rows: pa.RecordBatch, sums: np.ndarray) -> dict[str, pa.Array]:
         mean = weighted_means(sums)
@@ -84,13 +77,10 @@ def gradient_step(weights: DataFrame, pairs: DataFrame, width: int, rate: float
             "vector": from_matrix(to_matrix(rows["vector"], width) - rate * mean / (np.abs(mean) + EPSILON)),
         }
 
-    def side(kind: str) -> DataFrame:
-        return weights.where(F.col("kind") == kind).select("key", "vector").toDF(f"{kind}_id", f"{kind}_vector")
-
     with_user = lookup(pairs, side("user"), ["user_id"], spread_by=["item_id"])
     with_both = lookup(with_user, side("item"), ["item_id"], spread_by=["user_id"], keys_like=pairs)
-    edges = with_both.withColumn("offset", side("global").select(F.col("global_vector")[0]).scalar())
-    updates = edges.mapInArrow(gradients, "kind string, key bigint, update array<double>")
+    complete = with_both.withColumn("offset", side("global").select(F.col("global_vector")[0]).scalar())
+    updates = complete.mapInArrow(gradients, "kind string, key bigint, update array<double>")
     return apply_updates(weights, updates, width + 1, descend)
 
 
@@ -122,3 +112,23 @@ def tuned_model(base: Model, weights: DataFrame) -> Model:
     offset = weights.where(F.col("kind") == "global").first().vector[0]
     layers = base.layers.withColumn("bias", F.array(F.lit(offset)))
     return select_model(base.shape, side("user", base.users), side("item", base.items), layers)
+
+
+def _summed_gradients(pairs: pa.RecordBatch, width: int) -> pa.Table:
+    """For each weight that the pairs touch: the gradients of its bias and its vector, then its number of examples."""
+    users, items = to_matrix(pairs["user_vector"], width), to_matrix(pairs["item_vector"], width)
+    examples = pairs["examples"].to_numpy()
+    logits = DotProduct(width).raw(users, items) + pairs["offset"].to_numpy()
+    errors = examples * sigmoid(logits) - pairs["likes"].to_numpy()
+
+    def summed(kind: str, keys: np.ndarray, partners: np.ndarray) -> pa.Table:
+        distinct, sums = sum_rows_by(keys, np.column_stack([errors, errors[:, None] * partners[:, 1:], examples]))
+        return update_rows(kind, pa.array(distinct), sums)
+
+    return pa.concat_tables(
+        [
+            summed("user", pairs["user_id"].to_numpy(), items),
+            summed("item", pairs["item_id"].to_numpy(), users),
+            summed("global", np.zeros_like(examples), np.zeros_like(users)),
+        ]
+    )

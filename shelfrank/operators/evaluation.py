@@ -1,7 +1,7 @@
 """Exact metrics and curves over scored rows (`model`, `row_no`, `label`, `score`).
 
 Scores are probabilities with nine decimals. Rows with equal scores are counted together before anything
-is ordered, and the distinct scores are ordered in 10,001 slices of at most 100,000 each.
+is ordered, and the distinct scores are ordered in 1,001 slices of at most a million each.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from shelfrank.functions.numbers import double_array, ratio
 from shelfrank.operators.ordering import running_totals
 from shelfrank.runtime import local_table, materialize
 
-SCORE_SLICES = 10_000
+SCORE_SLICES = 1000
 CUTOFFS = (5, 10, 20)
 MAX_ROW_LOSS = 100.0
 QUARTILES = {"min_score": 0.0, "q1_score": 0.25, "median_score": 0.5, "q3_score": 0.75, "max_score": 1.0}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import count_values, is_liked, stable
@@ -12,6 +12,10 @@ from shelfrank.operators.splits import SEED
 from shelfrank.runtime import local_table, materialize
 
 BINS = 50
+CHARTED_FEATURES = ("review_word_count", "helpfulness_ratio", "engagement_score")
+SAMPLE_SIZE = 1000
+# A sketch of 2^15 registers counts distinct values with a standard error of 0.6%.
+SKETCH_BITS = 15
 
 
 def dataset_stats(features: DataFrame) -> DataFrame:
@@ -28,10 +32,16 @@ def dataset_stats(features: DataFrame) -> DataFrame:
 
 def estimate_dataset_stats(reviews: DataFrame) -> DataFrame:
     """Size up a raw export in one pass of fixed-size sketches, without reading its texts."""
+
+    def distinct(key: str) -> Column:
+        # The sketch would skip an empty key, but not its hash.
+        hashed = F.when(F.col(key).isNotNull(), F.xxhash64(key))
+        return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_BITS))
+
     return reviews.agg(
         F.count("*").alias("total_rows"),
-        F.approx_count_distinct("reviewer_id", 0.01).alias("num_users"),
-        F.approx_count_distinct("asin", 0.01).alias("num_items"),
+        distinct("reviewer_id").alias("num_users"),
+        distinct("asin").alias("num_items"),
         F.percentile_approx("day_diff", 0.5, 1000).cast("double").alias("median_day_diff"),
     )
 
@@ -109,6 +119,17 @@ def histograms(frame: DataFrame, columns: Sequence[str], bins: int = BINS) -> Da
     )
 
 
-def uniform_sample(reviews: DataFrame, size: int, seed: int = SEED) -> DataFrame:
-    """A repeatable uniform sample of exactly `size` rows, or all if fewer; each task keeps only `size`."""
-    return reviews.orderBy(F.xxhash64(F.lit(f"sample:{seed}"), "row_no"), "row_no").limit(size)
+def feature_histograms(features: DataFrame) -> DataFrame:
+    """The `histograms` of review length, helpfulness and engagement."""
+    return histograms(features, CHARTED_FEATURES).withColumnRenamed("num_rows", "num_reviews")
+
+
+def score_histogram(scored: DataFrame) -> DataFrame:
+    """The histogram of a model's scores."""
+    return histograms(materialize(scored.select("score")), ["score"]).drop("feature")
+
+
+def recency_sample(features: DataFrame, size: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
+    """Age and stars of a repeatable uniform sample of `size` reviews, or all if fewer. No task keeps more."""
+    points = features.select("row_no", "day_diff", "overall")
+    return points.orderBy(F.xxhash64(F.lit(f"sample:{seed}"), "row_no"), "row_no").limit(size)

@@ -34,6 +34,7 @@ def product_documents(reviews: DataFrame, segment_pieces: int = SEGMENT_PIECES)
     in_order = F.sort_array(F.collect_list(F.struct("part", "row_no", "text")))["text"]
     return (
         pieces.join(segments, ["row_no", "part"])
+        .repartition("asin", "segment")
         .groupBy("asin", "segment")
         .agg(F.count("*").cast("int").alias("num_pieces"), F.array_join(in_order, " ").alias("combined_text"))
     )

@@ -11,10 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import stable
+from shelfrank.models.model import Model
 from shelfrank.operators.evaluation import CUTOFFS, validation_metrics
 from shelfrank.operators.ids import synthetic_item
 from shelfrank.operators.ordering import top_k
-from shelfrank.runtime import local_table, materialize
+from shelfrank.operators.recommend import LIST_LENGTH, blend, lists_to_blend, recommend_popular
+from shelfrank.operators.splits import only
+from shelfrank.operators.tfidf import TextModel
+from shelfrank.runtime import concurrently, local_table, materialize
 
 
 def user_ranking_metrics(scored: DataFrame, cutoffs: Sequence[int] = CUTOFFS) -> DataFrame:
@@ -40,9 +44,25 @@ def user_ranking_metrics(scored: DataFrame, cutoffs: Sequence[int] = CUTOFFS) ->
     )
 
 
-def liked_pairs(reviews: DataFrame) -> DataFrame:
-    """The distinct (`reviewer_id`, `asin`) pairs with a positive review."""
-    return reviews.where(F.col("is_positive") == 1).select("reviewer_id", "asin").dropna().distinct()
+def compare_recommenders(model: Model, text_model: TextModel, splits: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """The `list_quality` of the model, the texts, their rescaled blend and popularity.
+
+    Lists are built from the train split, and only for the model's users who like something in the test split.
+    """
+    train, test = only(splits, "train"), only(splits, "test")
+    liked = test.where(F.col("is_positive") == 1).select("reviewer_id", "asin").dropna().distinct()
+    relevant = liked.groupBy("reviewer_id").agg(F.count("*").alias("relevant"))
+    judged = materialize(relevant.join(model.users, "reviewer_id", "left_semi"))
+    users = judged.select("reviewer_id")
+
+    (by_model, by_text), popular = concurrently(
+        splits.sparkSession,
+        lambda: lists_to_blend(model.for_users(users), text_model, train),
+        lambda: recommend_popular(users, train, k),
+    )
+    hybrid = blend(by_model, by_text, ["reviewer_id"], k, rescale=True)
+    lists = {model.shape.name: by_model, "text": by_text, "hybrid_minmax": hybrid, "popular": popular}
+    return list_quality(lists, liked, judged, k)
 
 
 def list_quality(lists: Mapping[str, DataFrame], liked: DataFrame, judged: DataFrame, k: int) -> DataFrame:

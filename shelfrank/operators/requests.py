@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from shelfrank.models.model import Model
 from shelfrank.operators.catalog import distinct_ids, product_catalog, with_catalog_details
 from shelfrank.operators.interactions import accepted
-from shelfrank.operators.skew import lookup
 from shelfrank.operators.ordering import running_totals
 from shelfrank.operators.recommend import LIST_LENGTH, blend, most_popular, recommend_by_model, recommend_by_text
+from shelfrank.operators.skew import lookup
 from shelfrank.operators.tfidf import TextModel
 from shelfrank.runtime import concurrently, local_table, materialize
 
@@ -32,6 +32,11 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     return filled.withColumns({"valid": reason.isNull(), "reason": reason})
 
 
+def rejected(validated: DataFrame) -> DataFrame:
+    """The requests that break a rule, with their `reason`."""
+    return validated.where(~F.col("valid")).drop("valid")
+
+
 def resolve_users(user_ids: DataFrame, users: DataFrame) -> DataFrame:
     """Whether each distinct `user_id` is `known`, and its stand-ins if it lies beyond the highest id."""
     highest = max(users.agg(F.max("user_id")).first()[0] or 0, 0)
@@ -57,37 +62,9 @@ def answer_requests(
     Each list that anyone asks for is built once at full length, and requests take their share of it.
     Users whom the model does not know, even through the policy `unknown_user`, get popular products.
     """
-    if unknown_user not in STAND_INS:
-        raise ValueError(f"Unknown policy {unknown_user!r}; choose from {', '.join(STAND_INS)}")
-    spark, catalog = valid.sparkSession, product_catalog(train)
-    users = model.users.select("user_id", "reviewer_id")
-    if unknown_user != "popular":
-        resolved = resolve_users(distinct_ids(valid, "user_id"), users)
-        stand_in = STAND_INS[unknown_user]
-        users = lookup(resolved, users.toDF(stand_in, "reviewer_id"), [stand_in], spread_by=["user_id"])
-
-    source = F.when(F.col("reviewer_id").isNull(), "popular").otherwise(F.col("rec_method"))
-    identified = lookup(valid, users.select("user_id", "reviewer_id"), ["user_id"], spread_by=["request_id"], how="left")
-    requests = materialize(
-        identified.select("request_id", "user_id", "num_recommendations", "reviewer_id", source.alias("source"))
-    )
-
-    def asking(*sources: str) -> DataFrame:
-        return distinct_ids(requests.where(F.col("source").isin(*sources)), "reviewer_id")
-
-    by_model, by_text, popular = concurrently(
-        spark,
-        lambda: materialize(recommend_by_model(model.for_users(asking("ml", "hybrid")), train, MAX_LIST_LENGTH)),
-        lambda: materialize(recommend_by_text(text_model, train, MAX_LIST_LENGTH, asking("nlp", "hybrid"))),
-        lambda: most_popular(catalog, MAX_LIST_LENGTH),
-    )
-    schema = "reviewer_id string, source string, rank int, asin string, score double"
-    lists = local_table(spark, [(None, "popular", rank, asin, None) for rank, asin, *_ in popular], schema)
-    hybrid = blend(by_model, by_text, ["reviewer_id"], MAX_LIST_LENGTH)
-    for name, entries in (("ml", by_model), ("nlp", by_text), ("hybrid", hybrid)):
-        lists = lists.union(entries.select("reviewer_id", F.lit(name), "rank", "asin", "score"))
-
-    detailed = with_catalog_details(lists, catalog, ["reviewer_id", "source"])
+    requests = materialize(_with_sources(valid, model.users.select("user_id", "reviewer_id"), unknown_user))
+    lists = _requested_lists(requests, model, text_model, train)
+    detailed = with_catalog_details(lists, product_catalog(train), ["reviewer_id", "source"])
     return (
         lookup(requests, detailed, ["reviewer_id", "source"], spread_by=["request_id"])
         .where(F.col("rank") <= F.col("num_recommendations"))
@@ -120,3 +97,41 @@ def hourly_hit_rate(hits: DataFrame) -> DataFrame:
     )
     rate = (F.col("num_hits") / F.col("num_requests")).alias("hit_rate")
     return counts.select(F.col("window.start").alias("hour"), "rec_method", "num_requests", "num_hits", rate)
+
+
+def _with_sources(valid: DataFrame, users: DataFrame, unknown_user: str) -> DataFrame:
+    """Each request with the `source` of its answer and, unless that is "popular", the `reviewer_id` to answer for."""
+    if unknown_user not in STAND_INS:
+        raise ValueError(f"Unknown policy {unknown_user!r}; choose from {', '.join(STAND_INS)}")
+    if unknown_user != "popular":
+        resolved, stand_in = resolve_users(distinct_ids(valid, "user_id"), users), STAND_INS[unknown_user]
+        stood_in = lookup(resolved, users.toDF(stand_in, "reviewer_id"), [stand_in], spread_by=["user_id"])
+        users = stood_in.select(users.columns)
+
+    source = F.when(F.col("reviewer_id").isNull(), "popular").otherwise(F.col("rec_method"))
+    identified = lookup(valid, users, ["user_id"], spread_by=["request_id"], how="left")
+    return identified.select("request_id", "user_id", "num_recommendations", "reviewer_id", source.alias("source"))
+
+
+def _requested_lists(requests: DataFrame, model: Model, text_model: TextModel, train: DataFrame) -> DataFrame:
+    """A full-length list for every `reviewer_id` and `source` that the requests need."""
+
+    def asking_for(*sources: str) -> DataFrame:
+        return distinct_ids(requests.where(F.col("source").isin(*sources)), "reviewer_id")
+
+    their_model = model.for_users(asking_for("ml", "hybrid"))
+    by_model, by_text, popular = concurrently(
+        requests.sparkSession,
+        lambda: materialize(recommend_by_model(their_model, train, MAX_LIST_LENGTH)),
+        lambda: materialize(recommend_by_text(text_model, train, MAX_LIST_LENGTH, asking_for("nlp", "hybrid"))),
+        lambda: most_popular(product_catalog(train), MAX_LIST_LENGTH),
+    )
+    lists = local_table(
+        requests.sparkSession,
+        [(None, "popular", rank, asin, None) for rank, asin, *_ in popular],
+        "reviewer_id string, source string, rank int, asin string, score double",
+    )
+    hybrid = blend(by_model, by_text, ["reviewer_id"], MAX_LIST_LENGTH)
+    for source, entries in {"ml": by_model, "nlp": by_text, "hybrid": hybrid}.items():
+        lists = lists.union(entries.select("reviewer_id", F.lit(source), "rank", "asin", "score"))
+    return lists

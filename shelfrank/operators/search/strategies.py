@@ -15,7 +15,7 @@ from shelfrank.operators.search.matching import Matcher
 from shelfrank.operators.search.pivots import Pivots
 from shelfrank.operators.search.routing import group_queries, route, surplus_for_recall
 from shelfrank.operators.search.scorers import DotProduct, Scorer, vector_lengths
-from shelfrank.operators.search.tiles import WHOLE_CATALOG, Grouped, match_broadcast, match_in_tiles, matches_schema
+from shelfrank.operators.search.tiles import Grouped, match_broadcast, match_in_tiles, matches_schema
 from shelfrank.operators.skew import lookup
 from shelfrank.runtime import collect_at_most, estimated_bytes, materialize, shuffle_partitions
 

@@ -14,7 +14,7 @@ def preprocess_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole preprocessing job; returns the saved splits with indexes and features."""
     path = Dataset(spark, data_dir).path("reviews")
     saved = preprocess.preprocess_reviews(spark, path, fresh_folder(spark, "preprocess"))
-    return saved.select(*preprocess.SPLIT_COLUMNS)
+    return saved.drop("unix_review_time", *cleaning.TEXT_COLUMNS)
 
 
 def preprocess_review_files(spark: SparkSession, data_dir: str) -> DataFrame:

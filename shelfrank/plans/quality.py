@@ -5,16 +5,14 @@ from __future__ import annotations
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfrank.dataset import Dataset
 from shelfrank.jobs import evaluate
 from shelfrank.models.architecture import ARCHITECTURES, DEFAULT_MODEL
 from shelfrank.models.model import load_model, model_size, save_model
-from shelfrank.operators import evaluation, ranking_quality, recommend
-from shelfrank.operators.exploration import histograms
-from shelfrank.operators.splits import only, stratified_split
-from shelfrank.runtime import concurrently, fresh_folder, materialize
+from shelfrank.operators import evaluation, exploration, ranking_quality
+from shelfrank.operators.splits import stratified_split
+from shelfrank.runtime import concurrently, fresh_folder
 
 SCORE_COLUMNS = ("row_no", "user_id", "item_id", "label", "score", "predicted")
 
@@ -88,8 +86,7 @@ def pr_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 50-bin histogram of those scores."""
-    scores = materialize(Dataset(spark, data_dir).scored("mf").select("score"))
-    return histograms(scores, ["score"]).drop("feature")
+    return exploration.score_histogram(Dataset(spark, data_dir).scored("mf"))
 
 
 def score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,21 +111,9 @@ def user_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommendation_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the top ten of four methods find what users liked in the test split."""
-    data, k = Dataset(spark, data_dir), recommend.LIST_LENGTH
-    model, text_model, train = data.recommender_inputs("mf")
-    liked = ranking_quality.liked_pairs(only(data.splits, "test"))
-    relevant = liked.groupBy("reviewer_id").agg(F.count("*").alias("relevant"))
-    judged = materialize(relevant.join(data.users, "reviewer_id", "left_semi"))
-    users = judged.select("reviewer_id")
-
-    (by_model, by_text), popular = concurrently(
-        spark,
-        lambda: recommend.lists_to_blend(model.for_users(users), text_model, train),
-        lambda: recommend.recommend_popular(users, train, k),
-    )
-    hybrid = recommend.blend(by_model, by_text, ["reviewer_id"], k, rescale=True)
-    lists = {"mf": by_model, "text": by_text, "hybrid_minmax": hybrid, "popular": popular}
-    return ranking_quality.list_quality(lists, liked, judged, k)
+    data = Dataset(spark, data_dir)
+    model, text_model, _ = data.recommender_inputs("mf")
+    return ranking_quality.compare_recommenders(model, text_model, data.splits)
 
 
 def leak_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,12 +64,9 @@ def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """50-bin histograms of review length, helpfulness and engagement."""
-    columns = ["review_word_count", "helpfulness_ratio", "engagement_score"]
-    bins = exploration.histograms(Dataset(spark, data_dir).features, columns)
-    return bins.withColumnRenamed("num_rows", "num_reviews")
+    return exploration.feature_histograms(Dataset(spark, data_dir).features)
 
 
 def recency_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A uniform sample of up to 1,000 clean reviews, for plotting stars against age."""
-    points = Dataset(spark, data_dir).features.select("row_no", "day_diff", "overall")
-    return exploration.uniform_sample(points, 1000)
+    return exploration.recency_sample(Dataset(spark, data_dir).features)

@@ -1,7 +1,7 @@
 """What the queries return, stated plainly in DuckDB SQL over the input tables.
 
-The tests compare each query with the file of its name. A file may read the results of other files,
-which it lists in a first line of the form `-- uses: name, name`.
+Each topic module has a folder here, and the tests compare each query with the file of its name. A file may read
+the results of other files, which it lists in a first line of the form `-- uses: name, name`.
 """
 
 from __future__ import annotations
@@ -9,12 +9,12 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
-FOLDER = Path(__file__).parent
+FILES = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
 
 
 def names() -> list[str]:
     """The names of all stated results."""
-    return sorted(path.stem for path in FOLDER.glob("*.sql"))
+    return sorted(FILES)
 
 
 def statement(name: str) -> str:
@@ -25,7 +25,7 @@ def statement(name: str) -> str:
 
 def with_sources(name: str) -> dict[str, str]:
     """The text of a file, after those of all the files that it builds on."""
-    text = (FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+    text = FILES[name].read_text(encoding="utf-8")
     uses = re.match(r"-- uses: (.+)", text)
     texts: dict[str, str] = {}
     for source in uses.group(1).split(", ") if uses else ():

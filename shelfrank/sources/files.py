@@ -1,14 +1,16 @@
-"""Parquet tables and small reports on any file system that Spark can reach."""
+"""Parquet tables, streams of Parquet files and small reports on any file system that Spark can reach."""
 
 from __future__ import annotations
 
 import logging
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.runtime import collect_fixed
 
 MAX_REPORT_ROWS = 10_000
+MAX_BATCH_BYTES = 16 << 30
 
 log = logging.getLogger(__name__)
 
@@ -32,10 +34,21 @@ def read_table(spark: SparkSession, path: str, schema: str, what: str = "table")
     return spark.read.schema(schema).parquet(path)
 
 
-def write_table(frame: DataFrame, path: str) -> DataFrame:
-    """Save `frame` in place of an earlier run's output and return the saved rows."""
-    frame.write.parquet(path, mode="overwrite")
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+def read_stream(
+    spark: SparkSession, path: str, schema: str, what: str = "table", files_per_batch: int | None = None
+) -> DataFrame:
+    """Stream the Parquet files of a folder as they arrive, or a single file, in batches of bounded size."""
+    require_path(spark, path, what)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
+    # The file source takes a plain path for a folder, but a pattern may also match a single file.
+    pattern = re.sub(r"([^/]+)/*$", r"{\1}", path)
+    return spark.readStream.schema(schema).options(**limit).parquet(pattern)
+
+
+def write_table(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Save `frame` in place of an earlier run's whole output and return the saved rows."""
+    frame.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition_by)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(frame.columns)
 
 
 def write_report(figures: DataFrame, path: str) -> DataFrame:

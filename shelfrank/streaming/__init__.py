@@ -1,6 +1,6 @@
-"""Structured Streaming jobs over interaction messages.
+"""Structured Streaming jobs over interaction messages and recommendation requests.
 
-Each job takes a streaming DataFrame of messages and an output folder, which also holds its checkpoint.
+Each job takes a streaming DataFrame and an output folder, which also holds its checkpoint.
 It works off what has arrived and returns its table; run again on the same folder, it goes on where it
 stopped. Given a trigger interval as `every`, it keeps running instead.
 """

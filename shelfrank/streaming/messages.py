@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -11,22 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfrank.sources import schemas
-from shelfrank.sources.files import require_path
+from shelfrank.sources.files import read_stream
 from shelfrank.sources.versioned import VersionedTable
 
-MAX_BATCH_BYTES = 16 << 30
-
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Queries that start side by side must not take one another's passing setting for the user's own.
+_SETTING_LOCK = Lock()
 
 
 def read_messages(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files of a folder as they arrive, or a single file, in batches of bounded size."""
-    require_path(spark, path, "interactions")
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
-    # The file source takes a plain path for a folder, but a pattern may also match a single file.
-    pattern = re.sub(r"([^/]+)/*$", r"{\1}", path)
-    return spark.readStream.schema(schemas.INTERACTIONS).options(**limit).parquet(pattern)
+    """The interaction messages at `path` as a stream."""
+    return read_stream(spark, path, schemas.INTERACTIONS, "interactions", files_per_batch)
 
 
 def first_occurrences(stream: DataFrame, keys: list[str]) -> DataFrame:
@@ -54,18 +51,10 @@ def once_each(messages: DataFrame, *columns: str) -> DataFrame:
 
 
 def run_query(spark: SparkSession, writer: DataStreamWriter, output_dir: str, every: str | None) -> None:
-    """Run until the input is worked off or, with a trigger interval, until the query is stopped.
-
-    Unless the session names a state store, the query keeps its state on disk rather than on the heap.
-    """
+    """Run until the input is worked off or, with a trigger interval, until the query is stopped."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    configured = spark.conf.get(STATE_STORE_SETTING, None)
-    spark.conf.set(STATE_STORE_SETTING, configured or DISK_STATE_STORE)
-    try:
+    with _state_on_disk(spark):
         query = writer.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(**trigger).start()
-    finally:
-        if configured is None:
-            spark.conf.unset(STATE_STORE_SETTING)
     try:
         query.awaitTermination()
     finally:
@@ -84,3 +73,17 @@ def keep_table(aggregated: DataFrame, keys: list[str], output_dir: str, every: s
     table = VersionedTable(aggregated.sparkSession, f"{output_dir}/table", aggregated.schema.toDDL(), keys)
     run_batches(aggregated, lambda changes, batch_id: table.upsert(batch_id, changes), output_dir, every)
     return table.read()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Unless the session names a state store, a query that starts in this block keeps its state off the heap."""
+    with _SETTING_LOCK:
+        if spark.conf.get(STATE_STORE_SETTING, None):
+            yield
+            return
+        spark.conf.set(STATE_STORE_SETTING, DISK_STATE_STORE)
+        try:
+            yield
+        finally:
+            spark.conf.unset(STATE_STORE_SETTING)

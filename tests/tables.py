@@ -58,9 +58,11 @@ LEXICON = [
 # Deliberately irregular CSV files.
 CSV_FILES = [
     "reviewerID,asin,overall\n",
-    'overall,"reviewText",day_diff,asin\r\n5,"a, ""b""\r\nc\\",10,007\r\n\r\n4.5,x,,007\r\n4.5,x,,007\r\n9,y,21,\r\n3,"",1,b',
+    'overall,"reviewText",day_diff,asin\r\n5,"a, ""b""\r\nc\\",10,007\r\n\r\n'
+    '4.5,x,,007\r\n4.5,x,,007\r\n9,y,21,\r\n3,"",1,b',
     "helpful,overall,helpful_yes,extra\n\"[7, 9]\",4.5,,1\n\"[7, 9]\",4.5,,2\n,2,-3\nx,1,1,1,1\n,5.,1\n,1e0\n, 3\n",
-    "overall,day_diff,total_vote,unixReviewTime\n4,-30,2147483648,99999999999999999999\n5,+1,two,-5\n1,1.0,007,3000000000\n",
+    "overall,day_diff,total_vote,unixReviewTime\n4,-30,2147483648,99999999999999999999\n"
+    "5,+1,two,-5\n1,1.0,007,3000000000\n",
     "\noverall,day_diff,reviewText,Summary\n2,, \n3,,a\rb\n\"\"\n,,,\n,,,,\n",
     'overall,reviewText\n5,"' + 'long, ""text""\n' * 5000 + '"\n',
 ]
@@ -69,7 +71,8 @@ CSV_FILES = [
 def arrow_table(name: str, rows: list) -> pa.Table:
     """One input table from dicts, or from tuples in column order. Missing values are null."""
     schema = to_arrow_schema(StructType.fromDDL(TABLES[name]))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
 
 
 def frame(spark: SparkSession, name: str, rows: list) -> DataFrame:
@@ -136,7 +139,8 @@ def _reviews(rng: random.Random) -> list[tuple]:
 
 def _moment(rng: random.Random) -> datetime:
     """Times that tie, fall on window edges and lie exactly, or just over, a session gap apart."""
-    return START + timedelta(days=rng.choice([0, 0, 2]), minutes=15 * rng.randrange(14), microseconds=rng.choice([0, 0, 1]))
+    days, quarters, microseconds = rng.choice([0, 0, 2]), rng.randrange(14), rng.choice([0, 0, 1])
+    return START + timedelta(days=days, minutes=15 * quarters, microseconds=microseconds)
 
 
 def _interactions(rng: random.Random) -> list[tuple]:

@@ -82,12 +82,14 @@ def test_exact_and_estimated_auc_wherever_the_scores_lie(spark, spread):
     estimate = evaluation.estimate_auc(scored).first()
     assert (estimate.positives, estimate.negatives) == (labels.sum(), 6000 - labels.sum())
     assert estimate.auc == pytest.approx(auc(labels, scores), abs=0.001)
-    assert evaluation.validation_metrics(evaluation.score_counts(scored)).first().auc == pytest.approx(auc(labels, scores))
+    exact = evaluation.validation_metrics(evaluation.score_counts(scored)).first()
+    assert exact.auc == pytest.approx(auc(labels, scores))
 
 
 def test_estimated_auc_and_quartiles_of_the_stored_model(spark, tables):
     scored = tables["score_mf"].to_pandas()
-    assert quality.auc_approx(spark, tables.folder).first().auc == pytest.approx(auc(scored.label, scored.score), abs=0.001)
+    estimate = quality.auc_approx(spark, tables.folder).first()
+    assert estimate.auc == pytest.approx(auc(scored.label, scored.score), abs=0.001)
     for row in quality.score_quantiles_approx(spark, tables.folder).collect():
         scores = scored.score[scored.label == row.label]
         assert (row.num_rows, row.min_score, row.max_score) == (len(scores), scores.min(), scores.max())

@@ -20,7 +20,8 @@ from tests.streams import deliver, forget_last_commit
 
 def tuned_by_hand(tables, steps: list[list[dict]]) -> pa.Table:
     """The changed weights after one step per list of messages; a message counts where it first occurs."""
-    weights = {("global", 0): np.array(tables.query("FROM model_layers WHERE layer_name = 'mf.global'")["bias"][0].as_py())}
+    (overall,) = tables.query("FROM model_layers WHERE layer_name = 'mf.global'").to_pylist()
+    weights = {("global", 0): np.array(overall["bias"])}
     for kind in ("user", "item"):
         for row in tables.query(f"FROM {kind}_embeddings").to_pylist():
             weights[kind, row[f"{kind}_id"]] = np.array([row["mf_bias"], *row["mf_vec"]])
@@ -68,7 +69,8 @@ def test_the_next_model_version_keeps_untouched_rows(spark, awkward, awkward_dat
     model = awkward_data.model("mf")
     fine_tune_once(awkward_data.table("interactions"), model, str(tmp_path))
     tuned, expected = load_model(spark, f"{tmp_path}/models", "mf"), awkward["online_update_step"].to_pandas()
-    changed = {new.user_id for new, old in zip(sorted(tuned.users.collect()), sorted(model.users.collect()), strict=True) if new != old}
+    versions = zip(sorted(tuned.users.collect()), sorted(model.users.collect()), strict=True)
+    changed = {new.user_id for new, old in versions if new != old}
     assert changed == set(expected.id[expected.kind == "user"])
     assert tuned.network.offset.item() == pytest.approx(expected.bias[expected.kind == "global"].item())
 

@@ -1,15 +1,19 @@
 """What the whole jobs write, how they restart, and their options, mostly through the command line."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pandas as pd
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from shelfrank.cli import main
 from shelfrank.dataset import Dataset
 from shelfrank.jobs import preprocess, recommend
+from shelfrank.jobs.evaluate import DIAGNOSTICS
 from shelfrank.jobs.stages import run_stages
+from shelfrank.models.model import save_model
 from shelfrank.operators import catalog
 from tests.comparing import assert_same_rows
 from tests.tables import CSV_FILES, awkward_tables, write_tables
@@ -21,15 +25,18 @@ def report(folder: Path) -> pd.DataFrame:
 
 
 def assert_report(folder: Path, expected) -> None:
-    found, wanted = (rows.sort_values(rows.columns[0], ignore_index=True) for rows in (report(folder), expected.to_pandas()))
-    pd.testing.assert_frame_equal(found, wanted, check_dtype=False)
+    def in_order(rows: pd.DataFrame) -> pd.DataFrame:
+        return rows.sort_values(rows.columns[0], ignore_index=True)
+
+    pd.testing.assert_frame_equal(in_order(report(folder)), in_order(expected.to_pandas()), check_dtype=False)
 
 
 def test_preprocessing_writes_every_output_and_replaces_an_earlier_run(spark, sample, awkward, tmp_path):
     for tables in (sample, awkward):
         preprocess.preprocess_reviews(spark, f"{tables.folder}/reviews.parquet", str(tmp_path))
 
-    assert {row.split for row in spark.read.parquet(f"{tmp_path}/val").collect()} == {"val"}
+    val_rows = awkward["stratified_split"].to_pandas().query("split == 'val'").row_no
+    assert sorted(pd.read_parquet(tmp_path / "splits/split=val").row_no) == sorted(val_rows)
     clean = awkward["clean_reviews"]
     assert_same_rows(preprocess.read_splits(spark, str(tmp_path)).select(clean.column_names), clean)
     for name in ("user_features", "item_features"):
@@ -46,7 +53,7 @@ def test_an_export_without_keys_gets_synthetic_ones(spark, tmp_path):
 
 def test_each_stage_starts_from_saved_outputs_and_a_failure_stops_the_rest(spark, awkward, tmp_path):
     command = ["run", f"{awkward.folder}/reviews.parquet", str(tmp_path), "--model", "deepfm", "--epochs", "2"]
-    with pytest.raises(FileNotFoundError, match="preprocessed train split"):
+    with pytest.raises(FileNotFoundError, match="preprocessed splits"):
         main([*command, "--stages", "train"])
     with pytest.raises(FileNotFoundError, match="checkpoint of the model"):
         main([*command, "--stages", "recommend", "evaluate", "preprocess"])
@@ -76,6 +83,27 @@ def test_evaluation_writes_one_results_file_per_model(spark, awkward, tmp_path):
     assert_report(tmp_path / "evaluation/mf/classification_report", awkward["classification_report"])
 
 
+def test_diagnosis_and_exploration_save_the_tables_to_chart(spark, awkward, tmp_path):
+    main(["diagnose", awkward.folder, str(tmp_path), "--model", "mf"])
+    main(["explore", awkward.folder, str(tmp_path)])
+    for name in DIAGNOSTICS:
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/evaluation/mf/{name}"), awkward[name])
+    for name in ("rating_distribution", "feature_histograms"):
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/exploration/{name}"), awkward[name])
+    assert_report(tmp_path / "exploration/summary", awkward["dataset_stats"])
+
+
+def test_a_checkpoint_without_service_ids_can_be_served(spark, awkward, awkward_data, tmp_path):
+    stored = awkward_data.model("ncf")
+    without_user_zero = stored.users.where("user_id <> 0").drop("user_id")
+    save_model(replace(stored, users=without_user_zero, items=stored.items.drop("item_id")), f"{tmp_path}/models")
+    main(["serve", awkward.folder, str(tmp_path), "--models-dir", f"{tmp_path}/models"])
+
+    responses = spark.read.parquet(f"{tmp_path}/responses")
+    assert {row.source for row in responses.where("user_id = 0").collect()} == {"popular"}
+    assert_same_rows(responses.where("user_id <> 0"), awkward["serve_requests"].filter(pc.field("user_id") != 0))
+
+
 def test_the_sentiment_job_saves_whole_reviews_and_counts_the_labels(spark, awkward, awkward_data, tmp_path):
     main(["sentiment", awkward.folder, str(tmp_path)])
     saved = spark.read.parquet(f"{tmp_path}/annotated_reviews")
@@ -120,6 +148,7 @@ def test_the_hybrid_goes_on_with_model_scores_if_no_product_has_text(spark, tmp_
         (["hybrid", "--model-weight", "0.9"], "recommendations/hybrid"),
         (["fine-tune"], "models/mf"),
         (["stream", "ingest", "--max-delay", "30 days"], "log"),
+        (["serve-stream", "--model", "mf"], "responses"),
         (["query", "split_report"], "split_report"),
     ],
 )

@@ -7,8 +7,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfrank.models.blocks import cut_into_blocks
-from shelfrank.operators.skew import lookup
 from shelfrank.operators.ordering import number_rows, running_totals, top_k
+from shelfrank.operators.skew import lookup
 from shelfrank.plans.index import all_queries
 from shelfrank.runtime import collect_at_most, collect_fixed, spread
 from tests.comparing import assert_same_rows
@@ -40,7 +40,8 @@ def plan_of(frame) -> str:
 @pytest.mark.parametrize(("hot_key", "how"), [(7, "inner"), (None, "inner"), (5000, "left")])
 def test_lookup_splits_a_hot_key_and_loses_no_row(spark, cluster_like, hot_key, how):
     facts = skewed(spark, hot_key)
-    details = spark.createDataFrame([(key, copy) for key in [None, *range(900)] for copy in "ab"], "key long, copy string")
+    two_per_key = [(key, copy) for key in [None, *range(900)] for copy in "ab"]
+    details = spark.createDataFrame(two_per_key, "key long, copy string")
     joined = lookup(facts, details, ["key"], spread_by=["id"], how=how)
     plain = facts.join(details, facts.key.eqNullSafe(details.key), how).drop(details.key)
     assert joined.exceptAll(plain).isEmpty() and joined.count() == plain.count()

@@ -9,7 +9,16 @@ import pytest
 from shelfrank.functions.arrays import from_matrix, to_matrix
 from shelfrank.operators import recommend, similarity
 from shelfrank.operators.catalog import distinct_ids
-from shelfrank.operators.search import APPROXIMATE, EXACT, DotProduct, SearchSettings, matching, ranked, search, strategies
+from shelfrank.operators.search import (
+    APPROXIMATE,
+    EXACT,
+    DotProduct,
+    SearchSettings,
+    matching,
+    ranked,
+    search,
+    strategies,
+)
 from shelfrank.plans.recommendations import LIST_COLUMNS
 from tests.comparing import assert_same_rows
 

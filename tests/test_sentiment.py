@@ -96,7 +96,8 @@ def test_punctuation_hides_a_listed_word_unless_it_is_stripped(spark):
 @pytest.mark.parametrize(("period", "sizes"), [("second", [1, 1, 1, 1]), ("hour", [2, 1, 1]), ("day", [3, 1])])
 def test_the_trend_can_use_other_periods(spark, period, sizes):
     rows = [(seconds, "positive") for seconds in (0, 3599, 3600, 86400, -1, None)]
-    trend = sentiment.sentiment_over_time(spark.createDataFrame(rows, "unix_review_time long, sentiment string"), period)
+    annotated = spark.createDataFrame(rows, "unix_review_time long, sentiment string")
+    trend = sentiment.sentiment_over_time(annotated, period)
     assert [row.total_reviews for row in trend.orderBy("period_start").collect()] == sizes
 
 

@@ -3,7 +3,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfrank.sources import schemas
-from shelfrank.sources.csv_exports import loaded_records, overlong_records, read_export_folder, read_reviews, split_records
+from shelfrank.sources.csv_exports import (
+    loaded_records,
+    overlong_records,
+    read_export_folder,
+    read_reviews,
+    split_records,
+)
 from shelfrank.sources.versioned import VersionedTable
 from tests.comparing import assert_same_rows
 from tests.tables import CSV_FILES, frame
@@ -17,7 +23,8 @@ def test_a_folder_of_exports_reads_like_the_table_of_exports(spark, awkward, tmp
 
 
 def test_fields_are_typed_strictly_and_overlong_records_are_set_aside(spark):
-    text = 'asin,"overall",reviewText,day_diff\r\n007,4.5,"a, ""b""\nc\\",-3\r\n\r\n x ,five,"",2147483648\nz\n1,2,3,4,5'
+    header = 'asin,"overall",reviewText,day_diff\r\n'
+    text = header + '007,4.5,"a, ""b""\nc\\",-3\r\n\r\n x ,five,"",2147483648\nz\n1,2,3,4,5'
     records = split_records(frame(spark, "review_files", [(9, text)]))
     assert loaded_records(records).select("asin", "overall", "review_text", "day_diff").collect() == [
         ("007", 4.5, 'a, "b"\nc\\', -3),

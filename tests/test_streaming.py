@@ -9,6 +9,7 @@ from shelfrank.operators.catalog import product_catalog
 from shelfrank.runtime import concurrently
 from shelfrank.streaming import activity, ingest, serving
 from shelfrank.streaming.messages import STATE_STORE_SETTING, read_messages
+from shelfrank.streaming.requests import read_requests, serve_continuously
 from tests.comparing import assert_same_rows
 from tests.streams import deliver, forget_last_commit
 from tests.tables import START, arrow_table
@@ -55,6 +56,23 @@ def test_nothing_is_lost_or_counted_twice(after_a_crash, awkward, name):
     assert_same_rows(after_a_crash[name], awkward[name])
 
 
+def test_requests_are_answered_once_across_batches_and_a_crash(spark, awkward, awkward_data, tmp_path):
+    logged, inputs = awkward.query("FROM rec_requests"), awkward_data.recommender_inputs("ncf")
+
+    def serve():
+        return serve_continuously(read_requests(spark, f"{tmp_path}/inbox", 1), *inputs, f"{tmp_path}/out")
+
+    deliver(tmp_path / "inbox")
+    assert serve().isEmpty()
+    deliver(tmp_path / "inbox", logged[100:])
+    serve()
+    forget_last_commit(tmp_path / "out")
+    deliver(tmp_path / "inbox", logged[:100])
+    assert_same_rows(serve(), awkward["serve_requests"])
+    num_rejected = awkward["validate_requests"]["valid"].to_pylist().count(False)
+    assert spark.read.parquet(f"{tmp_path}/out/rejected_requests").count() == num_rejected
+
+
 def test_a_late_message_unites_two_sessions(spark, tmp_path):
     def session_sizes():
         sessions = activity.track_sessions(read_messages(spark, f"{tmp_path}/inbox"), f"{tmp_path}/out")

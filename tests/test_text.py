@@ -80,7 +80,7 @@ def test_fingerprints_tell_apart_texts_that_join_to_the_same_string(spark):
 
 def test_keyword_ties_go_to_the_earlier_word(spark):
     ranked = review_keywords(reviews_with(spark, ["zebra the apple, mango of mango apple"]), count=3)
-    assert [(row.word, row.freq) for row in ranked.orderBy("rank").collect()] == [("mango", 2), ("zebra", 1), ("apple,", 1)]
+    assert ranked.orderBy("rank").select("word", "freq").collect() == [("mango", 2), ("zebra", 1), ("apple,", 1)]
 
 
 def test_keywords_do_not_depend_on_batches_or_row_order(awkward, awkward_data, configure):
@@ -94,7 +94,8 @@ def test_segments_add_up_to_the_whole_document(awkward, awkward_data):
     segments = product_documents(awkward_data.reviews, segment_pieces=7).orderBy("asin", "segment").toPandas()
     whole = awkward["product_text"].to_pandas().sort_values(["asin", "segment"])
     assert segments.num_pieces.max() == 7
-    assert segments.groupby("asin").combined_text.agg(" ".join).equals(whole.groupby("asin").combined_text.agg(" ".join))
+    found, wanted = (rows.groupby("asin").combined_text.agg(" ".join) for rows in (segments, whole))
+    assert found.equals(wanted)
 
 
 def test_terms_are_lower_cased_by_the_full_unicode_rules(spark):

@@ -80,7 +80,8 @@ def test_all_models_beat_the_product_mean_and_the_best_is_selected(spark, sample
         val_aucs[name] = auc(validated.label, validated.score)
 
         history = spark.read.csv(f"{tmp_path}/training/{name}/history", header=True, inferSchema=True).toPandas()
-        assert history.val_auc[history.is_best].item() == history.val_auc.max() == pytest.approx(val_aucs[name], abs=1e-4)
+        assert history.val_auc[history.is_best].item() == history.val_auc.max()
+        assert history.val_auc.max() == pytest.approx(val_aucs[name], abs=1e-4)
         assert history.train_loss.iloc[-1] < history.train_loss.iloc[0]
     assert set(val_aucs) == set(ARCHITECTURES)
     assert set(scored.model[scored.selected]) == {max(val_aucs, key=val_aucs.get)}
