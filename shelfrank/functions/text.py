@@ -6,12 +6,10 @@ any input and are several times faster than the JVM's, and text is most of what
 
 from __future__ import annotations
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfrank.functions.tokens import WHITE_SPACE, cleaned_texts
+from shelfrank.functions.tokens import WHITE_SPACE, cleaned_texts, word_counts
 
 
 def clean_text(text: Column | str) -> Column:
@@ -21,14 +19,7 @@ def clean_text(text: Column | str) -> Column:
 
 def word_count(text: Column | str) -> Column:
     """The number of runs of characters other than white space; null for null."""
-
-    @F.arrow_udf("int")
-    def words(texts: pa.Array) -> pa.Array:
-        trimmed = pc.utf8_trim_whitespace(texts)
-        counts = pc.list_value_length(pc.utf8_split_whitespace(trimmed))
-        return pc.if_else(pc.equal(trimmed, ""), 0, counts).cast(pa.int32())
-
-    return words(text)
+    return F.arrow_udf(word_counts, "int")(text)
 
 
 def has_ink(text: Column) -> Column:

@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 from shelfrank.functions.arrays import positions_in
 
 # Unicode white space plus the separators U+001C to U+001F, as the body of a character class.
-WHITE_SPACE = r"\x09-\x0d\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+RARE_WHITE_SPACE = r"\x09-\x0d\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+WHITE_SPACE = f" {RARE_WHITE_SPACE}"
 PUNCTUATION = ".!?,'-"
 
 # What cleaning deletes from lower-case text, in order: links, mail addresses, tags, other characters.
@@ -96,6 +97,15 @@ def terms(texts: pa.Array, ignored: Sequence[str], min_length: int) -> Tokens:
     return _tokenize(texts, spaced_terms, ignored, min_length)
 
 
+def word_counts(texts: pa.Array) -> pa.Array:
+    """The number of runs of characters other than white space in each text; null for null."""
+    starts, data = _as_bytes(pc.replace_substring_regex(texts, f"[{RARE_WHITE_SPACE}]", " "))
+    after_space = np.append(True, data == ord(" "))
+    after_space[starts] = True
+    word_starts = np.flatnonzero(after_space[:-1] & (data != ord(" ")))
+    return pc.if_else(texts.is_valid(), np.diff(np.searchsorted(word_starts, starts)).astype(np.int32), None)
+
+
 def _lower_without_markup(texts: pa.Array) -> pa.Array:
     lowered = pc.utf8_lower(texts.fill_null(""))
     has_markup = pc.match_substring_regex(lowered, MARKUP_SIGNS)
@@ -129,11 +139,17 @@ def _tokenize(
 
 def _cut_at_spaces(texts: pa.Array) -> Tokens:
     """Cut ahead of every space. This only lays new offsets over the texts' bytes, so it is faster than a split."""
-    _, offsets, data = pa.concat_arrays([texts.fill_null("").cast(pa.large_string())]).buffers()
-    starts = np.frombuffer(offsets, np.int64, len(texts) + 1)
-    is_cut = np.append(np.frombuffer(data, np.uint8, starts[-1]) == ord(" "), True)
+    starts, data = _as_bytes(texts)
+    is_cut = np.append(data == ord(" "), True)
     is_cut[starts] = True
     cuts = np.flatnonzero(is_cut)
-    pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data).dictionary_encode()
+    pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
     rows = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(np.searchsorted(cuts, starts)))
     return Tokens(rows, pieces.indices.to_numpy(), pieces.dictionary.cast(pa.string()))
+
+
+def _as_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Where each text starts and the last one ends, and all their UTF-8 bytes end to end. Null counts as empty."""
+    _, offsets, data = pa.concat_arrays([texts.fill_null("").cast(pa.large_string())]).buffers()
+    starts = np.frombuffer(offsets, np.int64, len(texts) + 1)
+    return starts, np.frombuffer(data, np.uint8, starts[-1])

@@ -2,25 +2,13 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.arrays import to_matrix
 from shelfrank.models.model import Model
 from shelfrank.operators.evaluation import predicts_positive
 from shelfrank.operators.ids import attach
-from shelfrank.operators.search import Scorer
-
-
-def pair_score(scorer: Scorer, user_vector: Column | str, item_vector: Column | str) -> Column:
-    """The score of two embeddings, computed in double precision."""
-
-    @F.arrow_udf("double")
-    def score(users: pa.Array, items: pa.Array) -> pa.Array:
-        return pa.array(scorer.score(scorer.raw(to_matrix(users, scorer.width), to_matrix(items, scorer.width))))
-
-    return score(user_vector, item_vector)
+from shelfrank.operators.search import pair_score
 
 
 def score_reviews(reviews: DataFrame, model: Model, keep_unknown: bool = False) -> DataFrame:

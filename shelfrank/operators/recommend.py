@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import SCORE_DECIMALS, stable
 from shelfrank.models.model import Model
-from shelfrank.models.scoring import pair_score
 from shelfrank.operators.catalog import distinct_ids, product_catalog
 from shelfrank.operators.ordering import number_rows, top_k
-from shelfrank.operators.search import EXACT, DotProduct, SearchSettings, ranked, rerank, search
+from shelfrank.operators.search import EXACT, DotProduct, SearchSettings, pair_score, ranked, rerank, search
 from shelfrank.operators.similarity import neighbour_lists
 from shelfrank.operators.skew import lookup
 from shelfrank.operators.tfidf import TextModel

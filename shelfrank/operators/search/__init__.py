@@ -10,7 +10,7 @@ columns are carried to the result.
 * A scorer without bounds meets the whole catalog, one tile per task.
 """
 
-from shelfrank.operators.search.scorers import DotProduct, Scorer
+from shelfrank.operators.search.scorers import DotProduct, Scorer, pair_score
 from shelfrank.operators.search.strategies import APPROXIMATE, EXACT, SearchSettings, ranked, rerank, search
 
-__all__ = ["APPROXIMATE", "EXACT", "DotProduct", "Scorer", "SearchSettings", "ranked", "rerank", "search"]
+__all__ = ["APPROXIMATE", "EXACT", "DotProduct", "Scorer", "SearchSettings", "pair_score", "ranked", "rerank", "search"]

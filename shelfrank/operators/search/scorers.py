@@ -6,8 +6,11 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from shelfrank.functions.arrays import sigmoid
+from shelfrank.functions.arrays import sigmoid, to_matrix
 from shelfrank.functions.numbers import SCORE_DECIMALS
 
 # Takes query rows and, optionally, a matrix of the only product numbers that matter for each. Gives the
@@ -100,6 +103,16 @@ class DotProduct(Scorer):
         return compare
 
 
+def pair_score(scorer: Scorer, query_vector: Column | str, product_vector: Column | str) -> Column:
+    """The score of the two vectors in a row, computed in double precision."""
+
+    @F.arrow_udf("double")
+    def score(queries: pa.Array, products: pa.Array) -> pa.Array:
+        return pa.array(scorer.score(scorer.raw(to_matrix(queries, scorer.width), to_matrix(products, scorer.width))))
+
+    return score(query_vector, product_vector)
+
+
 def vector_lengths(vectors: np.ndarray) -> np.ndarray:
     """The Euclidean length of each row without its bias."""
     return np.sqrt(np.vecdot(vectors[:, 1:], vectors[:, 1:]))

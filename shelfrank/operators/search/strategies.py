@@ -14,7 +14,7 @@ from shelfrank.operators.ordering import top_k
 from shelfrank.operators.search.matching import Matcher
 from shelfrank.operators.search.pivots import Pivots
 from shelfrank.operators.search.routing import group_queries, route, surplus_for_recall
-from shelfrank.operators.search.scorers import DotProduct, Scorer, vector_lengths
+from shelfrank.operators.search.scorers import DotProduct, Scorer, pair_score, vector_lengths
 from shelfrank.operators.search.tiles import Grouped, match_broadcast, match_in_tiles, matches_schema
 from shelfrank.operators.skew import lookup
 from shelfrank.runtime import collect_at_most, estimated_bytes, materialize, shuffle_partitions
@@ -40,6 +40,10 @@ class SearchSettings:
         """How many queries it takes to make sending them a product worthwhile."""
         return math.ceil(self.tile_side / 4)
 
+    def broadcast_rows(self, scorer: Scorer) -> int:
+        """How many vectors fit the broadcast budget in double precision."""
+        return self.broadcast_bytes // (8 * scorer.width)
+
 
 EXACT = SearchSettings()
 APPROXIMATE = SearchSettings(broadcast_bytes=32 << 20, recall=0.98)
@@ -83,17 +87,28 @@ def search(
 def rerank(
     queries: DataFrame, products: DataFrame, scorer: Scorer, k: int, settings: SearchSettings = EXACT
 ) -> DataFrame:
-    """Each query's `k` best products among the asins in its `links`, as its list of `matches`."""
-    matcher = Matcher(scorer, k, tuple(queries.drop("vector", "links").columns), links_only=True)
+    """Each query's `k` best products among the asins in its `links`, as its list of `matches`.
+
+    Of a large catalog, the products that a sample links most often are broadcast. All other links are joined.
+    """
+    owner = tuple(queries.drop("vector", "links").columns)
+    matcher = Matcher(scorer, k, owner, links_only=True)
     queries = queries.withColumn("floor", F.lit(float("-inf")))
+    schema = matches_schema(queries, products, matcher)
     products, block = _collect_if_small(products, scorer, settings)
-    if block is None:
-        queries = materialize(queries)
-        links = queries.select(*matcher.carried, F.explode("links").alias("asin"))
-        products, block = _collect_if_small(products.join(links.select("asin").distinct(), "asin"), scorer, settings)
-        if block is None:
-            return _search_in_tiles(Grouped.as_one(queries), Grouped.as_one(products), matcher, links, settings)
-    return match_broadcast(queries, block, matcher, matches_schema(queries, products, matcher))
+    if block is not None:
+        return match_broadcast(queries, block, matcher, schema)
+
+    queries = materialize(queries)
+    linked = queries.limit(MAX_TRIALS).select(F.explode("links").alias("asin")).groupBy("asin").count()
+    most_linked = linked.orderBy(F.desc("count")).limit(settings.broadcast_rows(scorer))
+    head = products.join(F.broadcast(most_linked), "asin", "left_semi").select(products.columns).toArrow()
+
+    links = queries.select(*owner, F.col("vector").alias("query_vector"), F.explode("links").alias("asin"))
+    others = materialize(links.join(F.broadcast(_asins_of(head, products)), "asin", "left_anti"))
+    match = F.struct(*products.drop("vector").columns, pair_score(scorer, "query_vector", "vector").alias("score"))
+    scored = lookup(others, products, ["asin"], spread_by=owner).select(*owner, match.alias("match"))
+    return _admit(match_broadcast(queries, head, matcher, schema), _best_matches(scored, k), k)
 
 
 def ranked(lists: DataFrame) -> DataFrame:
@@ -107,7 +122,7 @@ def _collect_if_small(
     products: DataFrame, scorer: Scorer, settings: SearchSettings
 ) -> tuple[DataFrame, pa.Table | None]:
     """The products and, if they fit the broadcast budget, their rows. If not, they come back materialized."""
-    room = settings.broadcast_bytes // (8 * scorer.width)
+    room = settings.broadcast_rows(scorer)
     if estimated_bytes(products) <= settings.broadcast_bytes and (block := collect_at_most(products, room)) is not None:
         return products, block
     stored = materialize(products)
@@ -165,16 +180,22 @@ def _search_in_groups(
 
 
 def _search_in_tiles(
-    queries: Grouped, products: Grouped, matcher: Matcher, pairs: DataFrame | None, settings: SearchSettings
+    queries: Grouped, products: Grouped, matcher: Matcher, seen: DataFrame | None, settings: SearchSettings
 ) -> DataFrame:
-    """Each query's matches among the products of its group; `pairs` are the matcher's links."""
-    links = None if pairs is None else _within_groups(pairs, queries, products)
+    """Each query's matches among the unseen products of its group."""
+    links = None if seen is None else _within_groups(seen, queries, products)
     partial_lists = match_in_tiles(queries, products, links, matcher, settings.tile_side)
     if matcher.k is None:
         return partial_lists
     owner = matcher.carried
     matches = partial_lists.repartition(*owner).select(*owner, F.explode("matches").alias("match"))
-    best = top_k(matches, owner, [F.desc("match.score"), "match.asin"], matcher.k)
+    return _best_matches(matches, matcher.k)
+
+
+def _best_matches(matches: DataFrame, k: int) -> DataFrame:
+    """From one row per query and `match`, one list of each query's `k` best."""
+    owner = matches.drop("match").columns
+    best = top_k(matches, owner, [F.desc("match.score"), "match.asin"], k)
     return best.groupBy(*owner).agg(F.sort_array(F.collect_list(F.struct("rank", "match")))["match"].alias("matches"))
 
 

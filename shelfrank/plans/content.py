@@ -22,7 +22,7 @@ def tfidf_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's unit-length TF-IDF weights over that vocabulary."""
+    """Each product's unit-length TF-IDF weights over the 100 most frequent terms."""
     return Dataset(spark, data_dir).text_model().weights()
 
 
@@ -42,6 +42,6 @@ def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_products_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly all of those neighbours, searching only the clusters close to each product."""
+    """Nearly all of each product's 20 nearest products, from a search that skips most of a large catalog."""
     neighbours = similarity.similar_products(Dataset(spark, data_dir).text_model(), settings=APPROXIMATE)
     return neighbours.select("asin", "neighbor_asin", "rank", "similarity")

@@ -80,22 +80,22 @@ def roc_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pr_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact precision-recall curve of those scores, with its average precision."""
+    """The exact precision-recall curve of the factor model's test scores, with its average precision."""
     return evaluation.pr_points(Dataset(spark, data_dir).scored("mf"))
 
 
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A 50-bin histogram of those scores."""
+    """A 50-bin histogram of the factor model's test scores."""
     return exploration.score_histogram(Dataset(spark, data_dir).scored("mf"))
 
 
 def score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact five-number summary of those scores per true label."""
+    """The exact five-number summary of the factor model's test scores per true label."""
     return evaluation.score_quantiles(Dataset(spark, data_dir).scored("mf"))
 
 
 def score_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """That summary with estimated quartiles."""
+    """The five-number summary of the factor model's test scores per true label, with estimated quartiles."""
     return evaluation.estimate_score_quantiles(Dataset(spark, data_dir).scored("mf"))
 
 

@@ -44,7 +44,7 @@ def recommend_mf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_mf_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly all of those products, searching only each user's most promising clusters."""
+    """Nearly all of every user's ten best by the factor model, from a search that skips most of a large catalog."""
     return _by_model(Dataset(spark, data_dir), "mf", APPROXIMATE).select("user_id", "asin", "rank", "score")
 
 

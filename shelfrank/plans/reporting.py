@@ -23,7 +23,7 @@ def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_history_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same review histories in pages of 1,000 products, for users of any size."""
+    """The review history of everyone who asked for recommendations, in pages of 1,000 products."""
     data = Dataset(spark, data_dir)
     asking = catalog.distinct_ids(data.table("rec_requests"), "user_id")
     return catalog.history_pages(asking, data.users, data.train)

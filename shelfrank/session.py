@@ -14,6 +14,9 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs share most of their plans, and iterative ones repeat them: keep the generated classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # State that only grows is cheaper to save as a log of changes, and need not be counted at every write.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Recording the call site of every column expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

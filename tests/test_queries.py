@@ -1,6 +1,7 @@
 """Every query that has an SQL statement returns what it states: on sample, awkward and empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -48,4 +49,6 @@ def test_the_awkward_tables_reach_the_rare_rules(awkward):
 
 
 def test_every_query_says_what_it_does():
+    listed = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
     assert all(query.__doc__ for query in QUERIES.values())
+    assert [name for name in QUERIES if f"`{name}`" not in listed] == []

@@ -23,7 +23,7 @@ from shelfrank.plans.recommendations import LIST_COLUMNS
 from tests.comparing import assert_same_rows
 
 IN_TILES = SearchSettings(broadcast_bytes=0, tile_side=4)
-STRATEGIES = pytest.mark.parametrize("settings", [EXACT, IN_TILES], ids=["broadcast", "tiles"])
+ROOM_FOR_FIVE = replace(IN_TILES, broadcast_bytes=5 * 8 * 128)
 WIDTH = 17
 
 
@@ -130,7 +130,7 @@ def test_text_similarity_is_the_same_in_tiles(awkward, awkward_data):
     assert_same_rows(similarity.similar_pairs(model, settings=IN_TILES), awkward["cosine_pairs"])
 
 
-@STRATEGIES
+@pytest.mark.parametrize("settings", [EXACT, ROOM_FOR_FIVE, IN_TILES], ids=["broadcast", "mixed", "joined"])
 def test_only_the_shortlist_is_reranked(awkward, awkward_data, settings):
     models = awkward_data.model("mf"), awkward_data.model("ncf")
     lists = recommend.recommend_in_two_stages(*models, awkward_data.train, k=3, shortlist=8, settings=settings)

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelfrank.functions.text import clean_text, fingerprint, has_ink, word_count
-from shelfrank.functions.tokens import Tokens, cleaned_texts, cleaned_words, terms
+from shelfrank.functions.tokens import Tokens, cleaned_texts, cleaned_words, terms, word_counts
 from shelfrank.operators.keywords import corpus_keywords, product_keywords, review_keywords
 from shelfrank.operators.product_text import product_documents
 from shelfrank.operators.tfidf import WORDS_AND_PAIRS, fit_text_model
@@ -57,6 +57,13 @@ def test_terms_are_the_word_runs_of_any_text(texts):
     assert spelled_out(found) == [(row, run) for row, run in runs if run != "http"]
 
 
+@settings(max_examples=500, deadline=None, database=None)
+@given(BATCHES)
+def test_words_are_counted_in_any_text(texts):
+    expected = [None if text is None else len(text.split()) for text in texts]
+    assert word_counts(pa.array(["sliced off", *texts])[1:]).to_pylist() == expected
+
+
 def test_cleaning_handles_texts_that_make_backtracking_patterns_crawl(spark):
     texts = ["<" * 500_000 + " ok", "x" * 500_000 + " end", None]
     cleaned = reviews_with(spark, texts).orderBy("row_no").select(clean_text("review_text"))
