@@ -25,6 +25,15 @@ def top_k(frame: DataFrame, groups: Sequence[str], order: Sequence[Column | str]
     return ranked.where(F.col("rank") <= k)
 
 
+def draw(frame: DataFrame, keys: Sequence[str], size: int, num_rows: int) -> DataFrame:
+    """A repeatable sample of `size` of the `num_rows` rows at most, chosen by the hash of their `keys`.
+
+    A filter leaves little more than that many, since a bare limit would gather `size` rows from every partition.
+    """
+    ticket = F.pmod(F.xxhash64(F.lit("draw"), *keys), F.lit(max(num_rows, 1)))
+    return frame.where(ticket < 2 * size).orderBy(ticket, *keys).limit(size)
+
+
 def range_slices(frame: DataFrame, order: Sequence[Column | str], count: int | None = None) -> DataFrame:
     """Add `slice`, which cuts the rows into evenly filled, ascending ranges of `order`.
 

@@ -46,7 +46,11 @@ class Stripe(NamedTuple):
 
 
 class Block:
-    """A task's products in stripes. `tie_order` is each product's place in the order of the asins."""
+    """A task's products in stripes.
+
+    `tie_order` is each product's place in the order of the asins, and `earlier_copies` the number of products that
+    have the same vector and come before it in that order.
+    """
 
     def __init__(self, products: pa.Table, scorer: Scorer, stripe_products: int) -> None:
         vectors = to_matrix(products["vector"], scorer.width)
@@ -54,6 +58,7 @@ class Block:
         self.vectors = vectors[order]
         self.details = {name: products[name].take(order).combine_chunks() for name in _detail_names(products)}
         self.tie_order = pc.rank(self.details["asin"]).to_numpy()
+        self.earlier_copies = _count_earlier_copies(self.vectors, self.tie_order)
         spans = [slice(start, start + stripe_products) for start in range(0, len(order), stripe_products)]
         self.stripes = [Stripe(at, scorer.screen(self.vectors[at]), scorer.ceiling(self.vectors[at])) for at in spans]
 
@@ -99,11 +104,14 @@ class Matcher:
     def _winners(self, block: Block, queries: np.ndarray, floors: np.ndarray, links: Cells) -> Scored:
         found = [Scored(np.empty(0, int), np.empty(0, int), np.empty(0))]
         leading = np.full((len(queries), self.k or 0), -np.inf)
+        copies_in_reach = self._copies_in_reach(links, len(queries))
         for stripe in block.stripes:
             hopeful = stripe.ceiling(queries) >= self.scorer.lowest_raw(floors)
             if not hopeful.any():
                 continue
-            scored = self._score(block, queries, self._contenders(stripe, hopeful, queries, floors, links))
+            rows, columns = self._contenders(stripe, hopeful, queries, floors, links)
+            in_reach = block.earlier_copies[columns] < copies_in_reach[rows]
+            scored = self._score(block, queries, Cells(rows[in_reach], columns[in_reach]))
             found.append(scored)
             if self.k is not None:
                 leading = np.hstack([leading, _padded(scored.rows, scored.scores, len(queries), -np.inf)])
@@ -113,6 +121,12 @@ class Matcher:
                     found = [self._best(block, found, floors)]
         return self._best(block, found, floors)
 
+    def _copies_in_reach(self, links: Cells, num_queries: int) -> np.ndarray:
+        """How far into a set of equal products each query's list can get: past those it must skip, and `k` more."""
+        if self.k is None or self.links_only:
+            return np.full(num_queries, np.inf)
+        return self.k + np.bincount(links.rows, minlength=num_queries)
+
     def _contenders(
         self, stripe: Stripe, hopeful: np.ndarray, queries: np.ndarray, floors: np.ndarray, links: Cells
     ) -> Cells:
@@ -157,6 +171,13 @@ def _detail_names(products: pa.Table) -> list[str]:
     return [name for name in products.column_names if name != "vector"]
 
 
+def _count_earlier_copies(vectors: np.ndarray, tie_order: np.ndarray) -> np.ndarray:
+    as_bytes = pa.Array.from_buffers(pa.binary(8 * vectors.shape[1]), len(vectors), [None, pa.py_buffer(vectors)])
+    kinds = as_bytes.dictionary_encode().indices.to_numpy()
+    order = np.lexsort((tie_order, kinds))
+    return places_in_runs(kinds[order])[np.argsort(order)]
+
+
 def _padded(rows: np.ndarray, values: np.ndarray, num_rows: int, filler: float) -> np.ndarray:
     """The `values` of each of the ascending `rows` side by side in a matrix."""
     places = places_in_runs(rows)

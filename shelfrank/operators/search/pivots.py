@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import row_chunks, sum_rows_by, to_matrix
-from shelfrank.operators.ordering import top_k
+from shelfrank.operators.ordering import draw, top_k
 from shelfrank.operators.search.scorers import DotProduct, vector_lengths
 
 MAX_PIVOTS = 1024
@@ -33,10 +33,10 @@ class Pivots:
     scorer: DotProduct
 
     @classmethod
-    def fit(cls, queries: DataFrame, count: int, scorer: DotProduct) -> Pivots:
+    def fit(cls, queries: DataFrame, num_queries: int, count: int, scorer: DotProduct) -> Pivots:
         """Up to `count` k-means centres of a bounded sample of the queries."""
         count = min(count, MAX_PIVOTS)
-        drawn = queries.orderBy(F.xxhash64(*queries.drop("vector").columns)).limit(count * SAMPLES_PER_PIVOT)
+        drawn = draw(queries, queries.drop("vector").columns, count * SAMPLES_PER_PIVOT, num_queries)
         sample = to_matrix(drawn.select("vector").toArrow()["vector"], scorer.width)
         sample[:, 0] = 0
         pivots = cls(sample[:count].copy(), scorer)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import to_matrix
-from shelfrank.operators.ordering import top_k
+from shelfrank.operators.ordering import draw, top_k
 from shelfrank.operators.search.matching import Matcher
 from shelfrank.operators.search.pivots import Pivots
 from shelfrank.operators.search.routing import group_queries, route, surplus_for_recall
@@ -100,8 +100,8 @@ def rerank(
         return match_broadcast(queries, block, matcher, schema)
 
     queries = materialize(queries)
-    linked = queries.limit(MAX_TRIALS).select(F.explode("links").alias("asin")).groupBy("asin").count()
-    most_linked = linked.orderBy(F.desc("count")).limit(settings.broadcast_rows(scorer))
+    linked = draw(queries, owner, MAX_TRIALS, queries.count()).select(F.explode("links").alias("asin"))
+    most_linked = linked.groupBy("asin").count().orderBy(F.desc("count")).limit(settings.broadcast_rows(scorer))
     head = products.join(F.broadcast(most_linked), "asin", "left_semi").select(products.columns).toArrow()
 
     links = queries.select(*owner, F.col("vector").alias("query_vector"), F.explode("links").alias("asin"))
@@ -155,7 +155,7 @@ def _search_in_groups(
     """Match all queries with the head of the catalog, then each group with the part of the tail that it needs."""
     scorer, k, owner = matcher.scorer, matcher.k, list(matcher.carried)
     num_queries = queries.count()
-    pivots = Pivots.fit(queries, math.ceil(2 * num_queries / settings.tile_side), scorer)
+    pivots = Pivots.fit(queries, num_queries, math.ceil(2 * num_queries / settings.tile_side), scorer)
     head = pivots.likely_winners(products, k or 1)
     tail = products.join(F.broadcast(_asins_of(head, products)), "asin", "left_anti").select(products.columns)
     typical_length = float(vector_lengths(to_matrix(head["vector"], scorer.width)).mean())
@@ -173,7 +173,7 @@ def _search_in_groups(
     least_surplus = 0.0
     if settings.recall < 1:
         num_trials = min(max(math.ceil(TRIAL_SHARE * num_queries), MIN_TRIALS), MAX_TRIALS)
-        sample = materialize(grouped.rows.orderBy(F.hash(*owner), *owner).limit(num_trials))
+        sample = materialize(draw(grouped.rows, owner, num_trials, num_queries))
         trials = finish(Grouped.as_one(sample), Grouped.as_one(tail)).join(sample.select(*owner, "group"), owner)
         least_surplus = surplus_for_recall(trials, tail, bounds, settings.recall)
     return finish(*route(grouped, tail, bounds.groups_wanting("vector", least_surplus), settings.shipping_cost))

@@ -25,10 +25,11 @@ def pieces_of_key(frame: DataFrame, keys: Sequence[str]) -> Column:
     """
     all_pieces = math.ceil(shuffle_partitions(frame.sparkSession) / PIECE_OF_TASK)
     digest = F.xxhash64(*keys)
-    sample = frame.select(digest.alias("digest")).sample(SAMPLE_FRACTION, seed=0)
-    counts = dict(sample.rollup("digest").count().orderBy(F.desc("count")).limit(all_pieces + 1).collect())
-    piece = max(counts.pop(None, 0) / all_pieces, MIN_HOT_SAMPLES)
-    hot = {key: math.ceil(count / piece) for key, count in counts.items() if count > piece}
+    counts = frame.select(digest.alias("digest")).sample(SAMPLE_FRACTION, seed=0).groupBy("digest").count()
+    piece = F.greatest(counts.agg(F.sum("count")).scalar() / all_pieces, F.lit(MIN_HOT_SAMPLES))
+    needed = counts.select("digest", F.ceil(F.col("count") / piece).alias("pieces")).where(F.col("pieces") > 1)
+    # Spark searches a map from its front, so the most frequent keys go first.
+    hot = dict(sorted(needed.collect(), key=lambda row: -row.pieces))
     if not hot:
         return F.lit(1)
     pieces_by_digest = F.map_from_arrays(long_array(hot), long_array(hot.values()))

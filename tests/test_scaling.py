@@ -7,11 +7,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfrank.models.blocks import cut_into_blocks
-from shelfrank.operators.ordering import number_rows, running_totals, top_k
-from shelfrank.operators.skew import lookup
+from shelfrank.operators.keywords import product_keywords
+from shelfrank.operators.ordering import draw, number_rows, running_totals, top_k
+from shelfrank.operators.skew import lookup, pieces_of_key
+from shelfrank.operators.tfidf import fit_text_model
 from shelfrank.plans.index import all_queries
 from shelfrank.runtime import collect_at_most, collect_fixed, spread
 from tests.comparing import assert_same_rows
+from tests.tables import frame
 
 ROWS = 60_000
 
@@ -28,13 +31,13 @@ def skewed(spark, hot_key=7):
     return spark.range(ROWS, numPartitions=6).select("id", key.alias("key"), (F.hash("id") % 50).alias("amount"))
 
 
-def largest_share(frame) -> float:
-    sizes = [size for _, size in frame.groupBy(F.spark_partition_id()).count().collect()]
+def largest_share(rows) -> float:
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
 
 
-def plan_of(frame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
+def plan_of(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize(("hot_key", "how"), [(7, "inner"), (None, "inner"), (5000, "left")])
@@ -48,6 +51,36 @@ def test_lookup_splits_a_hot_key_and_loses_no_row(spark, cluster_like, hot_key,
     assert largest_share(joined) < 0.22 < largest_share(plain)
 
 
+def test_only_hot_keys_are_cut_into_pieces(spark):
+    rows = skewed(spark)
+    pieces = rows.select("key", pieces_of_key(rows, ["key"]).alias("pieces")).distinct()
+    cut = dict(pieces.where("pieces > 1").collect())
+    assert list(cut) == [7] and cut[7] > 8
+
+
+def test_keywords_and_term_counts_of_a_hot_product_add_up_across_tasks_and_batches(spark, cluster_like, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 200)
+    word = F.concat(F.lit("word"), F.abs("amount"))
+    reviews = skewed(spark).select(
+        F.col("id").alias("row_no"),
+        F.col("key").cast("string").alias("asin"),
+        word.alias("review_text"),
+        F.lit("").alias("summary"),
+    )
+    counts = reviews.groupBy("asin", "review_text").agg(F.count("*").alias("freq"), F.min("row_no").alias("first"))
+    best = top_k(counts, ["asin"], [F.desc("freq"), "first"], 3).withColumnRenamed("review_text", "word")
+    assert_same_rows(product_keywords(reviews, count=3), best.select("asin", "rank", "word", "freq"))
+
+    weights = fit_text_model(reviews, frame(spark, "stop_words", [])).weights()
+    assert_same_rows(weights.drop("weight"), counts.drop("first").toDF("asin", "term", "term_count"))
+
+
+@pytest.mark.parametrize("count", [0, 10, 50_000])
+def test_a_draw_has_the_wanted_size_whatever_the_partitioning(spark, count):
+    few, many = (draw(spark.range(count, numPartitions=parts), ["id"], 64, count).collect() for parts in (1, 7))
+    assert few == many and len(few) == min(count, 64)
+
+
 def test_running_totals_split_a_hot_group(spark, cluster_like):
     rows = skewed(spark)
     totals = running_totals(rows, ["key"], [F.desc("id")], {"so_far": F.col("amount")})

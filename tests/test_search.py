@@ -86,6 +86,21 @@ def test_a_task_finds_the_best_across_many_stripes(monkeypatch, k, bias_scale):
     assert found == all_pairs(queries, products, k, seen)
 
 
+def test_a_flood_of_equal_products_gets_few_exact_scores():
+    class Counting(DotProduct):
+        pairs = 0
+
+        def raw(self, queries, products):
+            self.pairs += len(queries)
+            return super().raw(queries, products)
+
+    scorer, equal = Counting(WIDTH), np.ones((10_000, WIDTH))
+    queries = vector_rows("query", equal[:20]).append_column("floor", [[-np.inf] * 20])
+    (lists,) = matching.Matcher(scorer, 2, ("query",)).match(queries.to_batches(), vector_rows("asin", equal))
+    assert lists["matches"].flatten().field("asin").to_pylist() == ["00000", "00001"] * 20
+    assert scorer.pairs == 2 * 20
+
+
 def test_bounds_rule_out_most_pairs_and_a_trial_rules_out_more(spark, monkeypatch):
     queries, products, shares_met = clustered_vectors(1500, 3), clustered_vectors(3000, 4), []
     match_in_tiles = strategies.match_in_tiles
