@@ -9,6 +9,7 @@ from shelfrank.models import online
 from shelfrank.models.model import Model, save_model
 from shelfrank.operators.interactions import ratings
 from shelfrank.runtime import fresh_folder, materialize
+from shelfrank.sources.files import write_table
 
 MICROSECONDS_PER_DAY = 86_400_000_000
 
@@ -24,27 +25,19 @@ def fine_tune_once(interactions: DataFrame, model: Model, output_dir: str) -> Da
 def fine_tune_daily(interactions: DataFrame, model: Model, output_dir: str) -> DataFrame:
     """Take one step per UTC day with ratings, in date order, and return the weights.
 
-    Each day's weights are saved as the version with that day's number since 1970. A rerun goes on after the
-    last saved day, so no day is applied twice.
+    The weights that a day changes are saved as the version with that day's number since 1970. A rerun goes on after
+    the last saved day, so no day is applied twice.
     """
-    spark = interactions.sparkSession
-    versions = online.weight_versions(spark, output_dir)
-    last_day = versions.latest_version()
-
+    versions = online.weight_versions(model, output_dir)
     micros = F.unix_micros("received_at")
     day = ((micros - F.pmod(micros, F.lit(MICROSECONDS_PER_DAY))) / MICROSECONDS_PER_DAY).cast("int")
-    pending = interactions if last_day is None else interactions.where(day > last_day)
-    counted = online.count_examples(_distinct_ratings(pending), day.alias("day"))
-    folder = fresh_folder(spark, "daily-examples")
-    counted.hint("rebalance", "day").write.partitionBy("day").parquet(folder)
-    pairs = spark.read.schema(counted.schema).parquet(folder)
+    pending = _distinct_ratings(interactions.where(day > versions.latest_version()))
+    counted = online.count_examples(pending, day.alias("day")).hint("rebalance", "day")
+    pairs = write_table(counted, fresh_folder(interactions.sparkSession, "daily-examples"), partition_by="day")
 
-    weights = online.initial_weights(model) if last_day is None else versions.read()
     for (number,) in sorted(pairs.select("day").distinct().collect()):
-        stepped = online.gradient_step(weights, pairs.where(F.col("day") == number), model.shape.width)
-        versions.replace(number, stepped)
-        weights = versions.read()
-    return weights
+        online.save_step(versions, number, pairs.where(F.col("day") == number), model.shape.width)
+    return versions.read()
 
 
 def _distinct_ratings(interactions: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import from_matrix, sigmoid, sum_rows_by, to_matrix
@@ -20,7 +20,7 @@ from shelfrank.models.model import Model, embedding_columns, select_model
 from shelfrank.models.updates import apply_updates, update_rows, weighted_means
 from shelfrank.operators.search import DotProduct
 from shelfrank.operators.skew import lookup
-from shelfrank.runtime import local_table
+from shelfrank.runtime import local_table, materialize
 from shelfrank.sources.versioned import VersionedTable
 
 LEARNING_RATE = 0.0001
@@ -29,9 +29,18 @@ REPORTED_DECIMALS = 10
 WEIGHTS = "kind string, key bigint, num_examples bigint, vector array<double>"
 
 
-def weight_versions(spark: SparkSession, output_dir: str) -> VersionedTable:
-    """Where the fine-tuning jobs keep the versions of the weights."""
-    return VersionedTable(spark, f"{output_dir}/weights", WEIGHTS, ["kind", "key"])
+def weight_versions(model: Model, output_dir: str) -> VersionedTable:
+    """The saved versions of the weights. The first use of `output_dir` starts them from `model`."""
+    versions = VersionedTable(model.users.sparkSession, f"{output_dir}/weights", WEIGHTS, ["kind", "key"])
+    versions.start_with(lambda: initial_weights(model))
+    return versions
+
+
+def save_step(versions: VersionedTable, version: int, pairs: DataFrame, width: int) -> None:
+    """Step on from the weights before `version`, and save those that `pairs`, which is read often, touch."""
+    ids = pairs.select(F.col("user_id").alias("user"), F.col("item_id").alias("item"), F.lit(0).alias("global"))
+    touched = materialize(versions.read(before=version, matching=ids.unpivot([], None, "kind", "key")))
+    versions.upsert(version, gradient_step(touched, pairs, width))
 
 
 def initial_weights(model: Model) -> DataFrame:
@@ -54,21 +63,17 @@ def count_examples(ratings: DataFrame, *groups: Column) -> DataFrame:
     )
 
 
-def weights_for(weights: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The rows of `weights` that a step on `pairs` can change."""
-    keys = pairs.select(F.col("user_id").alias("user"), F.col("item_id").alias("item"), F.lit(0).alias("global"))
-    return weights.join(keys.unpivot([], None, "kind", "key").distinct(), ["kind", "key"], "left_semi")
-
-
 def gradient_step(weights: DataFrame, pairs: DataFrame, width: int, rate: float = LEARNING_RATE) -> DataFrame:
     """All `weights` after one step on the counted examples. Pairs with an unknown id are ignored."""
+    global_bias = sum(row.vector[0] for row in weights.where(F.col("kind") == "global").collect())
+    scorer = DotProduct(width, offset=global_bias)
 
     def side(kind: str) -> DataFrame:
         return weights.where(F.col("kind") == kind).select("key", "vector").toDF(f"{kind}_id", f"{kind}_vector")
 
     def gradients(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _summed_gradients(batch, width).to_batches()
+            yield from _summed_gradients(batch, scorer).to_batches()
 
     def descend(rows: pa.RecordBatch, sums: np.ndarray) -> dict[str, pa.Array]:
         mean = weighted_means(sums)
@@ -79,8 +84,7 @@ def gradient_step(weights: DataFrame, pairs: DataFrame, width: int, rate: float
 
     with_user = lookup(pairs, side("user"), ["user_id"], spread_by=["item_id"])
     with_both = lookup(with_user, side("item"), ["item_id"], spread_by=["user_id"], keys_like=pairs)
-    complete = with_both.withColumn("offset", side("global").select(F.col("global_vector")[0]).scalar())
-    updates = complete.mapInArrow(gradients, "kind string, key bigint, update array<double>")
+    updates = with_both.mapInArrow(gradients, "kind string, key bigint, update array<double>")
     return apply_updates(weights, updates, width + 1, descend)
 
 
@@ -114,12 +118,11 @@ def tuned_model(base: Model, weights: DataFrame) -> Model:
     return select_model(base.shape, side("user", base.users), side("item", base.items), layers)
 
 
-def _summed_gradients(pairs: pa.RecordBatch, width: int) -> pa.Table:
+def _summed_gradients(pairs: pa.RecordBatch, scorer: DotProduct) -> pa.Table:
     """For each weight that the pairs touch: the gradients of its bias and its vector, then its number of examples."""
-    users, items = to_matrix(pairs["user_vector"], width), to_matrix(pairs["item_vector"], width)
+    users, items = to_matrix(pairs["user_vector"], scorer.width), to_matrix(pairs["item_vector"], scorer.width)
     examples = pairs["examples"].to_numpy()
-    logits = DotProduct(width).raw(users, items) + pairs["offset"].to_numpy()
-    errors = examples * sigmoid(logits) - pairs["likes"].to_numpy()
+    errors = examples * sigmoid(scorer.raw(users, items)) - pairs["likes"].to_numpy()
 
     def summed(kind: str, keys: np.ndarray, partners: np.ndarray) -> pa.Table:
         distinct, sums = sum_rows_by(keys, np.column_stack([errors, errors[:, None] * partners[:, 1:], examples]))

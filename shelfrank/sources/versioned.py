@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from shelfrank.runtime import local_table
 from shelfrank.sources.files import matching_paths
 
+# The version of a table's starting rows, lower than any batch or day number.
+INITIAL = -(10**9)
+
 COMMITTED_FOLDER = re.compile(r"content=(\w+)/version=(-?\d+)/_SUCCESS$")
 
 
@@ -34,17 +37,29 @@ class VersionedTable:
         """The highest committed version, or None for a table that was never written."""
         return max(self._current_folders(None), default=None)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was ahead of version `before`."""
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or as it was ahead of version `before`.
+
+        `matching` has the key columns and keeps only the rows with its keys. Unlike a join on the result, it applies
+        before the versions are merged, so the other rows are not shuffled for that.
+        """
         folders = self._current_folders(before)
-        if not folders:
-            return local_table(self.spark, [], self.schema)
-        reader = self.spark.read.schema(f"{self.schema}, content string, version bigint")
-        rows = reader.option("basePath", self.path).parquet(*folders.values())
+        rows = self._scan(folders)
+        if matching is not None:
+            rows = rows.join(matching.distinct(), matching.columns, "left_semi").select(rows.columns)
         if len(folders) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("version"))
             rows = rows.withColumn("age", F.rank().over(newest_first)).where(F.col("age") == 1)
-        return rows.drop("content", "version", "age")
+        return rows.drop("version", "age")
+
+    def read_unmerged(self, before: int | None = None) -> DataFrame:
+        """The rows of all versions that `read` merges, without a shuffle. It will do for a set that only grows."""
+        return self._scan(self._current_folders(before)).drop("version")
+
+    def start_with(self, rows: Callable[[], DataFrame]) -> None:
+        """Write the `INITIAL` version, unless an earlier run has done so."""
+        if self.latest_version() is None:
+            self.replace(INITIAL, rows())
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
@@ -59,6 +74,12 @@ class VersionedTable:
             kept = self.read(before=version).join(changes, list(self.keys), "left_anti")
             self.replace(version, kept.unionByName(changes))
 
+    def _scan(self, folders: dict[int, str]) -> DataFrame:
+        schema = f"{self.schema}, version bigint"
+        if not folders:
+            return local_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders.values()).drop("content")
+
     def _write(self, content: str, version: int, rows: DataFrame) -> None:
         rows.write.parquet(self._folder(content, version), mode="overwrite")
 

@@ -84,7 +84,7 @@ def track_sessions(
             *[F.count_if(F.col("interaction_type") == kind).alias(name) for name, kind in TYPE_COUNTS.items()],
         )
         fragments = materialize(slots.drop("window"))
-        stored = table.read(before=batch_id).join(fragments.select("user_id").distinct(), "user_id", "left_semi")
+        stored = table.read(before=batch_id, matching=fragments.select("user_id"))
         table.upsert(batch_id, merge_fragments(fragments.unionByName(stored), gap_minutes))
 
     run_batches(once_each(accepted(messages), "user_id", "interaction_type"), merge_batch, output_dir, every)

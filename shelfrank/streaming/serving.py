@@ -16,12 +16,13 @@ from shelfrank.runtime import concurrently, materialize
 from shelfrank.sources.versioned import VersionedTable
 from shelfrank.streaming.messages import once_each, run_batches
 
-# The version of a table before the first batch, which has number 0.
-INITIAL = -1
-
 LISTS = "user_id bigint, rank int, asin string, score double, last_interaction_at timestamp"
 RATED = "reviewer_id string, asin string"
-CATALOG = "asin string, avg_rating double, num_reviews bigint, positive_ratio double, live_ratings bigint"
+CATALOG = (
+    "asin string, avg_rating double, num_reviews bigint, positive_ratio double, live_ratings bigint, "
+    "stars double, likes bigint"
+)
+SUMS = ("num_reviews", "live_ratings", "stars", "likes")
 LIVE_RATINGS = "user_id bigint, item_id bigint, received_at timestamp, message_id bigint, rating double"
 
 
@@ -42,14 +43,13 @@ def refresh_recommendations(
     rated = VersionedTable(spark, f"{output_dir}/rated", RATED, ["reviewer_id", "asin"])
     users, items = model.users.select("user_id", "reviewer_id"), model.items.select("item_id", "asin")
     list_columns = ["user_id", "rank", "asin", "score"]
-    if lists.latest_version() is None:
-        never = F.lit(None).cast("timestamp").alias("last_interaction_at")
-        lists.replace(INITIAL, recommend_by_model(model, train, k).select(*list_columns, never))
+    never = F.lit(None).cast("timestamp").alias("last_interaction_at")
+    lists.start_with(lambda: recommend_by_model(model, train, k).select(*list_columns, never))
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         def note_users() -> DataFrame:
             acted = batch.groupBy("user_id").agg(F.max("received_at").alias("acted_at")).join(users, "user_id")
-            stored = lists.read(before=batch_id).join(acted, "user_id", "left_semi").where(F.col("rank") == 1)
+            stored = lists.read(before=batch_id, matching=batch.select("user_id")).where(F.col("rank") == 1)
             latest = F.greatest("acted_at", "last_interaction_at").alias("last_interaction_at")
             return materialize(acted.join(stored, "user_id", "left").select("user_id", "reviewer_id", latest))
 
@@ -61,7 +61,7 @@ def refresh_recommendations(
 
         touched, _ = concurrently(spark, note_users, note_ratings)
         their_model = model.for_users(touched.select("user_id"))
-        fresh = recommend_by_model(their_model, train, k, also_seen=rated.read(before=batch_id + 1))
+        fresh = recommend_by_model(their_model, train, k, also_seen=rated.read_unmerged(before=batch_id + 1))
         lists.upsert(batch_id, fresh.select(list_columns).join(touched.drop("reviewer_id"), "user_id"))
 
     run_batches(accepted(messages), refresh, output_dir, every)
@@ -73,40 +73,27 @@ def merge_live_ratings(
 ) -> DataFrame:
     """Store the catalog, then add live ratings to it; a user's latest rating of a product is the one that counts.
 
-    A touched product is recomputed from its initial figures and its current ratings, so errors never add up.
+    The table also holds sums. A batch takes the ratings that it supersedes out of them and puts its own in, so its
+    cost does not depend on how many ratings a product already has.
     """
     spark, pair = messages.sparkSession, ["user_id", "item_id"]
     products = VersionedTable(spark, f"{output_dir}/table", CATALOG, ["asin"])
     live = VersionedTable(spark, f"{output_dir}/live_ratings", LIVE_RATINGS, pair)
-    if products.latest_version() is None:
-        products.replace(INITIAL, catalog.withColumn("live_ratings", F.lit(0).cast("bigint")))
+    products.start_with(lambda: _with_averages(_sums_of_catalog(catalog)))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        new = batch.select(*pair, "received_at", "message_id", "rating")
-        replaced = live.read(before=batch_id).join(new.select(pair).distinct(), pair, "left_semi")
-        latest = top_k(new.union(replaced), pair, [F.desc("received_at"), F.desc("message_id")], 1)
-        live.upsert(batch_id, latest.drop("rank"))
-
-        sums = live.read(before=batch_id + 1).groupBy("item_id").agg(
-            F.count("*").alias("live_ratings"),
-            F.sum("rating").alias("stars"),
-            F.sum(is_liked("rating")).alias("likes"),
-        )
-        touched = sums.join(new.select("item_id").distinct(), "item_id", "left_semi").join(items, "item_id")
-        both = touched.join(products.read(before=0).drop("live_ratings"), "asin", "left").fillna(0)
-        reviews = F.col("num_reviews")
-        total = reviews + F.col("live_ratings")
-        merged = both.select(
-            "asin",
-            ((F.col("avg_rating") * reviews + F.col("stars")) / total).alias("avg_rating"),
-            total.alias("num_reviews"),
-            ((F.col("positive_ratio") * reviews + F.col("likes")) / total).alias("positive_ratio"),
-            "live_ratings",
-        )
-        products.upsert(batch_id, merged)
+        earlier = materialize(live.read(before=batch_id, matching=batch.select(pair)))
+        contenders = batch.select(earlier.columns).union(earlier)
+        latest = materialize(top_k(contenders, pair, [F.desc("received_at"), F.desc("message_id")], 1).drop("rank"))
+        live.upsert(batch_id, latest)
+
+        per_item = _add_up(_sums_of_ratings(latest, sign=1).union(_sums_of_ratings(earlier, sign=-1)), "item_id")
+        changes = materialize(per_item.join(items, "item_id").select("asin", *SUMS))
+        stored = products.read(before=batch_id, matching=changes.select("asin")).select(changes.columns)
+        products.upsert(batch_id, _with_averages(_add_up(stored.union(changes), "asin")))
 
     run_batches(ratings(messages), merge, output_dir, every)
-    return products.read()
+    return products.read().drop("stars", "likes")
 
 
 def fine_tune_continuously(messages: DataFrame, model: Model, output_dir: str, every: str | None = None) -> DataFrame:
@@ -114,14 +101,31 @@ def fine_tune_continuously(messages: DataFrame, model: Model, output_dir: str, e
 
     Each batch saves a version with the rows it changed, and a replayed batch starts from the version before.
     """
-    versions = online.weight_versions(messages.sparkSession, output_dir)
-    if versions.latest_version() is None:
-        versions.replace(INITIAL, online.initial_weights(model))
+    versions = online.weight_versions(model, output_dir)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        pairs = materialize(online.count_examples(batch))
-        current = materialize(online.weights_for(versions.read(before=batch_id), pairs))
-        versions.upsert(batch_id, online.gradient_step(current, pairs, model.shape.width))
+        online.save_step(versions, batch_id, materialize(online.count_examples(batch)), model.shape.width)
 
     run_batches(once_each(ratings(messages), "user_id", "item_id", "rating"), step, output_dir, every)
     return versions.read()
+
+
+def _sums_of_catalog(catalog: DataFrame) -> DataFrame:
+    count = F.col("num_reviews")
+    likes = F.round(count * F.col("positive_ratio")).cast("bigint")
+    amounts = (count, F.lit(0).cast("bigint"), count * F.col("avg_rating"), likes)
+    return catalog.select("asin", *amounts).toDF("asin", *SUMS)
+
+
+def _sums_of_ratings(live: DataFrame, sign: int) -> DataFrame:
+    amounts = (F.lit(sign), F.lit(sign), sign * F.col("rating"), sign * is_liked("rating"))
+    return live.select("item_id", *amounts).toDF("item_id", *SUMS)
+
+
+def _add_up(sums: DataFrame, key: str) -> DataFrame:
+    return sums.groupBy(key).agg(*[F.sum(name).alias(name) for name in SUMS])
+
+
+def _with_averages(sums: DataFrame) -> DataFrame:
+    count = F.col("num_reviews")
+    return sums.withColumns({"avg_rating": F.col("stars") / count, "positive_ratio": F.col("likes") / count})

@@ -62,7 +62,7 @@ def test_a_resumed_daily_run_applies_no_day_twice(awkward, awkward_data, tmp_pat
     for _ in range(2):
         weights = fine_tune_daily(interactions, model, str(tmp_path))
         assert_same_rows(online.changed_weights(weights), tuned_by_hand(awkward, days))
-    assert len(list(tmp_path.glob("weights/*/version=*"))) == len(days)
+    assert len(list(tmp_path.glob("weights/content=changes/version=*"))) == len(days)
 
 
 def test_the_next_model_version_keeps_untouched_rows(spark, awkward, awkward_data, tmp_path):

@@ -71,3 +71,9 @@ def test_a_versioned_table_replaces_keys_compacts_and_ignores_unfinished_writes(
     assert table.latest_version() == 4
     assert sorted(table.read().collect()) == [(1, "d"), (2, "f"), (3, "e"), (4, "g")]
     assert sorted(table.read(before=1).collect()) == [(1, "a"), (1, "b"), (2, "c")]
+    assert table.read_unmerged(before=2).count() == 5
+
+    wanted = table.read(before=3, matching=spark.createDataFrame([(1,), (1,), (9,)], "key int"))
+    plan = wanted._jdf.queryExecution().optimizedPlan().toString()
+    assert wanted.collect() == [(1, "d")]
+    assert plan.rindex("Window") < plan.index("LeftSemi"), "the keys must be applied below the merge"
