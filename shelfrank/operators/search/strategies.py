@@ -155,7 +155,7 @@ def _search_in_groups(
     """Match all queries with the head of the catalog, then each group with the part of the tail that it needs."""
     scorer, k, owner = matcher.scorer, matcher.k, list(matcher.carried)
     num_queries = queries.count()
-    pivots = Pivots.fit(queries, num_queries, math.ceil(2 * num_queries / settings.tile_side), scorer)
+    pivots = Pivots.fit(queries, num_queries, math.ceil(num_queries / settings.shipping_cost), scorer)
     head = pivots.likely_winners(products, k or 1)
     tail = products.join(F.broadcast(_asins_of(head, products)), "asin", "left_anti").select(products.columns)
     typical_length = float(vector_lengths(to_matrix(head["vector"], scorer.width)).mean())
