@@ -14,7 +14,7 @@ from shelfrank.jobs.train import train_model
 from shelfrank.models.architecture import DEFAULT_MODEL, architecture
 from shelfrank.models.early_stopping import TrainSettings
 from shelfrank.models.model import Model, load_model
-from shelfrank.operators.recommend import LIST_LENGTH
+from shelfrank.operators.requests import LIST_LENGTH
 from shelfrank.operators.splits import only
 
 STAGES = ("preprocess", "train", "evaluate", "recommend")

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 
 from shelfrank.models.blocks import count_blocks
 from shelfrank.operators.ids import attach, index_tables
-from shelfrank.operators.recommend import LIST_LENGTH, seen_pairs
-from shelfrank.operators.search import DotProduct, ranked, search
 from shelfrank.operators.splits import SEED
 from shelfrank.runtime import materialize
 
@@ -47,12 +45,3 @@ def fit_implicit_factors(train: DataFrame, dim: int = DIM) -> tuple[DataFrame, D
         users.join(fitted.userFactors.toDF("user_idx", "factors"), "user_idx").drop("user_idx"),
         items.join(fitted.itemFactors.toDF("item_idx", "factors"), "item_idx").drop("item_idx"),
     )
-
-
-def recommend_by_factors(
-    users: DataFrame, items: DataFrame, train: DataFrame, k: int = LIST_LENGTH, dim: int = DIM
-) -> DataFrame:
-    """Each user's unreviewed products with the highest dot product."""
-    vector = F.array_prepend("factors", F.lit(0).cast("float")).alias("vector")
-    queries, products = users.select("reviewer_id", vector), items.select("asin", vector)
-    return ranked(search(queries, products, DotProduct(dim + 1), k, seen=seen_pairs(train)))

@@ -1,22 +1,18 @@
-"""Recommendation requests: the service's rules, unknown users, answers and reuse of stored results."""
+"""Recommendation requests: the service's rules, unknown users and reuse of stored results."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.models.model import Model
-from shelfrank.operators.catalog import distinct_ids, product_catalog, with_catalog_details
 from shelfrank.operators.interactions import accepted
 from shelfrank.operators.ordering import running_totals
-from shelfrank.operators.recommend import LIST_LENGTH, blend, most_popular, recommend_by_model, recommend_by_text
 from shelfrank.operators.skew import lookup
-from shelfrank.operators.tfidf import TextModel
-from shelfrank.runtime import concurrently, local_table, materialize
 
 METHODS = ("ml", "nlp", "hybrid")
 DEFAULT_METHOD = "hybrid"
-MAX_LIST_LENGTH = 50
+# The length of a list unless asked otherwise, and the most that may be asked for.
+LIST_LENGTH, MAX_LIST_LENGTH = 10, 50
 # For each policy on users beyond the model's id range, the column of `resolve_users` that stands in.
 STAND_INS = {"popular": "user_id", "zero": "zero_user_id", "modulo": "modulo_user_id"}
 
@@ -54,24 +50,6 @@ def resolve_users(user_ids: DataFrame, users: DataFrame) -> DataFrame:
     return found.select("user_id", known, "zero_user_id", "modulo_user_id", "modulo_known")
 
 
-def answer_requests(
-    valid: DataFrame, model: Model, text_model: TextModel, train: DataFrame, unknown_user: str = "popular"
-) -> DataFrame:
-    """The list for every valid request, with its `source` and catalog details.
-
-    Each list that anyone asks for is built once at full length, and requests take their share of it.
-    Users whom the model does not know, even through the policy `unknown_user`, get popular products.
-    """
-    requests = materialize(_with_sources(valid, model.users.select("user_id", "reviewer_id"), unknown_user))
-    lists = _requested_lists(requests, model, text_model, train)
-    detailed = with_catalog_details(lists, product_catalog(train), ["reviewer_id", "source"])
-    return (
-        lookup(requests, detailed, ["reviewer_id", "source"], spread_by=["request_id"])
-        .where(F.col("rank") <= F.col("num_recommendations"))
-        .select("request_id", "rank", "user_id", "source", "asin", "score", "avg_rating", "num_reviews")
-    )
-
-
 def cache_hits(valid: DataFrame, interactions: DataFrame) -> DataFrame:
     """Add `from_cache`: whether the user made the same request before and has not interacted since.
 
@@ -97,41 +75,3 @@ def hourly_hit_rate(hits: DataFrame) -> DataFrame:
     )
     rate = (F.col("num_hits") / F.col("num_requests")).alias("hit_rate")
     return counts.select(F.col("window.start").alias("hour"), "rec_method", "num_requests", "num_hits", rate)
-
-
-def _with_sources(valid: DataFrame, users: DataFrame, unknown_user: str) -> DataFrame:
-    """Each request with the `source` of its answer and, unless that is "popular", the `reviewer_id` to answer for."""
-    if unknown_user not in STAND_INS:
-        raise ValueError(f"Unknown policy {unknown_user!r}; choose from {', '.join(STAND_INS)}")
-    if unknown_user != "popular":
-        resolved, stand_in = resolve_users(distinct_ids(valid, "user_id"), users), STAND_INS[unknown_user]
-        stood_in = lookup(resolved, users.toDF(stand_in, "reviewer_id"), [stand_in], spread_by=["user_id"])
-        users = stood_in.select(users.columns)
-
-    source = F.when(F.col("reviewer_id").isNull(), "popular").otherwise(F.col("rec_method"))
-    identified = lookup(valid, users, ["user_id"], spread_by=["request_id"], how="left")
-    return identified.select("request_id", "user_id", "num_recommendations", "reviewer_id", source.alias("source"))
-
-
-def _requested_lists(requests: DataFrame, model: Model, text_model: TextModel, train: DataFrame) -> DataFrame:
-    """A full-length list for every `reviewer_id` and `source` that the requests need."""
-
-    def asking_for(*sources: str) -> DataFrame:
-        return distinct_ids(requests.where(F.col("source").isin(*sources)), "reviewer_id")
-
-    their_model = model.for_users(asking_for("ml", "hybrid"))
-    by_model, by_text, popular = concurrently(
-        requests.sparkSession,
-        lambda: materialize(recommend_by_model(their_model, train, MAX_LIST_LENGTH)),
-        lambda: materialize(recommend_by_text(text_model, train, MAX_LIST_LENGTH, asking_for("nlp", "hybrid"))),
-        lambda: most_popular(product_catalog(train), MAX_LIST_LENGTH),
-    )
-    lists = local_table(
-        requests.sparkSession,
-        [(None, "popular", rank, asin, None) for rank, asin, *_ in popular],
-        "reviewer_id string, source string, rank int, asin string, score double",
-    )
-    hybrid = blend(by_model, by_text, ["reviewer_id"], MAX_LIST_LENGTH)
-    for source, entries in {"ml": by_model, "nlp": by_text, "hybrid": hybrid}.items():
-        lists = lists.union(entries.select("reviewer_id", F.lit(source), "rank", "asin", "score"))
-    return lists

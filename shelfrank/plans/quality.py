@@ -12,6 +12,7 @@ from shelfrank.models.architecture import ARCHITECTURES, DEFAULT_MODEL
 from shelfrank.models.model import load_model, model_size, save_model
 from shelfrank.operators import evaluation, exploration, ranking_quality
 from shelfrank.operators.splits import stratified_split
+from shelfrank.recommenders.comparison import compare_recommenders
 from shelfrank.runtime import concurrently, fresh_folder
 
 SCORE_COLUMNS = ("row_no", "user_id", "item_id", "label", "score", "predicted")
@@ -113,7 +114,7 @@ def recommendation_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the top ten of four methods find what users liked in the test split."""
     data = Dataset(spark, data_dir)
     model, text_model, _ = data.recommender_inputs("mf")
-    return ranking_quality.compare_recommenders(model, text_model, data.splits)
+    return compare_recommenders(model, text_model, data.splits)
 
 
 def leak_check(spark: SparkSession, data_dir: str) -> DataFrame:

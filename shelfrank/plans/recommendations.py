@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from shelfrank.dataset import Dataset
 from shelfrank.jobs import recommend as jobs
-from shelfrank.operators import recommend, requests
+from shelfrank.operators import requests
 from shelfrank.operators.catalog import distinct_ids
 from shelfrank.operators.search import APPROXIMATE, EXACT, SearchSettings
+from shelfrank.recommenders import by_model, by_text, comparison, hybrid, popular
 from shelfrank.runtime import concurrently, fresh_folder
 
 LIST_COLUMNS = ("user_id", "rank", "asin", "score")
@@ -35,7 +36,7 @@ def serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def candidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many products each user has seen and may be recommended."""
     data = Dataset(spark, data_dir)
-    return recommend.candidate_counts(data.users, data.items, data.train)
+    return by_model.candidate_counts(data.users, data.items, data.train)
 
 
 def recommend_mf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,35 +63,35 @@ def recommend_two_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The neural model's ten best of the 500 products that the factor model shortlists for each user."""
     data = Dataset(spark, data_dir)
     inputs = concurrently(spark, lambda: data.model("mf"), lambda: data.model("ncf"), lambda: data.train)
-    lists = recommend.recommend_in_two_stages(*inputs)
+    lists = by_model.recommend_in_two_stages(*inputs)
     return lists.select(*LIST_COLUMNS, F.col("shortlist_score").alias("mf_score"))
 
 
 def recommend_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """For everyone with a like, the ten products whose reviews read most like those they liked."""
     data = Dataset(spark, data_dir)
-    return recommend.recommend_by_text(*concurrently(spark, data.text_model, lambda: data.train))
+    return by_text.recommend_by_text(*concurrently(spark, data.text_model, lambda: data.train))
 
 
 def recommend_hybrid_minmax(spark: SparkSession, data_dir: str) -> DataFrame:
     """Factor model and text lists blended 70/30 after scaling each to the range 0 to 1 per user."""
-    lists = recommend.lists_to_blend(*Dataset(spark, data_dir).recommender_inputs("mf"))
-    return recommend.blend(*lists, ["user_id"], rescale=True).select(*LIST_COLUMNS)
+    lists = hybrid.lists_to_blend(*Dataset(spark, data_dir).recommender_inputs("mf"))
+    return hybrid.blend(*lists, ["user_id"], rescale=True).select(*LIST_COLUMNS)
 
 
 def recommend_popular(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everyone's ten most popular unreviewed products: the fallback that needs no model."""
     data = Dataset(spark, data_dir)
-    return recommend.recommend_popular(distinct_ids(data.splits, "reviewer_id"), data.train)
+    return popular.recommend_popular(distinct_ids(data.splits, "reviewer_id"), data.train)
 
 
 def compare_methods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's top five by neural model, text and hybrid method, side by side."""
     data = Dataset(spark, data_dir)
-    by_model, by_text = recommend.lists_to_blend(*data.recommender_inputs("ncf"))
-    hybrid = recommend.blend(by_model, by_text, ["user_id"])
-    lists = {"ml_asin": by_model, "nlp_asin": by_text, "hybrid_asin": hybrid}
-    return recommend.side_by_side(data.users.select("user_id"), lists, 5)
+    model_lists, text_lists = hybrid.lists_to_blend(*data.recommender_inputs("ncf"))
+    blended = hybrid.blend(model_lists, text_lists, ["user_id"])
+    lists = {"ml_asin": model_lists, "nlp_asin": text_lists, "hybrid_asin": blended}
+    return comparison.side_by_side(data.users.select("user_id"), lists, 5)
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +117,7 @@ def cache_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _by_model(data: Dataset, name: str, settings: SearchSettings = EXACT) -> DataFrame:
     model, train = concurrently(data.spark, lambda: data.model(name), lambda: data.train)
-    return recommend.recommend_by_model(model, train, settings=settings).select(*LIST_COLUMNS)
+    return by_model.recommend_by_model(model, train, settings=settings).select(*LIST_COLUMNS)
 
 
 def _cache_hits(data: Dataset) -> DataFrame:

@@ -10,8 +10,9 @@ from shelfrank.models import online
 from shelfrank.models.model import Model
 from shelfrank.operators.interactions import accepted, ratings
 from shelfrank.operators.ordering import top_k
-from shelfrank.operators.recommend import LIST_LENGTH, recommend_by_model
+from shelfrank.operators.requests import LIST_LENGTH
 from shelfrank.operators.skew import lookup
+from shelfrank.recommenders.by_model import recommend_by_model
 from shelfrank.runtime import concurrently, materialize
 from shelfrank.sources.versioned import VersionedTable
 from shelfrank.streaming.messages import once_each, run_batches

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfrank.dataset import Dataset
-from shelfrank.operators import evaluation, exploration, recommend, similarity, splits
+from shelfrank.operators import evaluation, exploration, similarity, splits
 from shelfrank.operators.search import APPROXIMATE
 from shelfrank.plans import content, preparation, quality, recommendations, reporting
+from shelfrank.recommenders.by_model import recommend_by_model
 from tests.comparing import assert_same_rows, auc
 
 AS_IF_LARGE = replace(APPROXIMATE, broadcast_bytes=0, tile_side=16)
@@ -41,7 +42,7 @@ def test_approximate_neighbours(spark, tables):
 
 def test_approximate_recommendations(spark, tables):
     data, best = Dataset(spark, tables.folder), tables["recommend_mf"].to_pandas()
-    as_if_large = recommend.recommend_by_model(data.model("mf"), data.train, settings=AS_IF_LARGE)
+    as_if_large = recommend_by_model(data.model("mf"), data.train, settings=AS_IF_LARGE)
     for lists in (recommendations.recommend_mf_approx(spark, tables.folder), as_if_large):
         found = lists.toPandas()
         assert found.groupby("user_id").size().equals(best.groupby("user_id").size())

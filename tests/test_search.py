@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from shelfrank.functions.arrays import from_matrix, to_matrix
-from shelfrank.operators import recommend, similarity
+from shelfrank.operators import similarity
 from shelfrank.operators.catalog import distinct_ids
 from shelfrank.operators.search import (
     APPROXIMATE,
@@ -20,6 +20,9 @@ from shelfrank.operators.search import (
     strategies,
 )
 from shelfrank.plans.recommendations import LIST_COLUMNS
+from shelfrank.recommenders.by_model import recommend_by_model, recommend_in_two_stages
+from shelfrank.recommenders.by_text import recommend_by_text
+from shelfrank.recommenders.popular import recommend_popular
 from tests.comparing import assert_same_rows
 
 IN_TILES = SearchSettings(broadcast_bytes=0, tile_side=4)
@@ -135,7 +138,7 @@ def test_single_precision_screening_stays_within_its_stated_error(awkward_data,
 
 @pytest.mark.parametrize("name", ["mf", "ncf"])
 def test_model_lists_are_the_same_in_tiles(awkward, awkward_data, name):
-    lists = recommend.recommend_by_model(awkward_data.model(name), awkward_data.train, settings=IN_TILES)
+    lists = recommend_by_model(awkward_data.model(name), awkward_data.train, settings=IN_TILES)
     assert_same_rows(lists.select(*LIST_COLUMNS), awkward[f"recommend_{name}"])
 
 
@@ -148,7 +151,7 @@ def test_text_similarity_is_the_same_in_tiles(awkward, awkward_data):
 @pytest.mark.parametrize("settings", [EXACT, ROOM_FOR_FIVE, IN_TILES], ids=["broadcast", "mixed", "joined"])
 def test_only_the_shortlist_is_reranked(awkward, awkward_data, settings):
     models = awkward_data.model("mf"), awkward_data.model("ncf")
-    lists = recommend.recommend_in_two_stages(*models, awkward_data.train, k=3, shortlist=8, settings=settings)
+    lists = recommend_in_two_stages(*models, awkward_data.train, k=3, shortlist=8, settings=settings)
     awkward["recommend_two_stage"]
     expected = awkward.query(
         """SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY ncf.rank))::INT AS place, asin,
@@ -160,13 +163,13 @@ def test_only_the_shortlist_is_reranked(awkward, awkward_data, settings):
 
 def test_popular_lists_are_exact_beyond_the_head(awkward, awkward_data):
     users = distinct_ids(awkward_data.splits, "reviewer_id")
-    assert_same_rows(recommend.recommend_popular(users, awkward_data.train, head_size=2), awkward["recommend_popular"])
+    assert_same_rows(recommend_popular(users, awkward_data.train, head_size=2), awkward["recommend_popular"])
 
 
 def test_text_lists_can_leave_out_reviewed_products(awkward_data):
     model, train = awkward_data.text_model(), awkward_data.train
-    everything = recommend.recommend_by_text(model, train, k=100).drop("rank")
-    unseen = recommend.recommend_by_text(model, train, k=100, exclude_seen=True).drop("rank")
+    everything = recommend_by_text(model, train, k=100).drop("rank")
+    unseen = recommend_by_text(model, train, k=100, exclude_seen=True).drop("rank")
     assert_same_rows(unseen, everything.join(train, ["reviewer_id", "asin"], "left_anti"))
 
 

@@ -1,5 +1,6 @@
 """The text functions against plain Python. All links and mail addresses are made up."""
 
+import math
 import re
 from collections import Counter
 
@@ -119,6 +120,13 @@ def test_the_vocabulary_is_capped_by_the_products_that_have_text(spark, other_te
     assert (model.size, model.weights().count()) == (size, size)
 
 
+def test_a_product_has_text_unless_it_holds_only_white_space(spark):
+    chars = [chr(code) for code in range(0x3100)]
+    model = fit_text_model(reviews_with(spark, [*chars, "word"]), frame(spark, "stop_words", []))
+    with_text = sum(not char.isspace() for char in chars) + 1
+    assert list(model.idf) == pytest.approx([math.log((1 + with_text) / 2) + 1], abs=1e-12)
+
+
 def test_word_pairs_skip_stop_words_but_never_span_texts(spark):
     rows = [{"row_no": n, "asin": str(n), "review_text": "red the a tent", "summary": "dry"} for n in (1, 2)]
     model = fit_text_model(frame(spark, "reviews", rows), frame(spark, "stop_words", [("the",)]), WORDS_AND_PAIRS)
