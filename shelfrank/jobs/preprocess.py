@@ -11,7 +11,7 @@ from shelfrank.operators.exploration import dataset_stats
 from shelfrank.operators.splits import split_report, stratified_split
 from shelfrank.runtime import concurrently, materialize
 from shelfrank.sources.csv_exports import loaded_records, overlong_records, read_reviews, split_records
-from shelfrank.sources.files import require_path, write_report, write_table
+from shelfrank.sources.files import require_path, write_csv, write_report, write_table
 
 SAVED_SPLITS = (
     "row_no bigint, split string, reviewer_id string, asin string, user_idx bigint, item_idx bigint, overall double, "
@@ -74,6 +74,15 @@ def read_splits(spark: SparkSession, processed_dir: str) -> DataFrame:
     return spark.read.schema(SAVED_SPLITS).parquet(f"{processed_dir}/splits")
 
 
+def export_csv(spark: SparkSession, processed_dir: str, output_dir: str) -> DataFrame:
+    """Copy the saved splits and feature tables to `csv`, for tools that do not read Parquet. Returns the splits."""
+    splits = read_splits(spark, processed_dir)
+    write_csv(splits, f"{output_dir}/csv/splits", partition_by="split")
+    for name in ("user_features", "item_features"):
+        write_csv(spark.read.parquet(f"{processed_dir}/{name}"), f"{output_dir}/csv/{name}")
+    return splits
+
+
 def load_review_files(files: DataFrame, output_dir: str, *also: str) -> DataFrame:
     """The typed reviews of CSV files with differing headers. Saves the `overlong_records` that it skips."""
     records = split_records(files)

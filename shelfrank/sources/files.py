@@ -51,6 +51,12 @@ def write_table(frame: DataFrame, path: str, partition_by: str | None = None) ->
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(frame.columns)
 
 
+def write_csv(frame: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Save `frame` as standard CSV files with headers: quotes are doubled, and white space is kept."""
+    writer = frame.write.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, escape='"', header=True)
+    writer.save(path, format="csv", mode="overwrite", partitionBy=partition_by, partitionOverwriteMode="static")
+
+
 def write_report(figures: DataFrame, path: str) -> DataFrame:
     """Log a few summary rows, save them as one CSV file with a header and return them."""
     rows = collect_fixed(figures, MAX_REPORT_ROWS, "a report")

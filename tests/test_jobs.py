@@ -1,5 +1,7 @@
 """What the whole jobs write, how they restart, and their options, mostly through the command line."""
 
+import csv
+import io
 from dataclasses import replace
 from pathlib import Path
 
@@ -45,6 +47,21 @@ def test_preprocessing_writes_every_output_and_replaces_an_earlier_run(spark, sa
         assert_report(tmp_path / "reports" / folder, awkward[name])
 
 
+def test_csv_copies_keep_every_text_as_it_is(spark, awkward, tmp_path):
+    preprocess.preprocess_reviews(spark, f"{awkward.folder}/reviews.parquet", f"{tmp_path}/processed")
+    main(["export-csv", f"{tmp_path}/processed", str(tmp_path)])
+
+    def records(pattern: str) -> list[dict]:
+        texts = [path.read_bytes().decode() for path in tmp_path.glob(pattern)]
+        return [record for text in texts for record in csv.DictReader(io.StringIO(text, newline=""))]
+
+    copied = [(int(row["row_no"]), row["review_text"], row["summary"]) for row in records("csv/splits/*/*.csv")]
+    clean = [(row["row_no"], row["review_text"], row["summary"]) for row in awkward["clean_reviews"].to_pylist()]
+    assert sorted(copied) == sorted(clean)
+    for name in ("user_features", "item_features"):
+        assert len(records(f"csv/{name}/*.csv")) == awkward[name].num_rows
+
+
 def test_an_export_without_keys_gets_synthetic_ones(spark, tmp_path):
     (tmp_path / "export.csv").write_text('overall,reviewText,helpful\n4.5,fine,"[103, 200]"\n9,bad stars,\n2,weak,\n')
     saved = preprocess.preprocess_reviews(spark, f"{tmp_path}/export.csv", f"{tmp_path}/out", synthetic_ids=True)
