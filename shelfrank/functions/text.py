@@ -31,3 +31,8 @@ def fingerprint(*texts: str) -> Column:
     """A SHA-256 digest that stands in for the texts in a shuffle. Null differs from empty."""
     lengths = [F.coalesce(F.octet_length(text), F.lit(-1)).cast("string") for text in texts]
     return F.unhex(F.sha2(F.concat_ws(":", *lengths, *texts), 256))
+
+
+def named(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots or backticks."""
+    return F.col(f"`{name.replace('`', '``')}`")

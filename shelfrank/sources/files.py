@@ -7,6 +7,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.functions.text import named
 from shelfrank.runtime import collect_fixed
 
 MAX_REPORT_ROWS = 10_000
@@ -48,7 +49,7 @@ def read_stream(
 def write_table(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Save `frame` in place of an earlier run's whole output and return the saved rows."""
     frame.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition_by)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(frame.columns)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*map(named, frame.columns))
 
 
 def write_csv(frame: DataFrame, path: str, partition_by: str | None = None) -> None:
