@@ -47,15 +47,15 @@ def estimate_dataset_stats(reviews: DataFrame) -> DataFrame:
 
 
 def estimate_item_reach(reviews: DataFrame) -> DataFrame:
-    """Per product, the exact number of reviews and an estimate of its distinct authors."""
-    return (
-        reviews.where(F.col("asin").isNotNull())
-        .groupBy("asin")
-        .agg(
-            F.count("*").alias("review_count"),
-            F.approx_count_distinct("reviewer_id", 0.025).alias("unique_users"),
-        )
-    )
+    """Per product, the exact number of reviews and an estimate of its distinct authors.
+
+    Authors are told apart by a 32-bit hash. Most products have few, so that is far less to shuffle than a sketch each.
+    """
+    author = F.when(F.col("reviewer_id").isNotNull(), F.hash("reviewer_id")).alias("author")
+    per_author = reviews.where(F.col("asin").isNotNull()).groupBy("asin", author).count()
+    # Linear counting makes up for the hashes that collide.
+    authors = F.round(-(2.0**32) * F.log1p(-F.count("author") / 2.0**32)).cast("bigint")
+    return per_author.groupBy("asin").agg(F.sum("count").alias("review_count"), authors.alias("unique_users"))
 
 
 def system_stats(splits: DataFrame, logged: DataFrame) -> DataFrame:

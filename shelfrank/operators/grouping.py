@@ -1,16 +1,20 @@
-"""Aggregating array-valued columns, which Spark's own aggregates could only sum element by element."""
+"""Array functions on groups of rows: sums that Spark could only form element by element, and work on tiles."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from itertools import islice
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby, islice, pairwise
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 # A task merges the results of this many input batches before it hands them to the shuffle.
 BATCHES_PER_MERGE = 16
+# Small results are gathered into batches of this many rows before they go back to the JVM.
+OUTPUT_ROWS = 10_000
 
 BatchFunction = Callable[[pa.RecordBatch], pa.RecordBatch]
 
@@ -38,3 +42,33 @@ def aggregate_batches(
         yield from unfinished
 
     return frame.mapInArrow(combine, schema).repartition(*keys).sortWithinPartitions(*keys).mapInArrow(finish, schema)
+
+
+def map_groups(
+    frame: DataFrame, keys: Sequence[str], work: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """Apply `work` to the rows of each combination of the integer `keys`. Callers keep the groups bounded.
+
+    Unlike `applyInArrow`, this moves many small groups to Python and back in one batch.
+    """
+
+    def fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            values = np.column_stack([batch[key].to_numpy() for key in keys])
+            changes = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
+            for start, end in pairwise([0, *changes.tolist(), len(batch)]):
+                yield values[start].tolist(), batch[start:end]
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results, num_rows = [], 0
+        for _, parts in groupby(fragments(batches), itemgetter(0)):
+            for result in work(pa.concat_batches([rows for _, rows in parts])):
+                results.append(result)
+                num_rows += len(result)
+                if num_rows + len(results) >= OUTPUT_ROWS:
+                    yield pa.concat_batches(results)
+                    results, num_rows = [], 0
+        if results:
+            yield pa.concat_batches(results)
+
+    return frame.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(apply, schema)

@@ -43,9 +43,9 @@ def stratified_split(
     hashed = materialize(reviews.withColumns({"is_positive": is_liked("overall"), "digest": digest}))
 
     cuts = _plan_cuts(hashed, test_share, val_share)
-    last_rows = _last_rows(hashed, cuts, nearby_only=True)
-    if len(last_rows) < len(cuts):
-        last_rows = _last_rows(hashed, cuts, nearby_only=False)
+    widening = 1
+    while len(last_rows := _last_rows(hashed, cuts, widening)) < len(cuts):
+        widening *= 2
 
     split = F.lit("train")
     for cut, last in reversed(list(zip(cuts, last_rows))):
@@ -98,13 +98,13 @@ def _plan_cuts(hashed: DataFrame, test_share: Fraction, val_share: Fraction) ->
     return cuts
 
 
-def _last_rows(hashed: DataFrame, cuts: list[_Cut], nearby_only: bool) -> list[Row]:
+def _last_rows(hashed: DataFrame, cuts: list[_Cut], widening: int) -> list[Row]:
     """The row at each cut's rank, found by counting on from the digest where the cut is expected."""
     if not cuts:
         return []
 
     def if_near(number: int, cut: _Cut) -> Column:
-        reach = Fraction(2 * abs(cut.rank - cut.rows_below_share) + 64, cut.class_rows) if nearby_only else 1
+        reach = widening * Fraction(2 * abs(cut.rank - cut.rows_below_share) + 64, cut.class_rows)
         near = F.col("digest").between(_digest_at(cut.share - reach), _digest_at(cut.share + reach))
         return F.when(
             (F.col("is_positive") == cut.label) & near,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -18,16 +20,21 @@ from pyspark.sql.types import StructType
 BUSY_BYTES_PER_CORE = 4 << 20
 # Less input than this is not worth a task of its own.
 MIN_TASK_BYTES = 128 << 10
+MAX_CONCURRENT_ACTIONS = 8
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder, named by `spark.checkpoint.dir`, that every executor can reach."""
+    """The folder, named by `spark.checkpoint.dir`, that every executor can reach.
+
+    A local session that names none gets a temporary folder, which is removed when the program ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="shelfrank-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -44,6 +51,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_iterate(frame: DataFrame) -> DataFrame:
+    """`materialize` for the state of a loop. It drops the size estimate, which every join would multiply anew."""
+    rows, spark = materialize(frame)._jdf, frame.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows.javaRDD(), rows.schema()), spark)
+
+
 def estimated_bytes(frame: DataFrame) -> int:
     """The optimizer's size estimate: close for stored tables, far too high after joins."""
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -96,6 +109,6 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(min(len(actions), MAX_CONCURRENT_ACTIONS)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,6 +53,11 @@ def write_table(frame: DataFrame, path: str, partition_by: str | None = None) ->
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*map(named, frame.columns))
 
 
+def saved_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table at `path`, which is built and saved first unless an earlier run has finished that."""
+    return spark.read.parquet(path) if matching_paths(spark, f"{path}/_SUCCESS") else write_table(build(), path)
+
+
 def write_csv(frame: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Save `frame` as standard CSV files with headers: quotes are doubled, and white space is kept."""
     writer = frame.write.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, escape='"', header=True)

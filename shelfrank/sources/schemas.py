@@ -24,6 +24,8 @@ MODEL_LAYERS = (
     "layer_name string, n_out int, n_in int, weights array<float>, bias array<float>, batch_norm "
     "struct<gamma: array<float>, beta: array<float>, running_mean: array<float>, running_var: array<float>>"
 )
+# Fine-tuning moves weights by less than single precision can hold.
+UNROUNDED_LAYERS = MODEL_LAYERS.replace("float", "double")
 
 SENTIMENT_LEXICON = "word string, polarity double, subjectivity double, valence double, multiplier double"
 STOP_WORDS = "word string"
