@@ -11,14 +11,9 @@ from shelfrank.operators.exploration import dataset_stats
 from shelfrank.operators.splits import split_report, stratified_split
 from shelfrank.runtime import concurrently, materialize
 from shelfrank.sources.csv_exports import loaded_records, overlong_records, read_reviews, split_records
-from shelfrank.sources.files import require_path, write_csv, write_report, write_table
+from shelfrank.sources.files import write_csv, write_report, write_table
+from shelfrank.sources.saved_splits import SAVED_SPLITS, read_splits, write_splits
 
-SAVED_SPLITS = (
-    "row_no bigint, split string, reviewer_id string, asin string, user_idx bigint, item_idx bigint, overall double, "
-    "helpful_yes int, total_vote int, day_diff double, is_positive int, rating_normalized double, review_length int, "
-    "review_word_count int, summary_length int, helpfulness_ratio double, recency_score double, is_recent int, "
-    "engagement_score double, unix_review_time bigint, review_text string, summary string"
-)
 EXPORT_RESULT_COLUMNS = (
     "file_id",
     "reviewer_id",
@@ -40,9 +35,10 @@ def preprocess_reviews(
 
     Writes `splits` with texts and features, in a folder per split, then `user_features`, `item_features` and three
     `reports`. All steps work on rows without texts, which are joined back only to be saved. For exports that lack
-    real keys, `synthetic_ids` puts substitutes in their place.
+    real keys, `synthetic_ids` puts substitutes in their place. CSV records with more fields than their header are
+    saved as `overlong_records`.
     """
-    reviews = read_reviews(spark, reviews_path)
+    reviews = read_reviews(spark, reviews_path, set_aside=f"{output_dir}/overlong_records")
     distinct = materialize(cleaning.dedupe_reviews(reviews))
     clean = cleaning.valid_reviews(cleaning.fill_ages(distinct))
     splits = stratified_split(features.review_features(_with_substitute_keys(clean) if synthetic_ids else clean))
@@ -56,7 +52,7 @@ def preprocess_reviews(
         indexed = ids.attach(splits, users.select("reviewer_id", "user_idx"), items.select("asin", "item_idx"))
         texts = reviews.select("row_no", *cleaning.TEXT_COLUMNS).fillna({"summary": ""})
         whole = indexed.join(texts, "row_no").to(StructType.fromDDL(SAVED_SPLITS))
-        return write_table(whole, f"{output_dir}/splits", partition_by="split")
+        return write_splits(whole, output_dir)
 
     saved, *_ = concurrently(
         spark,
@@ -68,12 +64,6 @@ def preprocess_reviews(
     return saved
 
 
-def read_splits(spark: SparkSession, processed_dir: str) -> DataFrame:
-    """The splits that `preprocess_reviews` saved. A filter on `split` reads only that split's folder."""
-    require_path(spark, f"{processed_dir}/splits/_SUCCESS", "preprocessed splits")
-    return spark.read.schema(SAVED_SPLITS).parquet(f"{processed_dir}/splits")
-
-
 def export_csv(spark: SparkSession, processed_dir: str, output_dir: str) -> DataFrame:
     """Copy the saved splits and feature tables to `csv`, for tools that do not read Parquet. Returns the splits."""
     splits = read_splits(spark, processed_dir)

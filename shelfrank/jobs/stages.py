@@ -8,7 +8,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.jobs.evaluate import evaluate_model
-from shelfrank.jobs.preprocess import preprocess_reviews, read_splits
+from shelfrank.jobs.preprocess import preprocess_reviews
 from shelfrank.jobs.recommend import recommend_top_items
 from shelfrank.jobs.train import train_model
 from shelfrank.models.architecture import DEFAULT_MODEL, architecture
@@ -16,6 +16,7 @@ from shelfrank.models.early_stopping import TrainSettings
 from shelfrank.models.model import Model, load_model
 from shelfrank.operators.requests import LIST_LENGTH
 from shelfrank.operators.splits import only
+from shelfrank.sources.saved_splits import read_splits
 
 STAGES = ("preprocess", "train", "evaluate", "recommend")
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from shelfrank.runtime import materialize, spread
+from shelfrank.runtime import local_table, materialize, spread
 from shelfrank.sources import schemas
-from shelfrank.sources.files import read_table, require_path
+from shelfrank.sources.files import read_table, require_path, write_table
 
 # The columns of an export: header name, our name, type.
 EXPORT_COLUMNS = (
@@ -23,6 +26,8 @@ EXPORT_COLUMNS = (
     ("unixReviewTime", "unix_review_time", "bigint"),
 )
 REVIEW_COLUMNS = tuple(name for _, name, _ in EXPORT_COLUMNS)
+# Where the CSV reader puts a record that has more or fewer fields than the header.
+MISFIT = "_misfit"
 
 # Possessive quantifiers keep matching linear, and off the stack, for fields of any length.
 RECORD = r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n))++'
@@ -89,26 +94,50 @@ def read_export_folder(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files of any size that share one header, conformed to the schema of the reviews table.
+    """The records of CSV files of any size that share one header, with the columns of the reviews table.
 
-    `row_no` follows the order within each file. The rows are materialized, so that every later step
-    sees the same numbers and the text is parsed once.
+    `row_no` counts the records from 0, file after file in the order of their paths. A record that is `overlong` also
+    has its `file` and its raw `record`. The rows are materialized, so that the text is parsed once.
     """
     require_path(spark, path, "reviews")
-    raw = spark.read.csv(path, header=True, multiLine=True, escape='"', enforceSchema=False)
-    absent = F.lit(None).cast("string")
+    options = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False}
+    header = spark.read.csv(path, **options).columns
+    schema = StructType([StructField(name, StringType()) for name in [*header, MISFIT]])
+    parsed = spark.read.csv(path, schema, columnNameOfCorruptRecord=MISFIT, **options)
+    file, place = F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("place")
+    raw = materialize(parsed.select(F.struct("*").alias("fields"), file, place))
+
+    # One task reads a file from front to back, so its places are consecutive.
+    files = sorted(raw.groupBy("file").agg(F.min("place"), F.count("*")).collect())
+    starts = accumulate((count for *_, count in files), initial=0)
+    shifts = [(name, start - first) for (name, first, _), start in zip(files, starts)]
+    numbered = raw.join(local_table(spark, shifts, "file string, shift bigint"), "file")
+
+    fields, absent = F.col("fields"), F.lit(None).cast("string")
     conformed = [
-        _typed(F.make_valid_utf8(title) if title in raw.columns else absent, kind).alias(name)
+        _typed(F.make_valid_utf8(fields[title]) if title in header else absent, kind).alias(name)
         for title, name, kind in EXPORT_COLUMNS
     ]
-    return materialize(raw.select(F.monotonically_increasing_id().alias("row_no"), *conformed))
+    record = fields[MISFIT]
+    overlong = record.isNotNull() & (fields[header[-1]].isNotNull() | (F.size(_fields(record)) > len(header)))
+    row_no = (F.col("place") + F.col("shift")).alias("row_no")
+    return numbered.select(row_no, *conformed, overlong.alias("overlong"), "file", record.alias("record"))
+
 
+def read_reviews(spark: SparkSession, path: str, set_aside: str | None = None) -> DataFrame:
+    """Raw reviews from CSV exports if `path` ends in .csv, else from Parquet.
 
-def read_reviews(spark: SparkSession, path: str) -> DataFrame:
-    """Raw reviews from a CSV export if `path` ends in .csv, else from Parquet."""
-    if path.lower().endswith(".csv"):
-        return read_export(spark, path)
-    return read_table(spark, path, schemas.REVIEWS, "reviews")
+    Records with more fields than the header are saved at `set_aside`. Without that path they are an error.
+    """
+    if not path.lower().endswith(".csv"):
+        return read_table(spark, path, schemas.REVIEWS, "reviews")
+    records = read_export(spark, path)
+    overlong = records.where("overlong").select("file", "row_no", "record")
+    if set_aside:
+        write_table(overlong, set_aside)
+    elif example := overlong.first():
+        raise ValueError(f"Record {example.row_no} in {example.file} has more fields than the header")
+    return records.where(~F.col("overlong")).select("row_no", *REVIEW_COLUMNS)
 
 
 def _fields(record: Column) -> Column:

@@ -5,26 +5,35 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shelfrank.runtime import local_table
+from shelfrank.runtime import estimated_bytes, local_table, shuffle_partitions
 from shelfrank.sources.files import matching_paths
 
 # The version of a table's starting rows, lower than any batch or day number.
 INITIAL = -(10**9)
 
-COMMITTED_FOLDER = re.compile(r"content=(\w+)/version=(-?\d+)/_SUCCESS$")
+COMMITTED_FOLDER = re.compile(r"(.*/buckets=(\d+)/content=(\w+)/version=(-?\d+))/_SUCCESS$")
+
+
+class _Folder(NamedTuple):
+    version: int
+    content: str
+    buckets: int
+    path: str
 
 
 @dataclass(frozen=True)
 class VersionedTable:
     """Each version is a folder that holds either the whole table or the rows of the keys that changed.
 
-    A step therefore costs what it changes, and writing a version again, as a replayed micro-batch does,
-    leaves the same table. After `max_changes` steps the next one is written whole, which bounds what a
-    reader has to merge. Unfinished folders are ignored; old ones are left to the owner's retention rules.
+    Rows lie in buckets by a hash of the first key, as many as the first session had shuffle partitions. A step reads
+    only the buckets that it touches and writes only what it changes. Writing a version again, as a replayed micro-batch
+    does, leaves the same table. Unfinished folders are ignored; old ones are left to the owner's retention rules.
     """
 
     spark: SparkSession
@@ -35,26 +44,19 @@ class VersionedTable:
 
     def latest_version(self) -> int | None:
         """The highest committed version, or None for a table that was never written."""
-        return max(self._current_folders(None), default=None)
+        return max((folder.version for folder in self._current_folders(None)), default=None)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table as it is now, or as it was ahead of version `before`.
 
-        `matching` has the key columns and keeps only the rows with its keys. Unlike a join on the result, it applies
-        before the versions are merged, so the other rows are not shuffled for that.
+        `matching` has the first or all key columns and keeps only the rows with its keys. Unlike a join on the result,
+        it applies before the versions are merged, and other buckets are not read at all.
         """
-        folders = self._current_folders(before)
-        rows = self._scan(folders)
-        if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi").select(rows.columns)
-        if len(folders) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("version"))
-            rows = rows.withColumn("age", F.rank().over(newest_first)).where(F.col("age") == 1)
-        return rows.drop("version", "age")
+        return self._merged(self._current_folders(before), matching)
 
-    def read_unmerged(self, before: int | None = None) -> DataFrame:
-        """The rows of all versions that `read` merges, without a shuffle. It will do for a set that only grows."""
-        return self._scan(self._current_folders(before)).drop("version")
+    def read_unmerged(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The rows of all versions that `read` merges. It will do for a set that only grows."""
+        return self._scan(self._current_folders(before), matching).drop("version")
 
     def start_with(self, rows: Callable[[], DataFrame]) -> None:
         """Write the `INITIAL` version, unless an earlier run has done so."""
@@ -66,35 +68,56 @@ class VersionedTable:
         self._write("whole", version, rows)
 
     def upsert(self, version: int, rows: DataFrame) -> None:
-        """Replace all rows of the keys in `rows` and insert the keys that are new."""
+        """Replace all rows of the keys in `rows` and insert the keys that are new.
+
+        To bound what a reader merges, more than `max_changes` versions of changes are merged into one. The whole table
+        is written again only once they have grown to half its size.
+        """
         self._write("changes", version, rows)
-        earlier = len(self._current_folders(version))
-        if earlier > self.max_changes:
-            changes = self.spark.read.schema(self.schema).parquet(self._folder("changes", version))
-            kept = self.read(before=version).join(changes, list(self.keys), "left_anti")
-            self.replace(version, kept.unionByName(changes))
+        oldest, *changes = self._current_folders(version + 1)
+        if len(changes) > self.max_changes:
+            if 2 * estimated_bytes(self._scan(changes)) < estimated_bytes(self._scan([oldest])):
+                self._write("merged", version, self._merged(changes))
+            else:
+                self.replace(version, self._merged([oldest, *changes]))
+
+    def _merged(self, folders: list[_Folder], matching: DataFrame | None = None) -> DataFrame:
+        rows = self._scan(folders, matching)
+        if len(folders) > 1:
+            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("version"))
+            rows = rows.withColumn("age", F.rank().over(newest_first)).where(F.col("age") == 1)
+        return rows.drop("version", "age")
 
-    def _scan(self, folders: dict[int, str]) -> DataFrame:
+    def _scan(self, folders: list[_Folder], matching: DataFrame | None = None) -> DataFrame:
         schema = f"{self.schema}, version bigint"
         if not folders:
             return local_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders.values()).drop("content")
+        reader = self.spark.read.schema(f"{schema}, bucket int").option("basePath", self.path)
+        rows = reader.parquet(*[folder.path for folder in folders])
+        if matching is not None:
+            touched = [bucket for (bucket,) in matching.select(self._bucket(folders[0].buckets)).distinct().collect()]
+            rows = rows.where(F.col("bucket").isin(touched)).join(matching.distinct(), matching.columns, "left_semi")
+        return rows.select(StructType.fromDDL(schema).names)
 
     def _write(self, content: str, version: int, rows: DataFrame) -> None:
-        rows.write.parquet(self._folder(content, version), mode="overwrite")
-
-    def _folder(self, content: str, version: int) -> str:
-        return f"{self.path}/content={content}/version={version}"
-
-    def _current_folders(self, before: int | None) -> dict[int, str]:
-        """The last whole version and the changes since."""
-        markers = matching_paths(self.spark, f"{self.path}/content=*/version=*/_SUCCESS")
-        found = [COMMITTED_FOLDER.search(marker).groups() for marker in markers]
-        folders: dict[int, str] = {}
-        for version, content in sorted((int(version), content) for content, version in found):
-            if before is not None and version >= before:
-                break
-            if content == "whole":
-                folders.clear()
-            folders[version] = self._folder(content, version)
+        folders = self._current_folders(None)
+        buckets = folders[0].buckets if folders else shuffle_partitions(self.spark)
+        writer = rows.withColumn("bucket", self._bucket(buckets)).hint("rebalance", "bucket").write
+        folder = f"{self.path}/buckets={buckets}/content={content}/version={version}"
+        writer.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite", partitionBy="bucket")
+
+    def _bucket(self, buckets: int) -> Column:
+        key = StructType.fromDDL(self.schema)[self.keys[0]]
+        return F.pmod(F.xxhash64(F.col(key.name).cast(key.dataType)), F.lit(buckets)).cast("int")
+
+    def _current_folders(self, before: int | None) -> list[_Folder]:
+        """The last whole version, or else the first version, and the changes since."""
+        markers = matching_paths(self.spark, f"{self.path}/buckets=*/content=*/version=*/_SUCCESS")
+        found = [COMMITTED_FOLDER.match(marker).groups() for marker in markers]
+        committed = [_Folder(int(version), content, int(buckets), path) for path, buckets, content, version in found]
+        folders: list[_Folder] = []
+        for folder in sorted(committed):
+            if before is None or folder.version < before:
+                still_needed = {"whole": 0, "merged": 1, "changes": len(folders)}[folder.content]
+                folders[still_needed:] = [folder]
         return folders

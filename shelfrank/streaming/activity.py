@@ -72,9 +72,10 @@ def track_sessions(
 
     A batch is first condensed to one fragment per user and time slot of that length, so the busiest user
     brings only a few rows. These are merged with the user's stored sessions, which lets a late message
-    unite two of them.
+    unite two of them. Only sessions that change are written, and an empty row for each that another absorbs.
     """
-    table = VersionedTable(messages.sparkSession, f"{output_dir}/table", SESSIONS, ["user_id"])
+    table = VersionedTable(messages.sparkSession, f"{output_dir}/table", SESSIONS, ["user_id", "session_start"])
+    is_current = F.col("num_interactions").isNotNull()
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         slots = batch.groupBy("user_id", F.window("received_at", f"{gap_minutes} minutes")).agg(
@@ -84,11 +85,14 @@ def track_sessions(
             *[F.count_if(F.col("interaction_type") == kind).alias(name) for name, kind in TYPE_COUNTS.items()],
         )
         fragments = materialize(slots.drop("window"))
-        stored = table.read(before=batch_id, matching=fragments.select("user_id"))
-        table.upsert(batch_id, merge_fragments(fragments.unionByName(stored), gap_minutes))
+        stored = table.read(before=batch_id, matching=fragments.select("user_id")).where(is_current)
+        sessions = merge_fragments(fragments.unionByName(stored), gap_minutes)
+        absorbed = stored.select(table.keys).join(sessions, table.keys, "left_anti")
+        changed = sessions.join(stored, sessions.columns, "left_anti")
+        table.upsert(batch_id, changed.unionByName(absorbed, allowMissingColumns=True))
 
     run_batches(once_each(accepted(messages), "user_id", "interaction_type"), merge_batch, output_dir, every)
-    return table.read()
+    return table.read().where(is_current)
 
 
 def merge_fragments(fragments: DataFrame, gap_minutes: int) -> DataFrame:

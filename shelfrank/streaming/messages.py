@@ -29,9 +29,8 @@ def read_messages(spark: SparkSession, path: str, files_per_batch: int | None =
 def first_occurrences(stream: DataFrame, keys: list[str]) -> DataFrame:
     """Drop the rows whose `keys` the stream has already had.
 
-    A repeat may come any time later, so keys are remembered for good. If the caller has set a watermark on
-    the messages' `received_at`, keys behind it are forgotten and rows behind it are dropped. Repeats within
-    a read batch go ahead of the shuffle, so that a flood of one key does not land in one task.
+    A repeat may come any time later, so keys are remembered for good. Repeats within a read batch go ahead of the
+    shuffle, so that a flood of one key does not land in one task.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

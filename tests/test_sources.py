@@ -1,6 +1,7 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shelfrank.sources import schemas
 from shelfrank.sources.csv_exports import (
@@ -40,6 +41,28 @@ def test_one_large_export_is_conformed_to_the_reviews_schema(spark, tmp_path):
     assert_same_rows(read_reviews(spark, f"{tmp_path}/export.csv"), frame(spark, "reviews", expected))
 
 
+def test_overlong_records_of_large_exports_are_set_aside_not_cut(spark, tmp_path):
+    records = ["a,5,good, but broke in a day", "b,4", "c,3,,", f'd,2,"{"long, " * 500_000}",x', 'e,1,"fine, really"']
+    (tmp_path / "export.csv").write_text("\n".join(["asin,overall,reviewText", *records]))
+    reviews = read_reviews(spark, f"{tmp_path}/export.csv", set_aside=f"{tmp_path}/aside")
+    assert reviews.select("row_no", "asin", "review_text").collect() == [(1, "b", None), (4, "e", "fine, really")]
+    aside = dict(spark.read.parquet(f"{tmp_path}/aside").select("row_no", "record").collect())
+    assert sorted(aside) == [0, 2, 3] and aside[0] == records[0]
+    with pytest.raises(ValueError, match="more fields than the header"):
+        read_reviews(spark, f"{tmp_path}/export.csv")
+
+
+@pytest.mark.parametrize("partitions", [1, 8])
+def test_rows_of_several_exports_are_numbered_by_file_and_place(spark, tmp_path, configure, partitions):
+    configure("spark.sql.files.maxPartitionBytes", (1 << 30) if partitions == 1 else 1)
+    configure("spark.sql.files.openCostInBytes", 0)
+    sizes = {"a": 1, "b": 300, "c": 0, "d": 2}
+    for name, size in sizes.items():
+        (tmp_path / f"{name}.csv").write_text("asin\n" + "".join(f"{name}{place}\n" for place in range(size)))
+    numbered = sorted(read_reviews(spark, f"{tmp_path}/*.csv").select("row_no", "asin").collect())
+    assert numbered == list(enumerate(f"{name}{place}" for name, size in sizes.items() for place in range(size)))
+
+
 def test_columns_that_a_parquet_export_lacks_are_null(spark, tmp_path):
     pq.write_table(pa.table({"row_no": [3], "overall": [4.0], "extra": ["x"]}), tmp_path / "reviews.parquet")
     expected = spark.createDataFrame([{"row_no": 3, "overall": 4.0}], schemas.REVIEWS)
@@ -66,7 +89,7 @@ def test_a_versioned_table_replaces_keys_compacts_and_ignores_unfinished_writes(
     assert all("version=3" in path for path in table.read().inputFiles())
     upsert(4, (4, "g"))
     upsert(5, (4, "lost"))
-    (tmp_path / "content=changes" / "version=5" / "_SUCCESS").unlink()
+    next(tmp_path.glob("*/content=changes/version=5/_SUCCESS")).unlink()
 
     assert table.latest_version() == 4
     assert sorted(table.read().collect()) == [(1, "d"), (2, "f"), (3, "e"), (4, "g")]
@@ -77,3 +100,19 @@ def test_a_versioned_table_replaces_keys_compacts_and_ignores_unfinished_writes(
     plan = wanted._jdf.queryExecution().optimizedPlan().toString()
     assert wanted.collect() == [(1, "d")]
     assert plan.rindex("Window") < plan.index("LeftSemi"), "the keys must be applied below the merge"
+
+
+def test_a_step_on_one_key_reads_one_bucket_and_never_rewrites_the_table(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "key bigint, value string", ["key"], max_changes=2)
+    table.start_with(lambda: spark.range(20_000).select(F.col("id").alias("key"), F.uuid().alias("value")))
+    for version in range(6):
+        table.upsert(version, spark.createDataFrame([(version % 4, f"v{version}")], table.schema))
+    assert len(list(tmp_path.glob("*/content=whole/*"))) == 1
+    assert sorted(table.read().where("length(value) = 2").collect()) == [(0, "v4"), (1, "v5"), (2, "v2"), (3, "v3")]
+
+    # Files of all other buckets are deliberately corrupted, so reading any of them would fail.
+    (bucket,) = (path.name for path in tmp_path.glob("*/content=changes/version=5/bucket=*"))
+    for path in tmp_path.glob("*/*/*/*/*.parquet"):
+        if path.parent.name != bucket:
+            path.write_text("unreadable")
+    assert table.read(matching=spark.createDataFrame([(1,)], "key int")).collect() == [(1, "v5")]
