@@ -5,9 +5,10 @@ columns are carried to the result.
 
 * A catalog that fits a fixed byte budget is broadcast, and each task scores its own queries against it.
 * Of a larger catalog only a head of likely winners is broadcast, which gives every query a score to beat. Similar
-  queries are then grouped, and a group meets only a part of the other products, in tiles of bounded size. An exact
-  search chooses that part by upper bounds; an approximate one tightens them as far as a trial sample allows.
+  queries are then grouped, and a group meets only a part of the other products, in tiles of bounded size. Upper
+  bounds choose that part, so the result is exact.
 * A scorer without bounds meets the whole catalog, one tile per task.
+* An approximate search gives each cell of similar queries a shortlist, whatever the size of the catalog.
 """
 
 from shelfrank.operators.search.scorers import DotProduct, Scorer, pair_score

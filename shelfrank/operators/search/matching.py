@@ -76,7 +76,7 @@ class Block:
 
 @dataclass(frozen=True)
 class Matcher:
-    """Keeps each query's `k` best products (all if None) that score at least its `floor`.
+    """Keeps each query's `k` best products that score at least its `floor`.
 
     A query may have `links`, a list of asins: the products it must not get or, with `links_only`, the only ones it
     may get. The output has the query's `carried` columns and its `matches`, best first, ties to the lower asin.
@@ -84,7 +84,7 @@ class Matcher:
     """
 
     scorer: Scorer
-    k: int | None
+    k: int
     carried: tuple[str, ...]
     links_only: bool = False
 
@@ -103,7 +103,7 @@ class Matcher:
 
     def _winners(self, block: Block, queries: np.ndarray, floors: np.ndarray, links: Cells) -> Scored:
         found = [Scored(np.empty(0, int), np.empty(0, int), np.empty(0))]
-        leading = np.full((len(queries), self.k or 0), -np.inf)
+        leading = np.full((len(queries), self.k), -np.inf)
         copies_in_reach = self._copies_in_reach(links, len(queries))
         for stripe in block.stripes:
             hopeful = stripe.ceiling(queries) >= self.scorer.lowest_raw(floors)
@@ -113,17 +113,16 @@ class Matcher:
             in_reach = block.earlier_copies[columns] < copies_in_reach[rows]
             scored = self._score(block, queries, Cells(rows[in_reach], columns[in_reach]))
             found.append(scored)
-            if self.k is not None:
-                leading = np.hstack([leading, _padded(scored.rows, scored.scores, len(queries), -np.inf)])
-                leading = np.partition(leading, -self.k, axis=1)[:, -self.k :]
-                floors = np.maximum(floors, leading[:, 0])
-                if sum(len(part.rows) for part in found) > WORK_CELLS:
-                    found = [self._best(block, found, floors)]
+            leading = np.hstack([leading, _padded(scored.rows, scored.scores, len(queries), -np.inf)])
+            leading = np.partition(leading, -self.k, axis=1)[:, -self.k :]
+            floors = np.maximum(floors, leading[:, 0])
+            if sum(len(part.rows) for part in found) > WORK_CELLS:
+                found = [self._best(block, found, floors)]
         return self._best(block, found, floors)
 
     def _copies_in_reach(self, links: Cells, num_queries: int) -> np.ndarray:
         """How far into a set of equal products each query's list can get: past those it must skip, and `k` more."""
-        if self.k is None or self.links_only:
+        if self.links_only:
             return np.full(num_queries, np.inf)
         return self.k + np.bincount(links.rows, minlength=num_queries)
 
@@ -143,7 +142,7 @@ class Matcher:
 
     def _near_the_top(self, raw: np.ndarray, error: np.ndarray, floors: np.ndarray) -> Cells:
         to_beat, width = floors, raw.shape[1]
-        if self.k is not None and self.k < width:
+        if self.k < width:
             lanes = width // max(width // (LANES_PER_PLACE * self.k), 1)
             peaks = raw[:, : width - width % lanes].reshape(len(raw), -1, lanes).max(axis=1)
             kth_peak = np.partition(peaks, -self.k, axis=1)[:, -self.k]
@@ -162,8 +161,7 @@ class Matcher:
         rows, columns, scores = map(np.concatenate, zip(*found))
         kept = np.flatnonzero(scores >= floors[rows])
         kept = kept[np.lexsort((block.tie_order[columns[kept]], -scores[kept], rows[kept]))]
-        if self.k is not None:
-            kept = kept[places_in_runs(rows[kept]) < self.k]
+        kept = kept[places_in_runs(rows[kept]) < self.k]
         return Scored(rows[kept], columns[kept], scores[kept])
 
 

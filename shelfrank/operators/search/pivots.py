@@ -18,7 +18,8 @@ from shelfrank.functions.arrays import row_chunks, sum_rows_by, to_matrix
 from shelfrank.operators.ordering import draw, top_k
 from shelfrank.operators.search.scorers import DotProduct, vector_lengths
 
-MAX_PIVOTS = 1024
+# The pivots are fitted on one machine and sent to every task, which bounds their number and their sample.
+MAX_PIVOTS, MAX_SAMPLE = 1 << 14, 1 << 18
 SAMPLES_PER_PIVOT = 64
 REFINEMENTS = 10
 # The head takes each pivot's best products, this many times `k`, and never more than MAX_HEAD in all.
@@ -36,7 +37,7 @@ class Pivots:
     def fit(cls, queries: DataFrame, num_queries: int, count: int, scorer: DotProduct) -> Pivots:
         """Up to `count` k-means centres of a bounded sample of the queries."""
         count = min(count, MAX_PIVOTS)
-        drawn = draw(queries, queries.drop("vector").columns, count * SAMPLES_PER_PIVOT, num_queries)
+        drawn = draw(queries, queries.drop("vector").columns, min(count * SAMPLES_PER_PIVOT, MAX_SAMPLE), num_queries)
         sample = to_matrix(drawn.select("vector").toArrow()["vector"], scorer.width)
         sample[:, 0] = 0
         pivots = cls(sample[:count].copy(), scorer)

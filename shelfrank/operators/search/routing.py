@@ -23,8 +23,6 @@ from shelfrank.runtime import materialize
 
 # Each tier holds this share of the next easier one, so outliers only hold up their like.
 TIER_SHARE = 0.25
-# More than a surplus can change with the order of its sums.
-ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -45,26 +43,14 @@ class Bounds:
         affinities = self.pivots.affinities(products)[self.groups % len(self.pivots)].T
         return affinities + np.maximum(excess * self.nearest, excess * self.farthest) - self.bars
 
-    def surplus_in(self, group: str, vector: str) -> Column:
-        """A product's surplus in one given group."""
-
-        @F.arrow_udf("double")
-        def own_surplus(groups: pa.Array, vectors: pa.Array) -> pa.Array:
-            columns = np.searchsorted(self.groups, groups)[:, None]
-            chunks = row_chunks(len(vectors), len(self.groups))
-            parts = [np.take_along_axis(self.surplus(vectors[rows]), columns[rows], axis=1) for rows in chunks]
-            return pa.array(np.concatenate(parts).ravel())
-
-        return own_surplus(group, vector)
-
-    def groups_wanting(self, vector: str, least_surplus: float) -> Column:
-        """The groups in which a product has at least the given surplus."""
+    def groups_wanting(self, vector: str) -> Column:
+        """The groups in which a product may be listed."""
 
         @F.arrow_udf("array<int>")
         def wanting(vectors: pa.Array) -> pa.Array:
             lists = []
             for rows in row_chunks(len(vectors), len(self.groups)):
-                owners, columns = np.nonzero(self.surplus(vectors[rows]) >= least_surplus)
+                owners, columns = np.nonzero(self.surplus(vectors[rows]) >= 0)
                 lists.append(to_lists(owners, self.groups[columns], rows.stop - rows.start))
             return pa.concat_arrays(lists)
 
@@ -88,20 +74,6 @@ def group_queries(queries: DataFrame, pivots: Pivots, typical_length: float) ->
     return Grouped(grouped, dict(zip(groups.tolist(), sizes.tolist()))), bounds
 
 
-def surplus_for_recall(trials: DataFrame, products: DataFrame, bounds: Bounds, recall: float) -> float:
-    """The highest surplus that can be demanded of `products` if the share `recall` of the trials' matches must stay.
-
-    `trials` has the `group` and the exact `matches` of a sample of queries. The bounds allow for the worst case, so
-    true matches tend to have much more surplus than the 0 that an exact search demands.
-    """
-    matches = materialize(trials.select("group", F.explode("matches.asin").alias("asin")))
-    allowed_misses = math.floor((1 - recall) * matches.count())
-    at_risk = matches.where(F.col("group") != WHOLE_CATALOG).join(products, "asin")
-    surpluses = at_risk.select(bounds.surplus_in("group", "vector").alias("surplus"))
-    highest_of_lowest = surpluses.orderBy("surplus").limit(allowed_misses + 1).agg(F.max("surplus")).first()[0]
-    return math.inf if highest_of_lowest is None else max(highest_of_lowest - ROUNDING, 0.0)
-
-
 def route(queries: Grouped, products: DataFrame, wanted_by: Column, shipping_cost: int) -> tuple[Grouped, Grouped]:
     """The queries in their final groups, and a copy of each product for every group that it is `wanted_by`.
 

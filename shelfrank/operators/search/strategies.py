@@ -1,9 +1,10 @@
-"""Choosing how to search by the size of the catalog."""
+"""The exact and the approximate search, and the plans that they choose among."""
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass, replace
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,22 +14,23 @@ from shelfrank.functions.arrays import to_matrix
 from shelfrank.operators.ordering import draw, top_k
 from shelfrank.operators.search.matching import Matcher
 from shelfrank.operators.search.pivots import Pivots
-from shelfrank.operators.search.routing import group_queries, route, surplus_for_recall
+from shelfrank.operators.search.routing import group_queries, route
 from shelfrank.operators.search.scorers import DotProduct, Scorer, pair_score, vector_lengths
+from shelfrank.operators.search.shortlists import ShortlistMatcher, Shortlists
 from shelfrank.operators.search.tiles import Grouped, match_broadcast, match_in_tiles, matches_schema
 from shelfrank.operators.skew import lookup
-from shelfrank.runtime import collect_at_most, estimated_bytes, materialize, shuffle_partitions
+from shelfrank.runtime import collect_at_most, concurrently, cores, estimated_bytes, materialize, shuffle_partitions
 
-# An approximate search first answers this share of the queries exactly, within these limits.
-TRIAL_SHARE, MIN_TRIALS, MAX_TRIALS = 0.01, 32, 2048
+# A search that has to know its queries, as an approximate one does, first looks at this many of them.
+TRIALS = 2048
 
 
 @dataclass(frozen=True)
 class SearchSettings:
     """How much a task may hold, and how many of the best products a search must find.
 
-    A catalog of up to `broadcast_bytes` is broadcast and searched exactly. A larger one is searched in tiles of
-    about `tile_side` queries, aiming to find the share `recall` of the best products; 1 is exact.
+    With a `recall` of 1 the search is exact: a catalog of up to `broadcast_bytes` is broadcast, and a larger one is
+    searched in tiles of about `tile_side` queries. Below 1, shortlists aim to find that share of the best products.
     """
 
     broadcast_bytes: int = 64 << 20
@@ -53,7 +55,7 @@ def search(
     queries: DataFrame,
     products: DataFrame,
     scorer: Scorer,
-    k: int | None,
+    k: int,
     *,
     min_score: float = float("-inf"),
     seen: DataFrame | None = None,
@@ -62,26 +64,15 @@ def search(
 ) -> DataFrame:
     """Each query's `k` best products that score at least `min_score`, as its list of `matches`.
 
-    With `k` None all such products are returned, and a query's matches may be spread over several rows. `seen`
-    pairs query columns with each `asin` that the query must not get; with `repeat_if_all_seen` it is ignored for
+    `seen` pairs query columns with each `asin` that the query must not get; with `repeat_if_all_seen` it is ignored for
     queries that would be left with nothing.
     """
-    if k is not None and k < 1:
+    if k < 1:
         raise ValueError(f"A list needs room for at least one product, not {k}")
     matcher = Matcher(scorer, k, tuple(queries.drop("vector").columns))
-    queries = queries.withColumn("floor", F.lit(min_score))
-    products, block = _collect_if_small(products, scorer, settings)
-    if block is not None:
-        return _search_broadcast(queries, products, block, matcher, seen, repeat_if_all_seen)
-
-    if seen is None and k is not None:
-        products = materialize(_without_further_copies(products, k))
-    if seen is not None and repeat_if_all_seen:
-        seen = _unless_all_seen(seen, products)
-    queries = materialize(queries)
-    if isinstance(scorer, DotProduct) and not queries.isEmpty():
-        return _search_in_groups(queries, products, matcher, seen, settings)
-    return _search_in_tiles(Grouped.as_one(queries), Grouped.as_one(products), matcher, seen, settings)
+    strategy = _search_exactly if settings.recall == 1 else _search_shortlists
+    floored = queries.withColumn("floor", F.lit(min_score))
+    return strategy(floored, products, matcher, seen, repeat_if_all_seen, settings)
 
 
 def rerank(
@@ -100,7 +91,7 @@ def rerank(
         return match_broadcast(queries, block, matcher, schema)
 
     queries = materialize(queries)
-    linked = draw(queries, owner, MAX_TRIALS, queries.count()).select(F.explode("links").alias("asin"))
+    linked = draw(queries, owner, TRIALS, queries.count()).select(F.explode("links").alias("asin"))
     most_linked = linked.groupBy("asin").count().orderBy(F.desc("count")).limit(settings.broadcast_rows(scorer))
     head = products.join(F.broadcast(most_linked), "asin", "left_semi").select(products.columns).toArrow()
 
@@ -118,6 +109,70 @@ def ranked(lists: DataFrame) -> DataFrame:
     return rows.select(*owner, (F.col("place") + 1).alias("rank"), "match.*")
 
 
+def _search_exactly(
+    queries: DataFrame,
+    products: DataFrame,
+    matcher: Matcher,
+    seen: DataFrame | None,
+    repeat_if_all_seen: bool,
+    settings: SearchSettings,
+) -> DataFrame:
+    """The size of the catalog decides the plan, never the rows."""
+    products, block = _collect_if_small(products, matcher.scorer, settings)
+    if block is not None:
+        return _search_broadcast(queries, products, block, matcher, seen, repeat_if_all_seen)
+
+    if seen is None:
+        products = materialize(_without_further_copies(products, matcher.k))
+    elif repeat_if_all_seen:
+        seen = _unless_all_seen(seen, products)
+    queries = materialize(queries)
+    if isinstance(matcher.scorer, DotProduct) and queries.count() > settings.shipping_cost:
+        return _search_in_groups(queries, products, matcher, seen, settings)
+    return _search_in_tiles(Grouped.as_one(queries), Grouped.as_one(products), matcher, seen, settings)
+
+
+def _search_shortlists(
+    queries: DataFrame,
+    products: DataFrame,
+    matcher: Matcher,
+    seen: DataFrame | None,
+    repeat_if_all_seen: bool,
+    settings: SearchSettings,
+) -> DataFrame:
+    """Match each query with its cell's shortlist, at every size alike. Lists that stay short are searched exactly."""
+    if not isinstance(matcher.scorer, DotProduct):
+        raise ValueError("Only a dot product can be searched approximately")
+    spark, owner = queries.sparkSession, list(matcher.carried)
+    queries, products = concurrently(spark, partial(materialize, queries), partial(materialize, products))
+
+    def exactly(some: DataFrame) -> DataFrame:
+        theirs = None if seen is None else seen.join(some, seen.drop("asin").columns, "left_semi")
+        return _search_exactly(some, products, matcher, theirs, repeat_if_all_seen, settings)
+
+    def run_trials() -> DataFrame:
+        sample = materialize(draw(queries, owner, TRIALS, num_queries))
+        return materialize(exactly(sample).join(sample, owner))
+
+    if not (num_queries := queries.count()):
+        return exactly(queries)
+    fit_pivots = partial(Pivots.fit, queries, num_queries, math.isqrt(num_queries), matcher.scorer)
+    shortlists = Shortlists.calibrated(*concurrently(spark, fit_pivots, run_trials), products, settings.recall)
+
+    groups = min(max(math.ceil(2 * num_queries / settings.tile_side), cores(spark)), len(shortlists.pivots))
+    grouped = queries.withColumn("group", shortlists.group_of_query(groups))
+    offered = products.withColumn("groups", shortlists.groups_of_product(groups))
+    grouped, offered = concurrently(spark, partial(materialize, grouped), partial(materialize, offered))
+    candidates = offered.withColumn("group", F.explode("groups")).drop("groups")
+    within = ShortlistMatcher(matcher.scorer, matcher.k, matcher.carried, shortlists=shortlists)
+    lists = _search_in_tiles(Grouped.counted(grouped), Grouped.counted(candidates), within, seen, settings)
+
+    full = materialize(lists.where(F.size("matches") == matcher.k))
+    if full.count() == num_queries:
+        return full
+    return full.union(exactly(materialize(queries.join(full, owner, "left_anti"))))
+
+
 def _collect_if_small(
     products: DataFrame, scorer: Scorer, settings: SearchSettings
 ) -> tuple[DataFrame, pa.Table | None]:
@@ -156,27 +211,17 @@ def _search_in_groups(
     scorer, k, owner = matcher.scorer, matcher.k, list(matcher.carried)
     num_queries = queries.count()
     pivots = Pivots.fit(queries, num_queries, math.ceil(num_queries / settings.shipping_cost), scorer)
-    head = pivots.likely_winners(products, k or 1)
+    head = pivots.likely_winners(products, k)
     tail = products.join(F.broadcast(_asins_of(head, products)), "asin", "left_anti").select(products.columns)
     typical_length = float(vector_lengths(to_matrix(head["vector"], scorer.width)).mean())
 
     opening = _search_broadcast(queries, products, head, replace(matcher, carried=(*owner, "vector", "floor")), seen)
-    if k is not None:
-        opening = opening.withColumn("floor", F.coalesce(F.get("matches", k - 1)["score"], "floor"))
+    opening = opening.withColumn("floor", F.coalesce(F.get("matches", k - 1)["score"], "floor"))
     opening = materialize(opening.withColumn("standing", pivots.standing()))
     grouped, bounds = group_queries(opening, pivots, typical_length)
-
-    def finish(groups: Grouped, candidates: Grouped) -> DataFrame:
-        challengers = _search_in_tiles(groups, candidates, matcher, seen, settings)
-        return _admit(groups.rows.select(*owner, "matches"), challengers, k)
-
-    least_surplus = 0.0
-    if settings.recall < 1:
-        num_trials = min(max(math.ceil(TRIAL_SHARE * num_queries), MIN_TRIALS), MAX_TRIALS)
-        sample = materialize(draw(grouped.rows, owner, num_trials, num_queries))
-        trials = finish(Grouped.as_one(sample), Grouped.as_one(tail)).join(sample.select(*owner, "group"), owner)
-        least_surplus = surplus_for_recall(trials, tail, bounds, settings.recall)
-    return finish(*route(grouped, tail, bounds.groups_wanting("vector", least_surplus), settings.shipping_cost))
+    groups, candidates = route(grouped, tail, bounds.groups_wanting("vector"), settings.shipping_cost)
+    challengers = _search_in_tiles(groups, candidates, matcher, seen, settings)
+    return _admit(groups.rows.select(*owner, "matches"), challengers, k)
 
 
 def _search_in_tiles(
@@ -185,8 +230,6 @@ def _search_in_tiles(
     """Each query's matches among the unseen products of its group."""
     links = None if seen is None else _within_groups(seen, queries, products)
     partial_lists = match_in_tiles(queries, products, links, matcher, settings.tile_side)
-    if matcher.k is None:
-        return partial_lists
     owner = matcher.carried
     matches = partial_lists.repartition(*owner).select(*owner, F.explode("matches").alias("match"))
     return _best_matches(matches, matcher.k)
@@ -199,10 +242,8 @@ def _best_matches(matches: DataFrame, k: int) -> DataFrame:
     return best.groupBy(*owner).agg(F.sort_array(F.collect_list(F.struct("rank", "match")))["match"].alias("matches"))
 
 
-def _admit(lists: DataFrame, challengers: DataFrame, k: int | None) -> DataFrame:
+def _admit(lists: DataFrame, challengers: DataFrame, k: int) -> DataFrame:
     """Merge each query's list of challengers, if it has one, into its list."""
-    if k is None:
-        return lists.union(challengers)
     owner = lists.drop("matches").columns
     keyed = F.transform(
         F.concat("matches", "challengers"), lambda match: F.struct(-match.score, match.asin, match.alias("match"))

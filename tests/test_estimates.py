@@ -1,22 +1,16 @@
 """Queries that estimate or sample stay within their stated errors."""
 
 import math
-from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shelfrank.dataset import Dataset
-from shelfrank.operators import evaluation, exploration, similarity, splits
-from shelfrank.operators.search import APPROXIMATE
+from shelfrank.operators import evaluation, exploration, splits
 from shelfrank.plans import content, preparation, quality, recommendations, reporting
-from shelfrank.recommenders.by_model import recommend_by_model
 from tests.comparing import assert_same_rows, auc
 
-AS_IF_LARGE = replace(APPROXIMATE, broadcast_bytes=0, tile_side=16)
-
 
 @pytest.fixture(params=["sample", "awkward"])
 def tables(request):
@@ -35,18 +29,23 @@ def check_near_lists(found, best, truth, owner, item, value):
 
 def test_approximate_neighbours(spark, tables):
     best, truth = tables["similar_products"].to_pandas(), tables["text_similarities"].to_pandas()
-    as_if_large = similarity.similar_products(Dataset(spark, tables.folder).text_model(), settings=AS_IF_LARGE)
-    for found in (content.similar_products_approx(spark, tables.folder), as_if_large):
-        check_near_lists(found.toPandas(), best, truth, "asin", "neighbor_asin", "similarity")
+    found = content.similar_products_approx(spark, tables.folder).toPandas()
+    check_near_lists(found, best, truth, "asin", "neighbor_asin", "similarity")
 
 
 def test_approximate_recommendations(spark, tables):
-    data, best = Dataset(spark, tables.folder), tables["recommend_mf"].to_pandas()
-    as_if_large = recommend_by_model(data.model("mf"), data.train, settings=AS_IF_LARGE)
-    for lists in (recommendations.recommend_mf_approx(spark, tables.folder), as_if_large):
-        found = lists.toPandas()
-        assert found.groupby("user_id").size().equals(best.groupby("user_id").size())
-        check_near_lists(found, best, tables["mf_rankings"].to_pandas(), "user_id", "asin", "score")
+    found = recommendations.recommend_mf_approx(spark, tables.folder).toPandas()
+    best = tables["recommend_mf"].to_pandas()
+    assert found.groupby("user_id").size().equals(best.groupby("user_id").size())
+    check_near_lists(found, best, tables["mf_rankings"].to_pandas(), "user_id", "asin", "score")
+
+
+def test_estimated_reach_of_every_product(spark, tables):
+    reviews = tables.query("FROM reviews").to_pandas().groupby("asin")
+    rows = reporting.item_reach_approx(spark, tables.folder).collect()
+    assert {row.asin: row.review_count for row in rows} == reviews.size().to_dict()
+    reach = reviews.reviewer_id.nunique().to_dict()
+    assert {row.asin: row.unique_users for row in rows} == pytest.approx(reach, rel=0.1, abs=3)
 
 
 def test_estimated_dataset_stats(spark, tables):

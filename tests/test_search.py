@@ -5,8 +5,9 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from shelfrank.functions.arrays import from_matrix, to_matrix
+from shelfrank.functions.arrays import WORK_CELLS, from_matrix, to_matrix
 from shelfrank.operators import similarity
 from shelfrank.operators.catalog import distinct_ids
 from shelfrank.operators.search import (
@@ -15,10 +16,12 @@ from shelfrank.operators.search import (
     DotProduct,
     SearchSettings,
     matching,
+    pairs,
     ranked,
     search,
     strategies,
 )
+from shelfrank.operators.search.shortlists import Shortlists
 from shelfrank.plans.recommendations import LIST_COLUMNS
 from shelfrank.recommenders.by_model import recommend_by_model, recommend_in_two_stages
 from shelfrank.recommenders.by_text import recommend_by_text
@@ -104,7 +107,7 @@ def test_a_flood_of_equal_products_gets_few_exact_scores():
     assert scorer.pairs == 2 * 20
 
 
-def test_bounds_rule_out_most_pairs_and_a_trial_rules_out_more(spark, monkeypatch):
+def test_bounds_rule_out_most_pairs(spark, monkeypatch):
     queries, products, shares_met = clustered_vectors(1500, 3), clustered_vectors(3000, 4), []
     match_in_tiles = strategies.match_in_tiles
 
@@ -114,15 +117,34 @@ def test_bounds_rule_out_most_pairs_and_a_trial_rules_out_more(spark, monkeypatc
         return match_in_tiles(groups, candidates, *rest)
 
     monkeypatch.setattr(strategies, "match_in_tiles", counting)
-    exact, approximate = (
-        found_by(spark, queries, products, 10, settings=replace(settings, broadcast_bytes=0, tile_side=50))
-        for settings in (EXACT, APPROXIMATE)
-    )
-    assert exact == all_pairs(queries, products, 10)
-    best, found = ({(query, asin) for query, _, asin in rows} for rows in (exact, approximate))
-    assert len(found) == len(best) and len(found & best) >= 0.98 * len(best)
-    by_bounds, on_trial, after_trial = shares_met
-    assert 0 < on_trial + after_trial < by_bounds < 0.25
+    found = found_by(spark, queries, products, 10, settings=replace(IN_TILES, tile_side=50))
+    assert found == all_pairs(queries, products, 10)
+    assert 0 < sum(shares_met) < 0.25
+
+
+def test_shortlists_shrink_as_the_catalog_grows_and_the_plan_changes_no_row(spark, monkeypatch):
+    fitted, calibrated = [], Shortlists.calibrated
+    monkeypatch.setattr(Shortlists, "calibrated", lambda *inputs: fitted.append(calibrated(*inputs)) or fitted[-1])
+    shares = []
+    for size in (3000, 150):
+        queries, products = clustered_vectors(size, 3), clustered_vectors(size, 4)
+        approximate = found_by(spark, queries, products, 10, settings=APPROXIMATE)
+        best, found = ({row[::2] for row in rows} for rows in (all_pairs(queries, products, 10), approximate))
+        assert len(found) == len(best) and len(found & best) >= 0.98 * len(best)
+        shares.append(fitted[-1].listed(products).mean())
+    assert 3 * shares[0] < shares[1] < 0.3
+    in_small_tiles = replace(APPROXIMATE, broadcast_bytes=0, tile_side=10)
+    assert found_by(spark, queries, products, 10, settings=in_small_tiles) == approximate
+
+
+def test_thousands_of_equal_products_give_every_pair_once_in_small_batches(spark):
+    rows = vector_rows("asin", np.ones((3000, WIDTH)))
+    found = pairs.pairs_above(spark.createDataFrame(rows), DotProduct(WIDTH), 1.0, tile_side=2000)
+    per_product = found.groupBy("asin_a").agg(F.count("*"), F.sum(F.col("asin_b").cast("int"))).collect()
+    assert sorted(per_product) == [(f"{a:05}", 2999 - a, sum(range(a + 1, 3000))) for a in range(2999)]
+
+    tile = pa.record_batch({**rows.to_pydict(), **dict.fromkeys(["chunk", "left", "right"], [0] * 3000)})
+    assert max(map(len, pairs._compare(DotProduct(WIDTH), 1.0, tile))) <= WORK_CELLS
 
 
 @pytest.mark.parametrize("name", ["ncf", "deepfm"])
