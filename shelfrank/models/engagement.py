@@ -100,7 +100,7 @@ class EngagementLearner:
         if not self.num_examples:
             return self
         spark, num_values = self.splits.sparkSession, len(self.model.values)
-        num_blocks = count_blocks(spark, self.num_examples, self.settings.block_rows)
+        num_blocks = count_blocks(self.num_examples, self.settings.block_rows)
         block = F.pmod(F.hash("row_no"), F.lit(num_blocks)).alias("block")
         updates = (
             only(self.splits, "train")
@@ -130,7 +130,7 @@ def _block_trainer(
         for batch in mini_batches(len(rows), settings.batch_size, rng):
             logits, fed = stack.forward(inputs[batch], DROPOUT, rng)
             gradient, _ = stack.backward(fed, (sigmoid(logits) - labels[batch]) / len(batch), DROPOUT)
-            optimiser.step(gradient)
+            optimiser.step(gradient + settings.weight_decay * optimiser.values)
             loss += log_loss(logits, labels[batch], 1)
         return shared_updates(optimiser.values, loss / len(rows), len(rows), PIECE_WIDTH)
 

@@ -1,47 +1,106 @@
-"""Factors from likes alone, by MLlib's block-distributed alternating least squares."""
+"""Factors from likes alone, by alternating least squares (Hu, Koren and Volinsky, 2008).
+
+MLlib's solver keeps all likes of a key in one block, which a product with a third of them would overflow. Here a key
+with few likes gathers their vectors, and one with many gets the sums of its equations from all tasks. Both solve the
+same equations, so the factors do not depend on where that line is drawn.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.recommendation import ALS
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.models.blocks import count_blocks
-from shelfrank.operators.ids import attach, index_tables
+from shelfrank.functions.arrays import from_matrix, row_chunks, sum_rows_by, to_matrix
+from shelfrank.operators.grouping import aggregate_batches
+from shelfrank.operators.skew import lookup
 from shelfrank.operators.splits import SEED
-from shelfrank.runtime import materialize
+from shelfrank.runtime import materialize, materialize_iterate
 
 DIM = 64
 ITERATIONS = 5
 # How much more a like weighs than a missing pair, and the L2 penalty per like; chosen on validation hits.
 CONFIDENCE, SHRINKAGE = 10.0, 2.5
-BLOCK_LIKES = 2_000_000
+MAX_GATHERED_LIKES = 2000
+OTHER_KEY = {"reviewer_id": "asin", "asin": "reviewer_id"}
 
 
 def fit_implicit_factors(train: DataFrame, dim: int = DIM) -> tuple[DataFrame, DataFrame]:
     """`factors` per `reviewer_id` and per `asin` with a like, whose dot product is higher for liked pairs."""
-    liked = train.where(F.col("is_positive") == 1).dropna(subset=["reviewer_id", "asin"])
-    likes = materialize(liked.groupBy("reviewer_id", "asin").agg(F.min("row_no").alias("row_no")))
-    num_likes = likes.count()
-    if not num_likes:
-        nothing = likes.withColumn("factors", F.array().cast("array<float>"))
-        return nothing.select("reviewer_id", "factors"), nothing.select("asin", "factors")
-
-    users, items = (table.drop("first_row_no") for table in index_tables(likes))
-    solver = ALS(
-        rank=dim,
-        maxIter=ITERATIONS,
-        regParam=SHRINKAGE,
-        implicitPrefs=True,
-        alpha=CONFIDENCE,
-        userCol="user_idx",
-        itemCol="item_idx",
-        ratingCol="liked",
-        checkpointInterval=ITERATIONS,
-        seed=SEED,
-    ).setNumBlocks(count_blocks(train.sparkSession, num_likes, BLOCK_LIKES))
-    fitted = solver.fit(attach(likes, users, items).withColumn("liked", F.lit(1.0)))
-    return (
-        users.join(fitted.userFactors.toDF("user_idx", "factors"), "user_idx").drop("user_idx"),
-        items.join(fitted.itemFactors.toDF("item_idx", "factors"), "item_idx").drop("item_idx"),
-    )
+    likes = materialize(train.where(F.col("is_positive") == 1).select(*OTHER_KEY).dropna().distinct())
+    by_user, by_item = (_by_frequency(likes, key) for key in OTHER_KEY)
+    draws = F.transform(F.sequence(F.lit(1), F.lit(dim)), lambda place: F.hash(F.lit(SEED), "reviewer_id", place))
+    start = F.transform(draws, lambda draw: (draw / 2**31 * (3 / dim) ** 0.5).cast("float"))
+    users = likes.select("reviewer_id").distinct().withColumn("factors", start)
+    for _ in range(ITERATIONS):
+        items = _best_factors("asin", *by_item, users, dim)
+        users = _best_factors("reviewer_id", *by_user, items, dim)
+    return users, items
+
+
+def _by_frequency(likes: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+    """The likes of the keys that have few, and those of the others if there are any."""
+    hot = materialize(likes.groupBy(key).count().where(F.col("count") > MAX_GATHERED_LIKES))
+    if hot.isEmpty():
+        return likes, None
+    marked, is_few = materialize(lookup(likes, hot, [key], spread_by=[OTHER_KEY[key]], how="left")), F.isnull("count")
+    return marked.where(is_few), marked.where(~is_few)
+
+
+def _best_factors(key: str, of_few: DataFrame, of_many: DataFrame | None, others: DataFrame, dim: int) -> DataFrame:
+    """The `factors` of each `key` that fit its likes best, given those of the other side."""
+    everyone = _summed_moments(others.withColumn(key, F.lit("")), key, dim).first()
+    solve = partial(_solve, everyone and np.reshape(everyone.moments, (dim + 1, dim + 1)))
+
+    def from_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in row_chunks(len(batch), dim * dim):
+                groups = (to_matrix(liked.values, dim) for liked in batch["liked"][rows])
+                yield pa.record_batch({key: batch[key][rows], "factors": solve(_moments(groups))})
+
+    def from_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({key: batch[key], "factors": solve(to_matrix(batch["moments"], (dim + 1) ** 2))})
+
+    def with_factors(likes: DataFrame) -> DataFrame:
+        return lookup(likes, others, [OTHER_KEY[key]], spread_by=[key])
+
+    schema = f"{key} string, factors array<float>"
+    gathered = with_factors(of_few).groupBy(key).agg(F.collect_list("factors").alias("liked"))
+    factors = gathered.mapInArrow(from_vectors, schema)
+    if of_many is not None:
+        factors = factors.union(_summed_moments(with_factors(of_many), key, dim).mapInArrow(from_sums, schema))
+    return materialize_iterate(factors)
+
+
+def _moments(groups: Iterable[np.ndarray]) -> np.ndarray:
+    """A flat row per group of vectors with the outer products of a 1 followed by each: count, sum and squares."""
+    extended = (np.column_stack([np.ones(len(vectors)), vectors]) for vectors in groups)
+    return np.array([(rows.T @ rows).ravel() for rows in extended])
+
+
+def _solve(everyone: np.ndarray, moments: np.ndarray) -> pa.Array:
+    own = moments.reshape(-1, *everyone.shape)
+    left = everyone[1:, 1:] + CONFIDENCE * own[:, 1:, 1:] + SHRINKAGE * own[:, :1, :1] * np.eye(len(everyone) - 1)
+    return from_matrix(np.linalg.solve(left, (1 + CONFIDENCE) * own[:, 1:, :1])[:, :, 0].astype(np.float32))
+
+
+def _summed_moments(rows: DataFrame, key: str, dim: int) -> DataFrame:
+    """The `moments` of each key's `factors`, summed ahead of the shuffle."""
+
+    def summarize(batch: pa.RecordBatch) -> pa.RecordBatch:
+        coded, vectors = batch[key].dictionary_encode(), to_matrix(batch["factors"], dim)
+        groups = (vectors[coded.indices.to_numpy() == code] for code in range(len(coded.dictionary)))
+        return pa.record_batch({key: coded.dictionary, "moments": from_matrix(_moments(groups))})
+
+    def merge(batch: pa.RecordBatch) -> pa.RecordBatch:
+        coded = batch[key].dictionary_encode()
+        _, sums = sum_rows_by(coded.indices.to_numpy(), to_matrix(batch["moments"], (dim + 1) ** 2))
+        return pa.record_batch({key: coded.dictionary, "moments": from_matrix(sums)})
+
+    ordered = rows.select(key, "factors").sortWithinPartitions(key)
+    return aggregate_batches(ordered, [key], summarize, merge, f"{key} string, moments array<double>")

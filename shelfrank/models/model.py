@@ -134,21 +134,30 @@ def load_model(spark: SparkSession, models_dir: str, name: str) -> Model:
 
 def model_size(model: Model) -> DataFrame:
     """One row with the numbers of users, products and trainable values, and those values' absolute sum."""
+    return _trainable_values(model).agg(
+        F.lit(model.shape.name).alias("model"),
+        F.count_if(F.col("part") == "users").alias("num_users"),
+        F.count_if(F.col("part") == "items").alias("num_items"),
+        F.sum(F.size("vector")).alias("parameter_count"),
+        F.sum(F.aggregate("vector", F.lit(0.0), lambda total, value: total + F.abs(value))).alias("abs_sum"),
+    )
+
+
+def squared_weights(model: Model) -> float:
+    """The sum of the squares of all trainable values, which weight decay keeps down."""
+    squares = F.aggregate("vector", F.lit(0.0), lambda total, value: total + F.pow(value, 2))
+    return _trainable_values(model).agg(F.sum(squares)).first()[0]
+
+
+def _trainable_values(model: Model) -> DataFrame:
     norm = F.col("batch_norm")
     layer_values = F.flatten(F.array_compact(F.array("weights", "bias", norm["gamma"], norm["beta"])))
-    values = (
+    return (
         model.user_vectors()
         .select(F.lit("users").alias("part"), "vector")
         .union(model.item_vectors().select(F.lit("items"), "vector"))
         .union(model.layers.select(F.lit("layers"), layer_values))
     )
-    return values.agg(
-        F.lit(model.shape.name).alias("model"),
-        F.count_if(F.col("part") == "users").alias("num_users"),
-        F.count_if(F.col("part") == "items").alias("num_items"),
-        F.sum(F.size("vector")).alias("parameter_count"),
-        F.sum(F.aggregate("vector", F.lit(0.0), lambda total, value: total + F.abs(value))).alias("abs_sum"),
-    )
 
 
 def _check_layers(shape: Architecture, layers: dict[str, dict]) -> None:

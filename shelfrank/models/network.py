@@ -57,13 +57,24 @@ class Network(Scorer):
             for name, (weights, bias) in layers.items()
         ]
 
+    def trainable(self) -> np.ndarray:
+        """Which of `values` are weights of the model, rather than constants of its type."""
+        marks = Network(self.shape, np.ones(len(self.values), bool))
+        (marks.offset if self.shape.weighs_product else marks.product_weights)[:] = False
+        return marks.values
+
     def raw(self, queries: np.ndarray, products: np.ndarray) -> np.ndarray:
         return self._forward(queries, products, None)[0]
 
     def differentiate(
-        self, users: np.ndarray, items: np.ndarray, positives: np.ndarray, counts: np.ndarray, rng: np.random.Generator
+        self,
+        users: np.ndarray,
+        items: np.ndarray,
+        positives: np.ndarray,
+        counts: np.ndarray,
+        rng: np.random.Generator | None,
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """A training pass, with dropout, over pairs that stand for `counts` examples each.
+        """A training pass, with dropout if given `rng`, over pairs that stand for `counts` examples each.
 
         Returns the logits, the log loss's slope along them, its gradient along `values`, and each logit's
         slopes along its user's and its product's embedding.
@@ -79,7 +90,7 @@ class Network(Scorer):
         else:
             slopes[:, :, 0] = 1
         if self.deep:
-            stack_gradient, input_slopes = self.stack.backward(fed, errors, self.shape.dropout)
+            stack_gradient, input_slopes = self.stack.backward(fed, errors, self.shape.dropout if rng else 0.0)
             gradient.values[-len(stack_gradient) :] = stack_gradient
             slopes[:, :, self.deep] += np.stack(np.hsplit(input_slopes, 2))
         return logits, errors, gradient.values, slopes

@@ -2,11 +2,16 @@
 
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shelfrank.models import implicit
 from shelfrank.models.blocks import cut_into_blocks
+from shelfrank.models.updates import summed_per_task
+from shelfrank.operators.grouping import map_groups
 from shelfrank.operators.keywords import product_keywords
 from shelfrank.operators.ordering import draw, number_rows, running_totals, top_k
 from shelfrank.operators.skew import lookup, pieces_of_key
@@ -116,6 +121,24 @@ def test_training_blocks_stay_even_under_a_hot_user_and_a_hot_product(spark):
     assert sum(examples) == ROWS and max(pairs) < 1.5 * 3000
 
 
+def test_implicit_factors_are_the_same_when_a_hot_product_is_summed_in_pieces(spark, monkeypatch):
+    train = skewed(spark).selectExpr("string(hash(id) % 900) reviewer_id", "string(key) asin", "1 is_positive")
+    monkeypatch.setattr(implicit, "ITERATIONS", 1)
+
+    def user_factors(most_gathered):
+        monkeypatch.setattr(implicit, "MAX_GATHERED_LIKES", most_gathered)
+        return [row.factors for row in sorted(implicit.fit_implicit_factors(train, dim=4)[0].collect())]
+
+    assert np.allclose(user_factors(100), user_factors(ROWS), atol=1e-6)
+
+
+def test_a_task_sends_one_gradient_per_key(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 500)
+    updates = summed_per_task(skewed(spark), lambda rows: {"item": (rows["key"].to_numpy(), np.ones((len(rows), 1)))})
+    hot = [row.update[0] for row in updates.where("key = 7").collect()]
+    assert len(hot) == 6 and sum(hot) == skewed(spark).where("key = 7").count()
+
+
 def test_only_small_inputs_are_shuffled_to_spread_them(spark):
     assert "Exchange" in plan_of(spread(spark.range(100_000), "id"))
     assert "Exchange" not in plan_of(spread(spark.range(10**10), "id"))
@@ -155,3 +178,14 @@ def test_deduplication_shuffles_no_text_and_skips_unused_measures(spark, sample)
     assert "review_text" not in plan[: plan.index("partial_min")]
     assert "ArrowEvalPython" not in plan
     assert "GreaterThanOrEqual(overall,1.0)" in plan
+
+
+def test_groups_are_whole_although_batches_cut_them(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+
+    def count(group):
+        yield pa.record_batch({"key": group["key"][:1], "rows": [len(group)]})
+
+    rows = spark.range(100).select((F.col("id") % 4).alias("key"))
+    counted = map_groups(rows, ["key"], count, "key bigint, rows bigint")
+    assert sorted(counted.collect()) == [(key, 25) for key in range(4)]
