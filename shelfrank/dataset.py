@@ -2,36 +2,43 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import logging
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.functions.lexicon import Lexicon, load_lexicon
 from shelfrank.models.architecture import architecture
-from shelfrank.models.model import Model, load_model, select_model
+from shelfrank.models.model import Model, select_model
 from shelfrank.models.scoring import score_reviews
+from shelfrank.models.versions import load_newest
 from shelfrank.operators.cleaning import dedupe_reviews, fill_ages, valid_reviews
 from shelfrank.operators.features import review_features
 from shelfrank.operators.splits import only, stratified_split
 from shelfrank.operators.tfidf import WORDS, TextModel, TextSettings, fit_text_model
 from shelfrank.runtime import concurrently, materialize
 from shelfrank.sources.files import read_table
+from shelfrank.sources.saved_splits import read_splits, write_splits
 from shelfrank.sources.schemas import TABLES
 
 RATING_COLUMNS = ("row_no", "reviewer_id", "asin", "overall", "unix_review_time")
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Dataset:
     """Reads `<folder>/<table>.parquet`. An instance computes each intermediate result once at most.
 
-    Models come from the folder's own tables, or from the checkpoints in `models_dir` if that is given.
+    Models come from the folder's own tables, or in their newest version from `models_dir` if that is given. Splits
+    are derived from the raw reviews, or read from `processed_dir` if that is given.
     """
 
     spark: SparkSession
     folder: str
     models_dir: str | None = None
+    processed_dir: str | None = None
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -57,8 +64,15 @@ class Dataset:
     @cached_property
     def splits(self) -> DataFrame:
         """Keys, stars, time, label and stratified split of every clean review."""
+        if self.processed_dir:
+            return read_splits(self.spark, self.processed_dir).select(*RATING_COLUMNS, "is_positive", "split")
         return stratified_split(self.valid_reviews.select(*RATING_COLUMNS))
 
+    def with_saved_splits(self, processed_dir: str) -> Dataset:
+        """Save the splits, and return a data set that starts from them."""
+        write_splits(self.splits, processed_dir)
+        return replace(self, processed_dir=processed_dir)
+
     @property
     def train(self) -> DataFrame:
         return only(self.splits, "train")
@@ -80,10 +94,18 @@ class Dataset:
     def model(self, name: str) -> Model:
         """A model by name. A checkpoint that lacks the service's ids gets them from the folder's tables."""
         if self.models_dir:
-            return load_model(self.spark, self.models_dir, name).with_service_ids(self.users, self.items)
+            return load_newest(self.spark, self.models_dir, name).with_service_ids(self.users, self.items)
         tables = map(self.table, ("user_embeddings", "item_embeddings", "model_layers"))
         return select_model(architecture(name), *tables)
 
+    def model_if_present(self, name: str) -> Model | None:
+        """Like `model`, but None if its checkpoint, tables or layers do not exist."""
+        try:
+            return self.model(name)
+        except (FileNotFoundError, LookupError) as absence:
+            log.warning("%s", absence)
+            return None
+
     def text_model(self, settings: TextSettings = WORDS) -> TextModel:
         """The TF-IDF model of all review texts."""
         return fit_text_model(self.reviews, self.table("stop_words"), settings)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial, reduce
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.models.model import Model
 from shelfrank.models.scoring import score_reviews
+from shelfrank.models.versions import ModelVersions, Version
 from shelfrank.operators.evaluation import (
     METRIC_TITLES,
     classification_report,
@@ -17,13 +19,16 @@ from shelfrank.operators.evaluation import (
     model_metrics,
     pr_points,
     roc_points,
+    score_counts,
     score_quantiles,
+    validation_metrics,
 )
 from shelfrank.operators.exploration import score_histogram
 from shelfrank.operators.splits import only
-from shelfrank.runtime import concurrently, materialize
+from shelfrank.runtime import concurrently, local_table, materialize
 from shelfrank.sources.files import write_report, write_table
 
+HELD_OUT = ("val", "test")
 DIAGNOSTICS = {
     "confusion_matrix": confusion_matrix,
     "roc_points": roc_points,
@@ -75,6 +80,27 @@ def diagnose_model(splits: DataFrame, model: Model, output_dir: str) -> dict[str
     return dict(zip(DIAGNOSTICS, concurrently(splits.sparkSession, *[partial(save, name) for name in DIAGNOSTICS])))
 
 
+def evaluate_versions(splits: DataFrame, versions: ModelVersions, output_dir: str) -> DataFrame:
+    """Save as `evaluation/versions` how each version of the fine-tuned factor model does on the held-out splits.
+
+    A version's row has the UTC day of its step, if it is a daily one, and the examples applied up to it.
+    """
+    spark, history, groups = splits.sparkSession, versions.history(), ["version", "split"]
+    held_out = only(splits, *HELD_OUT).dropna(subset=["reviewer_id", "asin"])
+
+    def count_scores(version: Version) -> DataFrame:
+        scored = score_reviews(held_out, versions.model(version)).withColumn("version", F.lit(version.number))
+        return materialize(score_counts(scored, groups))
+
+    counts = reduce(DataFrame.union, concurrently(spark, *[partial(count_scores, version) for version in history]))
+    applied = accumulate(version.examples for version in history)
+    rows = [(version.number, name, version.day, total) for version, total in zip(history, applied) for name in HELD_OUT]
+    listed = local_table(spark, rows, "version int, split string, last_day date, examples_applied bigint")
+    table = listed.join(validation_metrics(counts, groups), groups, "left")
+    filled = table.fillna(0, ["num_rows", "precision", "recall", "f1"]).orderBy(*groups)
+    return write_report(filled, f"{output_dir}/evaluation/versions")
+
+
 def _test_scores(splits: DataFrame, models: Sequence[Model], keep_unknown: bool) -> DataFrame:
     test = only(splits, "test").dropna(subset=["reviewer_id", "asin"])
     scores = [score_reviews(test, model, keep_unknown).select("model", "row_no", "label", "score") for model in models]

@@ -1,43 +1,74 @@
-"""Fine-tuning the factor model on logged ratings, in one step or day by day."""
+"""Fine-tuning stored models on logged ratings, in one step or day by day."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.models import online
 from shelfrank.models.model import Model, save_model
-from shelfrank.operators.interactions import ratings
-from shelfrank.runtime import fresh_folder, materialize
-from shelfrank.sources.files import write_table
+from shelfrank.models.online_networks import step_all_layers
+from shelfrank.models.versions import ModelVersions, Version
+from shelfrank.operators.interactions import period_number, ratings
+from shelfrank.runtime import fresh_folder, local_table, materialize
+from shelfrank.sources.files import write_report, write_table
 
-MICROSECONDS_PER_DAY = 86_400_000_000
+SECONDS_PER_DAY = 86_400
 
 
-def fine_tune_once(interactions: DataFrame, model: Model, output_dir: str) -> DataFrame:
-    """Take one step on all logged ratings, save the result as a checkpoint in `models`, return the weights."""
-    pairs = online.count_examples(_distinct_ratings(interactions))
-    weights = materialize(online.gradient_step(online.initial_weights(model), pairs, model.shape.width))
-    save_model(online.tuned_model(model, weights), f"{output_dir}/models")
+def fine_tune_once(
+    interactions: DataFrame, model: Model, output_dir: str, rate: float = online.LEARNING_RATE
+) -> DataFrame:
+    """Step the factor model once on all logged ratings, save it as a checkpoint in `models`, return the weights."""
+    pairs = materialize(online.count_examples(_distinct_ratings(interactions)))
+    weights = materialize(online.gradient_step(online.initial_weights(model), pairs, model.shape.width, rate))
+    save_model(online.as_model(weights), f"{output_dir}/models")
     return weights
 
 
-def fine_tune_daily(interactions: DataFrame, model: Model, output_dir: str) -> DataFrame:
-    """Take one step per UTC day with ratings, in date order, and return the weights.
+def fine_tune_all_layers(
+    interactions: DataFrame, model: Model, output_dir: str, rate: float = online.LEARNING_RATE
+) -> DataFrame:
+    """Step a model of any type once on all logged ratings, and return the new values of every touched field.
+
+    The next version is saved as a checkpoint in `models`, and the step's mean loss in `fine_tuning/<name>`.
+    """
+    name, pairs = model.shape.name, materialize(online.count_examples(_distinct_ratings(interactions)))
+    step = step_all_layers(model, pairs, rate)
+    save_model(step.model, f"{output_dir}/models")
+    figures = [(name, step.num_examples, step.loss)]
+    summary = local_table(pairs.sparkSession, figures, "model string, num_examples bigint, loss double")
+    write_report(summary, f"{output_dir}/fine_tuning/{name}")
+    return step.changes.select(F.lit(name).alias("model"), "*")
+
+
+def fine_tune_daily(
+    interactions: DataFrame, model: Model, output_dir: str, rate: float = online.LEARNING_RATE
+) -> DataFrame:
+    """Step the factor model once per UTC day with ratings, saving a version per day in `models`; return the weights.
 
-    The weights that a day changes are saved as the version with that day's number since 1970. A rerun goes on after
-    the last saved day, so no day is applied twice.
+    A version notes the number and a checksum of its day's examples. A rerun keeps the versions before the first day
+    that is new or has changed, as by a late rating, and goes on from there. It thus ends where a single run would.
     """
-    versions = online.weight_versions(model, output_dir)
-    micros = F.unix_micros("received_at")
-    day = ((micros - F.pmod(micros, F.lit(MICROSECONDS_PER_DAY))) / MICROSECONDS_PER_DAY).cast("int")
-    pending = _distinct_ratings(interactions.where(day > versions.latest_version()))
-    counted = online.count_examples(pending, day.alias("day")).hint("rebalance", "day")
-    pairs = write_table(counted, fresh_folder(interactions.sparkSession, "daily-examples"), partition_by="day")
-
-    for (number,) in sorted(pairs.select("day").distinct().collect()):
-        online.save_step(versions, number, pairs.where(F.col("day") == number), model.shape.width)
-    return versions.read()
+    versions = ModelVersions.starting_from(model, f"{output_dir}/models")
+    counted = online.count_examples(_distinct_ratings(interactions), period_number(SECONDS_PER_DAY).alias("day"))
+    known = online.with_vectors(materialize(counted), online.embedding_rows(model)).select(counted.columns)
+    scratch = fresh_folder(interactions.sparkSession, "daily-examples")
+    pairs = write_table(known.hint("rebalance", "day"), scratch, partition_by="day")
+    days = sorted(pairs.groupBy("day").agg(F.sum("examples"), F.bit_xor(F.xxhash64(*pairs.columns))).collect())
+
+    history = versions.history()
+    applied = {(version.day, version.examples, version.checksum) for version in history}
+    if changed := [row.day for row in days if tuple(row) not in applied]:
+        kept = [version for version in history if version.day is None or version.day < changed[0]]
+        stored_as = versions.continue_from(kept[-1])
+        step = partial(online.gradient_step, width=model.shape.width, rate=rate)
+        for index, row in enumerate(row for row in days if row.day >= changed[0]):
+            version = Version(len(kept) + index, stored_as + index, *row)
+            versions.add(version, pairs.where(F.col("day") == row.day), step)
+    return versions.weights()
 
 
 def _distinct_ratings(interactions: DataFrame) -> DataFrame:

@@ -7,94 +7,116 @@ touches by about the learning rate against the sign of its mean gradient.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.arrays import from_matrix, sigmoid, sum_rows_by, to_matrix
+from shelfrank.functions.arrays import from_matrix, sigmoid, to_matrix
 from shelfrank.functions.numbers import is_liked
-from shelfrank.models.model import Model, embedding_columns, select_model
-from shelfrank.models.updates import apply_updates, update_rows, weighted_means
+from shelfrank.models.architecture import architecture
+from shelfrank.models.model import ITEM_KEYS, USER_KEYS, Model, embedding_columns
+from shelfrank.models.network import Network
+from shelfrank.models.updates import apply_updates, summed_per_task, weighted_means
 from shelfrank.operators.search import DotProduct
 from shelfrank.operators.skew import lookup
-from shelfrank.runtime import local_table, materialize
-from shelfrank.sources.versioned import VersionedTable
+from shelfrank.runtime import local_table
+from shelfrank.sources import schemas
 
 LEARNING_RATE = 0.0001
 EPSILON = 1e-8
 REPORTED_DECIMALS = 10
-WEIGHTS = "kind string, key bigint, num_examples bigint, vector array<double>"
+# `key` is the service's id, and `name` the reviewer id or asin that goes with it.
+WEIGHTS = "kind string, key bigint, name string, num_examples bigint, vector array<double>"
 
 
-def weight_versions(model: Model, output_dir: str) -> VersionedTable:
-    """The saved versions of the weights. The first use of `output_dir` starts them from `model`."""
-    versions = VersionedTable(model.users.sparkSession, f"{output_dir}/weights", WEIGHTS, ["kind", "key"])
-    versions.start_with(lambda: initial_weights(model))
-    return versions
-
-
-def save_step(versions: VersionedTable, version: int, pairs: DataFrame, width: int) -> None:
-    """Step on from the weights before `version`, and save those that `pairs`, which is read often, touch."""
-    ids = pairs.select(F.col("user_id").alias("user"), F.col("item_id").alias("item"), F.lit(0).alias("global"))
-    touched = materialize(versions.read(before=version, matching=ids.unpivot([], None, "kind", "key")))
-    versions.upsert(version, gradient_step(touched, pairs, width))
+def embedding_rows(model: Model) -> DataFrame:
+    """The users and items of a model as `WEIGHTS` that no example has touched."""
+    untouched = (F.lit(0).cast("bigint"), F.col("vector").cast("array<double>"))
+    users = model.user_vectors().select(F.lit("user"), *USER_KEYS, *untouched)
+    items = model.item_vectors().select(F.lit("item"), *ITEM_KEYS, *untouched)
+    return users.union(items).toDF("kind", "key", "name", "num_examples", "vector")
 
 
 def initial_weights(model: Model) -> DataFrame:
     """The weights of a factor model before any example."""
     if model.shape.deep_column:
-        raise ValueError(f"Only the factor model can be fine-tuned online, not {model.shape.name!r}")
-    overall = [model.network.offset.item(), *[0.0] * model.shape.dim]
-    vector = F.col("vector").cast("array<double>")
-    return (
-        local_table(model.users.sparkSession, [("global", 0, 0, overall)], WEIGHTS)
-        .union(model.user_vectors().select(F.lit("user"), "user_id", F.lit(0), vector))
-        .union(model.item_vectors().select(F.lit("item"), "item_id", F.lit(0), vector))
-    )
+        raise ValueError(f"Only the factor model can be fine-tuned step after step, not {model.shape.name!r}")
+    overall = ("global", 0, None, 0, [model.network.offset.item(), *[0.0] * model.shape.dim])
+    return local_table(model.users.sparkSession, [overall], WEIGHTS).union(embedding_rows(model))
 
 
-def count_examples(ratings: DataFrame, *groups: Column) -> DataFrame:
+def count_examples(ratings: DataFrame, *groups: Column | str) -> DataFrame:
     """Distinct rating messages as `examples` and `likes` per user and item."""
     return ratings.groupBy(*groups, "user_id", "item_id").agg(
         F.count("*").alias("examples"), F.sum(is_liked("rating")).alias("likes")
     )
 
 
+def touched_keys(pairs: DataFrame, *also: str) -> DataFrame:
+    """The `kind` and `key` of the three weights that each pair touches, after the columns named in `also`."""
+    keys = [F.col("user_id").alias("user"), F.col("item_id").alias("item"), F.lit(0).alias("global")]
+    return pairs.unpivot(list(also), keys, "kind", "key")
+
+
+def with_vectors(pairs: DataFrame, weights: DataFrame, *also_on: str) -> DataFrame:
+    """Add `user_vector` and `item_vector` to `pairs`, which is read often. Pairs with an unknown id are left out."""
+    joined = pairs
+    for kind, other in (("user", "item"), ("item", "user")):
+        own = weights.where(F.col("kind") == kind).select("key", "vector", *also_on)
+        own = own.toDF(f"{kind}_id", f"{kind}_vector", *also_on)
+        joined = lookup(joined, own, [f"{kind}_id", *also_on], spread_by=[f"{other}_id"], keys_like=pairs)
+    return joined
+
+
+def descent(mean_gradient: np.ndarray, rate: float) -> np.ndarray:
+    """What one step adds to weights with this mean gradient."""
+    return -rate * mean_gradient / (np.abs(mean_gradient) + EPSILON)
+
+
+def pair_gradients(pairs: pa.RecordBatch, width: int, global_bias: float | np.ndarray) -> dict[str, tuple]:
+    """Per kind of weight: each pair's key, and a row with the gradients of bias and vector and the pair's examples."""
+    users, items = to_matrix(pairs["user_vector"], width), to_matrix(pairs["item_vector"], width)
+    examples = pairs["examples"].to_numpy()
+    errors = examples * sigmoid(DotProduct(width).raw(users, items) + global_bias) - pairs["likes"].to_numpy()
+
+    def along(partners: np.ndarray) -> np.ndarray:
+        return np.column_stack([errors, errors[:, None] * partners[:, 1:], examples])
+
+    return {
+        "user": (pairs["user_id"].to_numpy(), along(items)),
+        "item": (pairs["item_id"].to_numpy(), along(users)),
+        "global": (np.zeros_like(examples), along(np.zeros_like(users))),
+    }
+
+
 def gradient_step(weights: DataFrame, pairs: DataFrame, width: int, rate: float = LEARNING_RATE) -> DataFrame:
     """All `weights` after one step on the counted examples. Pairs with an unknown id are ignored."""
     global_bias = sum(row.vector[0] for row in weights.where(F.col("kind") == "global").collect())
-    scorer = DotProduct(width, offset=global_bias)
-
-    def side(kind: str) -> DataFrame:
-        return weights.where(F.col("kind") == kind).select("key", "vector").toDF(f"{kind}_id", f"{kind}_vector")
-
-    def gradients(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _summed_gradients(batch, scorer).to_batches()
 
     def descend(rows: pa.RecordBatch, sums: np.ndarray) -> dict[str, pa.Array]:
-        mean = weighted_means(sums)
         return {
             "num_examples": pa.array(rows["num_examples"].to_numpy() + sums[:, -1].astype(np.int64)),
-            "vector": from_matrix(to_matrix(rows["vector"], width) - rate * mean / (np.abs(mean) + EPSILON)),
+            "vector": from_matrix(to_matrix(rows["vector"], width) + descent(weighted_means(sums), rate)),
         }
 
-    with_user = lookup(pairs, side("user"), ["user_id"], spread_by=["item_id"])
-    with_both = lookup(with_user, side("item"), ["item_id"], spread_by=["user_id"], keys_like=pairs)
-    updates = with_both.mapInArrow(gradients, "kind string, key bigint, update array<double>")
+    updates = summed_per_task(with_vectors(pairs, weights), lambda batch: pair_gradients(batch, width, global_bias))
     return apply_updates(weights, updates, width + 1, descend)
 
 
+def reported(values: Column | str) -> Column:
+    """An array of weights at the precision of the reports."""
+    return F.transform(values, lambda value: F.round(value, REPORTED_DECIMALS))
+
+
 def changed_weights(weights: DataFrame) -> DataFrame:
     """The `bias` and `vec` of everything that an example has touched."""
-    rounded = F.transform("vector", lambda value: F.round(value, REPORTED_DECIMALS))
     length = F.when(F.col("kind") == "global", 0).otherwise(F.size("vector") - 1)
     return (
         weights.where(F.col("num_examples") > 0)
-        .withColumn("vector", rounded)
+        .withColumn("vector", reported("vector"))
         .select(
             "kind",
             F.col("key").alias("id"),
@@ -105,33 +127,19 @@ def changed_weights(weights: DataFrame) -> DataFrame:
     )
 
 
-def tuned_model(base: Model, weights: DataFrame) -> Model:
-    """`base` with the fine-tuned weights, ready to be saved or served."""
-
-    def side(kind: str, keys: DataFrame) -> DataFrame:
-        own = weights.where(F.col("kind") == kind)
-        columns = own.select(F.col("key").alias(f"{kind}_id"), *embedding_columns(base.shape, "vector"))
-        return keys.drop(*base.shape.columns).join(columns, f"{kind}_id")
-
-    offset = weights.where(F.col("kind") == "global").first().vector[0]
-    layers = base.layers.withColumn("bias", F.array(F.lit(offset)))
-    return select_model(base.shape, side("user", base.users), side("item", base.items), layers)
+def as_model(weights: DataFrame) -> Model:
+    """The factor model that has these `WEIGHTS`, ready to be saved, evaluated or served."""
+    global_bias, *unused = weights.where(F.col("kind") == "global").first().vector
+    shape = replace(architecture("mf"), dim=len(unused))
+    network = Network(shape, np.array([global_bias, *[1.0] * shape.dim]))
+    layers = local_table(weights.sparkSession, network.to_layers(), schemas.UNROUNDED_LAYERS)
+    return Model(*embedding_tables(weights, network), layers, network)
 
 
-def _summed_gradients(pairs: pa.RecordBatch, scorer: DotProduct) -> pa.Table:
-    """For each weight that the pairs touch: the gradients of its bias and its vector, then its number of examples."""
-    users, items = to_matrix(pairs["user_vector"], scorer.width), to_matrix(pairs["item_vector"], scorer.width)
-    examples = pairs["examples"].to_numpy()
-    errors = examples * sigmoid(scorer.raw(users, items)) - pairs["likes"].to_numpy()
-
-    def summed(kind: str, keys: np.ndarray, partners: np.ndarray) -> pa.Table:
-        distinct, sums = sum_rows_by(keys, np.column_stack([errors, errors[:, None] * partners[:, 1:], examples]))
-        return update_rows(kind, pa.array(distinct), sums)
-
-    return pa.concat_tables(
-        [
-            summed("user", pairs["user_id"].to_numpy(), items),
-            summed("item", pairs["item_id"].to_numpy(), users),
-            summed("global", np.zeros_like(examples), np.zeros_like(users)),
-        ]
-    )
+def embedding_tables(weights: DataFrame, network: Network) -> list[DataFrame]:
+    """The user table and the item table of a model, from its `WEIGHTS`."""
+    columns = embedding_columns(network.shape, "vector")
+    return [
+        weights.where(F.col("kind") == kind).select(F.col("key").alias(key), F.col("name").alias(name), *columns)
+        for kind, (key, name) in (("user", USER_KEYS), ("item", ITEM_KEYS))
+    ]

@@ -23,3 +23,9 @@ def accepted(messages: DataFrame) -> DataFrame:
 def ratings(messages: DataFrame) -> DataFrame:
     """The accepted messages that rate a product with one to five stars."""
     return accepted(messages).where((F.col("interaction_type") == "rate") & is_valid_rating("rating"))
+
+
+def period_number(seconds: float) -> Column:
+    """In which period of the given length, counted from the start of 1970 in UTC, a message was received."""
+    micros, length = F.unix_micros("received_at"), F.lit(round(seconds * 1_000_000))
+    return F.call_function("div", micros - F.pmod(micros, length), length)

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.dataset import Dataset
 from shelfrank.jobs import recommend as jobs
+from shelfrank.models.architecture import DEFAULT_MODEL
+from shelfrank.models.model import save_model
 from shelfrank.operators import requests
 from shelfrank.operators.catalog import distinct_ids
 from shelfrank.operators.search import APPROXIMATE, EXACT, SearchSettings
@@ -33,6 +37,15 @@ def serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.serve_requests(Dataset(spark, data_dir), fresh_folder(spark, "serve"))
 
 
+def serve_from_stored_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole serving cycle from a saved split and model: each request answered by the list in force at its time."""
+    data, output_dir = Dataset(spark, data_dir), fresh_folder(spark, "serve-stored")
+    if model := data.model_if_present(DEFAULT_MODEL):
+        save_model(model, f"{output_dir}/models")
+    saved = replace(data.with_saved_splits(f"{output_dir}/processed"), models_dir=f"{output_dir}/models")
+    return jobs.serve_from_stored_lists(saved, output_dir)
+
+
 def candidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many products each user has seen and may be recommended."""
     data = Dataset(spark, data_dir)

@@ -16,7 +16,7 @@ SHORTLIST = 500
 
 
 def rankable(items: DataFrame, train: DataFrame) -> DataFrame:
-    """The rows of `items` whose product is in the catalog."""
+    """The rows of `items` whose product is in the catalog. The catalog itself may be given as `train`."""
     return items.join(distinct_ids(train, "asin"), "asin", "left_semi")
 
 
@@ -41,24 +41,19 @@ def candidate_counts(users: DataFrame, items: DataFrame, train: DataFrame) -> Da
 
 
 def recommend_by_model(
-    model: Model,
-    train: DataFrame,
-    k: int = LIST_LENGTH,
-    exclude_seen: bool = True,
-    also_seen: DataFrame | None = None,
-    settings: SearchSettings = EXACT,
+    model: Model, train: DataFrame, k: int = LIST_LENGTH, exclude_seen: bool = True, settings: SearchSettings = EXACT
 ) -> DataFrame:
-    """The best catalog products for each of the model's users.
+    """The best catalog products for each of the model's users, who have seen the products of their train reviews."""
+    seen = seen_pairs(train) if exclude_seen else None
+    return best_unseen(model, rankable(model.item_vectors(), train), seen, k, settings)
 
-    A user has seen the products of their train reviews and of their pairs in `also_seen`. Whoever has seen
-    all gets repeats.
-    """
-    users, products = model.user_vectors(), rankable(model.item_vectors(), train)
-    seen = None
-    if exclude_seen:
-        seen = seen_pairs(train) if also_seen is None else seen_pairs(train).unionByName(also_seen)
-    lists = search(users, products, model.scorer, k, seen=seen, repeat_if_all_seen=True, settings=settings)
-    return ranked(lists)
+
+def best_unseen(
+    model: Model, products: DataFrame, seen: DataFrame | None, k: int, settings: SearchSettings = EXACT
+) -> DataFrame:
+    """Each user's best of `products`, but for their pairs in `seen`. Whoever has seen all gets repeats."""
+    users = model.user_vectors()
+    return ranked(search(users, products, model.scorer, k, seen=seen, repeat_if_all_seen=True, settings=settings))
 
 
 def recommend_in_two_stages(
@@ -77,11 +72,15 @@ def recommend_in_two_stages(
         costly.user_vectors().select("reviewer_id", "vector").hint("shuffle_hash"), "reviewer_id"
     )
     best = ranked(rerank(queries, costly.item_vectors().select("asin", "vector"), costly.scorer, k, settings))
+    return with_score_of(cheap, best, "shortlist_score")
+
 
-    details = cheap.item_vectors().select("asin", F.col("vector").alias("item_vector"))
-    pairs = lookup(materialize(best), details, ["asin"], spread_by=["reviewer_id"]).join(users, "reviewer_id")
-    first_score = pair_score(cheap.scorer, "vector", "item_vector")
-    return pairs.withColumn("shortlist_score", first_score).drop("vector", "item_vector")
+def with_score_of(model: Model, lists: DataFrame, name: str) -> DataFrame:
+    """Add the score that `model` gives each listed `reviewer_id` and `asin`, and the user's id if `lists` lacks it."""
+    items = model.item_vectors().select("asin", F.col("vector").alias("item_vector"))
+    users = model.user_vectors().drop(*lists.drop("reviewer_id").columns)
+    pairs = lookup(materialize(lists), items, ["asin"], spread_by=["reviewer_id"]).join(users, "reviewer_id")
+    return pairs.withColumn(name, pair_score(model.scorer, "vector", "item_vector")).drop("vector", "item_vector")
 
 
 def recommend_by_factors(

@@ -2,29 +2,36 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import is_liked
 from shelfrank.models import online
 from shelfrank.models.model import Model
-from shelfrank.operators.interactions import accepted, ratings
+from shelfrank.models.ordered_steps import ordered_steps
+from shelfrank.models.versions import ModelVersions, Version
+from shelfrank.operators.catalog import seen_pairs
+from shelfrank.operators.interactions import accepted, period_number, ratings
 from shelfrank.operators.ordering import top_k
 from shelfrank.operators.requests import LIST_LENGTH
 from shelfrank.operators.skew import lookup
-from shelfrank.recommenders.by_model import recommend_by_model
+from shelfrank.recommenders.by_model import best_unseen, rankable
 from shelfrank.runtime import concurrently, materialize
+from shelfrank.sources.files import saved_once
 from shelfrank.sources.versioned import VersionedTable
 from shelfrank.streaming.messages import once_each, run_batches
 
 LISTS = "user_id bigint, rank int, asin string, score double, last_interaction_at timestamp"
-RATED = "reviewer_id string, asin string"
+SEEN = "reviewer_id string, asin string"
 CATALOG = (
     "asin string, avg_rating double, num_reviews bigint, positive_ratio double, live_ratings bigint, "
     "stars double, likes bigint"
 )
 SUMS = ("num_reviews", "live_ratings", "stars", "likes")
 LIVE_RATINGS = "user_id bigint, item_id bigint, received_at timestamp, message_id bigint, rating double"
+STEP_SECONDS = 1
 
 
 def refresh_recommendations(
@@ -37,15 +44,18 @@ def refresh_recommendations(
 ) -> DataFrame:
     """Store every user's list, then replace the lists of users who interact. Rated products drop out.
 
-    The job only takes unions and maxima, so repeated messages need no state to be harmless.
+    The job only takes unions and maxima, so repeated messages need no state to be harmless. The rankable
+    products and what each user has seen are stored as well, so a batch never goes back to the train split.
     """
     spark = messages.sparkSession
     lists = VersionedTable(spark, f"{output_dir}/table", LISTS, ["user_id"])
-    rated = VersionedTable(spark, f"{output_dir}/rated", RATED, ["reviewer_id", "asin"])
+    seen = VersionedTable(spark, f"{output_dir}/seen", SEEN, ["reviewer_id", "asin"])
     users, items = model.users.select("user_id", "reviewer_id"), model.items.select("item_id", "asin")
     list_columns = ["user_id", "rank", "asin", "score"]
     never = F.lit(None).cast("timestamp").alias("last_interaction_at")
-    lists.start_with(lambda: recommend_by_model(model, train, k).select(*list_columns, never))
+    products = saved_once(spark, f"{output_dir}/products", lambda: rankable(model.item_vectors(), train))
+    seen.start_with(lambda: seen_pairs(train).distinct())
+    lists.start_with(lambda: best_unseen(model, products, seen.read(), k).select(*list_columns, never))
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         def note_users() -> DataFrame:
@@ -58,11 +68,12 @@ def refresh_recommendations(
             pairs = batch.where(F.col("interaction_type") == "rate").select("user_id", "item_id").distinct()
             with_user = lookup(pairs, users, ["user_id"], spread_by=["item_id"])
             known = lookup(with_user, items, ["item_id"], spread_by=["user_id"], keys_like=pairs)
-            rated.upsert(batch_id, known.select("reviewer_id", "asin"))
+            seen.upsert(batch_id, known.select("reviewer_id", "asin"))
 
         touched, _ = concurrently(spark, note_users, note_ratings)
         their_model = model.for_users(touched.select("user_id"))
-        fresh = recommend_by_model(their_model, train, k, also_seen=rated.read_unmerged(before=batch_id + 1))
+        theirs = seen.read_unmerged(before=batch_id + 1, matching=touched.select("reviewer_id"))
+        fresh = best_unseen(their_model, products, theirs, k)
         lists.upsert(batch_id, fresh.select(list_columns).join(touched.drop("reviewer_id"), "user_id"))
 
     run_batches(accepted(messages), refresh, output_dir, every)
@@ -97,18 +108,29 @@ def merge_live_ratings(
     return products.read().drop("stars", "likes")
 
 
-def fine_tune_continuously(messages: DataFrame, model: Model, output_dir: str, every: str | None = None) -> DataFrame:
-    """Take one gradient step per batch of new ratings and return the weights.
+def fine_tune_continuously(
+    messages: DataFrame,
+    model: Model,
+    output_dir: str,
+    every: str | None = None,
+    step_seconds: float = STEP_SECONDS,
+    rate: float = online.LEARNING_RATE,
+) -> DataFrame:
+    """Step through each batch of new ratings in order of time, one gradient step per `step_seconds` that has any.
 
-    Each batch saves a version with the rows it changed, and a replayed batch starts from the version before.
+    So batches that arrive in order give the same weights wherever they are cut between two steps. A late rating is
+    applied with the batch that brings it. Each batch saves a version in `models`, from which other jobs can load the
+    model, and a replayed batch starts from the version before. Returns the weights.
     """
-    versions = online.weight_versions(model, output_dir)
+    versions = ModelVersions.starting_from(model, f"{output_dir}/models")
+    update = partial(ordered_steps, width=model.shape.width, rate=rate)
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        online.save_step(versions, batch_id, materialize(online.count_examples(batch)), model.shape.width)
+    def learn(batch: DataFrame, batch_id: int) -> None:
+        pairs = materialize(online.count_examples(batch, period_number(step_seconds).alias("step")))
+        versions.add(Version(number=batch_id + 1, stored_as=batch_id), pairs, update)
 
-    run_batches(once_each(ratings(messages), "user_id", "item_id", "rating"), step, output_dir, every)
-    return versions.read()
+    run_batches(once_each(ratings(messages), "user_id", "item_id", "rating"), learn, output_dir, every)
+    return versions.weights()
 
 
 def _sums_of_catalog(catalog: DataFrame) -> DataFrame:

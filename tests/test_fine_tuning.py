@@ -1,20 +1,27 @@
 """Online updates against a plain example-by-example version."""
 
 from collections import defaultdict
+from functools import partial
 from itertools import groupby
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from shelfrank.cli import main
 from shelfrank.jobs.fine_tune import fine_tune_daily, fine_tune_once
 from shelfrank.models import online
 from shelfrank.models.model import load_model
+from shelfrank.models.ordered_steps import ordered_steps
+from shelfrank.models.versions import ModelVersions
+from shelfrank.operators.interactions import period_number, ratings
 from shelfrank.plans import learning, live
+from shelfrank.runtime import concurrently, materialize
 from shelfrank.streaming.messages import read_messages
 from shelfrank.streaming.serving import fine_tune_continuously
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, auc
 from tests.streams import deliver, forget_last_commit
 
 
@@ -52,17 +59,79 @@ def by_day(tables) -> list[list[dict]]:
     return [list(day) for _, day in groupby(messages, lambda message: message["received_at"].date())]
 
 
-def test_each_day_starts_from_the_day_before(spark, sample):
-    assert_same_rows(learning.online_update_daily(spark, sample.folder), tuned_by_hand(sample, by_day(sample)))
+def by_second(messages: pa.Table) -> list[list[dict]]:
+    ordered = messages.sort_by("received_at").to_pylist()
+    return [list(step) for _, step in groupby(ordered, lambda message: message["received_at"].replace(microsecond=0))]
 
 
-def test_a_resumed_daily_run_applies_no_day_twice(awkward, awkward_data, tmp_path):
+def scores_by_hand(tables, changed: pa.Table, pairs: pd.DataFrame) -> np.ndarray:
+    """The scores of pairs of ids by the stored factor model with the `changed` weights."""
+    weights = {("global", 0): tables.query("FROM model_layers WHERE layer_name = 'mf.global'")["bias"][0].as_py()}
+    for kind in ("user", "item"):
+        for row in tables.query(f"FROM {kind}_embeddings").to_pylist():
+            weights[kind, row[f"{kind}_id"]] = [row["mf_bias"], *row["mf_vec"]]
+    weights |= {(row["kind"], row["id"]): [row["bias"], *row["vec"]] for row in changed.to_pylist()}
+    users, items = (np.array([weights[kind, key] for key in pairs[f"{kind}_id"]]) for kind in ("user", "item"))
+    logits = np.vecdot(users[:, 1:], items[:, 1:]) + users[:, 0] + items[:, 0] + weights["global", 0]
+    return np.round(1 / (1 + np.exp(-logits)), 9)
+
+
+@pytest.fixture(scope="module")
+def ready_made(spark, sample):
+    queries = [learning.online_update_daily, learning.update_and_recommend, learning.evaluate_model_versions]
+    queries.append(live.online_update_stream)
+    results = concurrently(spark, *[partial(query, spark, sample.folder) for query in queries])
+    return {query.__name__: result for query, result in zip(queries, results)}
+
+
+def test_each_day_starts_from_the_day_before(sample, ready_made):
+    assert_same_rows(ready_made["online_update_daily"], tuned_by_hand(sample, by_day(sample)))
+
+
+def test_the_stream_takes_hundreds_of_ordered_steps_on_one_file(sample, ready_made):
+    steps = by_second(sample.query("FROM interactions WHERE interaction_type = 'rate'"))
+    assert len(steps) > 300
+    assert_same_rows(ready_made["online_update_stream"], tuned_by_hand(sample, steps))
+
+
+def test_the_newest_version_recommends(sample, ready_made):
+    pairs = sample["rankable_pairs"].to_pandas().merge(sample["mf_scores"].to_pandas())
+    new_scores = scores_by_hand(sample, tuned_by_hand(sample, by_day(sample)), pairs)
+    pairs = pairs.assign(previous_score=pairs.score, score=new_scores).sort_values(["score", "asin"], ascending=[0, 1])
+    pairs["rank"] = (pairs.groupby("user_id").cumcount() + 1).astype("int32")
+    lists = ready_made["update_and_recommend"]
+    assert_same_rows(lists, pa.Table.from_pandas(pairs.query("rank <= 10")[lists.columns], preserve_index=False))
+
+
+def test_every_version_is_measured_with_its_own_weights(sample, ready_made):
+    days, reviews = by_day(sample), sample["known_reviews"].to_pandas()
+    table = ready_made["evaluate_model_versions"]
+    assert table.count() == 2 * (len(days) + 1)
+    stored = sample["validation_metrics"]
+    first = table.where("version = 0 AND split = 'val' AND last_day IS NULL")
+    assert_same_rows(first.select(stored.column_names), stored)
+    for row in table.where("version > 0").collect():
+        changed, rows = tuned_by_hand(sample, days[: row.version]), reviews[reviews.split == row.split]
+        scores = scores_by_hand(sample, changed, rows)
+        assert row.last_day == days[row.version - 1][0]["received_at"].date() and row.num_rows == len(rows)
+        assert row.examples_applied == max(changed["num_examples"].to_pylist())
+        loss = -np.log(np.where(rows.label == 1, scores, 1 - scores)).mean()
+        assert (row.loss, row.auc) == pytest.approx((loss, auc(rows.label, scores)), abs=1e-9)
+
+
+def test_a_run_resumed_in_mid_day_and_after_late_ratings_equals_a_single_run(spark, awkward, awkward_data, tmp_path):
     interactions, model, days = awkward_data.table("interactions"), awkward_data.model("mf"), by_day(awkward)
-    fine_tune_daily(interactions.where(F.col("received_at") < days[2][0]["received_at"]), model, str(tmp_path))
-    for _ in range(2):
-        weights = fine_tune_daily(interactions, model, str(tmp_path))
-        assert_same_rows(online.changed_weights(weights), tuned_by_hand(awkward, days))
-    assert len(list(tmp_path.glob("weights/content=changes/version=*"))) == len(days)
+    noon, second_day = days[1][len(days[1]) // 2]["received_at"], days[1][0]["received_at"]
+    is_late = (F.col("received_at") < second_day) & (F.col("message_id") % 2 == 0)
+    for delivered in (~is_late & (F.col("received_at") < noon), ~is_late, F.lit(True)):
+        weights = fine_tune_daily(interactions.where(delivered), model, str(tmp_path))
+    assert_same_rows(online.changed_weights(weights), tuned_by_hand(awkward, days))
+    history = ModelVersions(spark, f"{tmp_path}/models").history()
+    assert [version.number for version in history] == list(range(len(days) + 1))
+
+    files = sorted(tmp_path.rglob("*.parquet"))
+    fine_tune_daily(interactions.union(interactions).where(F.col("received_at") >= second_day), model, str(tmp_path))
+    assert sorted(tmp_path.rglob("*.parquet")) == files
 
 
 def test_the_next_model_version_keeps_untouched_rows(spark, awkward, awkward_data, tmp_path):
@@ -86,12 +155,29 @@ def test_the_stream_steps_once_per_batch_across_a_crash(spark, awkward, awkward_
     run()
     forget_last_commit(tmp_path / "out")
     deliver(tmp_path / "inbox", batches[2])
-    assert_same_rows(online.changed_weights(run()), tuned_by_hand(awkward, [batch.to_pylist() for batch in batches]))
+    changed = tuned_by_hand(awkward, [step for batch in batches for step in by_second(batch)])
+    assert_same_rows(online.changed_weights(run()), changed)
+
+    main(["recommend", awkward.folder, str(tmp_path), "--model", "mf", "--models-dir", f"{tmp_path}/out/models"])
+    lists = pd.read_parquet(tmp_path / "recommendations/mf")
+    assert np.allclose(lists.score, scores_by_hand(awkward, changed, lists), rtol=0, atol=2e-9)
+
+
+def test_ordered_steps_hold_across_small_batches_and_without_broadcasts(awkward, awkward_data, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    rated, model = ratings(awkward_data.table("interactions")).distinct(), awkward_data.model("mf")
+    pairs = materialize(online.count_examples(rated, period_number(86_400).alias("step")))
+    weights = ordered_steps(materialize(online.initial_weights(model)), pairs, model.shape.width)
+    assert_same_rows(online.changed_weights(weights), tuned_by_hand(awkward, by_day(awkward)))
 
 
 def test_without_ratings_nothing_changes(spark, empty):
     assert learning.online_update_daily(spark, empty.folder).isEmpty()
     assert live.online_update_stream(spark, empty.folder).isEmpty()
+    assert learning.update_and_recommend(spark, empty.folder).isEmpty()
+    unmeasured = [(0, split, None, 0, 0, None, None, 0.0, 0.0, 0.0) for split in ("test", "val")]
+    assert learning.evaluate_model_versions(spark, empty.folder).collect() == unmeasured
 
 
 def test_only_the_factor_model_can_be_tuned(awkward_data):

@@ -164,8 +164,10 @@ def test_the_hybrid_goes_on_with_model_scores_if_no_product_has_text(spark, tmp_
         (["recommend", "--model", "mf"], "recommendations/mf"),
         (["hybrid", "--model-weight", "0.9"], "recommendations/hybrid"),
         (["fine-tune"], "models/mf"),
-        (["stream", "ingest", "--max-delay", "30 days"], "log"),
+        (["stream", "ingest"], "log"),
         (["serve-stream", "--model", "mf"], "responses"),
+        (["fine-tune", "--model", "ncf"], "models/ncf"),
+        (["tune", "--model", "mf", "--epochs", "1", "--learning-rates", "0.1", "--weight-decays", "0"], "models/mf"),
         (["query", "split_report"], "split_report"),
     ],
 )

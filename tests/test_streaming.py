@@ -5,6 +5,7 @@ from functools import partial
 
 import pytest
 
+from shelfrank.jobs.recommend import store_lists
 from shelfrank.operators.catalog import product_catalog
 from shelfrank.runtime import concurrently
 from shelfrank.streaming import activity, ingest, serving
@@ -57,10 +58,11 @@ def test_nothing_is_lost_or_counted_twice(after_a_crash, awkward, name):
 
 
 def test_requests_are_answered_once_across_batches_and_a_crash(spark, awkward, awkward_data, tmp_path):
-    logged, inputs = awkward.query("FROM rec_requests"), awkward_data.recommender_inputs("ncf")
+    logged = awkward.query("FROM rec_requests")
+    stored = store_lists(awkward_data, awkward_data.model("ncf"), str(tmp_path))
 
     def serve():
-        return serve_continuously(read_requests(spark, f"{tmp_path}/inbox", 1), *inputs, f"{tmp_path}/out")
+        return serve_continuously(read_requests(spark, f"{tmp_path}/inbox", 1), stored, f"{tmp_path}/out")
 
     deliver(tmp_path / "inbox")
     assert serve().isEmpty()
@@ -85,10 +87,16 @@ def test_a_late_message_unites_two_sessions(spark, tmp_path):
 
 
 @pytest.mark.parametrize("job", [activity.count_interactions, activity.tumbling_activity])
-def test_a_watermark_trades_very_late_messages_for_bounded_state(spark, tmp_path, job):
+def test_a_message_counts_however_late_it_is(spark, tmp_path, job):
     deliver(tmp_path / "inbox", views(0, 6000), views(6001), views(1, 5990, 6000))
-    messages = read_messages(spark, f"{tmp_path}/inbox", 1).withWatermark("received_at", "1 day")
-    assert sum(row.num_interactions for row in job(messages, f"{tmp_path}/out").collect()) == 4
+    table = job(read_messages(spark, f"{tmp_path}/inbox", 1), f"{tmp_path}/out")
+    assert sum(row.num_interactions for row in table.collect()) == 5
+
+
+def test_a_batch_writes_only_the_sessions_that_it_changes(spark, tmp_path):
+    deliver(tmp_path / "inbox", views(*range(0, 2000, 100)), views(510))
+    assert activity.track_sessions(read_messages(spark, f"{tmp_path}/inbox", 1), f"{tmp_path}/out").count() == 20
+    assert spark.read.parquet(*map(str, tmp_path.glob("out/table/*/*/version=1/*"))).count() == 1
 
 
 def test_running_a_stream_leaves_the_session_as_it_was(spark, after_a_crash):

@@ -2,12 +2,14 @@
 
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from shelfrank import runtime
 from shelfrank.jobs import train
 from shelfrank.models.architecture import ARCHITECTURES
 from shelfrank.models.collaborative import CollaborativeLearner
@@ -121,6 +123,82 @@ def test_scores_depend_neither_on_test_labels_nor_on_row_order(spark, awkward_da
     assert_same_rows(*concurrently(spark, partial(scores, splits, "plain"), partial(scores, flipped, "flipped")))
 
 
+def test_scores_do_not_depend_on_the_size_of_the_cluster(spark, tmp_path, monkeypatch, configure):
+    splits = spark.range(20_000).selectExpr(
+        "id AS row_no",
+        "string(id % 701) AS reviewer_id",
+        "string(id % 97) AS asin",
+        "int(id % 3 > 0) AS is_positive",
+        "if(id % 10 = 0, 'val', 'train') AS split",
+    )
+
+    def scores(cores):
+        monkeypatch.setattr(runtime, "cores", lambda _: cores)
+        configure("spark.sql.shuffle.partitions", cores)
+        trained = train.train_model(splits, f"{tmp_path}/{cores}", "ncf", TrainSettings(epochs=2))
+        return train.score_held_out(splits, trained.model, "val").select("row_no", "score").toArrow()
+
+    assert_same_rows(scores(1), scores(8))
+
+
+def test_halving_any_rate_shortens_the_step_of_the_embeddings(awkward_data):
+    untrained = CollaborativeLearner.untrained(awkward_data.splits, ARCHITECTURES["mf"], TrainSettings())
+
+    def distance_moved(rate):
+        return untrained.trained(1, rate).model().items.agg(F.sum(F.abs("mf_bias"))).first()[0]
+
+    distances = [distance_moved(rate) for rate in (0.0005, 0.001, 0.005, 0.01)]
+    assert all(shorter < 0.99 * longer for shorter, longer in pairwise(distances))
+
+
+@pytest.fixture(scope="module")
+def ready_made(spark, sample):
+    names = [f"train_{name}" for name in ARCHITECTURES]
+    names += ["early_stopping_history", "run_all_stages", "tune_hyperparameters"]
+    results = concurrently(spark, *[partial(getattr(learning, name), spark, sample.folder) for name in names])
+    return {name: result.toPandas() for name, result in zip(names, results)}
+
+
+def product_mean_auc(sample) -> float:
+    reviews = sample["stratified_split"].to_pandas().dropna()
+    fitted, test = reviews[reviews.split == "train"], reviews[reviews.split == "test"]
+    means = fitted.groupby("asin").is_positive.mean()
+    return auc(test.is_positive, test.asin.map(means).fillna(fitted.is_positive.mean()))
+
+
+@pytest.mark.parametrize("name", ["train_mf", "train_ncf", "train_deepfm"])
+def test_a_training_query_scores_every_test_row_well(sample, ready_made, name):
+    scored, test = ready_made[name], sample["stratified_split"].to_pandas().dropna().query("split == 'test'")
+    assert sorted(zip(scored.row_no, scored.label)) == sorted(zip(test.row_no, test.is_positive))
+    assert scored.score.between(0, 1).all() and auc(scored.label, scored.score) >= product_mean_auc(sample) - 0.02
+
+
+def test_the_learning_curve_ends_by_the_rules(ready_made):
+    history = ready_made["early_stopping_history"]
+    best = history.epoch[history.is_best].item()
+    assert list(history.epoch) == list(range(1, min(best + 5, 20) + 1)) and history.val_auc.idxmax() == best - 1
+    assert history.train_loss.iloc[-1] < history.train_loss.iloc[0]
+
+
+def test_the_whole_run_recommends_products_that_are_liked_more_than_average(sample, ready_made):
+    lists, fitted = ready_made["run_all_stages"], sample["train_reviews"].to_pandas()
+    assert lists.groupby("reviewer_id").asin.nunique().to_dict() == dict.fromkeys(fitted.reviewer_id.dropna(), 10)
+    assert lists.merge(sample["product_catalog"].to_pandas()).positive_ratio.mean() > fitted.is_positive.mean()
+
+
+def test_tuning_selects_the_best_of_four_different_trials(sample, ready_made):
+    scored = ready_made["tune_hyperparameters"]
+    trials = scored.groupby("trial").first()
+    assert list(zip(trials.learning_rate, trials.weight_decay)) == list(product([0.001, 0.01], [0.00001, 0.01]))
+    squares = trials.squared_weights
+    assert squares[2] < squares[1] and squares[4] < squares[3]
+    assert scored.groupby("trial").score.sum().nunique() == 4
+    aucs = {trial: auc(rows.label, rows.score) for trial, rows in scored.query("split == 'val'").groupby("trial")}
+    assert set(scored.trial[scored.selected]) == {max(aucs, key=aucs.get)}
+    tested = scored.query("selected and split == 'test'")
+    assert auc(tested.label, tested.score) >= product_mean_auc(sample) - 0.02
+
+
 def test_the_engagement_network_keeps_up_with_its_best_single_input(spark, sample):
     scored = learning.train_engagement(spark, sample.folder).toPandas()
     test = sample["preprocess_reviews"].to_pandas().query("split == 'test'")
