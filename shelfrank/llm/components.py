@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.llm.frames import attach
-from shelfrank.runtime import materialize
+from shelfrank.runtime import materialize_iterate
 
 LINKS = "low bigint, high bigint"
 
@@ -25,18 +25,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     `links` has `low` < `high`. Each step moves links towards smaller ids and never adds to their number, until every
     component is a star. Minima are aggregated ahead of the shuffle, so no task sees all links of one id.
     """
-    links = _stored(links.select("low", "high"))
+    links = materialize_iterate(links.select("low", "high"))
     while True:
         num_links, unsettled = _progress(links)
         if not unsettled:
             return links.select(F.col("high").alias("member"), F.col("low").alias("component_id"))
-        links = _stored(_small_star(_stored(_large_star(links, num_links)), num_links))
-
-
-def _stored(links: DataFrame) -> DataFrame:
-    """A checkpoint without its size estimate, which every self-join would square until planning stalls."""
-    rows, spark = materialize(links)._jdf, links.sparkSession
-    return DataFrame(spark._jsparkSession.createDataFrame(rows.javaRDD(), rows.schema()), spark)
+        links = materialize_iterate(_small_star(materialize_iterate(_large_star(links, num_links)), num_links))
 
 
 def _progress(links: DataFrame) -> tuple[int, int]:

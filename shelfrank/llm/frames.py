@@ -1,14 +1,10 @@
-"""Joins, literal tables and grouped functions that the corpus operators share."""
+"""Size-checked joins and literal tables that the corpus operators share."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby, pairwise
-from operator import itemgetter
+from collections.abc import Iterable, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,8 +13,6 @@ from shelfrank.operators.skew import lookup
 
 # A table of a few numbers per row is broadcast up to this many rows.
 BROADCAST_ROWS = 1_000_000
-# Small results are gathered into batches of this many rows before they go back to the JVM.
-OUTPUT_ROWS = 10_000
 
 
 def broadcast_if_few(narrow: DataFrame) -> DataFrame:
@@ -44,33 +38,3 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     names = StructType.fromDDL(schema).names
     records = json.dumps([dict(zip(names, row)) for row in rows])
     return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(records), f"array<struct<{schema}>>")))
-
-
-def map_groups(
-    frame: DataFrame, keys: Sequence[str], work: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
-) -> DataFrame:
-    """Apply `work` to the rows of each combination of the integer `keys`. Callers keep the groups bounded.
-
-    Unlike `applyInArrow`, this moves many small groups to Python and back in one batch.
-    """
-
-    def fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, pa.RecordBatch]]:
-        for batch in filter(len, batches):
-            values = np.column_stack([batch[key].to_numpy() for key in keys])
-            changes = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
-            for start, end in pairwise([0, *changes.tolist(), len(batch)]):
-                yield values[start].tolist(), batch[start:end]
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results, num_rows = [], 0
-        for _, parts in groupby(fragments(batches), itemgetter(0)):
-            for result in work(pa.concat_batches([rows for _, rows in parts])):
-                results.append(result)
-                num_rows += len(result)
-                if num_rows + len(results) >= OUTPUT_ROWS:
-                    yield pa.concat_batches(results)
-                    results, num_rows = [], 0
-        if results:
-            yield pa.concat_batches(results)
-
-    return frame.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(apply, schema)

@@ -36,7 +36,7 @@ class Mix:
 
     `pieces` says what each slot holds: `slot`, `source`, `doc_id`, `epoch`, the piece's `offset` in the block, its
     `first_word` in the document and its number of `words`. `documents` has `doc_id`, `source`, `size`, `source_size`,
-    `target` and `taken`, the words that all slots take of the document.
+    `target`, the words that all slots have `taken` of the document, and a `key` that identifies it.
     """
 
     pieces: DataFrame
@@ -73,8 +73,8 @@ def plan_mix(
     `weights` maps sources to weights, or is a function that makes that mapping from the sources in code point order.
     Null is a source of its own and comes last; a source without a weight is not used. Each source gives its target,
     rounded to a word, so its last block may be short. Words lie between ASCII white space: a null or blank text has
-    size 0 and is never taken, and a long one spans many blocks. Rows equal in id, source and text count as one document,
-    and a null id is an id like any other. Other columns are ignored; an empty table gives an empty mix.
+    size 0 and is never taken, and a long one spans many blocks. Rows equal in id, source and text count as one
+    document, and a null id is an id like any other. Other columns are ignored; an empty table gives an empty mix.
     """
     if share < 0 or max_epochs < 1 or block_words < 1:
         raise ValueError("The share must not be negative, and epochs and block length must be positive")

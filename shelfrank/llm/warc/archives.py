@@ -100,7 +100,8 @@ def restore_payloads(records: DataFrame) -> DataFrame:
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     revisits = records.where(is_revisit).drop("payload")
     stored = records.where(~is_revisit & (F.col("status") == "ok")).select("payload_digest", "payload")
-    needed = stored.join(revisits.select("payload_digest").distinct(), "payload_digest").dropDuplicates(["payload_digest"])
+    revisited = revisits.select("payload_digest").distinct()
+    needed = stored.join(revisited, "payload_digest").dropDuplicates(["payload_digest"])
     restored = lookup(revisits, needed, ["payload_digest"], spread_by=["file", "offset"], how="left")
     return records.where(~is_revisit).unionByName(restored)
 

@@ -144,7 +144,7 @@ def _read_frame(members: _Members) -> tuple[dict[str, str], bytes]:
 
 
 def _open_block(record: Record, block: bytes) -> None:
-    """Set the record's HTTP headers, payload and status. A revisit has the digest of a payload that it does not hold."""
+    """Set the record's HTTP headers, payload and status. A revisit has the digest of a payload that it lacks."""
     record.payload = block
     if record.headers.get("content-type", "").startswith("application/http"):
         head, _, record.payload = block.partition(BLANK_LINE)

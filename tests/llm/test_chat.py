@@ -24,11 +24,12 @@ def as_messages(turns):
 
 
 def test_every_layout_gives_the_same_text(spark):
+    authored = [{"author": {"role": "user"}, "text": "Hi?"}, {"author": {"role": "bot"}, "text": "Hé."}]
     records = [
         as_messages([("user", "Hi?"), ("assistant", "Hé.")]),
-        {"id": 1, "messages": [{"content": "Hi?", "role": "user", "name": "x"}, {"role": "assistant", "content": "Hé."}]},
+        {"id": 1, "messages": [{"content": "Hi?", "role": "user", "id": 2}, {"role": "assistant", "content": "Hé."}]},
         {"conversations": [{"from": "human", "value": "Hi?"}, {"from": "gpt", "value": "Hé."}], "system": None},
-        {"dialog": {"turns": [{"author": {"role": "user"}, "text": "Hi?"}, {"author": {"role": "bot"}, "text": "Hé."}]}},
+        {"dialog": {"turns": authored}},
         {"instruction": "Hi?", "input": "", "output": "Hé."},
         {"instruction": "Hi?", "response": "Hé.", "meta": {"prompt": "ignored"}},
         {"prompt": "Hi?", "completion": "Hé."},

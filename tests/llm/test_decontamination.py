@@ -37,7 +37,7 @@ def test_exactly_the_overlaps_of_all_alignments_are_found(spark, without_broadca
     items = [some_words(rng, rng.randint(20, 40)) for _ in range(4)]
     passages = [edited(rng, rng.choice(items), rng.randint(0, 14))[rng.randint(0, 10) :] for _ in range(120)]
     documents = [some_words(rng, rng.randint(0, 9)) + words + some_words(rng, rng.randint(0, 9)) for words in passages]
-    wanted = {(d, i) for d, document in enumerate(documents) for i, item in enumerate(items) if overlaps(document, item)}
+    wanted = {(d, i) for d, words in enumerate(documents) for i, item in enumerate(items) if overlaps(words, item)}
 
     found = benchmark_overlaps(
         texts_table(spark, enumerate(map(" ".join, documents))),
@@ -62,7 +62,7 @@ def test_the_query_flags_the_documents_that_quote_an_item(spark, corpus_folder,
 def test_odd_rows(spark):
     rng = random.Random(1)
     item, short, tiny = some_words(rng, 20), some_words(rng, 9), some_words(rng, 4)
-    items = [(None, " ".join(item)), (None, " ".join(item)), (2, " ".join(short)), (3, " ".join(tiny)), (4, None), (5, "")]
+    items = [(None, " ".join(item))] * 2 + [(2, " ".join(short)), (3, " ".join(tiny)), (4, None), (5, "")]
     benchmark = with_clashing_columns(texts_table(spark, items, "item_id"))
     rows = [
         (1, None),

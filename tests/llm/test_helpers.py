@@ -8,11 +8,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelfrank.llm.components import LINKS, connected_components
-from shelfrank.llm.frames import map_groups
 from shelfrank.llm.tiles import tiles
 from shelfrank.llm.words import AT_WHITE_SPACE, joined_bytes, split_words, text_slices
 from shelfrank.runtime import local_table
-from tests.llm.corpus import smallest_reachable, tuples, words_of
+from tests.llm.corpus import smallest_reachable, words_of
 
 
 @given(st.lists(st.none() | st.text("aAb\0é \n\x0b\xa0", max_size=60) | st.text("ab", max_size=30), min_size=1))
@@ -50,13 +49,3 @@ def test_every_pair_with_an_unsettled_member_meets_in_exactly_one_tile(spark):
     )
     assert met == Counter(frozenset(pair) for pair in combinations(range(90), 2) if min(pair) < 30)
     assert max(map(len, by_tile.values())) < 40
-
-
-def test_groups_are_whole_although_batches_cut_them(spark, configure):
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
-
-    def count(group):
-        yield pa.record_batch({"key": group["key"][:1], "rows": [len(group)]})
-
-    rows = spark.range(100).select((F.col("id") % 4).alias("key"))
-    assert tuples(map_groups(rows, ["key"], count, "key bigint, rows bigint")) == [(key, 25) for key in range(4)]

@@ -11,7 +11,15 @@ from shelfrank.llm.jaccard.cells import cell_members, set_profiles
 from shelfrank.llm.jaccard.rtree import CountTree, count_vectors
 from shelfrank.llm.jaccard.shingles import overlap, shingle_sets
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import edited, smallest_reachable, some_words, texts_table, tuples, with_clashing_columns, words_of
+from tests.llm.corpus import (
+    edited,
+    smallest_reachable,
+    some_words,
+    texts_table,
+    tuples,
+    with_clashing_columns,
+    words_of,
+)
 
 
 def shingles_of(text, width=5):

@@ -36,7 +36,7 @@ def test_every_stretch_of_the_schedule_has_the_target_proportions(spark):
     blocks = [5000, 0, 2000, 1000, 1, 37]
     slots = tuples(schedule(spark, blocks))
     assert [slot for slot, *_ in slots] == list(range(sum(blocks)))
-    assert sorted(row[1:] for row in slots) == [(source, b) for source, total in enumerate(blocks) for b in range(total)]
+    assert sorted(row[1:] for row in slots) == [(n, block) for n, total in enumerate(blocks) for block in range(total)]
     for source, total in enumerate(blocks):
         so_far = np.cumsum([row[1] == source for row in slots])
         assert np.abs(so_far - np.arange(1, len(slots) + 1) * total / len(slots)).max() < 6
@@ -70,7 +70,8 @@ def test_blocks_are_full_and_the_same_for_any_storage_order(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(1, "a b", "Z"), (1, "a b", "Z"), (2, None, "a"), (3, " ", "a"), (None, "x", None), (4, "w " * 300_000, "é")]
+    rows = [(1, "a b", "Z"), (1, "a b", "Z"), (2, None, "a"), (3, " ", "a"), (None, "x", None)]
+    rows.append((4, "w " * 300_000, "é"))
     documents = with_clashing_columns(local_table(spark, rows, DOCUMENTS))
     mix = plan_mix(documents, repeating_weights(5, 2, 1))
     wanted = [(None, 1, 3.0, 3), (1, 2, 6.0, 6), (2, 0, 0.0, 0), (3, 0, 0.0, 0), (4, 300_000, 299_994.0, 299_994)]

@@ -93,7 +93,7 @@ def test_odd_rows(spark):
     spans, _ = find_personal_data(documents)
     found = spans_by_document(documents, spans).orderBy("doc_id", "text").collect()
     email, ip = ("email", 2, 7, True), ("ip", len(long) - 8, len(long), True)
-    assert [list(map(tuple, row.spans)) for row in found] == [[("email", 0, 5, True)], [], [], [], [email], [email], [ip]]
+    assert [row.spans for row in found] == [[("email", 0, 5, True)], [], [], [], [email], [email], [ip]]
     assert {row["a.b"] for row in found} == {"mine"}
     redacted = redact(documents, spans)
     assert redacted.columns == documents.columns

@@ -22,7 +22,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_folder, corpu
     long, twice = prose(rng, 3000), prose(rng, 20)
     odd = [(None, prose(rng), None, None, None), (-1, None, "en", "src0", 0), (-2, "", "en", "src0", 0)]
     odd += [(-3, long, "en", None, 1), (-4, long + " More.", "en", None, 1), *[(-5, twice, "en", "src0", 1)] * 2]
-    documents = corpus_table(spark, corpus_folder, "documents").union(local_table(spark, odd, CORPUS_TABLES["documents"]))
+    odd_rows = local_table(spark, odd, CORPUS_TABLES["documents"])
+    documents = corpus_table(spark, corpus_folder, "documents").union(odd_rows)
     results = stage_results(spark, with_clashing_columns(documents), corpus_folder, tmp_path)
     good, distinct, clean, mixed, sharded = (result.collect() for result in results.values())
 

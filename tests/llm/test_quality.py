@@ -26,7 +26,7 @@ def junk(rng, lines=5):
 def examples(spark):
     """Good texts may hold a bad line, and bad ones a good line."""
     rng = random.Random(0)
-    mixtures = [[junk(rng), prose(rng, 1)] if number % 4 == 0 else [prose(rng, 8), junk(rng, 1)] for number in range(400)]
+    mixtures = [[junk(rng), prose(rng, 1)] if n % 4 == 0 else [prose(rng, 8), junk(rng, 1)] for n in range(400)]
     texts = ["\n".join(parts[: rng.randint(1, 2)]) for parts in mixtures]
     return texts_table(spark, enumerate(texts)), local_table(spark, [(n, int(n % 4 > 0)) for n in range(400)], LABELS)
 
@@ -54,9 +54,11 @@ def test_features_of_a_text_ignore_the_texts_around_it():
     texts = ["a a b.\nAB 12!\na a b.", None, "a a b.", "x y z w x y z w\n"]
     together = describe_lines(pa.array(texts))
     assert together.counts.tolist() == [3, 1, 1, 2] and together.sizes.tolist() == [7, 7, 7, 1, 7, 16, 1]
-    assert np.array_equal(together.features, np.vstack([describe_lines(pa.array([text], pa.string())).features for text in texts]))
+    alone = [describe_lines(pa.array([text], pa.string())).features for text in texts]
+    assert np.array_equal(together.features, np.vstack(alone))
     first = dict(zip(FEATURES, together.features[0]))
-    assert [first[name] for name in ("stuttered_words", "repeated_words", "is_repeated")] == pytest.approx([1 / 3, 2 / 3, 1])
+    repetition = [first[name] for name in ("stuttered_words", "repeated_words", "is_repeated")]
+    assert repetition == pytest.approx([1 / 3, 2 / 3, 1])
 
 
 def test_the_query_is_accurate_on_held_out_labels(spark, corpus_folder, corpus_database):
@@ -89,7 +91,8 @@ def test_the_sample_is_bounded_and_the_same_for_any_storage_order(examples, monk
 def test_odd_rows(spark, model):
     rng = random.Random(2)
     good = prose(rng)
-    rows = [(None, good), (1, None), (2, ""), (3, good), (3, good), (4, prose(rng, 1000) + junk(rng, 5000)), (5, "\n" * 20_000)]
+    rows = [(None, good), (1, None), (2, ""), (3, good), (3, good)]
+    rows += [(4, prose(rng, 1000) + junk(rng, 5000)), (5, "\n" * 20_000)]
     documents = with_clashing_columns(texts_table(spark, rows))
     scores = [score for _, score in tuples(score_quality(documents, model).select("doc_id", "score"))]
     assert all(0 <= score <= 1 for score in scores)

@@ -66,7 +66,8 @@ def test_files_are_ordered_striped_and_pruned_by_their_indexes(spark, tmp_path,
     def rows_scanned(doc_id):
         found = read_tokens(spark, store).where(F.col("doc_id") == doc_id)
         found.collect()
-        return found._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
 
     assert 0 < rows_scanned(5000) <= 1000
     assert rows_scanned(5001) == 0
@@ -76,7 +77,8 @@ def test_files_are_ordered_striped_and_pruned_by_their_indexes(spark, tmp_path,
 
 @pytest.mark.parametrize("name", [queries.TOKENIZER, "byte_bpe_50k.json"])
 def test_odd_rows(spark, tmp_path, name):
-    rows = [(None, "no id"), (1, None), (2, ""), (3, " \n"), (4, "Twice."), (4, "Twice."), (5, prose(random.Random(0), 3000))]
+    rows = [(None, "no id"), (1, None), (2, ""), (3, " \n"), (4, "Twice."), (4, "Twice.")]
+    rows.append((5, prose(random.Random(0), 3000)))
     store = str(tmp_path / "store")
     write_tokens(with_clashing_columns(texts_table(spark, rows[::-1])), store, tokenizer_file(name), 2)
     wanted = [(doc_id, len(ids), ids) for (doc_id, _), ids in zip(rows, plain_ids(name, [text for _, text in rows]))]

@@ -63,8 +63,8 @@ def test_damage_is_reported_and_reading_goes_on(status, damaged):
 
 def test_odd_pages_make_the_round_trip(spark, tmp_path, without_broadcasts):
     same, small, long = "é" * 50, "x" * 99, "<p>\r\n\r\nWARC/1.1\r\n" * 200_000
-    pages = [(None, "u", same), (1, None, None), (2, "", ""), (3, "http://a.example/b c\r\nX: é", small), (4, "u", small)]
-    pages += [(5, "u", same), (5, "u", same), (6, "u", same), (7, "u", long)]
+    pages = [(None, "u", same), (1, None, None), (2, "", ""), (3, "http://a.example/b c\r\nX: é", small)]
+    pages += [(4, "u", small), (5, "u", same), (5, "u", same), (6, "u", same), (7, "u", long)]
     folder = str(tmp_path / "web archives")
     written = write_archives(with_clashing_columns(local_table(spark, pages, CORPUS_TABLES["pages"])), folder)
     assert sum(row.records for row in written.collect()) == len(pages)
