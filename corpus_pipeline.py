@@ -54,7 +54,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents`. Each result is saved in the shared folder and read again from there."""
+    """Apply all stages to the table `documents`. Each result is saved in the shared folder and read from there."""
     docs, folder = corpus_table(spark, sf_dir, "documents"), fresh_folder(spark, "corpus")
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
