@@ -1,9 +1,11 @@
 """Dividing a corpus into overlapping cells such that any two similar sets have a cell in common.
 
 Under one order of all shingles, similar sets share a shingle among their first few, their prefixes. Rare shingles go
-first, so passages that many documents share rarely enter a prefix. Each shared prefix shingle elects the most typical
-document that holds it, and a cell is everything that elected the same document. Near copies thus meet in one or two
-cells, not once for each shingle they share.
+first, so passages that many documents share rarely enter a prefix. For every shingle by which both prefixes are
+extended, similar sets share one more (Wang, Li and Feng, 2012), which rules out texts that only have a line in common.
+
+Each shared prefix shingle then elects the most typical document that holds it, and a cell is everything that elected
+the same document. Near copies thus meet in one or two cells, not once for each shingle they share.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.llm.frames import attach
-from shelfrank.llm.jaccard.shingles import Similarity, shingle_sets, sort_runs
+from shelfrank.llm.jaccard.shingles import LENGTH_BITS, LONGEST, Similarity, shingle_sets, sort_runs
 from shelfrank.llm.words import bounds_of, spread_out, text_pieces
 from shelfrank.runtime import materialize
 
@@ -28,9 +30,11 @@ COMMON_SLOTS = 1 << 19
 # A batch reports the shingles that this many of its different sets hold.
 MIN_REPEATS = 3
 COUNTING_BYTES = 16 << 20
-# A token is a shingle's hash below the logarithm of its frequency, so that rare shingles sort first.
-HASH_BITS = 57
-FIRST_COMMON_TOKEN = 1 << HASH_BITS
+# A token holds the logarithm of a shingle's frequency, its shortness and its hash, and sorts by them in that order.
+# Long words are rare words, so unrelated texts hardly ever share a long shingle by chance.
+HASH_BITS = 51
+FIRST_COMMON_TOKEN = 1 << (LENGTH_BITS + HASH_BITS)
+SHINGLES_PER_EXTRA_TOKEN = 25
 
 
 def set_profiles(documents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -43,9 +47,11 @@ def set_profiles(documents: DataFrame, similarity: Similarity) -> DataFrame:
             shingles, bounds = shingle_sets(batch["text"], similarity.words)
             sizes = np.diff(bounds)
             level = levels.value[_slots(shingles)].astype(np.int64)
-            tokens = level << HASH_BITS | (shingles >> (64 - HASH_BITS)).view(np.int64)
+            long_first = (~shingles & LONGEST) << HASH_BITS | shingles >> (64 - HASH_BITS)
+            tokens = level * FIRST_COMMON_TOKEN + long_first.view(np.int64)
             sort_runs(tokens, bounds)
-            lengths = np.minimum(sizes - similarity.smallest_partner(sizes) + 1, sizes)
+            shortest = sizes - similarity.smallest_partner(sizes) + 1
+            lengths = np.minimum(shortest + sizes // SHINGLES_PER_EXTRA_TOKEN, sizes)
             owner, place = spread_out(lengths)
             columns = {
                 "doc_id": batch["doc_id"],
@@ -68,29 +74,36 @@ def cell_members(profiles: DataFrame, similarity: Similarity) -> DataFrame:
     """
     size = F.col("n_shingles")
     reach = F.floor((100 + similarity.percent) * (size - F.col("place")) / similarity.percent) - size
-    placed = profiles.select("doc_id", size, "typical", F.posexplode("prefix").alias("place", "token"))
-    postings = placed.withColumn("reach", reach).drop("place")
-    summary = {
-        "holders": F.count("*"),
-        "leader": F.max(F.struct("typical", "doc_id", "n_shingles")),
-        "least_size": F.min(size),
-        "most_reach": F.max("reach"),
-    }
-
-    # A rare token has few holders, who can meet in one task. A common one is summarized ahead of the shuffle.
-    is_rare, by_token = F.col("token") < FIRST_COMMON_TOKEN, Window.partitionBy("token")
-    rare = postings.where(is_rare).withColumns({name: value.over(by_token) for name, value in summary.items()})
-    common = postings.where(~is_rare)
-    summaries = common.groupBy("token").agg(*[value.alias(name) for name, value in summary.items()])
-    is_shared = F.col("holders") > 1
-    common = attach(common, materialize(summaries.where(is_shared)), "token", spread_by="doc_id")
+    postings = materialize(_shared_postings(profiles, similarity)).withColumn("reach", reach)
+    summaries = postings.groupBy("token").agg(
+        F.count("*").alias("holders"),
+        F.max(F.struct("typical", "doc_id", size)).alias("leader"),
+        F.min(size).alias("least_size"),
+        F.max("reach").alias("most_reach"),
+    )
+    elected = attach(postings, materialize(summaries.where(F.col("holders") > 1)), "token", spread_by="doc_id")
 
     fits = (F.col("reach") >= F.col("least_size")) & (size <= F.col("most_reach"))
-    followers = rare.where(is_shared).unionByName(common).where(fits & (F.col("doc_id") != F.col("leader.doc_id")))
+    followers = elected.where(fits & (F.col("doc_id") != F.col("leader.doc_id")))
     with_leader = F.array(F.struct("doc_id", size), F.struct("leader.doc_id", "leader.n_shingles"))
     return materialize(followers.select(F.col("leader.doc_id").alias("cell"), F.inline(with_leader)).distinct())
 
 
+def _shared_postings(profiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each `token` that another prefix may hold too, and its `place`, for the sets that have enough of those.
+
+    A rare token has few holders, who can be counted in one task. A common one is taken to be shared.
+    """
+    postings = profiles.select("doc_id", "n_shingles", "typical", F.posexplode("prefix").alias("place", "token"))
+    is_rare = F.col("token") < FIRST_COMMON_TOKEN
+    rare = postings.where(is_rare).withColumn("holders", F.count("*").over(Window.partitionBy("token")))
+    shared = rare.where(F.col("holders") > 1).drop("holders").union(postings.where(~is_rare))
+
+    counted = shared.withColumn("shared", F.count("*").over(Window.partitionBy("doc_id")))
+    least_extension = F.floor(F.col("n_shingles") * similarity.percent / (100 * SHINGLES_PER_EXTRA_TOKEN))
+    return counted.where(F.col("shared") > least_extension).drop("shared")
+
+
 def _frequency_levels(texts: DataFrame, similarity: Similarity) -> np.ndarray:
     """Per slot, about the binary logarithm of how many sets hold its shingles; 0 unless they are common.
 

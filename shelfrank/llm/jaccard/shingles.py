@@ -10,6 +10,10 @@ import pyarrow as pa
 
 from shelfrank.llm.words import AT_WHITE_SPACE, bounds_of, hash_windows, joined_bytes, mix, split_words
 
+# The lowest bits of a hashed shingle tell its length in bytes, up to `LONGEST`.
+LENGTH_BITS = 6
+LONGEST = (1 << LENGTH_BITS) - 1
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -45,12 +49,15 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     words = split_words(*joined_bytes(texts), AT_WHITE_SPACE)
     counts = np.diff(words.bounds)
     padding = np.where(counts > 0, np.maximum(width - counts, 0), 0)
-    windows = hash_windows(np.insert(words.hashes, np.repeat(words.bounds[1:], padding), 0), range(width))
+    hashes, lengths = (np.insert(of, np.repeat(words.bounds[1:], padding), 0) for of in (words.hashes, words.lengths))
+    bytes_before = bounds_of(lengths).view(np.uint64)
+    window_bytes = np.minimum(bytes_before[width:] - bytes_before[:-width], LONGEST)
+    windows = mix(hash_windows(hashes, range(width))) << LENGTH_BITS | window_bytes
 
     sizes = np.maximum(counts + padding - width + 1, 0)
     bounds = bounds_of(sizes)
     skipped = (bounds_of(counts + padding) - bounds)[:-1]
-    shingles = mix(windows[np.arange(bounds[-1]) + np.repeat(skipped, sizes)])
+    shingles = windows[np.arange(bounds[-1]) + np.repeat(skipped, sizes)]
     sort_runs(shingles, bounds)
 
     is_new = shingles != np.roll(shingles, 1)
