@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.arrays import row_chunks
 from shelfrank.llm.frames import attach, broadcast_if_few
 from shelfrank.llm.words import AT_PUNCTUATION, SPACE, Words, hash_windows, joined_bytes, split_words, text_pieces
+from shelfrank.operators.skew import lookup
 from shelfrank.runtime import materialize
 
 WINDOW, MATCHES = 15, 12
@@ -53,7 +54,7 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     shift = F.col("place") - F.col("item_place")
     alignments = materialize(joined.groupBy("doc_id", "item").agg(F.collect_set(shift).alias("shifts")))
 
-    trials = alignments.join(items.hint("merge"), "item")
+    trials = lookup(alignments, items, ["item"], spread_by=["doc_id"])
     per_document = trials.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "words", "shifts")).alias("trials"))
     suspects = texts.join(broadcast_if_few(alignments.select("doc_id")), "doc_id", "left_semi")
     return suspects.join(per_document.hint("merge"), "doc_id").mapInArrow(_verify, OVERLAPS).distinct()
@@ -110,7 +111,7 @@ def _hashed_items(benchmark: DataFrame) -> DataFrame:
             hashed = pa.ListArray.from_arrays(words.bounds.astype(np.int32), words.hashes.view(np.int64))
             yield pa.record_batch({"item_id": batch["item_id"], "words": hashed})
 
-    texts = benchmark.select(F.col("item_id").cast("bigint"), "text")
+    texts = benchmark.select(F.col("item_id").cast("bigint"), "text").distinct()
     items = texts.mapInArrow(split, "item_id bigint, words array<bigint>").where(F.size("words") >= MIN_ITEM_WORDS)
     return items.withColumn("item", F.xxhash64("item_id", "words"))
 

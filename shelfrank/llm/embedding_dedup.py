@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.arrays import to_matrix
+from shelfrank.functions.arrays import from_matrix, to_matrix
 from shelfrank.llm.components import LINKS, connected_components, link_batch
 from shelfrank.llm.frames import attach, broadcast_if_few
 from shelfrank.llm.tiles import tiles
@@ -26,6 +26,8 @@ from shelfrank.operators.skew import lookup
 from shelfrank.runtime import materialize
 
 SIGNATURE_BITS = 63
+# Each pass shuffles all vectors once, so this bounds the scratch space however many passes there are.
+PASSES_AT_ONCE = 12
 # A task compares this many windows of a pass at a time, and sees the first window of the next block as well.
 BLOCK_WINDOWS = 2
 # The links of a component are counted in chunks of about this many vectors.
@@ -59,7 +61,9 @@ def near_duplicate_vectors(
         raise ValueError("Threshold and recall must lie between 0 and 1, and the window must be positive")
     membership, vectors = _distinct_vectors(embeddings)
     largest = vectors.groupBy("space").count().agg(F.max("count")).first()[0] or 0
-    links = _window_links(vectors, threshold, window, passes_needed(largest, threshold, window, recall), seed)
+    passes = range(passes_needed(largest, threshold, window, recall))
+    waves = [passes[first : first + PASSES_AT_ONCE] for first in passes[::PASSES_AT_ONCE]]
+    links = reduce(DataFrame.union, [_window_links(vectors, threshold, window, wave, seed) for wave in waves])
 
     ends = F.explode(F.array("member", "component_id")).alias("first_id")
     components = connected_components(links).select(ends, "component_id").distinct()
@@ -101,19 +105,19 @@ def _unit_rows(vectors: pa.Array) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _window_links(vectors: DataFrame, threshold: float, window: int, passes: int, seed: int) -> DataFrame:
+def _window_links(vectors: DataFrame, threshold: float, window: int, passes: range, seed: int) -> DataFrame:
     """Links with the same components as all verified pairs that lie within `window` places in some pass."""
 
     @F.arrow_udf("array<bigint>")
     def signatures(batch: pa.Array) -> pa.Array:
         lengths = batch.value_lengths().to_numpy()
-        numbers = np.zeros((len(batch), passes), np.int64)
+        numbers = np.zeros((len(batch), len(passes)), np.int64)
         for length in np.unique(lengths).tolist():
             matrix = to_matrix(batch.filter(lengths == length), length)
-            for number in range(passes):
+            for column, number in enumerate(passes):
                 directions = np.random.default_rng([seed, number]).standard_normal((length, SIGNATURE_BITS))
-                numbers[lengths == length, number] = (matrix @ directions > 0) @ (1 << np.arange(SIGNATURE_BITS))
-        return pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * passes, numbers.ravel())
+                numbers[lengths == length, column] = (matrix @ directions > 0) @ (1 << np.arange(SIGNATURE_BITS))
+        return from_matrix(numbers)
 
     # Only keys are sorted. The vectors join them afterwards, and travel once for each pass.
     keys = vectors.select("first_id", "space", F.posexplode(signatures("vector")).alias("pass", "signature"))
@@ -125,7 +129,8 @@ def _window_links(vectors: DataFrame, threshold: float, window: int, passes: int
     rows = placed.join(vectors.hint("merge"), "first_id").select(
         "block", "pass", F.xxhash64("space").alias("space"), "rank", "first_id", "vector"
     )
-    return map_groups(rows, ["block", "pass", "space"], partial(_compare_windows, threshold, window), LINKS)
+    compare = partial(_compare_windows, threshold, window)
+    return materialize(map_groups(rows, ["block", "pass", "space"], compare, LINKS))
 
 
 def _compare_windows(threshold: float, window: int, block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

@@ -121,5 +121,5 @@ def candidate_spans(documents: DataFrame) -> DataFrame:
     end = F.sum(F.col("gap") + F.length(value)).over(in_order)
     before = F.right(F.concat(F.lag(value, 1, "").over(in_order), F.col("before")), F.lit(CONTEXT_CHARS))
     check = F.coalesce(*[F.when(F.col("kind") == kind.name, kind.check(value)) for kind in KINDS if kind.check])
-    placed = matches.repartition("doc_id", "text_key").distinct().withColumns({"end": end, "before": before})
+    placed = matches.distinct().withColumns({"end": end, "before": before})
     return placed.withColumns({"start": F.col("end") - F.length(value), "check": check}).drop("number", "gap")
