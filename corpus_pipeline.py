@@ -6,6 +6,8 @@ needs `doc_id` and `text`, mixing also `source`, and hands all other columns on.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.llm.decontamination import drop_contaminated
@@ -13,9 +15,10 @@ from shelfrank.llm.jaccard import drop_near_duplicates
 from shelfrank.llm.mixing import mixed_documents, plan_mix
 from shelfrank.llm.quality import drop_low_quality
 from shelfrank.llm.queries import SHARDS, SOURCE_WEIGHTS, quality_model
-from shelfrank.llm.sharding import assign_shards
+from shelfrank.llm.sharding import assign_shards, write_shards
 from shelfrank.llm.tables import corpus_table
 from shelfrank.runtime import fresh_folder
+from shelfrank.session import build_session
 from shelfrank.sources.files import write_table
 
 
@@ -59,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run all stages and save one folder per shard."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("input", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the shards")
+    args = parser.parse_args(argv)
+    write_shards(run(SparkSession.getActiveSession() or build_session(), args.input), args.output)
+
+
+if __name__ == "__main__":
+    main()
