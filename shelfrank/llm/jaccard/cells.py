@@ -16,12 +16,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.llm.frames import attach
 from shelfrank.llm.jaccard.shingles import LENGTH_BITS, LONGEST, Similarity, shingle_sets, sort_runs
 from shelfrank.llm.words import bounds_of, spread_out, text_pieces
+from shelfrank.operators.skew import lookup
 from shelfrank.runtime import materialize
 
 # Shingles are counted by this many leading bits of their hash, and the fullest slots are called common.
@@ -69,24 +69,21 @@ def set_profiles(documents: DataFrame, similarity: Similarity) -> DataFrame:
 def cell_members(profiles: DataFrame, similarity: Similarity) -> DataFrame:
     """`cell`, `doc_id` and `n_shingles` of the distinct sets in `profiles`. A cell's number is its leader's id.
 
-    The first token that two sets share leaves only the tokens after it to overlap. That limits the size of a partner,
-    and a set stays out of a token's cell if no holder of the token has a fitting size.
+    Similar sets share more tokens than either has to spare. Each may therefore give up half of its spare tokens, and
+    gives up those that lead to the cells to which it is tied most weakly.
     """
-    size = F.col("n_shingles")
-    reach = F.floor((100 + similarity.percent) * (size - F.col("place")) / similarity.percent) - size
-    postings = materialize(_shared_postings(profiles, similarity)).withColumn("reach", reach)
-    summaries = postings.groupBy("token").agg(
-        F.count("*").alias("holders"),
-        F.max(F.struct("typical", "doc_id", size)).alias("leader"),
-        F.min(size).alias("least_size"),
-        F.max("reach").alias("most_reach"),
-    )
-    elected = attach(postings, materialize(summaries.where(F.col("holders") > 1)), "token", spread_by="doc_id")
+    followers = _followers(materialize(_shared_postings(profiles, similarity)), similarity)
+    ties = followers.groupBy("doc_id", "n_shingles", "leader").agg(F.count("*").alias("tokens"))
+    weakest_first = Window.partitionBy("doc_id").orderBy("tokens", "leader")
+    needed = ties.withColumn("given_up", F.sum("tokens").over(weakest_first))
+    needed = needed.where(2 * F.col("given_up") > _spare_tokens(similarity))
+    with_leader = F.array(F.struct("doc_id", "n_shingles"), F.struct("leader.doc_id", "leader.n_shingles"))
+    return materialize(needed.select(F.col("leader.doc_id").alias("cell"), F.inline(with_leader)).distinct())
 
-    fits = (F.col("reach") >= F.col("least_size")) & (size <= F.col("most_reach"))
-    followers = elected.where(fits & (F.col("doc_id") != F.col("leader.doc_id")))
-    with_leader = F.array(F.struct("doc_id", size), F.struct("leader.doc_id", "leader.n_shingles"))
-    return materialize(followers.select(F.col("leader.doc_id").alias("cell"), F.inline(with_leader)).distinct())
+
+def _spare_tokens(similarity: Similarity) -> Column:
+    """A set shares more prefix tokens than this with every similar one."""
+    return F.floor(F.col("n_shingles") * similarity.percent / (100 * SHINGLES_PER_EXTRA_TOKEN))
 
 
 def _shared_postings(profiles: DataFrame, similarity: Similarity) -> DataFrame:
@@ -94,14 +91,35 @@ def _shared_postings(profiles: DataFrame, similarity: Similarity) -> DataFrame:
 
     A rare token has few holders, who can be counted in one task. A common one is taken to be shared.
     """
-    postings = profiles.select("doc_id", "n_shingles", "typical", F.posexplode("prefix").alias("place", "token"))
+    postings = profiles.select("doc_id", F.posexplode("prefix").alias("place", "token"))
     is_rare = F.col("token") < FIRST_COMMON_TOKEN
     rare = postings.where(is_rare).withColumn("holders", F.count("*").over(Window.partitionBy("token")))
     shared = rare.where(F.col("holders") > 1).drop("holders").union(postings.where(~is_rare))
 
     counted = shared.withColumn("shared", F.count("*").over(Window.partitionBy("doc_id")))
-    least_extension = F.floor(F.col("n_shingles") * similarity.percent / (100 * SHINGLES_PER_EXTRA_TOKEN))
-    return counted.where(F.col("shared") > least_extension).drop("shared")
+    described = counted.join(profiles.select("doc_id", "n_shingles", "typical").distinct().hint("merge"), "doc_id")
+    return described.where(F.col("shared") > _spare_tokens(similarity)).drop("shared")
+
+
+def _followers(postings: DataFrame, similarity: Similarity) -> DataFrame:
+    """The postings with their token's `leader`, other than the leader's own.
+
+    The first token that two sets share leaves only the tokens after it to overlap, and no token that they keep comes
+    more than the spare ones later. That limits the size of a partner, and a posting goes if no holder fits.
+    """
+    size = F.col("n_shingles")
+    most_overlap = size - F.greatest(F.col("place") - F.floor(size / SHINGLES_PER_EXTRA_TOKEN), F.lit(0))
+    reach = F.floor((100 + similarity.percent) * most_overlap / similarity.percent) - size
+    postings = postings.withColumn("reach", reach)
+    summaries = postings.groupBy("token").agg(
+        F.count("*").alias("holders"),
+        F.max(F.struct("typical", "doc_id", size)).alias("leader"),
+        F.min(size).alias("least_size"),
+        F.max("reach").alias("most_reach"),
+    )
+    elected = lookup(postings, summaries.where(F.col("holders") > 1), ["token"], spread_by=["doc_id"])
+    fits = (F.col("reach") >= F.col("least_size")) & (size <= F.col("most_reach"))
+    return elected.where(fits & (F.col("doc_id") != F.col("leader.doc_id")))
 
 
 def _frequency_levels(texts: DataFrame, similarity: Similarity) -> np.ndarray:

@@ -67,6 +67,18 @@ def test_all_pairs_of_different_sets_at_another_threshold(spark, texts, monkeypa
     assert tuples(pairs) == [(a, b) for a, b in all_links(texts, similarity) if (first[a], first[b]) == (a, b)]
 
 
+def test_pairs_that_just_reach_the_threshold_survive_every_filter(spark):
+    rng, texts = random.Random(4), []
+    stock = [f"stock{number}" for number in range(3000)]
+    for pair in range(60):
+        union = rng.sample(stock, 5 * rng.randint(1, 80))
+        cut = rng.randint(0, len(union) // 5)
+        texts += [" ".join(union[cut:]), " ".join(union[: len(union) * 4 // 5 + cut - pair % 2])]
+    similarity = Similarity(words=1)
+    pairs, _ = similar_pairs(texts_table(spark, enumerate(texts)), similarity)
+    assert tuples(pairs) == all_links(texts, similarity) == [(number, number + 1) for number in range(0, 120, 4)]
+
+
 def test_the_tree_keeps_every_similar_set_and_few_others(texts):
     shingles, bounds = shingle_sets(pa.array(texts), 5)
     sets, similarity = np.split(shingles, bounds[1:-1]), Similarity()
