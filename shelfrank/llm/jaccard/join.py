@@ -115,8 +115,9 @@ def _spanning_links(members: DataFrame, sets: DataFrame, similarity: Similarity)
         reached = to_leader.select("cell", F.explode(F.array("low", "high")).alias("doc_id")).distinct()
         settled = reached.withColumn("settled", F.lit(True))
         marked = sized.where(F.col("chunks") > 1).join(settled, ["cell", "doc_id"], "left")
-        across = _tiles(materialize(marked.fillna({"settled": False})))
-        links = links.unionByName(_search(across, sets, similarity, spanning=True))
+        marked = materialize(marked.fillna({"settled": False}))
+        their_sets = sets.join(broadcast_if_few(marked.select("doc_id")), "doc_id", "left_semi")
+        links = links.unionByName(_search(_tiles(marked), their_sets, similarity, spanning=True))
     return links.select("low", "high")
 
 
