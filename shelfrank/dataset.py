@@ -8,7 +8,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.functions.lexicon import Lexicon, load_lexicon
+from shelfrank.functions.lexicon import MAX_LEXICON_WORDS, Lexicon, load_lexicon
+from shelfrank.functions.valence_rules import IDIOMS
 from shelfrank.models.architecture import architecture
 from shelfrank.models.model import Model, select_model
 from shelfrank.models.scoring import score_reviews
@@ -17,10 +18,10 @@ from shelfrank.operators.cleaning import dedupe_reviews, fill_ages, valid_review
 from shelfrank.operators.features import review_features
 from shelfrank.operators.splits import only, stratified_split
 from shelfrank.operators.tfidf import WORDS, TextModel, TextSettings, fit_text_model
-from shelfrank.runtime import concurrently, materialize
-from shelfrank.sources.files import read_table
+from shelfrank.runtime import collect_fixed, concurrently, materialize
+from shelfrank.sources.files import matching_paths, read_table
 from shelfrank.sources.saved_splits import read_splits, write_splits
-from shelfrank.sources.schemas import TABLES
+from shelfrank.sources.schemas import SENTIMENT_IDIOMS, TABLES
 
 RATING_COLUMNS = ("row_no", "reviewer_id", "asin", "overall", "unix_review_time")
 
@@ -91,6 +92,15 @@ class Dataset:
     def lexicon(self) -> Lexicon:
         return load_lexicon(self.table("sentiment_lexicon"))
 
+    @cached_property
+    def idioms(self) -> dict[str, float]:
+        """The valences of set phrases: the built-in ones, and over them those of `sentiment_idioms` if it exists."""
+        path = self.path("sentiment_idioms")
+        if not matching_paths(self.spark, path):
+            return IDIOMS
+        rows = collect_fixed(read_table(self.spark, path, SENTIMENT_IDIOMS), MAX_LEXICON_WORDS, "the idioms")
+        return IDIOMS | dict(zip(*rows.to_pydict().values()))
+
     def model(self, name: str) -> Model:
         """A model by name. A checkpoint that lacks the service's ids gets them from the folder's tables."""
         if self.models_dir:

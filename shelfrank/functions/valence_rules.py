@@ -7,6 +7,7 @@ Analysis of Social Media Text" (ICWSM 2014), except that no rule reaches across
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ REACH = (1.0, 0.95, 0.9)
 # Words after which a sentence says what it really means, and the weights before and after them.
 CONTRASTS = ["but", "however"]
 BEFORE_CONTRAST, AFTER_CONTRAST = 0.5, 1.5
-# Expressions that mean more than their words, with valences; phrases in the lexicon add to these.
+# Expressions that mean more than their words, for use without a table of idioms. Phrases in the lexicon add to them.
 IDIOMS = {
     "bang for the buck": 2.0,
     "does the job": 1.5,
@@ -50,9 +51,9 @@ TALLIES = (
 )
 
 
-def contextual_tallies(text: Column | str, lexicon: Lexicon) -> Column:
+def contextual_tallies(text: Column | str, lexicon: Lexicon, idioms: Mapping[str, float] = IDIOMS) -> Column:
     """A struct of a text's summed valence after all rules, and of how often each rule applied."""
-    phrases = IDIOMS | {
+    phrases = dict(idioms) | {
         word: valence
         for word, valence in zip(lexicon.words.to_pylist(), lexicon.valence)
         if re.fullmatch(r"\S+( \S+)+", word) and not np.isnan(valence)

@@ -5,12 +5,14 @@ Scoring needs no shuffle and no state, so the `with_*` functions also work on st
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.lexicon import Lexicon, word_tallies
 from shelfrank.functions.numbers import ratio, stable
-from shelfrank.functions.valence_rules import contextual_tallies
+from shelfrank.functions.valence_rules import IDIOMS, contextual_tallies
 from shelfrank.operators.ordering import top_k
 from shelfrank.operators.skew import lookup
 from shelfrank.runtime import local_table, materialize, spread
@@ -78,7 +80,9 @@ def with_annotations(
     return with_scores(reviews, lexicon, text).withColumns(decided).select(*kept, *ANNOTATIONS)
 
 
-def with_rule_scores(reviews: DataFrame, lexicon: Lexicon, text: str = "review_text") -> DataFrame:
+def with_rule_scores(
+    reviews: DataFrame, lexicon: Lexicon, text: str = "review_text", idioms: Mapping[str, float] = IDIOMS
+) -> DataFrame:
     """Add `compound` and `sentiment` under the complete rules, and how often each rule applied."""
     tally = F.col("tallies")
     exclamations = F.least(tally.exclamation_marks, F.lit(MAX_MARKS))
@@ -86,7 +90,7 @@ def with_rule_scores(reviews: DataFrame, lexicon: Lexicon, text: str = "review_t
     emphasis = EXCLAMATION_EMPHASIS * exclamations + QUESTION_EMPHASIS * questions
     compound = _squash(tally.valence_sum + F.signum(stable(tally.valence_sum)) * emphasis)
     counts = {name: tally[name] for name in ("opinion_words", "negated_words", "idioms", "contrasts")}
-    tallied = spread(reviews, "row_no").withColumn("tallies", contextual_tallies(text, lexicon))
+    tallied = spread(reviews, "row_no").withColumn("tallies", contextual_tallies(text, lexicon, idioms))
     scores = {"compound": compound, "sentiment": _compound_label(compound), **counts}
     return tallied.withColumns(scores).drop("tallies")
 

@@ -75,7 +75,7 @@ def sentiment_with_modifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_full_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review's sentiment with negation scope, contrasts, idioms, degree words and emphasis."""
     data = Dataset(spark, data_dir)
-    return sentiment.with_rule_scores(data.reviews, data.lexicon).select(
+    return sentiment.with_rule_scores(data.reviews, data.lexicon, idioms=data.idioms).select(
         "row_no", "compound", "sentiment", "opinion_words", "negated_words", "idioms", "contrasts"
     )
 

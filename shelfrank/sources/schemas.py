@@ -29,6 +29,8 @@ UNROUNDED_LAYERS = MODEL_LAYERS.replace("float", "double")
 
 SENTIMENT_LEXICON = "word string, polarity double, subjectivity double, valence double, multiplier double"
 STOP_WORDS = "word string"
+# This table is optional.
+SENTIMENT_IDIOMS = "phrase string, valence double"
 
 TABLES = {
     "reviews": REVIEWS,

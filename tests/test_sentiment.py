@@ -51,6 +51,13 @@ def test_each_rule_changes_the_score_as_documented(spark, lexicon):
     assert dict(scored.select("review_text", "compound").collect()) == pytest.approx(expected)
 
 
+def test_the_longest_given_idiom_wins_and_hides_its_negation_or_contrast(spark, lexicon):
+    idioms = {"not bad": 1.0, "not bad at all": 3.0, "last but not least": 0.0}
+    reviews = reviews_with(spark, ["not bad", "not bad at all", "last but not least good"]).coalesce(1)
+    rules = sentiment.with_rule_scores(reviews, lexicon, idioms=idioms).collect()
+    assert [row.compound for row in rules] == pytest.approx([total / math.sqrt(total**2 + 15) for total in (1, 3, 2)])
+
+
 def test_no_rule_reaches_into_the_next_review(spark, lexicon):
     reviews = reviews_with(spark, ["very not", "good", "but", "good", "it fell", "apart"]).coalesce(1)
     rules = sentiment.with_rule_scores(reviews, lexicon).collect()
