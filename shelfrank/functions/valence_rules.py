@@ -70,7 +70,7 @@ def contextual_tallies(text: Column | str, lexicon: Lexicon, idioms: Mapping[str
         valence = np.where(in_idiom, idiom_valence, np.nan_to_num(lexicon.valence[entries]))
         default = np.where(words.positions_in(NEGATIONS) >= 0, NEGATION_FACTOR, 1.0)
         multiplier = np.where(np.isnan(lexicon.multiplier[entries]), default, lexicon.multiplier[entries])
-        turns = words.positions_in(CONTRASTS) >= 0
+        turns = (words.positions_in(CONTRASTS) >= 0) & ~in_idiom
 
         opinions = np.flatnonzero(valence)
         factor = _modifier_factors(opinions, np.where(in_idiom, 1.0, multiplier), clauses)
