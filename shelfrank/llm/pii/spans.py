@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import codecs
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.llm.lists import computed_once, running
 from shelfrank.llm.pii import labelers
 from shelfrank.llm.pii.candidates import KINDS, candidate_spans, text_key
 from shelfrank.llm.pii.model import SpanModel, fit_span_model
 from shelfrank.runtime import materialize
 
+# In this encoding a code point is found by its number, without walking the text from its start.
+FIXED_WIDTH, CODE_POINT_BYTES = "UTF-32", 4
+
 
 def find_personal_data(documents: DataFrame, model: SpanModel | None = None) -> tuple[DataFrame, SpanModel]:
     """The spans of personal data in the whole `text` of each row, and the model, fitted to all of them unless given.
@@ -59,17 +65,22 @@ def redact(documents: DataFrame, spans: DataFrame) -> DataFrame:
 
 
 def _masked(text: Column, spans: Column) -> Column:
-    def mask_next(state: Column, span: Column) -> Column:
-        untouched = F.substr(text, state["end"] + 1, span["start"] - state["end"])
-        longer = F.concat(state["text"], untouched, F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        so_far = F.when(span["start"] >= state["end"], longer).otherwise(state["text"])
-        return F.struct(so_far.alias("text"), F.greatest(state["end"], span["end"]).alias("end"))
-
     def by_start(span: Column) -> Column:
         return F.struct(*[span[field].alias(field) for field in ("start", "end", "kind")])
 
-    def add_rest(state: Column) -> Column:
-        return F.concat(state["text"], F.substr(text, state["end"] + 1))
+    ordered = F.sort_array(F.transform(spans, by_start))
+    covered_until = running(ordered["end"], lambda earlier, own: F.greatest(earlier, own))
+
+    def mask_all(data: Column) -> Column:
+        def mask(span: Column, start: Column) -> Column:
+            """The text from `start` to a span, and the span's mask. The null span after the last gives the rest."""
+            length = F.coalesce(span["start"], F.length(text)) - start
+            untouched = F.substr(data, CODE_POINT_BYTES * start + 1, CODE_POINT_BYTES * length)
+            # Decoding drops one leading byte order mark, which must not be the text's own.
+            decoded = F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), untouched), FIXED_WIDTH)
+            label = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
+            return F.when(length >= 0, F.concat_ws("", decoded, label))
+
+        return F.array_join(F.zip_with(ordered, F.array_prepend(covered_until, 0), mask), "")
 
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("bigint").alias("end"))
-    return F.aggregate(F.sort_array(F.transform(spans, by_start)), nothing, mask_next, add_rest)
+    return computed_once(F.encode(text, FIXED_WIDTH), mask_all)

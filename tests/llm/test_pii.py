@@ -8,8 +8,9 @@ import numpy as np
 
 from shelfrank.llm import queries
 from shelfrank.llm.pii import find_personal_data, redact, spans_by_document
-from shelfrank.llm.pii.candidates import candidate_spans
+from shelfrank.llm.pii.candidates import candidate_spans, text_key
 from shelfrank.llm.pii.model import estimate_reliabilities
+from shelfrank.runtime import local_table
 from tests.llm.corpus import in_order, runs_python, texts_table, tuples, with_clashing_columns
 
 
@@ -103,3 +104,23 @@ def test_odd_rows(spark):
 def test_an_empty_table(spark):
     documents = texts_table(spark, [])
     assert spans_by_document(documents, find_personal_data(documents)[0]).collect() == []
+
+
+def test_masking_many_nested_and_touching_spans_leaves_the_rest_as_it_is(spark):
+    rng = random.Random(0)
+    texts = ["".join(rng.choices("aé😀\ufeff\ufffe\n", k=length)) for length in (1, 2, 9, 40, 40, 200_000)]
+    spans, wanted = [], []
+    for doc_id, text in enumerate(texts):
+        starts = sorted(rng.sample(range(len(text)), len(text) // 10 + 1))
+        pieces, covered = [], 0
+        for start in starts:
+            end = min(start + rng.randint(1, 12), len(text))
+            spans.append((doc_id, "email", start, end, True))
+            pieces += [text[covered:start], "[EMAIL]"] if start >= covered else []
+            covered = max(covered, end)
+        wanted.append("".join([*pieces, text[covered:]]))
+
+    documents = texts_table(spark, enumerate(texts))
+    found = local_table(spark, spans, "doc_id bigint, kind string, start bigint, end bigint, checked boolean")
+    keyed = found.join(documents.select("doc_id", text_key().alias("text_key")), "doc_id")
+    assert [text for _, text in tuples(redact(documents, keyed))] == wanted
