@@ -9,19 +9,36 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm.chat.layouts import LAYOUTS, Layout, canonical_turns, fingerprint, layout_name
 from shelfrank.llm.chat.template import Template
+from shelfrank.llm.frames import broadcast_if_few
+from shelfrank.operators.ordering import running_totals
+from shelfrank.runtime import materialize
 
 ADDED_COLUMNS = ("fingerprint", "layout", "formatted", "loss_spans")
 
 
-def gather_turns(turn_rows: DataFrame) -> DataFrame:
+def gather_turns(turn_rows: DataFrame, part_turns: int = 4096) -> DataFrame:
     """Per `conv_id`, the `messages` (`role` and `content`) of a table with one row per turn, ordered by `turn`.
 
-    A null role or text is empty. Rows without a turn come last, ties go by role and then text, and repeated rows all
-    stay. Rows without a `conv_id` form one conversation. A conversation is one training text, so it must fit in a row.
+    A conversation comes in `n_parts` rows of `part_turns` turns at most, numbered from 0 in `part`, so no task holds
+    all of a very long one. A null role or text is empty. Rows without a turn come last, ties go by role and then text,
+    and repeated rows all stay. Rows without a `conv_id` form one conversation. Other columns are ignored, and an empty
+    table gives no rows.
     """
+    if part_turns < 1:
+        raise ValueError("A part needs at least one turn")
     message = F.struct(F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("content"))
     placed = F.struct(F.col("turn").isNull().alias("is_last"), "turn", message.alias("message"))
-    return turn_rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(placed))["message"].alias("messages"))
+    rows = turn_rows.select(F.struct("conv_id").alias("chat"), placed.alias("placed"))
+    long_chats = broadcast_if_few(materialize(rows.groupBy("chat").count().where(F.col("count") > part_turns)))
+
+    def gathered(turns: DataFrame, part: Column, n_parts: Column) -> DataFrame:
+        keyed = turns.select("chat.conv_id", part.alias("part"), n_parts.alias("n_parts"), "placed")
+        messages = F.sort_array(F.collect_list("placed"))["message"]
+        return keyed.groupBy("conv_id", "part", "n_parts").agg(messages.alias("messages"))
+
+    numbered = running_totals(rows.join(long_chats, "chat", "left_semi"), ["chat"], ["placed"], {"place": F.lit(1)})
+    parts = gathered(numbered, F.ceil(F.col("place") / part_turns) - 1, F.ceil(F.col("place_total") / part_turns))
+    return gathered(rows.join(long_chats, "chat", "left_anti"), F.lit(0), F.lit(1)).union(parts)
 
 
 def format_chats(

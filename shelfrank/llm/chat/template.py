@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfrank.llm.lists import computed_once, running
+
 ESCAPE = "\\"
 
 
@@ -59,17 +61,18 @@ class Template:
 
     def loss_spans(self, pieces: Column, role: str) -> Column:
         """Where the texts of `role` lie in the formatted chat: `start` and exclusive `end` in UTF-8 bytes from 0."""
+        begin_bytes, end_bytes = len(self.begin.encode()), len(self.turn_end.encode())
+
+        def length(piece: Column) -> Column:
+            return F.octet_length(piece["head"]) + F.octet_length(piece["text"]) + end_bytes
 
-        def advance(state: Column, piece: Column) -> Column:
-            start = state["length"] + F.octet_length(piece["head"])
-            end = start + F.octet_length(piece["text"])
-            longer = F.concat(state["spans"], F.array(F.struct(start.alias("start"), end.alias("end"))))
-            spans = F.when(piece["role"] == role, longer).otherwise(state["spans"])
-            return F.struct((end + len(self.turn_end.encode())).alias("length"), spans.alias("spans"))
+        def span(piece: Column, turn_bytes: Column) -> Column:
+            end = (begin_bytes + turn_bytes - end_bytes).cast("int")
+            start = end - F.octet_length(piece["text"])
+            return F.when(piece["role"] == role, F.struct(start.alias("start"), end.alias("end")))
 
-        none = F.array().cast("array<struct<start: int, end: int>>")
-        beginning = F.struct(F.lit(len(self.begin.encode())).alias("length"), none.alias("spans"))
-        return F.aggregate(pieces, beginning, advance, lambda state: state["spans"])
+        so_far = running(F.transform(pieces, length), lambda earlier, own: earlier + own)
+        return F.array_compact(F.zip_with(pieces, so_far, span))
 
     def parse(self, formatted: Column) -> Column:
         """The turns of a formatted chat, exactly as they were given."""
@@ -88,6 +91,5 @@ class Template:
         def cut(data: Column) -> Column:
             return F.transform(spans, lambda span: F.substr(data, span["start"] + 1, span["end"] - span["start"]))
 
-        # Going through a list of one element encodes the chat once, not once for every span.
-        parts = F.transform(F.array(formatted.cast("binary")), cut)[0]
+        parts = computed_once(formatted.cast("binary"), cut)
         return F.transform(parts, lambda part: self.unescape(part.cast("string")))

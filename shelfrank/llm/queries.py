@@ -97,20 +97,32 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def chat_digests(records: DataFrame) -> DataFrame:
-    """Format each JSON `record`, and report per `conv_id` what the text and its loss mask read back as."""
-    template = Template()
-    formatted = F.col("formatted")
-    read_back = format_chats(records, template=template).select(
+    """Format each JSON `record`, and report per `conv_id` what the text and its loss mask read back as.
+
+    A record is one `part` of a conversation's `n_parts`. Parts are formatted apart and meet only for the digests.
+    """
+    template, formatted = Template(), F.col("formatted")
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    parsed = format_chats(records, template=template).withColumn("turns", template.parse(formatted))
+    read_back = parsed.select(
         "conv_id",
-        template.parse(formatted).alias("turns"),
+        "part",
+        "n_parts",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.array_join(lines, "").alias("lines"),
         F.array_join(template.texts_under(formatted, F.col("loss_spans")), "").alias("trained"),
         F.length(formatted).cast("bigint").alias("formatted_chars"),
     )
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return read_back.select(
+
+    def joined(name: str) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.struct("part", name)))[name], "").alias(name)
+
+    is_whole, sums = F.col("n_parts") == 1, [F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")]
+    rejoined = read_back.where(~is_whole).groupBy("conv_id").agg(joined("lines"), joined("trained"), *sums)
+    return rejoined.union(read_back.where(is_whole).select(rejoined.columns)).select(
         "conv_id",
-        F.size("turns").cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        "n_turns",
+        F.sha2("lines", 256).alias("turns_sha256"),
         F.length("trained").cast("bigint").alias("loss_chars"),
         F.sha2("trained", 256).alias("loss_sha256"),
         "formatted_chars",

@@ -1,5 +1,6 @@
 """All chat turns here are made up for the tests."""
 
+import hashlib
 import json
 import random
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfrank.llm.chat import LAYOUTS, Layout, Template, Turn, format_chats, gather_turns
+from shelfrank.llm.queries import chat_digests
 from shelfrank.llm.tables import CORPUS_TABLES
 from shelfrank.runtime import local_table
 from tests.llm.corpus import runs_python, with_clashing_columns
@@ -100,3 +102,21 @@ def test_gathering_orders_ties_and_keeps_repeats(spark):
         1: [("", ""), ("", ""), ("a", "y"), ("b", "x"), ("user", "last")],
         None: [("c", "z")],
     }
+
+
+@pytest.mark.parametrize("part_turns", [500, 40_000])
+def test_a_very_long_conversation_reads_back_the_same_in_parts_and_whole(spark, without_broadcasts, part_turns):
+    turns = [(("user", "assistant")[number % 2], f"é</s>{number}") for number in range(30_001)]
+    chats = {None: turns, 1: turns[:500], 2: turns[:501]}
+    rows = [(conv_id, 7 * place, *turn) for conv_id, chat in chats.items() for place, turn in enumerate(chat)]
+    parts = gather_turns(local_table(spark, rows[::-1], CORPUS_TABLES["conversations"]), part_turns)
+    assert parts.agg(F.max(F.size("messages"))).first()[0] == min(part_turns, len(turns))
+
+    digests = chat_digests(parts.withColumn("record", F.to_json(F.struct("messages")))).collect()
+    assert len(digests) == len(chats)
+    for row in digests:
+        chat = chats[row.conv_id]
+        lines = "".join(f"{role}\n{text}\n" for role, text in chat)
+        trained = "".join(text for role, text in chat if role == "assistant")
+        of_lines, of_trained = (hashlib.sha256(text.encode()).hexdigest() for text in (lines, trained))
+        assert row[1:5] == (len(chat), of_lines, len(trained), of_trained)
