@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import long_array
-from shelfrank.llm.frames import literal_table
+from shelfrank.llm.frames import broadcast_if_few, literal_table
 from shelfrank.operators.ordering import running_totals
 from shelfrank.runtime import materialize
 
@@ -26,6 +26,7 @@ MAX_SOURCES = 100_000
 # Points are 62-bit fractions, and this is the fractional part of the golden ratio.
 POINT_BITS = 62
 GOLDEN_STEP = 0x9E3779B97F4A7C15 >> (64 - POINT_BITS)
+WORD = r"[^\x20\x09-\x0D]+"
 
 Weights = Mapping[str | None, float]
 
@@ -36,11 +37,13 @@ class Mix:
 
     `pieces` says what each slot holds: `slot`, `source`, `doc_id`, `epoch`, the piece's `offset` in the block, its
     `first_word` in the document and its number of `words`. `documents` has `doc_id`, `source`, `size`, `source_size`,
-    `target`, the words that all slots have `taken` of the document, and a `key` that identifies it.
+    `target`, the words that all slots have `taken` of the document, a `key` that identifies it and its `n_rows`.
+    `seed` gave the order of every pass.
     """
 
     pieces: DataFrame
     documents: DataFrame
+    seed: int
 
 
 def repeating_weights(*weights: float) -> Callable[[Sequence[str | None]], Weights]:
@@ -79,8 +82,9 @@ def plan_mix(
     if share < 0 or max_epochs < 1 or block_words < 1:
         raise ValueError("The share must not be negative, and epochs and block length must be positive")
     spark = documents.sparkSession
-    size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
-    sized = materialize(documents.select("doc_id", "source", _identity().alias("key"), size.alias("size")).distinct())
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
+    rows = documents.select("doc_id", "source", _identity().alias("key"), size.alias("size"))
+    sized = materialize(rows.groupBy(rows.columns).agg(F.count("*").alias("n_rows")))
 
     sources, sizes = _source_sizes(sized)
     weight_of = weights(sources) if callable(weights) else weights
@@ -102,7 +106,8 @@ def plan_mix(
     totals = planned.join(taken, "key", "left").fillna({"taken": 0})
     return Mix(
         pieces.select("slot", "source", "doc_id", "epoch", "offset", "first_word", "words"),
-        totals.select("doc_id", "source", "size", "source_size", "target", "taken", "key"),
+        totals.select("doc_id", "source", "size", "source_size", "target", "taken", "key", "n_rows"),
+        seed,
     )
 
 
@@ -110,12 +115,30 @@ def mixed_documents(documents: DataFrame, mix: Mix) -> DataFrame:
     """The mix in whole documents, with all their columns: each as many times as it is taken, to the nearest whole.
 
     Only the document at which a source reaches its target is taken in part, so a source is off by half a document at
-    most. Documents without words are left out.
+    most. Documents without words are left out. `documents` must be the table that `mix` was planned for.
+
+    Only the texts of repeated rows are shuffled. All documents of a source are taken equally often, except for those
+    that its last pass does not reach, so one row per source tells each document its copies.
     """
-    copies = F.round(F.try_divide("taken", "size")).cast("int")
-    wanted = mix.documents.select("key", copies.alias("copies")).where(F.col("copies") > 0)
-    rows = documents.select(_identity().alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
-    return rows.join(wanted.hint("merge"), "key").select(F.inline(F.array_repeat("row", "copies")))
+    copies = F.round(F.try_divide("taken", "size")).cast("int").alias("copies")
+    counted = materialize(mix.documents.where(F.col("size") > 0).select("source", "key", "n_rows", copies))
+
+    def place_in_pass(number: Column) -> Column:
+        return F.struct(_ticket(mix.seed, number - 1).alias("ticket"), "key")
+
+    last = F.max(F.struct("copies", place_in_pass(F.col("copies")).alias("place")))
+    ends = counted.groupBy(F.col("source").alias("name")).agg(last.alias("last"))
+    passes = F.col("last.copies")
+    wanted = passes - (place_in_pass(passes) > F.col("last.place")).cast("int")
+
+    rows = documents.where(F.col("text").rlike(WORD)).select(_identity().alias("key"), F.struct("*").alias("row"))
+    repeated = counted.where(F.col("n_rows") > 1).select("key")
+    if not repeated.isEmpty():
+        repeated = broadcast_if_few(repeated)
+        once = rows.join(repeated, "key", "left_semi").dropDuplicates(["key"])
+        rows = rows.join(repeated, "key", "left_anti").union(once)
+    with_end = rows.join(F.broadcast(ends), F.col("row.source").eqNullSafe(F.col("name")))
+    return with_end.select(F.inline(F.array_repeat("row", wanted)))
 
 
 def schedule(spark: SparkSession, blocks: Sequence[int]) -> DataFrame:
@@ -144,6 +167,11 @@ def _identity() -> Column:
     return F.unhex(F.md5(F.to_json(F.struct("doc_id", "source", F.xxhash64("text").alias("text")))))
 
 
+def _ticket(seed: int, epoch: Column) -> Column:
+    """What orders the documents of a source in one pass. Their `key` breaks ties."""
+    return F.xxhash64(F.lit(seed), epoch, "key")
+
+
 def _source_sizes(sized: DataFrame) -> tuple[list[str | None], list[int]]:
     rows = sized.groupBy("source").agg(F.sum("size")).limit(MAX_SOURCES + 1).collect()
     if len(rows) > MAX_SOURCES:
@@ -184,7 +212,7 @@ def _block_pieces(planned: DataFrame, block_words: int, seed: int) -> DataFrame:
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.expr("int((quota - 1) div source_size)"))))
         .select("source_no", "source", "doc_id", "key", "size", "quota", "epoch")
     )
-    order = ["epoch", F.xxhash64(F.lit(seed), "epoch", "key"), "key"]
+    order = ["epoch", _ticket(seed, F.col("epoch")), "key"]
     stream = running_totals(passes, ["source_no"], order, {"end": F.col("size")})
     used = stream.withColumns({"start": F.col("end") - F.col("size"), "end": F.least("end", "quota")})
 

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from shelfrank.llm import queries
 from shelfrank.llm.mixing import capped_targets, mixed_documents, plan_mix, repeating_weights, schedule
@@ -69,6 +70,18 @@ def test_blocks_are_full_and_the_same_for_any_storage_order(spark):
     assert sorted(filled) == list(range(len(filled))) and sum(words != 50 for words in filled.values()) <= 2
 
 
+def test_every_document_comes_as_often_as_the_schedule_takes_it_and_stays_in_its_task(spark):
+    source = "element_at(array('a', 'a', 'a', 'a', 'b', 'c', 'd', 'unused', null), int(id % 9) + 1) AS source"
+    documents = spark.range(900, numPartitions=3).selectExpr("id AS doc_id", "repeat('w ', id % 23) AS text", source)
+    mix = plan_mix(documents, {"a": 2, "b": 50, "c": 5, "d": 3, None: 1}, seed=7)
+    wanted = Counter({row.doc_id: int(row.taken / row.size + 0.5) for row in mix.documents.collect() if row.size})
+    assert set(wanted.values()) == {0, 1, 2, 3}
+
+    mixed = mixed_documents(documents, mix).select("doc_id", F.spark_partition_id()).collect()
+    assert Counter(doc_id for doc_id, _ in mixed) == wanted
+    assert all(partition == doc_id // 300 for doc_id, partition in mixed)
+
+
 def test_odd_rows(spark):
     rows = [(1, "a b", "Z"), (1, "a b", "Z"), (2, None, "a"), (3, " ", "a"), (None, "x", None)]
     rows.append((4, "w " * 300_000, "é"))
