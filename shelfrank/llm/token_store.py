@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from shelfrank.llm.encoding import encoder_type
 from shelfrank.llm.words import text_pieces
 from shelfrank.operators.ordering import running_totals
-from shelfrank.runtime import MIN_TASK_BYTES, cores, estimated_bytes, materialize
+from shelfrank.runtime import MIN_TASK_BYTES, cores, materialize
 
 STORED = "doc_id bigint, n_tokens bigint, token_ids array<int>"
-# About this much stored text goes into one file.
-FILE_INPUT_BYTES = 128 << 20
+# A row weighs this much besides its text, so that a table of empty texts is cut into files too.
+ROW_BYTES = 16
 ENCODING_BYTES = 8 << 20
 
 
@@ -60,19 +60,21 @@ def write_tokens(
     tokenizer_path: str,
     end_id: int,
     *,
+    file_text_bytes: int = 64 << 20,
     stripe_bytes: int = 16 << 20,
     rows_per_index_entry: int = 1000,
 ) -> None:
     """Save the result of `tokenize` in the new folder `path`. Its files, by name, hold ascending `doc_id`s.
 
-    Null ids come first, and rows that repeat an id are all kept, in the order of their texts. Other columns are
-    ignored. An empty table gives a store without rows.
+    One task sorts and encodes about `file_text_bytes` at most, however large the corpus and whatever the session's
+    number of partitions. Null ids come first, and rows that repeat an id are all kept, in the order of their texts.
+    Other columns are ignored. An empty table gives a store without rows.
     """
+    if file_text_bytes < 1:
+        raise ValueError("A file must hold some text")
     texts = documents.select("doc_id", "text")
-    size = estimated_bytes(documents)
-    files = max(math.ceil(size / FILE_INPUT_BYTES), min(cores(texts.sparkSession), size // MIN_TASK_BYTES), 1)
-    # The estimate is useless after joins, and the session's own number of partitions is then the better guide.
-    files = min(files, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    size = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + ROW_BYTES)).first()[0] or 0
+    files = max(math.ceil(size / file_text_bytes), min(cores(texts.sparkSession), size // MIN_TASK_BYTES), 1)
     ordered = texts.repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id", "text")
     options = {
         "compression": "zstd",

@@ -75,6 +75,14 @@ def test_files_are_ordered_striped_and_pruned_by_their_indexes(spark, tmp_path,
     assert read_tokens(spark, store).select(F.spark_partition_id()).distinct().count() > len(files)
 
 
+def test_the_number_of_files_follows_the_text_and_not_the_session(spark, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", 2)
+    documents = spark.range(1000).selectExpr("id AS doc_id", "repeat('ab ', 28) AS text")
+    write_tokens(documents, str(tmp_path / "store"), tokenizer_file(queries.TOKENIZER), 2, file_text_bytes=20_000)
+    sizes = [orc.ORCFile(path).nrows for path in tmp_path.glob("store/*.orc")]
+    assert len(sizes) == 5 and sum(sizes) == 1000 and max(sizes) < 300
+
+
 @pytest.mark.parametrize("name", [queries.TOKENIZER, "byte_bpe_50k.json"])
 def test_odd_rows(spark, tmp_path, name):
     rows = [(None, "no id"), (1, None), (2, ""), (3, " \n"), (4, "Twice."), (4, "Twice.")]
