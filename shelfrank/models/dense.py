@@ -56,11 +56,19 @@ class DenseStack:
 
 
 class Adam:
-    """Updates a flat vector in place (Kingma and Ba, 2015)."""
+    """Updates a flat vector in place (Kingma and Ba, 2015), going on from a `state`: both moments and the steps."""
 
-    def __init__(self, values: np.ndarray, rate: float) -> None:
-        self.values, self.rate, self.steps = values, rate, 0
-        self.mean, self.square = np.zeros_like(values), np.zeros_like(values)
+    def __init__(self, values: np.ndarray, rate: float, state: np.ndarray) -> None:
+        self.values, self.rate, self.steps = values, rate, round(float(state[-1]))
+        self.mean, self.square = np.split(state[:-1].astype(values.dtype), 2)
+
+    @staticmethod
+    def initial_state(values: np.ndarray) -> np.ndarray:
+        return np.zeros(2 * len(values) + 1)
+
+    def values_and_state(self) -> np.ndarray:
+        """Both as one flat vector, so that tasks can average them together."""
+        return np.concatenate([self.values, self.mean, self.square, [self.steps]])
 
     def step(self, gradient: np.ndarray) -> None:
         self.steps += 1

@@ -1,6 +1,7 @@
 """A neural network that predicts a positive review from its length, votes and age instead of from ids.
 
-Each block of rows trains a copy of the network for one pass, and the copies are averaged every epoch.
+Each block of rows trains a copy of the network for one pass, and the copies are averaged every epoch, together
+with their optimisers' moments.
 """
 
 from __future__ import annotations
@@ -85,6 +86,7 @@ class EngagementLearner:
     settings: TrainSettings
     num_examples: int
     model: EngagementModel
+    optimiser_state: np.ndarray
     train_loss: float | None = None
 
     @classmethod
@@ -94,12 +96,13 @@ class EngagementLearner:
         spreads = F.array(*[F.when(spread > 1e-9, spread).otherwise(1.0) for spread in map(F.stddev_pop, _inputs())])
         num_examples, *scaling = only(splits, "train").agg(F.count("*"), means, spreads).first()
         values = DenseStack.initial_values(LAYER_SIZES, np.random.default_rng(settings.seed))
-        return cls(splits, settings, num_examples, EngagementModel(*np.array(scaling), values))
+        return cls(splits, settings, num_examples, EngagementModel(*np.array(scaling), values), Adam.initial_state(values))
 
     def trained(self, epoch: int, learning_rate: float) -> EngagementLearner:
         if not self.num_examples:
             return self
-        spark, num_values = self.splits.sparkSession, len(self.model.values)
+        spark, state = self.splits.sparkSession, self.optimiser_state
+        num_values = len(self.model.values) + len(state)
         num_blocks = count_blocks(self.num_examples, self.settings.block_rows)
         block = F.pmod(F.hash("row_no"), F.lit(num_blocks)).alias("block")
         updates = (
@@ -107,32 +110,33 @@ class EngagementLearner:
             .select(block, "row_no", "is_positive", F.array(*_inputs()).alias("inputs"))
             .repartitionById(min(num_blocks, shuffle_partitions(spark)), "block")
             .groupBy("block")
-            .applyInArrow(_block_trainer(self.model, self.settings, epoch, learning_rate), UPDATES)
+            .applyInArrow(_block_trainer(self.model, state, self.settings, epoch, learning_rate), UPDATES)
         )
         averaged = apply_updates(shared_rows(spark, num_values, PIECE_WIDTH), updates, PIECE_WIDTH + 1, _average)
-        values, loss = collect_shared(averaged, num_values, PIECE_WIDTH)
-        return replace(self, model=replace(self.model, values=values), train_loss=loss)
+        shared, loss = collect_shared(averaged, num_values, PIECE_WIDTH)
+        values, state = np.split(shared, [len(self.model.values)])
+        return replace(self, model=replace(self.model, values=values), optimiser_state=state, train_loss=loss)
 
     def validate(self) -> Row:
         return validation_metrics(score_counts(self.model.score(only(self.splits, "val")))).first()
 
 
 def _block_trainer(
-    model: EngagementModel, settings: TrainSettings, epoch: int, learning_rate: float
+    model: EngagementModel, optimiser_state: np.ndarray, settings: TrainSettings, epoch: int, learning_rate: float
 ) -> Callable[[pa.Table], pa.Table]:
     def train_block(unsorted: pa.Table) -> pa.Table:
         rows = unsorted.sort_by("row_no")
         rng = np.random.default_rng([settings.seed, epoch, rows["block"][0].as_py()])
         inputs = model.scaled(rows["inputs"]).astype(np.float32)
         labels = rows["is_positive"].to_numpy().astype(np.float32)
-        optimiser = Adam(model.values.astype(np.float32), learning_rate)
+        optimiser = Adam(model.values.astype(np.float32), learning_rate, optimiser_state)
         stack, loss = DenseStack(LAYER_SIZES, optimiser.values), 0.0
         for batch in mini_batches(len(rows), settings.batch_size, rng):
             logits, fed = stack.forward(inputs[batch], DROPOUT, rng)
             gradient, _ = stack.backward(fed, (sigmoid(logits) - labels[batch]) / len(batch), DROPOUT)
             optimiser.step(gradient + settings.weight_decay * optimiser.values)
             loss += log_loss(logits, labels[batch], 1)
-        return shared_updates(optimiser.values, loss / len(rows), len(rows), PIECE_WIDTH)
+        return shared_updates(optimiser.values_and_state(), loss / len(rows), len(rows), PIECE_WIDTH)
 
     return train_block
 

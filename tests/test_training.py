@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from shelfrank import runtime
 from shelfrank.jobs import train
+from shelfrank.models import blocks
 from shelfrank.models.architecture import ARCHITECTURES
 from shelfrank.models.collaborative import CollaborativeLearner
+from shelfrank.models.dense import Adam
 from shelfrank.models.early_stopping import TrainSettings, fit
 from shelfrank.models.engagement import INPUTS
 from shelfrank.plans import learning
@@ -151,6 +153,31 @@ def test_halving_any_rate_shortens_the_step_of_the_embeddings(awkward_data):
     assert all(shorter < 0.99 * longer for shorter, longer in pairwise(distances))
 
 
+def test_an_optimiser_that_is_resumed_takes_the_steps_of_an_unbroken_one():
+    start = np.ones(5)
+    unbroken, resumed = (Adam(start.copy(), 0.1, Adam.initial_state(start)) for _ in range(2))
+    for gradient in np.random.default_rng(0).normal(size=(6, 5)):
+        values, state = np.split(resumed.values_and_state(), [len(start)])
+        resumed = Adam(values, 0.1, state)
+        resumed.step(gradient)
+        unbroken.step(gradient)
+    assert resumed.values.tolist() == unbroken.values.tolist()
+
+
+def test_the_optimiser_goes_on_from_epoch_to_epoch(awkward_data):
+    untrained = CollaborativeLearner.untrained(awkward_data.splits, ARCHITECTURES["ncf"], TrainSettings())
+    first = untrained.trained(1, 0.001)
+    assert first.trained(2, 0.001).optimiser_state[-1] == 2 * first.optimiser_state[-1] > 0
+
+
+def test_sharing_out_the_copies_of_a_popular_product_changes_no_weight(awkward_data, monkeypatch):
+    untrained = CollaborativeLearner.untrained(awkward_data.splits, ARCHITECTURES["mf"], TrainSettings(block_rows=30))
+    assert untrained.weights.agg(F.max(F.size("train_blocks"))).first()[0] > 2
+    plain = untrained.trained(1, 0.001).model().items.select("asin", "mf_bias").toArrow()
+    monkeypatch.setattr(blocks, "MAX_FAN_OUT", 2)
+    assert_same_rows(untrained.trained(1, 0.001).model().items.select("asin", "mf_bias"), plain)
+
+
 @pytest.fixture(scope="module")
 def ready_made(spark, sample):
     names = [f"train_{name}" for name in ARCHITECTURES]
