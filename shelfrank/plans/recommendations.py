@@ -101,10 +101,7 @@ def recommend_popular(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_methods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's top five by neural model, text and hybrid method, side by side."""
     data = Dataset(spark, data_dir)
-    model_lists, text_lists = hybrid.lists_to_blend(*data.recommender_inputs("ncf"))
-    blended = hybrid.blend(model_lists, text_lists, ["user_id"])
-    lists = {"ml_asin": model_lists, "nlp_asin": text_lists, "hybrid_asin": blended}
-    return comparison.side_by_side(data.users.select("user_id"), lists, 5)
+    return comparison.methods_side_by_side(data.users, *hybrid.lists_to_blend(*data.recommender_inputs("ncf")))
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
