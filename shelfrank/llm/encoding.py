@@ -4,17 +4,23 @@ from __future__ import annotations
 
 import json
 import os
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
+from shelfrank.functions.arrays import positions_in
 from shelfrank.llm.words import bounds_of
 
 # The most words whose ids one task remembers. Those seen first, which are the frequent ones, stay.
 REMEMBERED_WORDS = 1 << 20
 WORDS_PER_CALL = 10_000
+# The library's cost per text far exceeds that of a short word, so words are handed to it in lines of this many.
+WORDS_PER_LINE = 256
+WORD_END = "</w>"
 
 # The settings of word-level BPE vocabularies: lower case, white space dropped, letters apart from punctuation.
 WORD_LEVEL_SETTINGS = {
@@ -43,7 +49,8 @@ WORD_LEVEL_SETTINGS = {
 }
 # Under those settings, a word of Latin-1 letters and closing punctuation is encoded as these two parts are.
 CLOSING_PUNCTUATION = '!"#$%&)*,.:;?'
-PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{CLOSING_PUNCTUATION}]*$"
+LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
+PLAIN_WORD = f"^{LETTERS}[{CLOSING_PUNCTUATION}]*$"
 
 
 class TextEncoder:
@@ -72,6 +79,11 @@ class WordEncoder(TextEncoder):
     def __init__(self, definition: str) -> None:
         super().__init__(definition)
         self.known, self.known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+        # Normalising and the byte alphabet leave a to z as they are, so such words go straight to the merges.
+        self.merges_only = Tokenizer(self.tokenizer.model)
+        self.merges_only.pre_tokenizer = WhitespaceSplit()
+        vocabulary = self.tokenizer.get_vocab()
+        self.word_ends = np.array([number for token, number in vocabulary.items() if token.endswith(WORD_END)])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         words = pc.ascii_split_whitespace(texts)
@@ -88,11 +100,43 @@ class WordEncoder(TextEncoder):
         return _concatenated(self._remembered(parts), np.arange(0, len(parts) + 1, 2))
 
     def _remembered(self, parts: pa.Array) -> pa.ListArray:
-        num_known = len(self.known)
-        coded = pa.concat_arrays([self.known, parts]).dictionary_encode()
-        ids = pa.concat_arrays([self.known_ids, super().encode(coded.dictionary[num_known:])])
-        self.known, self.known_ids = coded.dictionary[:REMEMBERED_WORDS], ids[:REMEMBERED_WORDS]
-        return ids.take(coded.indices[num_known:])
+        """The memory soon outgrows a batch's words, so those are hashed and the memory is only streamed past them."""
+        coded = parts.dictionary_encode()
+        met = positions_in(self.known, coded.dictionary)
+        places = np.full(len(coded.dictionary), -1)
+        places[met[met >= 0]] = np.flatnonzero(met >= 0)
+        new = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(self.known) + np.arange(len(new))
+        ids = pa.concat_arrays([self.known_ids, self._new_ids(new)])
+        self.known, self.known_ids = pa.concat_arrays([self.known, new])[:REMEMBERED_WORDS], ids[:REMEMBERED_WORDS]
+        return ids.take(places[coded.indices.to_numpy()])
+
+    def _new_ids(self, parts: pa.Array) -> pa.ListArray:
+        is_basic, is_letters = (
+            pc.match_substring_regex(parts, f"^{pattern}$").to_numpy(zero_copy_only=False)
+            for pattern in ("[a-z]+", LETTERS)
+        )
+        basic, accented, others = map(np.flatnonzero, (is_basic, is_letters & ~is_basic, ~is_letters))
+        ids = [
+            self._in_lines(parts.take(basic), self.merges_only),
+            self._in_lines(parts.take(accented), self.tokenizer),
+            super().encode(parts.take(others)),
+        ]
+        return pa.concat_arrays(ids).take(np.argsort(np.concatenate([basic, accented, others])))
+
+    def _in_lines(self, words: pa.Array, tokenizer: Tokenizer) -> pa.ListArray:
+        """Encode words of letters many at a time, and cut the ids apart again behind each word's closing token.
+
+        A vocabulary may lack the closing token of some letter. The words are then encoded one by one.
+        """
+        bounds = np.append(np.arange(0, len(words), WORDS_PER_LINE), len(words)).astype(np.int32)
+        lines = pc.binary_join(pa.ListArray.from_arrays(bounds, words), " ").to_pylist()
+        encodings = (tokenizer.encode_batch_fast([line], add_special_tokens=False)[0] for line in lines)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
+        ends = np.flatnonzero(np.isin(ids, self.word_ends)) + 1
+        if len(ends) != len(words):
+            return super().encode(words)
+        return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), ids)
 
 
 def encoder_type(definition: str) -> type[TextEncoder]:

@@ -1,3 +1,4 @@
+import json
 import random
 import zlib
 from pathlib import Path
@@ -46,6 +47,20 @@ def test_a_full_word_memory_changes_no_id(word_encoder, monkeypatch):
     assert len(word_encoder.known) == 10
 
 
+def test_words_encoded_in_lines_are_cut_apart_where_they_end(word_encoder):
+    rng, letters = random.Random(0), [chr(code) for code in range(256) if chr(code).isalpha()]
+    accented = ["".join(rng.choices(letters, k=rng.randint(1, 9))) for _ in range(4 * encoding.WORDS_PER_LINE)]
+    texts = pa.array([*letters, *accented, *prose(rng, 100).split(), "ab" * 5000])
+    assert word_encoder.encode(texts).to_pylist() == TextEncoder.encode(word_encoder, texts).to_pylist()
+
+
+def test_a_vocabulary_that_cannot_close_every_word_changes_no_id():
+    settings = json.loads(Path(tokenizer_file(queries.TOKENIZER)).read_text())
+    settings["model"] |= {"vocab": {"a": 0, "b": 1, "a</w>": 2}, "merges": []}
+    encoder, texts = WordEncoder(json.dumps(settings | {"added_tokens": []})), pa.array(["ab ba", "bb", "a"])
+    assert encoder.encode(texts).to_pylist() == TextEncoder.encode(encoder, texts).to_pylist() == [[0, 1, 2], [1], [2]]
+
+
 def test_the_query_reads_back_what_the_tokenizer_gives(spark, corpus_folder, corpus_database):
     doc_ids, texts = zip(*corpus_database.sql("SELECT doc_id, text FROM documents ORDER BY doc_id").fetchall())
     wanted, start = [], 0
