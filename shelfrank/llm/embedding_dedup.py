@@ -1,15 +1,17 @@
 """Near-duplicate vectors by sorted projection passes (Charikar, 2002).
 
 Each pass sorts the vectors of a label by the signs of random projections, read as one number, and compares every
-vector with a window of those that follow it. The verified pairs of all passes are united into components. A window
-cannot hold all of a large group of near copies, so the links inside each component are then counted exactly.
+vector with a window of those that follow it. Vectors that agree in a set number of leading bits form a range, and a
+range too crowded for the window is compared in full. The chance that a pair meets therefore has a lower bound that
+depends on its angle alone, however the other vectors lie. The verified pairs of all passes are united into components,
+and the links inside each component are then counted exactly.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,18 +20,22 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import from_matrix, to_matrix
 from shelfrank.llm.components import LINKS, connected_components, link_batch
-from shelfrank.llm.frames import attach, broadcast_if_few
+from shelfrank.llm.frames import attach, broadcast_if_few, literal_table
 from shelfrank.llm.tiles import tiles
 from shelfrank.operators.grouping import map_groups
-from shelfrank.operators.ordering import number_rows
+from shelfrank.operators.ordering import draw, number_rows
 from shelfrank.operators.skew import lookup
 from shelfrank.runtime import materialize
 
 SIGNATURE_BITS = 63
-# Each pass shuffles all vectors once, so this bounds the scratch space however many passes there are.
+# Each pass shuffles all vectors, so this bounds the scratch space however many passes there are.
 PASSES_AT_ONCE = 12
 # A task compares this many windows of a pass at a time, and sees the first window of the next block as well.
 BLOCK_WINDOWS = 2
+# A crowded range is compared in chunks of about this many vectors.
+RANGE_CHUNK_VECTORS = 2048
+# Crowding is measured on this many vectors. The sample bears on the cost of the search, not on its recall.
+SAMPLE_VECTORS = 1024
 # The links of a component are counted in chunks of about this many vectors.
 CHUNK_VECTORS = 1024
 # A margin, far above rounding errors, for concluding from two angles that a third is small enough.
@@ -56,14 +62,19 @@ def near_duplicate_vectors(
     precision. A row links nothing if its id or label is null, or if its `embedding` is null, empty, zero or holds a
     value that is null or not finite. Equal vectors are searched once and count as links of each other. Ids must be
     unique, except that wholly repeated rows count as one. Other columns are ignored; an empty table gives no rows.
+    Each link is found with probability `recall` or more, in dense clusters too.
     """
     if not 0 < threshold < 1 or not 0 < recall < 1 or window < 1:
         raise ValueError("Threshold and recall must lie between 0 and 1, and the window must be positive")
     membership, vectors = _distinct_vectors(embeddings)
-    largest = vectors.groupBy("space").count().agg(F.max("count")).first()[0] or 0
-    passes = range(passes_needed(largest, threshold, window, recall))
-    waves = [passes[first : first + PASSES_AT_ONCE] for first in passes[::PASSES_AT_ONCE]]
-    links = reduce(DataFrame.union, [_window_links(vectors, threshold, window, wave, seed) for wave in waves])
+    bits, passes = _plan_search(vectors, threshold, window, recall)
+    links = literal_table(embeddings.sparkSession, [], LINKS)
+    for first in passes[::PASSES_AT_ONCE]:
+        ranked = _sorted_keys(vectors, passes[first : first + PASSES_AT_ONCE], seed)
+        links = links.union(_window_links(vectors, ranked, threshold, window))
+        crowded = _crowded_ranges(ranked, bits, window)
+        if not crowded.isEmpty():
+            links = _with_range_links(links, vectors, crowded, threshold)
 
     ends = F.explode(F.array("member", "component_id")).alias("first_id")
     components = connected_components(links).select(ends, "component_id").distinct()
@@ -105,8 +116,36 @@ def _unit_rows(vectors: pa.Array) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _window_links(vectors: DataFrame, threshold: float, window: int, passes: range, seed: int) -> DataFrame:
-    """Links with the same components as all verified pairs that lie within `window` places in some pass."""
+def _plan_search(vectors: DataFrame, threshold: float, window: int, recall: float) -> tuple[int, range]:
+    """How many leading bits make a range, and the passes that reach `recall` with so many.
+
+    Each bit beyond those that evenly spread vectors need thins out crowded ranges but takes more passes. The choice
+    is the one that shuffles the fewest vectors, going by how often the unlinked pairs of a sample agree in a bit.
+    """
+    largest, total = vectors.groupBy("space").count().agg(F.max("count"), F.sum("count")).first()
+    if (largest or 0) <= window:
+        return 0, range(1)
+    drawn = draw(vectors, ["first_id"], SAMPLE_VECTORS, total)
+    sample = drawn.select(F.xxhash64("space").alias("space"), "vector").toArrow()
+    spaces, agreements = sample["space"].to_numpy(), []
+    for space in np.unique(spaces):
+        units = _unit_rows(sample["vector"].filter(spaces == space))
+        cosines = (units @ units.T)[np.triu_indices(len(units), 1)]
+        agreements.append(1 - np.arccos(cosines[cosines < threshold].clip(-1)) / math.pi)
+
+    def passes(bits: int) -> int:
+        return passes_needed(window << (bits - 1), threshold, window, recall)
+
+    def cost(bits: int) -> float:
+        range_size = 2 * total * sum((chances**bits).sum() for chances in agreements) / len(sample) ** 2
+        return passes(bits) * (1 + 1 / BLOCK_WINDOWS + range_size / RANGE_CHUNK_VECTORS)
+
+    best = min(range(math.ceil(math.log2(2 * largest / window)), SIGNATURE_BITS + 1), key=cost)
+    return best, range(passes(best))
+
+
+def _sorted_keys(vectors: DataFrame, passes: range, seed: int) -> DataFrame:
+    """Per `first_id` and `pass`: its `space`, its `signature` and its `rank` in the sorted order."""
 
     @F.arrow_udf("array<bigint>")
     def signatures(batch: pa.Array) -> pa.Array:
@@ -121,7 +160,11 @@ def _window_links(vectors: DataFrame, threshold: float, window: int, passes: ran
 
     # Only keys are sorted. The vectors join them afterwards, and travel once for each pass.
     keys = vectors.select("first_id", "space", F.posexplode(signatures("vector")).alias("pass", "signature"))
-    ranked = number_rows(keys, ["pass", "space", "signature", "first_id"], "rank")
+    return number_rows(keys, ["pass", "space", "signature", "first_id"], "rank")
+
+
+def _window_links(vectors: DataFrame, ranked: DataFrame, threshold: float, window: int) -> DataFrame:
+    """Links with the same components as all verified pairs that lie within `window` places in some pass."""
     block_size = BLOCK_WINDOWS * window
     own = F.expr(f"rank div {block_size:d}")
     blocks = F.when(F.col("rank") % block_size < window, F.array(own, own - 1)).otherwise(F.array(own))
@@ -148,6 +191,50 @@ def _compare_windows(threshold: float, window: int, block: pa.RecordBatch) -> It
     yield link_batch(ids, roots)
 
 
+def _crowded_ranges(ranked: DataFrame, bits: int, window: int) -> DataFrame:
+    """`range` and `first_id` for the members of those ranges whose ends lie more than `window` places apart."""
+    prefix = F.shiftright("signature", SIGNATURE_BITS - bits)
+    members = ranked.select(F.xxhash64("pass", "space", prefix).alias("range"), "first_id")
+    crowded = materialize(members.groupBy("range").count().where(F.col("count") > window + 1).select("range"))
+    return materialize(attach(members, crowded, "range", spread_by="first_id"))
+
+
+def _with_range_links(links: DataFrame, vectors: DataFrame, crowded: DataFrame, threshold: float) -> DataFrame:
+    """Links with the same components as `links` together with all verified pairs that share a crowded range.
+
+    The members of a range's largest component are already connected, so they are compared only with the others.
+    """
+    known = connected_components(links).withColumnRenamed("member", "first_id")
+    members = attach(crowded, known, "first_id", spread_by="range", how="left")
+    members = members.withColumn("component_id", F.coalesce("component_id", "first_id"))
+    sizes = members.groupBy("range", "component_id").count()
+    largest = sizes.groupBy("range").agg(F.max(F.struct("count", "component_id"))["component_id"].alias("largest"))
+    marked = attach(members, materialize(largest), "range", spread_by="first_id")
+    marked = marked.withColumn("settled", F.col("component_id") == F.col("largest"))
+
+    keys = ["range", "left", "right"]
+    placed = tiles(marked, "range", "first_id", F.lit(1), RANGE_CHUNK_VECTORS)
+    rows = placed.join(vectors.hint("merge"), "first_id").select(*keys, "chunk", "component_id", "vector")
+    found = materialize(map_groups(rows, keys, partial(_link_tile, threshold), LINKS))
+    return found.union(known.select("component_id", "first_id"))
+
+
+def _link_tile(threshold: float, tile: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """One link for each two components that a verified pair of this tile connects."""
+    components = tile["component_id"].to_numpy()
+    left, right, close = _compare_sides(threshold, tile)
+    ones, others = np.nonzero(close & (components[left, None] != components[right]))
+    yield link_batch(*np.unique([components[left[ones]], components[right[others]]], axis=1))
+
+
+def _compare_sides(threshold: float, tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows of a tile's left and right chunk, and which of their pairs are linked, each pair once."""
+    chunks, units = tile["chunk"].to_numpy(), _unit_rows(tile["vector"])
+    left, right = (np.flatnonzero(chunks == tile[side][0].as_py()) for side in ("left", "right"))
+    close = units[left] @ units[right].T >= threshold
+    return left, right, np.triu(close, 1) if tile["left"][0] == tile["right"][0] else close
+
+
 def _link_counts(linked: DataFrame, threshold: float) -> DataFrame:
     """Per `first_id`: its `component_id` and its `links` to rows with other vectors.
 
@@ -183,11 +270,8 @@ def _mark_central(linked: DataFrame, threshold: float) -> DataFrame:
 
 
 def _count_tile(threshold: float, tile: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    chunks, copies, units = tile["chunk"].to_numpy(), tile["copies"].to_numpy(), _unit_rows(tile["vector"])
-    left, right = (np.flatnonzero(chunks == tile[side][0].as_py()) for side in ("left", "right"))
-    close = units[left] @ units[right].T >= threshold
-    if tile["left"][0] == tile["right"][0]:
-        close = np.triu(close, 1)
+    copies = tile["copies"].to_numpy()
+    left, right, close = _compare_sides(threshold, tile)
     links = np.zeros(len(tile), np.int64)
     links[left] += close @ copies[right]
     links[right] += copies[left] @ close

@@ -49,6 +49,41 @@ def test_pairs_right_at_the_threshold_are_found_at_the_stated_rate(spark):
     assert np.mean([row.n_links for row in found]) >= 0.97
 
 
+def unit(vectors):
+    return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
+
+
+def turned(rng, units, cosine):
+    """For each unit vector another one at the given cosine, in a random direction."""
+    noise = rng.standard_normal(units.shape)
+    across = unit(noise - (noise * units).sum(axis=1, keepdims=True) * units)
+    return cosine * units + math.sqrt(1 - cosine**2) * across
+
+
+def test_pairs_inside_a_dense_cluster_are_found_at_the_stated_rate(spark):
+    rng = np.random.default_rng(2)
+    cluster = turned(rng, np.tile(unit(rng.standard_normal(64)), (2500, 1)), math.sqrt(0.8))
+    vectors = np.vstack([cluster, turned(rng, cluster[:500], 0.931)]).astype(np.float32)
+    table = vectors_table(spark, [(number, vector, 0) for number, vector in enumerate(vectors.tolist())])
+    found = np.array(tuples(near_duplicate_vectors(table, window=16, recall=0.98)))[:, 1]
+    wanted = np.array(brute_force(vectors, np.zeros(len(vectors))))[:, 1]
+    assert (found <= wanted).all()
+    assert found.sum() / wanted.sum() >= 0.97
+
+
+def test_a_single_link_into_a_large_group_of_near_copies_is_found(spark):
+    rng = np.random.default_rng(3)
+    centre = unit(rng.standard_normal(64))
+    copies = turned(rng, np.tile(centre, (3000, 1)), math.cos(0.02))
+    angle = 0.02 + math.acos(0.9305)
+    outsiders = math.cos(angle) * centre + math.sin(angle) * unit(copies[:40] - math.cos(0.02) * centre)
+    vectors = np.vstack([copies, outsiders]).astype(np.float32)
+    table = vectors_table(spark, [(number, vector, 0) for number, vector in enumerate(vectors.tolist())])
+    wanted = brute_force(vectors, np.zeros(len(vectors)))
+    assert [row[1] for row in wanted[3000:]] == [1] * 40
+    assert tuples(near_duplicate_vectors(table, window=64, recall=0.99999)) == wanted
+
+
 def test_passes_grow_slowly_with_the_largest_label():
     assert [passes_needed(size, 0.93, 256, 0.9) for size in (256, 10**4, 10**6, 10**9)] == [1, 4, 11, 42]
 
