@@ -4,12 +4,16 @@ A seed is the hash of the words that a mask selects from a window, so it survive
 Seeds that a document shares with a benchmark item say how to lay the two side by side. The overlap is then verified
 word by word: it counts if some `WINDOW` aligned words hold `MATCHES` equal ones.
 
+An item of `MATCHES` words or fewer has none to spare, so it counts wherever it occurs whole, however short it is.
+An item that is a common word or phrase thus matches every document that uses it.
+
 Words are compared in lower case and without punctuation.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +31,14 @@ from shelfrank.runtime import materialize
 WINDOW, MATCHES = 15, 12
 # Wherever three substitutions fall in a window, one of these masks fits between them, so no overlap is missed.
 MASKS = ("11011111", "1110101011", "11100011101", "11010100111", "1110010010011")
-# An item of fewer than `MATCHES` words must occur whole. Below this length, that happens by chance.
-MIN_ITEM_WORDS = min(map(len, MASKS))
+# An item of fewer words than this gets a single seed, from a mask that selects all of them.
+SHORTEST_MASK = min(map(len, MASKS))
 
 # A Bloom filter of the benchmark's seeds keeps nearly all other seeds of the corpus out of the join.
 FILTER_BITS_PER_SEED, MAX_FILTER_BITS = 256, 28
 PROBE_SHIFTS = (36, 24, 12, 0)
 
+ITEM_SEEDS = "seed bigint, item bigint, item_place bigint"
 OVERLAPS = "doc_id bigint, item_id bigint, first_word bigint, last_word bigint, matched_words bigint, item_words bigint"
 
 
@@ -45,11 +50,12 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     match nothing, nor do documents without an id. Repeated rows are reported once, and other columns are ignored.
     """
     items = materialize(_hashed_items(benchmark))
-    item_seeds = materialize(items.mapInArrow(_item_seeds, "seed bigint, item bigint, item_place bigint"))
+    masks = _masks_for(items)
+    item_seeds = materialize(items.mapInArrow(partial(_item_seeds, masks), ITEM_SEEDS))
     num_seeds = item_seeds.count()
 
     texts = documents.select(F.col("doc_id").cast("bigint"), "text").where(F.col("doc_id").isNotNull())
-    hits = materialize(_likely_seeds(texts, _seed_filter(item_seeds, num_seeds)))
+    hits = materialize(_likely_seeds(texts, masks, _seed_filter(item_seeds, num_seeds)))
     joined = attach(hits, item_seeds, "seed", spread_by="doc_id", at_most=num_seeds)
     shift = F.col("place") - F.col("item_place")
     alignments = materialize(joined.groupBy("doc_id", "item").agg(F.collect_set(shift).alias("shifts")))
@@ -90,9 +96,11 @@ def _plain_words(texts: pa.Array) -> Words:
     return split_words(codes.tobytes(), bounds, AT_PUNCTUATION)
 
 
-def _seeds(hashes: np.ndarray, bounds: np.ndarray, bloom: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, ...]]:
+def _seeds(
+    hashes: np.ndarray, bounds: np.ndarray, masks: Sequence[str], bloom: np.ndarray | None = None
+) -> Iterator[tuple[np.ndarray, ...]]:
     """For each mask, the seeds that pass the filter, with the number of their text and their place in it."""
-    for number, mask in enumerate(MASKS):
+    for number, mask in enumerate(masks):
         seeds = hash_windows(hashes, (place for place, bit in enumerate(mask) if bit == "1")).view(np.int64)
         seeds += number
         starts = np.arange(len(seeds)) if bloom is None else _passing(seeds, bloom)
@@ -103,7 +111,7 @@ def _seeds(hashes: np.ndarray, bounds: np.ndarray, bloom: np.ndarray | None = No
 
 
 def _hashed_items(benchmark: DataFrame) -> DataFrame:
-    """The distinct items that are long enough: a key `item`, which is never null, `item_id` and hashed `words`."""
+    """The distinct items that have words: a key `item`, which is never null, `item_id` and hashed `words`."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_pieces(batches):
@@ -112,15 +120,22 @@ def _hashed_items(benchmark: DataFrame) -> DataFrame:
             yield pa.record_batch({"item_id": batch["item_id"], "words": hashed})
 
     texts = benchmark.select(F.col("item_id").cast("bigint"), "text").distinct()
-    items = texts.mapInArrow(split, "item_id bigint, words array<bigint>").where(F.size("words") >= MIN_ITEM_WORDS)
+    items = texts.mapInArrow(split, "item_id bigint, words array<bigint>").where(F.size("words") > 0)
     return items.withColumn("item", F.xxhash64("item_id", "words"))
 
 
-def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _masks_for(items: DataFrame) -> tuple[str, ...]:
+    """`MASKS`, and a mask without gaps for each length of item that none of them fits."""
+    lengths = items.select(F.size("words").alias("length")).where(F.col("length") < SHORTEST_MASK).distinct()
+    return (*MASKS, *sorted("1" * length for (length,) in lengths.collect()))
+
+
+def _item_seeds(masks: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        offsets = batch["words"].offsets.to_numpy()
-        for seeds, items, places in _seeds(batch["words"].flatten().to_numpy().view(np.uint64), offsets - offsets[0]):
-            yield pa.record_batch({"seed": seeds, "item": batch["item"].take(items), "item_place": places})
+        hashes, offsets = batch["words"].flatten().to_numpy().view(np.uint64), batch["words"].offsets.to_numpy()
+        for mask, (seeds, items, places) in zip(masks, _seeds(hashes, offsets - offsets[0], masks)):
+            rows = pa.record_batch({"seed": seeds, "item": batch["item"].take(items), "item_place": places})
+            yield rows if mask in MASKS else rows.filter(np.diff(offsets)[items] == len(mask))
 
 
 def _seed_filter(item_seeds: DataFrame, num_seeds: int) -> np.ndarray:
@@ -143,13 +158,13 @@ def _passing(seeds: np.ndarray, bloom: np.ndarray) -> np.ndarray:
     return places
 
 
-def _likely_seeds(texts: DataFrame, seed_filter: np.ndarray) -> DataFrame:
+def _likely_seeds(texts: DataFrame, masks: Sequence[str], seed_filter: np.ndarray) -> DataFrame:
     bloom = texts.sparkSession.sparkContext.broadcast(seed_filter)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_pieces(batches):
             words = _plain_words(batch["text"])
-            seeds, rows, places = map(np.concatenate, zip(*_seeds(words.hashes, words.bounds, bloom.value)))
+            seeds, rows, places = map(np.concatenate, zip(*_seeds(words.hashes, words.bounds, masks, bloom.value)))
             yield pa.record_batch({"seed": seeds, "doc_id": batch["doc_id"].take(rows), "place": places})
 
     return texts.mapInArrow(scan, "seed bigint, doc_id bigint, place bigint")

@@ -59,6 +59,21 @@ def test_the_query_flags_the_documents_that_quote_an_item(spark, corpus_folder,
     assert any(wanted.values())
 
 
+def test_short_items_of_every_length_are_found_where_they_occur_whole(spark):
+    items = {length: [f"item{length}word{place}" for place in range(length)] for length in range(1, MATCHES + 1)}
+    documents, wanted = [], []
+    for length, words in items.items():
+        wanted += [(len(documents), length, 0, length - 1, length, length)]
+        wanted += [(len(documents) + 1, length, 2, length + 1, length, length)]
+        documents += [words, ["some", "start", *words, "end"], [*words[:-1], "other"], words[:-1], words[1:][-1:]]
+
+    found = benchmark_overlaps(
+        texts_table(spark, enumerate(map(" ".join, documents))),
+        texts_table(spark, [(length, " ".join(words)) for length, words in items.items()], "item_id"),
+    )
+    assert tuples(found) == wanted
+
+
 def test_odd_rows(spark):
     rng = random.Random(1)
     item, short, tiny = some_words(rng, 20), some_words(rng, 9), some_words(rng, 4)
@@ -72,15 +87,16 @@ def test_odd_rows(spark):
         (5, " ".join(short)),
         (5, " ".join(short)),
         (6, " ".join(short[:-1] + tiny)),
+        (7, " ".join(short[:-1] + tiny[:-1])),
         (None, " ".join(item)),
     ]
     documents = with_clashing_columns(texts_table(spark, rows))
 
-    found = [(3, None, 200_000, 200_019, 20, 20), (4, None, 0, 19, 20, 20), (5, 2, 0, 8, 9, 9)]
+    found = [(3, None, 200_000, 200_019, 20, 20), (4, None, 0, 19, 20, 20), (5, 2, 0, 8, 9, 9), (6, 3, 8, 11, 4, 4)]
     assert tuples(benchmark_overlaps(documents, benchmark)) == found
-    assert [row[2] for row in tuples(contamination_report(documents, benchmark))] == [0, 0, 0, 1, 1, 1, 1, 0]
+    assert [row[2] for row in tuples(contamination_report(documents, benchmark))] == [0, 0, 0, 1, 1, 1, 1, 1, 0]
     kept = drop_contaminated(documents, benchmark)
-    assert kept.columns == documents.columns and [row[0] for row in tuples(kept)] == [None, 1, 2, 6]
+    assert kept.columns == documents.columns and [row[0] for row in tuples(kept)] == [None, 1, 2, 7]
 
 
 def test_empty_tables(spark):
