@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import row_chunks, sum_rows_by, to_matrix
@@ -24,6 +24,7 @@ SAMPLES_PER_PIVOT = 64
 REFINEMENTS = 10
 # The head takes each pivot's best products, this many times `k`, and never more than MAX_HEAD in all.
 HEAD_DEPTH, MAX_HEAD = 4, 16_384
+STANDING = "struct<pivot: int, distance: double, required: double>"
 
 
 @dataclass(frozen=True)
@@ -60,24 +61,19 @@ class Pivots:
         """A row per pivot with each product's affinity to it."""
         return self.scorer.grid(self.centres, products)
 
-    def standing(self) -> Column:
-        """A struct of a query's nearest `pivot` and its `distance` from it.
+    def standing(self, vectors: pa.Array, floors: np.ndarray) -> pa.Array:
+        """The `STANDING` of each query: its nearest `pivot` and its `distance` from it.
 
-        It also holds what a product is `required` to add to the query's bias in order to reach the query's `floor`.
+        It also holds what a product is `required` to add to the query's bias in order to reach the query's floor.
         """
-
-        @F.arrow_udf("pivot int, distance double, required double")
-        def locate(vectors: pa.Array, floors: pa.Array) -> pa.Array:
-            queries = to_matrix(vectors, self.scorer.width)
-            nearest = self.nearest(queries)
-            fields = {
-                "pivot": nearest.astype(np.int32),
-                "distance": vector_lengths(queries - self.centres[nearest]),
-                "required": self.scorer.lowest_raw(floors.to_numpy()) - queries[:, 0],
-            }
-            return pa.StructArray.from_arrays(list(fields.values()), list(fields))
-
-        return locate("vector", "floor")
+        queries = to_matrix(vectors, self.scorer.width)
+        nearest = self.nearest(queries)
+        fields = {
+            "pivot": nearest.astype(np.int32),
+            "distance": vector_lengths(queries - self.centres[nearest]),
+            "required": self.scorer.lowest_raw(floors) - queries[:, 0],
+        }
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
     def likely_winners(self, products: DataFrame, k: int) -> pa.Table:
         """The head of the catalog: the rows of the products with the highest affinity to some pivot."""

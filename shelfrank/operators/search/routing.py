@@ -8,6 +8,7 @@ therefore needs to reach the query's floor. Each pivot's queries are grouped in
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import row_chunks, to_lists, to_matrix
+from shelfrank.operators.search.matching import Matcher
 from shelfrank.operators.search.pivots import Pivots
 from shelfrank.operators.search.scorers import vector_lengths
 from shelfrank.operators.search.tiles import WHOLE_CATALOG, Grouped
@@ -25,6 +27,25 @@ from shelfrank.runtime import materialize
 TIER_SHARE = 0.25
 
 
+@dataclass(frozen=True, kw_only=True)
+class OpeningMatcher(Matcher):
+    """Also raises the carried `floor` of a query with a full list to its last score, and fills in its `standing`.
+
+    As a function of its own, that would give every core a second Python worker, and each would go on to hold a tile.
+    """
+
+    pivots: Pivots
+
+    def match(self, batches: Iterable[pa.RecordBatch], products: pa.Table) -> Iterator[pa.RecordBatch]:
+        for batch in Matcher.match(self, batches, products):
+            lists, floors = batch["matches"], batch["floor"].to_numpy().copy()
+            offsets = lists.offsets.to_numpy()
+            is_full = np.diff(offsets) == self.k
+            floors[is_full] = lists.values.field("score").to_numpy()[offsets[1:][is_full] - 1]
+            changed = {"floor": pa.array(floors), "standing": self.pivots.standing(batch["vector"], floors)}
+            yield pa.record_batch({name: changed.get(name, batch[name]) for name in batch.column_names})
+
+
 @dataclass(frozen=True)
 class Bounds:
     """For each of the ascending `groups`: its lowest bar, and its least and greatest distance from its pivot."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from shelfrank.functions.arrays import to_matrix
 from shelfrank.operators.ordering import draw, top_k
 from shelfrank.operators.search.matching import Matcher
-from shelfrank.operators.search.pivots import Pivots
-from shelfrank.operators.search.routing import group_queries, route
+from shelfrank.operators.search.pivots import STANDING, Pivots
+from shelfrank.operators.search.routing import OpeningMatcher, group_queries, route
 from shelfrank.operators.search.scorers import DotProduct, Scorer, pair_score, vector_lengths
 from shelfrank.operators.search.shortlists import ShortlistMatcher, Shortlists
 from shelfrank.operators.search.tiles import Grouped, match_broadcast, match_in_tiles, matches_schema
@@ -215,9 +215,9 @@ def _search_in_groups(
     tail = products.join(F.broadcast(_asins_of(head, products)), "asin", "left_anti").select(products.columns)
     typical_length = float(vector_lengths(to_matrix(head["vector"], scorer.width)).mean())
 
-    opening = _search_broadcast(queries, products, head, replace(matcher, carried=(*owner, "vector", "floor")), seen)
-    opening = opening.withColumn("floor", F.coalesce(F.get("matches", k - 1)["score"], "floor"))
-    opening = materialize(opening.withColumn("standing", pivots.standing()))
+    opener = OpeningMatcher(scorer, k, (*owner, "vector", "floor", "standing"), pivots=pivots)
+    unplaced = queries.withColumn("standing", F.lit(None).cast(STANDING))
+    opening = materialize(_search_broadcast(unplaced, products, head, opener, seen))
     grouped, bounds = group_queries(opening, pivots, typical_length)
     groups, candidates = route(grouped, tail, bounds.groups_wanting("vector"), settings.shipping_cost)
     challengers = _search_in_tiles(groups, candidates, matcher, seen, settings)

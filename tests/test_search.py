@@ -107,6 +107,20 @@ def test_a_flood_of_equal_products_gets_few_exact_scores():
     assert scorer.pairs == 2 * 20
 
 
+def test_a_large_search_chains_no_python_workers(spark, monkeypatch):
+    plans, materialize = [], strategies.materialize
+
+    def noting(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize(rows)
+
+    monkeypatch.setattr(strategies, "materialize", noting)
+    queries, products = clustered_vectors(150, 1), clustered_vectors(900, 2)
+    found = found_by(spark, queries, products, 7, settings=replace(IN_TILES, tile_side=100))
+    assert found == all_pairs(queries, products, 7)
+    assert max(plan.count("MapInArrow") + plan.count("ArrowEvalPython") for plan in plans) == 1
+
+
 def test_bounds_rule_out_most_pairs(spark, monkeypatch):
     queries, products, shares_met = clustered_vectors(1500, 3), clustered_vectors(3000, 4), []
     match_in_tiles = strategies.match_in_tiles
