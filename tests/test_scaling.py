@@ -132,6 +132,22 @@ def test_implicit_factors_are_the_same_when_a_hot_product_is_summed_in_pieces(sp
     assert np.allclose(user_factors(100), user_factors(ROWS), atol=1e-6)
 
 
+def test_implicit_factors_ship_a_vector_per_block_and_not_per_like(spark, monkeypatch):
+    train = spark.range(40_000).selectExpr("string(id % 200) reviewer_id", "string(id div 200) asin", "1 is_positive")
+    shipped = []
+
+    def counting(*inputs, **options):
+        joined = lookup(*inputs, **options)
+        shipped.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(implicit, "ITERATIONS", 1)
+    monkeypatch.setattr(implicit, "cores", lambda _: 4)
+    monkeypatch.setattr(implicit, "lookup", counting)
+    users, items = implicit.fit_implicit_factors(train, dim=4)
+    assert users.count() == items.count() == 200 and shipped == [4 * 200, 4 * 200]
+
+
 def test_a_task_sends_one_gradient_per_key(spark, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 500)
     updates = summed_per_task(skewed(spark), lambda rows: {"item": (rows["key"].to_numpy(), np.ones((len(rows), 1)))})
