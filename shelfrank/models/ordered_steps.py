@@ -1,34 +1,48 @@
 """Thousands of consecutive gradient steps of the factor model, in a few passes over their examples.
 
-Each step needs the weights that the steps before it leave, and a Spark job per step would take hours. So all steps are
+Each step needs the weights that the steps before it leave, and a Spark job per step would take hours. So many steps are
 computed side by side from a guess of those weights, at first the starting ones, and summed along time into a better
 guess. After n passes the first n steps are exact. Since a step is tiny and depends on little more than signs, the guess
 stops changing after a handful of passes, and it is then the result of taking the steps one after the other.
+
+A longer run of steps takes more passes. Time is therefore cut into spans with a bounded number of examples, which are
+settled one after the other. Each hands a weight straight to the next span that touches it.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from numpy.typing import ArrayLike
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.functions.arrays import add_rows, from_matrix, to_matrix
-from shelfrank.models.online import LEARNING_RATE, descent, pair_gradients, touched_keys, with_vectors
+from shelfrank.functions.arrays import add_rows, from_matrix, packed, to_matrix, unpacked
+from shelfrank.models.model import WEIGHT_ENCODING
+from shelfrank.models.online import LEARNING_RATE, WEIGHTS, descent, gradient_step, pair_gradients, touched_keys
 from shelfrank.models.updates import weighted_means
-from shelfrank.operators.grouping import aggregate_batches
+from shelfrank.operators.ordering import running_totals
 from shelfrank.operators.skew import lookup
-from shelfrank.runtime import materialize_iterate
-
-STEP_KEYS = ["kind", "key", "step"]
-GUESS = "kind string, key bigint, step bigint, vector array<double>, num_examples bigint"
-# The weights ahead of this step, which comes after all others, are the final ones.
-LAST_STEP = 2**63 - 1
+from shelfrank.runtime import Snapshot, cores, fresh_folder, materialize
+from shelfrank.sources.files import write_table
+
+KEYS, STEP_KEYS = ["kind", "key"], ["kind", "key", "step"]
+# A `state` is a weight's packed vector ahead of a step, followed by its number of examples. A `move` is added to it.
+MOVES = "kind string, key bigint, step bigint, state binary, move binary"
+GUESS = "kind string, key bigint, step bigint, state binary, changed boolean"
+# The weights ahead of this step or span, which comes after all others, are the final ones.
+LAST_STEP = LAST_SPAN = 2**63 - 1
 # Guesses this close differ only by the order of their sums.
 TOLERANCE = 1e-13
+# A span has about this many pairs, and a task works on the steps of about this many at once.
+SPAN_PAIRS, BUCKET_PAIRS = 65_536, 4096
+# A step with more pairs than this is a span of its own, and is shared out among all tasks.
+LARGE_STEP_PAIRS = 32_768
 
 
 def ordered_steps(weights: DataFrame, pairs: DataFrame, width: int, rate: float = LEARNING_RATE) -> DataFrame:
@@ -36,63 +50,129 @@ def ordered_steps(weights: DataFrame, pairs: DataFrame, width: int, rate: float
 
     Both tables are read often. Pairs with an unknown id are ignored.
     """
-    needed = touched_keys(pairs, "step").distinct()
-    guess = lookup(needed, weights.select("kind", "key", "vector"), ["kind", "key"], spread_by=["step"])
-    guess = materialize_iterate(guess)
-
-    for _ in range(max(pairs.select("step").distinct().count(), 1)):
-        earlier = guess.select(*STEP_KEYS, F.col("vector").alias("earlier"))
-        guess = materialize_iterate(_along_time(weights, _gradients(pairs, guess, width), width, rate))
-        change = F.array_max(F.zip_with("vector", "earlier", lambda new, old: F.abs(new - old)))
-        if guess.join(earlier, STEP_KEYS).where(change > TOLERANCE).isEmpty():
+    spark, known = weights.sparkSession, materialize(_with_known_ids(pairs, weights))
+    if known.count() <= min(SPAN_PAIRS, LARGE_STEP_PAIRS):
+        return _after_span(weights, known, width, rate).rows
+
+    folder = fresh_folder(spark, "ordered-steps")
+    spanned = write_table(_in_spans(known).hint("rebalance", "span"), f"{folder}/pairs", partition_by="span")
+    visits = touched_keys(spanned, "span").distinct().union(weights.select(F.lit(-1), *KEYS))
+    onward = visits.withColumn("due", F.lead("span", 1, LAST_SPAN).over(Window.partitionBy(*KEYS).orderBy("span")))
+    onward = write_table(onward.hint("rebalance", "span"), f"{folder}/visits", partition_by="span")
+
+    def hand_on(rows: DataFrame, span: int) -> None:
+        addressed = rows.join(onward.where(F.col("span") == span).drop("span"), KEYS).hint("rebalance", "due")
+        addressed.write.options(**WEIGHT_ENCODING).parquet(f"{folder}/weights", mode="append", partitionBy="due")
+
+    def due_in(span: int) -> DataFrame:
+        return spark.read.schema(WEIGHTS).parquet(f"{folder}/weights/due={span}")
+
+    hand_on(weights, -1)
+    for (span,) in sorted(spanned.select("span").distinct().collect()):
+        after = _after_span(due_in(span), spanned.where(F.col("span") == span).drop("span"), width, rate)
+        hand_on(after.rows, span)
+        after.release()
+    return due_in(LAST_SPAN)
+
+
+def _with_known_ids(pairs: DataFrame, weights: DataFrame) -> DataFrame:
+    known = pairs
+    for kind in ("user", "item"):
+        ids = weights.where(F.col("kind") == kind).select(F.col("key").alias(f"{kind}_id"))
+        known = lookup(known, ids, ids.columns, spread_by=["step", "user_id", "item_id"], keys_like=pairs)
+    return known
+
+
+def _in_spans(pairs: DataFrame) -> DataFrame:
+    """Add a `span` that rises with the step, after every `SPAN_PAIRS` pairs and on both sides of a large step."""
+    size = F.col("count")
+    is_large = (size > LARGE_STEP_PAIRS).cast("int")
+    totals = running_totals(pairs.groupBy("step").count(), [], ["step"], {"so_far": size, "large": is_large})
+    span = F.floor((F.col("so_far") - size) / SPAN_PAIRS) + 2 * F.col("large") - is_large
+    return lookup(pairs, totals.select("step", span.alias("span")), ["step"], spread_by=["user_id", "item_id"])
+
+
+def _after_span(weights: DataFrame, pairs: DataFrame, width: int, rate: float) -> Snapshot:
+    """The `weights` after the steps of one span."""
+    num_pairs, num_steps = pairs.agg(F.count("*"), F.count_distinct("step")).first()
+    if num_steps <= 1:
+        return Snapshot(gradient_step(weights, pairs, width, rate))
+
+    @F.arrow_udf("binary")
+    def pack(vectors: pa.Array, counts: pa.Array) -> pa.Array:
+        return packed(np.column_stack([to_matrix(vectors, width), counts]))
+
+    @F.arrow_udf("array<double>")
+    def unpack(states: pa.Array) -> pa.Array:
+        return from_matrix(unpacked(states, width + 1))
+
+    buckets, zeros = math.ceil(num_pairs / BUCKET_PAIRS), F.lit(np.zeros(width + 1).tobytes())
+    tasks = min(buckets, cores(weights.sparkSession))
+    start = weights.repartition(tasks).select(*KEYS, F.lit(None).cast("bigint"), zeros, pack("vector", "num_examples"))
+    start = Snapshot(start.toDF(*STEP_KEYS, "state", "move"))
+    ends = start.rows.withColumn("step", F.explode(F.array("step", F.lit(LAST_STEP))))
+    standstill = touched_keys(pairs, "step").distinct().select(*STEP_KEYS, zeros, zeros)
+
+    guess = Snapshot(_along_time(ends.union(standstill), width, tasks))
+    for _ in range(num_steps):
+        earlier, moves = guess, _moves(pairs, guess.rows, width, rate, buckets, tasks)
+        guess = Snapshot(_along_time(ends.union(moves), width, tasks))
+        earlier.release()
+        if not guess.rows.where("changed").count():
             break
-    final = guess.where(F.col("step") == LAST_STEP)
-    return weights.drop("num_examples", "vector").join(final, ["kind", "key"]).select(weights.columns)
-
-
-def _gradients(pairs: DataFrame, guess: DataFrame, width: int) -> DataFrame:
-    """Per weight and step, the summed gradient and the number of examples as one `update`."""
-    biases = guess.where(F.col("kind") == "global").select("step", F.col("vector")[0].alias("global_bias"))
-    scored = lookup(with_vectors(pairs, guess, "step"), biases, ["step"], spread_by=["user_id"], keys_like=pairs)
-
-    def merge(rows: pa.RecordBatch) -> pa.RecordBatch:
-        numbered = pa.table(rows.select(STEP_KEYS)).append_column("row", pa.array(np.arange(len(rows))))
-        groups = numbered.group_by(STEP_KEYS, use_threads=False).aggregate([("row", "min"), ("row", "list")])
-        groups = groups.sort_by("row_min").combine_chunks().to_batches()[0]
-        sums, members = np.zeros((len(groups), width + 1)), groups["row_list"]
-        updates = to_matrix(rows["update"].take(members.flatten()), width + 1)
-        add_rows(sums, members.value_parent_indices().to_numpy(), updates)
-        return groups.select(STEP_KEYS).append_column("update", from_matrix(sums))
-
-    def summarize(batch: pa.RecordBatch) -> pa.RecordBatch:
-        gradients = pair_gradients(batch, width, batch["global_bias"].to_numpy())
-        rows = [
-            {"kind": pa.repeat(kind, len(batch)), "key": keys, "step": batch["step"], "update": from_matrix(updates)}
-            for kind, (keys, updates) in gradients.items()
-        ]
-        return merge(pa.concat_batches(map(pa.record_batch, rows)))
-
-    schema = "kind string, key bigint, step bigint, update array<double>"
-    return aggregate_batches(scored, STEP_KEYS, summarize, merge, schema)
-
-
-def _along_time(weights: DataFrame, gradients: DataFrame, width: int, rate: float) -> DataFrame:
-    """Each weight's `vector` and `num_examples` ahead of each of its steps. A hot key streams by, a row per step."""
-    start = weights.select("kind", "key", F.lit(None), F.array_append("vector", F.col("num_examples").cast("double")))
-    end = weights.select("kind", "key", F.lit(LAST_STEP), F.array_repeat(F.lit(0.0), width + 1))
+    final = guess.rows.where(F.col("step") == LAST_STEP).select(*KEYS, unpack("state").alias("state"))
+    parts = {"num_examples": F.col("state")[width].cast("bigint"), "vector": F.slice("state", 1, width)}
+    after = Snapshot(weights.drop(*parts).join(final, KEYS).withColumns(parts).select(weights.columns))
+    start.release()
+    guess.release()
+    return after
+
+
+def _moves(pairs: DataFrame, guess: DataFrame, width: int, rate: float, buckets: int, tasks: int) -> DataFrame:
+    """The `MOVES` that the steps make from the guessed weights. All pairs and weights of a step meet in one bucket."""
+
+    def take_steps(examples: pa.Table, guessed: pa.Table) -> pa.Table:
+        examples = examples.sort_by([("user_id", "ascending"), ("item_id", "ascending")])
+        guessed = guessed.sort_by([(name, "ascending") for name in STEP_KEYS])
+        states, rows = unpacked(guessed["state"], width + 1), {}
+        for kind, keys in (("user", examples["user_id"]), ("item", examples["item_id"]), ("global", [0])):
+            ranks = _ranks(_ranks(keys) * len(examples) + _ranks(examples["step"]))
+            rows[kind] = pc.index(guessed["kind"], kind).as_py() + ranks
+        for kind in ("user", "item"):
+            examples = examples.append_column(f"{kind}_vector", from_matrix(states[rows[kind], :-1]))
+        moves = np.zeros_like(states)
+        for kind, (_, gradients) in pair_gradients(examples, width, states[rows["global"], 0]).items():
+            add_rows(moves, rows[kind], gradients)
+        moves[:, :-1] = descent(weighted_means(moves), rate)
+        return guessed.select([*STEP_KEYS, "state"]).append_column("move", packed(moves))
+
+    bucket = F.pmod(F.xxhash64(F.col("step").cast("bigint")), F.lit(buckets)).cast("int")
+    left, right = (
+        side.withColumn("bucket", bucket).repartitionById(tasks, "bucket").groupBy("bucket")
+        for side in (pairs, guess.where(F.col("step") != LAST_STEP))
+    )
+    return left.cogroup(right).applyInArrow(take_steps, MOVES)
+
+
+def _ranks(values: ArrayLike) -> np.ndarray:
+    """Each value's place among the distinct ones in ascending order."""
+    return np.unique(values, return_inverse=True)[1]
+
+
+def _along_time(moves: DataFrame, width: int, tasks: int) -> DataFrame:
+    """Sum each weight's `MOVES` into its `GUESS`, from its row without a step. A hot key streams by, a row per step."""
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         carried = np.zeros(width + 1)
         for batch in batches:
             is_step = batch["step"].is_valid().to_numpy(zero_copy_only=False)
-            moves = to_matrix(batch["update"], width + 1)
-            moves[is_step, :-1] = descent(weighted_means(moves[is_step]), rate)
-            running = np.vstack([carried, moves])
-            for first, last in pairwise([0, *(np.flatnonzero(~is_step) + 1), len(running)]):
+            running = np.vstack([carried, unpacked(batch["move"], width + 1)])
+            for first, last in pairwise([0, *(np.flatnonzero(~is_step) + 1).tolist(), len(running)]):
                 running[first:last] = running[first:last].cumsum(axis=0)
             ahead, carried = running[:-1][is_step], running[-1]
-            steps = batch.select(STEP_KEYS).filter(is_step).append_column("vector", from_matrix(ahead[:, :-1]))
-            yield steps.append_column("num_examples", pa.array(ahead[:, -1].astype(np.int64)))
+            steps = batch.drop_columns("move").filter(is_step)
+            moved = (np.abs(ahead - unpacked(steps["state"], width + 1)) > TOLERANCE).any(axis=1)
+            changed = pa.array(moved & (steps["step"].to_numpy() != LAST_STEP))
+            yield steps.select(STEP_KEYS).append_column("state", packed(ahead)).append_column("changed", changed)
 
-    rows = gradients.union(start).union(end).repartition("kind", "key").sortWithinPartitions("key", "kind", "step")
-    return rows.mapInArrow(accumulate, GUESS)
+    return moves.repartition(tasks, *KEYS).sortWithinPartitions("key", "kind", "step").mapInArrow(accumulate, GUESS)

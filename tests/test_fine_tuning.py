@@ -172,6 +172,19 @@ def test_ordered_steps_hold_across_small_batches_and_without_broadcasts(awkward,
     assert_same_rows(online.changed_weights(weights), tuned_by_hand(awkward, by_day(awkward)))
 
 
+def test_ordered_steps_hand_weights_from_span_to_span_and_around_a_large_step(awkward, awkward_data, monkeypatch):
+    model = awkward_data.model("mf")
+    examples = ratings(awkward_data.table("interactions")).distinct().orderBy("message_id").toArrow().to_pylist()
+    steps = [examples[:2], examples[2:4], examples[4:6], examples[6:-4], examples[-4:-2], examples[-2:]]
+    rows = [(at, row["user_id"], row["item_id"], row["rating"]) for at, step in enumerate(steps) for row in step]
+    rated = awkward_data.spark.createDataFrame(rows, "step long, user_id long, item_id long, rating double")
+    for name, value in {"SPAN_PAIRS": 4, "BUCKET_PAIRS": 2, "LARGE_STEP_PAIRS": 3}.items():
+        monkeypatch.setattr(f"shelfrank.models.ordered_steps.{name}", value)
+    pairs = materialize(online.count_examples(rated, "step"))
+    weights = ordered_steps(materialize(online.initial_weights(model)), pairs, model.shape.width)
+    assert_same_rows(online.changed_weights(weights), tuned_by_hand(awkward, steps))
+
+
 def test_without_ratings_nothing_changes(spark, empty):
     assert learning.online_update_daily(spark, empty.folder).isEmpty()
     assert live.online_update_stream(spark, empty.folder).isEmpty()
