@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial, reduce
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.models.model import Model
-from shelfrank.models.scoring import score_reviews
-from shelfrank.models.versions import ModelVersions, Version
+from shelfrank.models.scoring import count_scores_by_version, score_reviews
+from shelfrank.models.versions import ModelVersions
 from shelfrank.operators.evaluation import (
     METRIC_TITLES,
     classification_report,
@@ -19,7 +19,6 @@ from shelfrank.operators.evaluation import (
     model_metrics,
     pr_points,
     roc_points,
-    score_counts,
     score_quantiles,
     validation_metrics,
 )
@@ -29,6 +28,8 @@ from shelfrank.runtime import concurrently, local_table, materialize
 from shelfrank.sources.files import write_report, write_table
 
 HELD_OUT = ("val", "test")
+# This many versions are scored in one pass over the reviews, which bounds the embeddings that a task holds.
+VERSIONS_PER_PASS = 16
 DIAGNOSTICS = {
     "confusion_matrix": confusion_matrix,
     "roc_points": roc_points,
@@ -88,11 +89,12 @@ def evaluate_versions(splits: DataFrame, versions: ModelVersions, output_dir: st
     spark, history, groups = splits.sparkSession, versions.history(), ["version", "split"]
     held_out = only(splits, *HELD_OUT).dropna(subset=["reviewer_id", "asin"])
 
-    def count_scores(version: Version) -> DataFrame:
-        scored = score_reviews(held_out, versions.model(version)).withColumn("version", F.lit(version.number))
-        return materialize(score_counts(scored, groups))
+    def count_scores(first: int) -> DataFrame:
+        run = history[first : first + VERSIONS_PER_PASS]
+        models = concurrently(spark, *[partial(versions.model_since, *pair) for pair in pairwise([None, *run])])
+        return materialize(count_scores_by_version(held_out, dict(zip([version.number for version in run], models))))
 
-    counts = reduce(DataFrame.union, concurrently(spark, *[partial(count_scores, version) for version in history]))
+    counts = reduce(DataFrame.union, map(count_scores, range(0, len(history), VERSIONS_PER_PASS)))
     applied = accumulate(version.examples for version in history)
     rows = [(version.number, name, version.day, total) for version, total in zip(history, applied) for name in HELD_OUT]
     listed = local_table(spark, rows, "version int, split string, last_day date, examples_applied bigint")

@@ -2,13 +2,28 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Mapping
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.models.model import Model
+from shelfrank.functions.arrays import row_chunks, to_matrix
+from shelfrank.models.model import ITEM_KEYS, USER_KEYS, Model
 from shelfrank.operators.evaluation import predicts_positive
 from shelfrank.operators.ids import attach
+from shelfrank.operators.ordering import range_slices
 from shelfrank.operators.search import pair_score
+from shelfrank.operators.skew import lookup
+from shelfrank.runtime import cores, materialize, shuffle_partitions
+
+# A task follows about this many pairs of a user and a product through the versions of a model.
+SLICE_PAIRS = 75_000
+SCORE_COUNTS = "split string, positives bigint, negatives bigint, version int, score double"
 
 
 def score_reviews(reviews: DataFrame, model: Model, keep_unknown: bool = False) -> DataFrame:
@@ -27,3 +42,46 @@ def score_reviews(reviews: DataFrame, model: Model, keep_unknown: bool = False)
         .withColumn("predicted", predicts_positive().cast("int"))
         .drop("user_vector", "item_vector")
     )
+
+
+def count_scores_by_version(reviews: DataFrame, models: Mapping[int, Model]) -> DataFrame:
+    """The `score_counts` per `split` and `version` for consecutive versions of a model that has the service's ids.
+
+    The first model is whole; each later one needs only the embeddings that it changes. A slice of the reviews receives
+    an embedding once and then its changes, however many reviews and versions use it. Unknown keys are left out.
+    """
+    networks, first = {version: model.network for version, model in models.items()}, next(iter(models.values()))
+    width, labels = first.shape.width, {"positives": 1, "negatives": 0}
+
+    def follow(pairs: pa.Table, embeddings: pa.Table) -> pa.Table:
+        sides = {kind: np.unique(pairs[f"{kind}_id"], return_inverse=True) for kind in ("user", "item")}
+        vectors, results = {kind: np.zeros((len(keys), width)) for kind, (keys, _) in sides.items()}, []
+        for version, network in networks.items():
+            for kind, (keys, _) in sides.items():
+                changed = embeddings.filter((pc.field("version") == version) & (pc.field("kind") == kind))
+                vectors[kind][np.searchsorted(keys, changed["key"])] = to_matrix(changed["vector"], width)
+            raw = np.empty(len(pairs))
+            for rows in row_chunks(len(pairs), 16 * width):
+                raw[rows] = network.raw(*[vectors[kind][of_pair[rows]] for kind, (_, of_pair) in sides.items()])
+            dated = pairs.select(["split", *labels]).append_column("version", pa.repeat(np.int32(version), len(pairs)))
+            results.append(dated.append_column("score", pa.array(network.score(raw))))
+        return pa.concat_tables(results)
+
+    known = attach(reviews, first.users.select(*USER_KEYS), first.items.select(*ITEM_KEYS))
+    counts = [F.count_if(F.col("is_positive") == label).alias(name) for name, label in labels.items()]
+    pairs = materialize(known.groupBy("user_id", "item_id", "split").agg(*counts))
+    slices = max(math.ceil(pairs.count() / SLICE_PAIRS), cores(reviews.sparkSession))
+    pairs = range_slices(pairs, ["user_id", "item_id"], slices)
+
+    revisions = [
+        rows.select(F.lit(version), F.lit(kind), f"{kind}_id", "vector").toDF("version", "kind", "key", "vector")
+        for version, model in models.items()
+        for kind, rows in (("user", model.user_vectors()), ("item", model.item_vectors()))
+    ]
+    keyed = pairs.withColumnsRenamed({"user_id": "user", "item_id": "item"})
+    needs = materialize(keyed.unpivot("slice", ["user", "item"], "kind", "key").distinct())
+    shipped = lookup(needs, reduce(DataFrame.union, revisions), ["kind", "key"], spread_by=["slice"])
+    tasks = min(slices, shuffle_partitions(reviews.sparkSession))
+    left, right = (side.toDF(*side.columns).repartitionById(tasks, "slice") for side in (pairs, shipped))
+    scored = left.groupBy("slice").cogroup(right.groupBy("slice")).applyInArrow(follow, SCORE_COUNTS)
+    return scored.groupBy("version", "split", "score").agg(*[F.sum(name).alias(name) for name in labels])

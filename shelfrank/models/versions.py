@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,6 +66,15 @@ class ModelVersions:
         """A version as a model, by default the newest."""
         return online.as_model(materialize(self.weights(version)))
 
+    def model_since(self, earlier: Version | None, version: Version) -> Model:
+        """A version as a model, without the embeddings that it has kept from the `earlier` one, if one is given."""
+        model = online.as_model(self.weights(version))
+        if earlier is None:
+            return model
+        changed = self.table.written_after(earlier.stored_as, before=version.stored_as + 1)
+        users, items = online.embedding_tables(changed, model.network)
+        return replace(model, users=users, items=items)
+
     def continue_from(self, version: Version) -> int:
         """Undo whatever was stored after `version`, and return the `stored_as` of the version to follow it."""
         latest = self.table.latest_version()

@@ -58,6 +58,10 @@ class VersionedTable:
         """The rows of all versions that `read` merges. It will do for a set that only grows."""
         return self._scan(self._current_folders(before), matching).drop("version")
 
+    def written_after(self, version: int, before: int) -> DataFrame:
+        """The rows of `read(before)` that were written after `version`, which include all that changed since."""
+        return self._merged([folder for folder in self._current_folders(before) if folder.version > version])
+
     def start_with(self, rows: Callable[[], DataFrame]) -> None:
         """Write the `INITIAL` version, unless an earlier run has done so."""
         if self.latest_version() is None:
