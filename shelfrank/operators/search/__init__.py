@@ -7,7 +7,8 @@ columns are carried to the result.
 * Of a larger catalog only a head of likely winners is broadcast, which gives every query a score to beat. Similar
   queries are then grouped, and a group meets only a part of the other products, in tiles of bounded size. Upper
   bounds choose that part, so the result is exact.
-* A scorer without bounds meets the whole catalog, one tile per task.
+* A network also starts with a head. It then meets all other products in tiles, but runs its layers only for the pairs
+  whose upper bound reaches the score to beat.
 * An approximate search gives each cell of similar queries a shortlist, whatever the size of the catalog.
 """
 
