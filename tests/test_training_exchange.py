@@ -3,7 +3,10 @@
 import numpy as np
 import pyarrow as pa
 
+from shelfrank.models.architecture import ARCHITECTURES
 from shelfrank.models.blocks import PARCELS, cut_into_blocks, weights_of_kind
+from shelfrank.models.collaborative import CollaborativeLearner
+from shelfrank.models.early_stopping import TrainSettings
 
 
 def test_every_pair_gets_its_own_vectors_from_a_few_parcels(spark):
@@ -23,3 +26,21 @@ def test_every_pair_gets_its_own_vectors_from_a_few_parcels(spark):
     updated = blocks.updated(shards, replies, 1, lambda old, sums, is_shared: sums[:, :1])
     found = {int(row.key): row.vector[0] for row in weights_of_kind(updated, "item", 1).collect()}
     assert found == {item: sum(row % 701 for row in range(item, 3000, 97)) for item in range(97)}
+
+
+def test_parts_that_share_a_block_need_fewer_copies_and_learn_the_same(spark, monkeypatch):
+    splits = spark.range(6400).selectExpr(
+        "id row_no", "string(id % 301) reviewer_id", "string(id % 97) asin", "sign(id % 3) is_positive", "'train' split"
+    )
+
+    def after_an_epoch() -> tuple[int, np.ndarray]:
+        untrained = CollaborativeLearner.untrained(splits, ARCHITECTURES["deepfm"], TrainSettings(block_rows=200))
+        copies = sum(len(places) // 4 for row in untrained.weights.collect() for places in row.train_places)
+        learner = untrained.trained(1, 0.001)
+        vectors = [row.vector for row in sorted(learner.model().item_vectors().collect())]
+        return copies, np.concatenate([learner.network.values, [learner.train_loss], *vectors])
+
+    copies, weights = after_an_epoch()
+    monkeypatch.setattr("shelfrank.models.blocks.MAX_PARTS_PER_BLOCK", 1)
+    copies_when_apart, weights_when_apart = after_an_epoch()
+    assert copies < copies_when_apart / 2 and np.allclose(weights, weights_when_apart, atol=1e-6)
