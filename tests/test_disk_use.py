@@ -1,9 +1,14 @@
 """Loops give back the disk space of their earlier turns."""
 
+import os
+import time
+from contextlib import suppress
 from pathlib import Path
 from urllib.parse import urlparse
 
 from shelfrank.jobs.train import train_model
+from shelfrank.models.architecture import ARCHITECTURES
+from shelfrank.models.collaborative import CollaborativeLearner
 from shelfrank.models.early_stopping import TrainSettings
 from shelfrank.runtime import Snapshot, materialize
 
@@ -26,3 +31,34 @@ def test_training_leaves_no_checkpoint_of_an_epoch(spark, awkward_data, tmp_path
     trained = train_model(splits, str(tmp_path), "mf", TrainSettings(epochs=4))
     # What may stay are the pairs, their places in both splits and the untrained weights.
     assert trained.history.count() == 4 and len(checkpoints(spark) - before) <= 4
+
+
+def shuffle_files(spark) -> dict[str, int]:
+    sizes = {}
+    for root in spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString():
+        for folder, _, names in os.walk(root):
+            for name in names:
+                with suppress(FileNotFoundError):
+                    sizes[name] = os.path.getsize(f"{folder}/{name}")
+    return {name: size for name, size in sizes.items() if name.startswith("shuffle")}
+
+
+def test_validation_leaves_no_shuffled_embeddings(spark):
+    splits = spark.range(8000).selectExpr(
+        "id AS row_no",
+        "string(id div 2) AS reviewer_id",
+        "string(id % 97) AS asin",
+        "int(id % 3 > 0) AS is_positive",
+        "if(id % 2 = 0, 'val', 'train') AS split",
+    )
+    learner = CollaborativeLearner.untrained(splits, ARCHITECTURES["ncf"], TrainSettings())
+    before, allowed = shuffle_files(spark), 4000 * learner.network.width
+    assert learner.validate().auc > 0
+
+    def left_behind() -> int:
+        return sum(size for name, size in shuffle_files(spark).items() if name not in before)
+
+    deadline = time.monotonic() + 5
+    while left_behind() >= allowed and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert left_behind() < allowed
