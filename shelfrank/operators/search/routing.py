@@ -13,10 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.arrays import row_chunks, to_lists, to_matrix
+from shelfrank.functions.arrays import places_in_runs, row_chunks, to_lists, to_matrix
 from shelfrank.operators.search.matching import Matcher
 from shelfrank.operators.search.pivots import Pivots
 from shelfrank.operators.search.scorers import vector_lengths
@@ -46,6 +47,23 @@ class OpeningMatcher(Matcher):
             yield pa.record_batch({name: changed.get(name, batch[name]) for name in batch.column_names})
 
 
+@dataclass(frozen=True)
+class ClosingMatcher(Matcher):
+    """Also merges the carried `challengers`, a query's matches among other products or null, into its list."""
+
+    def match(self, batches: Iterable[pa.RecordBatch], products: pa.Table) -> Iterator[pa.RecordBatch]:
+        for batch in Matcher.match(self, batches, products):
+            sides = batch["matches"], batch["challengers"].cast(batch["matches"].type)
+            lengths = np.concatenate([pc.list_value_length(side).fill_null(0) for side in sides])
+            rows = np.repeat(np.tile(np.arange(len(batch)), len(sides)), lengths)
+            entries = pa.concat_arrays([side.flatten() for side in sides])
+            keys = pa.record_batch({"row": rows, "score": entries.field("score"), "asin": entries.field("asin")})
+            order = pc.sort_indices(keys, [("row", "ascending"), ("score", "descending"), ("asin", "ascending")])
+            kept = order.to_numpy()[places_in_runs(rows[order]) < self.k]
+            lists = to_lists(rows[kept], entries.take(kept), len(batch))
+            yield batch.drop_columns("matches").append_column("matches", lists)
+
+
 @dataclass(frozen=True)
 class Bounds:
     """For each of the ascending `groups`: its lowest bar, and its least and greatest distance from its pivot."""

@@ -15,8 +15,8 @@ from shelfrank.functions.arrays import to_matrix
 from shelfrank.operators.ordering import draw, top_k
 from shelfrank.operators.search.matching import Matcher
 from shelfrank.operators.search.pivots import STANDING, Pivots
-from shelfrank.operators.search.routing import OpeningMatcher, group_queries, route
-from shelfrank.operators.search.scorers import DotProduct, Scorer, pair_score, vector_lengths
+from shelfrank.operators.search.routing import ClosingMatcher, OpeningMatcher, group_queries, route
+from shelfrank.operators.search.scorers import DotProduct, Scorer, vector_lengths
 from shelfrank.operators.search.shortlists import ShortlistMatcher, Shortlists
 from shelfrank.operators.search.tiles import SHARD_LENGTH, Grouped, match_broadcast, match_in_tiles, matches_schema
 from shelfrank.operators.skew import lookup
@@ -26,6 +26,8 @@ from shelfrank.runtime import collect_at_most, concurrently, cores, estimated_by
 TRIALS = 2048
 # This many of them meet every product, to choose the head of the catalog for a network.
 JUDGES = 128
+# Hashing fills bands unevenly. At this share of a tile's side on average, hardly any has to be cut in two.
+BAND_FILL = 0.95
 
 
 @dataclass(frozen=True)
@@ -83,7 +85,8 @@ def rerank(
 ) -> DataFrame:
     """Each query's `k` best products among the asins in its `links`, as its list of `matches`.
 
-    Of a large catalog, the products that a sample links most often are broadcast. All other links are joined.
+    Of a large catalog, the products that a sample links most often are broadcast. For its other links, a band of
+    queries gets one copy of each product that any of them links, so no vector travels once per link.
     """
     owner = tuple(queries.drop("vector", "links").columns)
     matcher = Matcher(scorer, k, owner, links_only=True)
@@ -94,15 +97,19 @@ def rerank(
         return match_broadcast(queries, block, matcher, schema)
 
     queries = materialize(queries)
-    linked = draw(queries, owner, TRIALS, queries.count()).select(F.explode("links").alias("asin"))
+    num_queries = queries.count()
+    linked = draw(queries, owner, TRIALS, num_queries).select(F.explode("links").alias("asin"))
     most_linked = linked.groupBy("asin").count().orderBy(F.desc("count")).limit(settings.broadcast_rows(scorer))
     head = products.join(F.broadcast(most_linked), "asin", "left_semi").select(products.columns).toArrow()
 
-    links = queries.select(*owner, F.col("vector").alias("query_vector"), F.explode("links").alias("asin"))
+    bands = max(math.ceil(num_queries / (BAND_FILL * settings.tile_side)), cores(queries.sparkSession))
+    banded = queries.withColumn("group", F.pmod(F.xxhash64(F.lit("band"), *owner), F.lit(bands)).cast("int"))
+    links = banded.select(*owner, "group", F.explode("links").alias("asin"))
     others = materialize(links.join(F.broadcast(_asins_of(head, products)), "asin", "left_anti"))
-    match = F.struct(*products.drop("vector").columns, pair_score(scorer, "query_vector", "vector").alias("score"))
-    scored = lookup(others, products, ["asin"], spread_by=owner).select(*owner, match.alias("match"))
-    return _admit(match_broadcast(queries, head, matcher, schema), _best_matches(scored, k), k)
+    copies = materialize(products.join(others.select("group", "asin").distinct(), "asin"))
+    sides = Grouped.counted(banded.drop("links")), Grouped.counted(copies.select(*products.columns, "group"))
+    challengers = _merged(match_in_tiles(*sides, others, matcher, settings.tile_side), k)
+    return _admit(match_broadcast(queries, head, matcher, schema), challengers, k)
 
 
 def ranked(lists: DataFrame) -> DataFrame:
@@ -199,8 +206,12 @@ def _search_broadcast(
     matcher: Matcher,
     seen: DataFrame | None,
     repeat_if_all_seen: bool = False,
+    details: DataFrame | None = None,
 ) -> DataFrame:
-    """Match all queries with the rows in `block`, whose size also bounds each query's set of seen products."""
+    """Match all queries with the rows in `block`, whose size also bounds each query's set of seen products.
+
+    `details` adds further columns to some of the queries, by the columns that it shares with them.
+    """
     owner = matcher.carried if seen is None else seen.drop("asin").columns
     queries = queries.repartition(shuffle_partitions(queries.sparkSession), *owner)
     if seen is not None:
@@ -209,13 +220,18 @@ def _search_broadcast(
         if repeat_if_all_seen:
             links = links.where(F.size("links") < block.num_rows)
         queries = queries.join(links, owner, "left")
+    if details is not None:
+        queries = queries.join(details, [name for name in details.columns if name in queries.columns], "left")
     return match_broadcast(queries, block, matcher, matches_schema(queries, products, matcher))
 
 
 def _search_in_groups(
     queries: DataFrame, products: DataFrame, matcher: Matcher, seen: DataFrame | None, settings: SearchSettings
 ) -> DataFrame:
-    """Match all queries with the head of the catalog, then each group with the part of the tail that it needs."""
+    """Match all queries with the head of the catalog, then each group with the part of the tail that it needs.
+
+    Lists that are longer than a vector are not stored and shuffled in between; their queries meet the head again.
+    """
     scorer, k, owner = matcher.scorer, matcher.k, list(matcher.carried)
     num_queries = queries.count()
     pivots = Pivots.fit(queries, num_queries, math.ceil(num_queries / settings.shipping_cost), scorer)
@@ -225,9 +241,15 @@ def _search_in_groups(
 
     opener = OpeningMatcher(scorer, k, (*owner, "vector", "floor", "standing"), pivots=pivots)
     unplaced = queries.withColumn("standing", F.lit(None).cast(STANDING))
-    opening = materialize(_search_broadcast(unplaced, products, head, opener, seen))
+    opening, are_long = _search_broadcast(unplaced, products, head, opener, seen), k > scorer.width
+    opening = materialize(opening.drop("matches") if are_long else opening)
     grouped, bounds = group_queries(opening, pivots, typical_length)
     groups, candidates = route(grouped, tail, bounds.groups_wanting("vector"), settings.shipping_cost)
+    if are_long:
+        per_tile = _lists_per_tile(groups, candidates, matcher, seen, settings).where(F.size("matches") > 0)
+        gathered = per_tile.groupBy(*owner).agg(F.flatten(F.collect_list("matches")).alias("challengers"))
+        closer = ClosingMatcher(scorer, k, (*owner, "challengers"))
+        return _search_broadcast(queries, products, head, closer, seen, details=gathered).drop("challengers")
     challengers = _search_in_tiles(groups, candidates, matcher, seen, settings)
     return _admit(groups.rows.select(*owner, "matches"), challengers, k)
 
@@ -269,16 +291,20 @@ def _search_in_tiles(
     queries: Grouped, products: Grouped, matcher: Matcher, seen: DataFrame | None, settings: SearchSettings
 ) -> DataFrame:
     """Each query's matches among the unseen products of its group."""
+    return _merged(_lists_per_tile(queries, products, matcher, seen, settings), matcher.k)
+
+
+def _lists_per_tile(
+    queries: Grouped, products: Grouped, matcher: Matcher, seen: DataFrame | None, settings: SearchSettings
+) -> DataFrame:
     links = None if seen is None else _within_groups(seen, queries, products)
-    partial_lists = match_in_tiles(queries, products, links, matcher, settings.tile_side)
-    owner = matcher.carried
-    matches = partial_lists.repartition(*owner).select(*owner, F.explode("matches").alias("match"))
-    return _best_matches(matches, matcher.k)
+    return match_in_tiles(queries, products, links, matcher, settings.tile_side)
 
 
-def _best_matches(matches: DataFrame, k: int) -> DataFrame:
-    """From one row per query and `match`, one list of each query's `k` best."""
-    owner = matches.drop("match").columns
+def _merged(partial_lists: DataFrame, k: int) -> DataFrame:
+    """From several lists of `matches` per query, one list of its `k` best."""
+    owner = partial_lists.drop("matches").columns
+    matches = partial_lists.repartition(*owner).select(*owner, F.explode("matches").alias("match"))
     best = top_k(matches, owner, [F.desc("match.score"), "match.asin"], k)
     return best.groupBy(*owner).agg(F.sort_array(F.collect_list(F.struct("rank", "match")))["match"].alias("matches"))
 
