@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
+from shelfrank.functions.arrays import WORK_CELLS
 from shelfrank.models.architecture import ARCHITECTURES
 from shelfrank.models.blocks import PARCELS, cut_into_blocks, weights_of_kind
 from shelfrank.models.collaborative import CollaborativeLearner
@@ -44,3 +45,21 @@ def test_parts_that_share_a_block_need_fewer_copies_and_learn_the_same(spark, mo
     monkeypatch.setattr("shelfrank.models.blocks.MAX_PARTS_PER_BLOCK", 1)
     copies_when_apart, weights_when_apart = after_an_epoch()
     assert copies < copies_when_apart / 2 and np.allclose(weights, weights_when_apart, atol=1e-6)
+
+
+def test_a_large_shard_is_stepped_within_the_work_budget(spark):
+    splits = spark.range(3000).selectExpr(
+        "id AS row_no", "string(id) reviewer_id", "string(id % 97) asin", "1 is_positive", "'train' split"
+    )
+    blocks, width = cut_into_blocks(splits, block_rows=3000), 512
+    shards = blocks.into_shards(blocks.routes().selectExpr("*", f"array_repeat(float(key), {width}) vector"), width)
+
+    def reply_with_ones(block) -> pa.Table:
+        return block.reply(np.ones((len(block.vectors), width + 1), np.float32))
+
+    def add(old, sums, is_shared):
+        return old + sums[:, :-1] * (old.size <= WORK_CELLS)
+
+    replies = blocks.apply("train", blocks.located(shards, "train"), shards, width, reply_with_ones, PARCELS)
+    users = weights_of_kind(blocks.updated(shards, replies, width, add), "user", width)
+    assert users.where(f"vector = array_repeat(float(int(key) + 1), {width})").count() == 3000
