@@ -310,13 +310,16 @@ def _merged(partial_lists: DataFrame, k: int) -> DataFrame:
 
 
 def _admit(lists: DataFrame, challengers: DataFrame, k: int) -> DataFrame:
-    """Merge each query's list of challengers, if it has one, into its list."""
+    """Merge each query's list of challengers, if it has one, into its list. Null matches null in its keys."""
     owner = lists.drop("matches").columns
     keyed = F.transform(
         F.concat("matches", "challengers"), lambda match: F.struct(-match.score, match.asin, match.alias("match"))
     )
     merged = F.coalesce(F.slice(F.sort_array(keyed)["match"], 1, k), "matches").alias("matches")
-    return lists.join(challengers.withColumnRenamed("matches", "challengers"), owner, "left").select(*owner, merged)
+    renamed = {key: f"challenged_{key}" for key in owner}
+    same_query = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    challengers = challengers.withColumnsRenamed(renamed | {"matches": "challengers"})
+    return lists.join(challengers, same_query, "left").select(*owner, merged)
 
 
 def _asins_of(block: pa.Table, products: DataFrame) -> DataFrame:

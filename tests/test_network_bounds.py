@@ -61,3 +61,12 @@ def test_a_large_catalog_gives_exact_lists_from_few_passes_through_the_layers(sp
         for rank, product in enumerate(row[user % 4 :][:5], start=1)
     ]
     assert 0 < sum(shares_scored) < 0.5
+
+
+def test_a_user_with_a_null_key_gets_products_from_beyond_the_head(spark):
+    rng, shape = np.random.default_rng(2), replace(ARCHITECTURES["ncf"], dim=4, hidden=(6,))
+    network = Network(shape, np.concatenate([[0], np.ones(4), DenseStack.initial_values(shape.stack_sizes, rng)]))
+    keys = {"user": range(12), "name": [None, *"abcdefghijk"]}, {"asin": list("abcdefghijkl")}
+    sides = [spark.createDataFrame(pa.table(own | {"vector": from_matrix(rng.normal(size=(12, 8)))})) for own in keys]
+    lists = search(*sides, network, 10, settings=SearchSettings(tile_side=4))
+    assert [len(row.matches) for row in lists.collect()] == [10] * 12
