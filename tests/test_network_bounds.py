@@ -70,3 +70,19 @@ def test_a_user_with_a_null_key_gets_products_from_beyond_the_head(spark):
     sides = [spark.createDataFrame(pa.table(own | {"vector": from_matrix(rng.normal(size=(12, 8)))})) for own in keys]
     lists = search(*sides, network, 10, settings=SearchSettings(tile_side=4))
     assert [len(row.matches) for row in lists.collect()] == [10] * 12
+
+
+def random_network(name: str, rng: np.random.Generator, **sizes) -> Network:
+    shape = replace(ARCHITECTURES[name], **sizes)
+    return Network(shape, np.concatenate([[0], np.ones(shape.dim), DenseStack.initial_values(shape.stack_sizes, rng)]))
+
+
+@pytest.mark.parametrize(("name", "deviations"), [("ncf", 10), ("deepfm", 3.65)])
+def test_a_few_features_per_unit_keep_the_bound_near_the_output(name, deviations):
+    rng = np.random.default_rng(3)
+    network, (users, products) = random_network(name, rng), rng.normal(0, 0.2, (2, 300, 64))
+    outputs, _ = network.stack.forward(np.hstack(every_pair(users, products)))
+    envelope = fit_envelope(network.stack, users, products)
+    excess = envelope.over(products)(users).ravel() - outputs
+    assert excess.min() >= 0 and excess.mean() < deviations * outputs.std()
+    assert len(envelope.users.units) <= 3 * sum(network.shape.hidden)
