@@ -86,3 +86,26 @@ def test_a_few_features_per_unit_keep_the_bound_near_the_output(name, deviations
     excess = envelope.over(products)(users).ravel() - outputs
     assert excess.min() >= 0 and excess.mean() < deviations * outputs.std()
     assert len(envelope.users.units) <= 3 * sum(network.shape.hidden)
+
+
+def test_the_head_comes_best_first_and_skips_the_layers_too(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    network = random_network("deepfm", rng, dim=4, hidden=(8, 4))
+    users, products = (rng.normal(size=(count, 5)) * [3, 0.3, 0.3, 0.3, 0.3] for count in (40, 400))
+    openings, match_broadcast = [], strategies.match_broadcast
+
+    def recording(queries, block, matcher, schema):
+        openings.append((to_matrix(block["vector"], network.width), matcher.scorer))
+        return match_broadcast(queries, block, matcher, schema)
+
+    monkeypatch.setattr(strategies, "match_broadcast", recording)
+    sides = [
+        spark.createDataFrame(pa.table({key: [f"{row:03}" for row in range(len(rows))], "vector": from_matrix(rows)}))
+        for key, rows in (("user", users), ("asin", products))
+    ]
+    search(*sides, network, 5, settings=SearchSettings(tile_side=100))
+    [(head, scorer)] = openings
+    exact = network.raw(*every_pair(users, head)).reshape(len(users), -1)
+    bars = np.sort(exact[:, :10], axis=1)[:, -5]
+    scored = np.isfinite(scorer.screen(head)(users, None, bars)[0])
+    assert scored[exact >= bars[:, None]].all() and scored.mean() < 0.15
