@@ -109,3 +109,23 @@ def test_the_head_comes_best_first_and_skips_the_layers_too(spark, monkeypatch):
     bars = np.sort(exact[:, :10], axis=1)[:, -5]
     scored = np.isfinite(scorer.screen(head)(users, None, bars)[0])
     assert scored[exact >= bars[:, None]].all() and scored.mean() < 0.15
+
+
+def test_a_batch_of_users_too_small_for_a_band_still_gets_the_bounded_search(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    network, users, products = random_network("ncf", rng, dim=2, hidden=(4, 2)), *rng.normal(size=(2, 1100, 4))
+    openers, match_broadcast = [], strategies.match_broadcast
+
+    def recording(queries, block, matcher, schema):
+        openers.append(matcher.scorer)
+        return match_broadcast(queries, block, matcher, schema)
+
+    monkeypatch.setattr(strategies, "match_broadcast", recording)
+    sides = [
+        spark.createDataFrame(pa.table({key: [f"{row:04}" for row in range(len(rows))], "vector": from_matrix(rows)}))
+        for key, rows in (("user", users), ("asin", products[:50]))
+    ]
+    lists = ranked(search(*sides, network, 1, settings=SearchSettings(broadcast_bytes=64))).orderBy("user")
+    scores = network.score(network.raw(*every_pair(users, products[:50]))).reshape(len(users), -1)
+    assert [int(row.asin) for row in lists.collect()] == scores.argmax(axis=1).tolist()
+    assert [scorer.envelope is not None for scorer in openers] == [True]
