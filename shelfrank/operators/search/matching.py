@@ -53,9 +53,7 @@ class Block:
     """
 
     def __init__(self, products: pa.Table, scorer: Scorer, stripe_products: int) -> None:
-        vectors = to_matrix(products["vector"], scorer.width)
-        order = np.argsort(-scorer.promise(vectors), kind="stable")
-        self.vectors = vectors[order]
+        order, self.vectors = _most_promising_first(products["vector"], scorer)
         self.details = {name: products[name].take(order).combine_chunks() for name in _detail_names(products)}
         self.tie_order = pc.rank(self.details["asin"]).to_numpy()
         self.earlier_copies = _count_earlier_copies(self.vectors, self.tie_order)
@@ -89,15 +87,17 @@ class Matcher:
     links_only: bool = False
 
     def match(self, batches: Iterable[pa.RecordBatch], products: pa.Table) -> Iterator[pa.RecordBatch]:
+        # Workers are reused, and NumPy cannot draw on the memory that earlier tasks left in Arrow's pool.
+        pa.default_memory_pool().release_unused()
         block = Block(products, self.scorer, max(len(products), 1) if self.links_only else STRIPE_PRODUCTS)
         for batch in batches:
-            queries, floors = to_matrix(batch["vector"], self.scorer.width), batch["floor"].to_numpy()
-            has_links = "links" in batch.column_names
+            floors, has_links = batch["floor"].to_numpy(), "links" in batch.column_names
             links = block.locate(batch["links"] if has_links else pa.array([], pa.list_(pa.string())))
-            for rows in row_chunks(len(queries), STRIPE_PRODUCTS):
+            for rows in row_chunks(len(batch), STRIPE_PRODUCTS):
                 own = slice(*np.searchsorted(links.rows, [rows.start, rows.stop]))
                 own_links = Cells(links.rows[own] - rows.start, links.columns[own])
-                winners = self._winners(block, queries[rows], floors[rows], own_links)
+                queries = to_matrix(batch["vector"][rows], self.scorer.width)
+                winners = self._winners(block, queries, floors[rows], own_links)
                 carried = batch.select(self.carried)[rows]
                 yield carried.append_column("matches", block.lists(winners, len(carried)))
 
@@ -169,9 +169,22 @@ def _detail_names(products: pa.Table) -> list[str]:
     return [name for name in products.column_names if name != "vector"]
 
 
+def _most_promising_first(column: pa.ChunkedArray, scorer: Scorer) -> tuple[np.ndarray, np.ndarray]:
+    """That order of the rows, and the vectors in it. One matrix is filled twice, so that no second one is needed."""
+    vectors = np.empty((len(column), scorer.width))
+
+    def filled(places: np.ndarray) -> np.ndarray:
+        for rows in row_chunks(len(vectors), 16 * scorer.width):
+            vectors[places[rows]] = to_matrix(column[rows], scorer.width)
+        return vectors
+
+    order = np.argsort(-scorer.promise(filled(np.arange(len(vectors)))), kind="stable")
+    return order, filled(np.argsort(order))
+
+
 def _count_earlier_copies(vectors: np.ndarray, tie_order: np.ndarray) -> np.ndarray:
-    as_bytes = pa.Array.from_buffers(pa.binary(8 * vectors.shape[1]), len(vectors), [None, pa.py_buffer(vectors)])
-    kinds = as_bytes.dictionary_encode().indices.to_numpy()
+    as_bytes = vectors.view(f"S{8 * vectors.shape[1]}")[:, 0]
+    kinds = np.searchsorted(as_bytes, as_bytes, sorter=np.argsort(as_bytes))
     order = np.lexsort((tie_order, kinds))
     return places_in_runs(kinds[order])[np.argsort(order)]
 

@@ -5,8 +5,9 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
-from shelfrank.functions.arrays import WORK_CELLS
+from shelfrank.functions.arrays import WORK_CELLS, from_matrix
 from shelfrank.operators.search import DotProduct
+from shelfrank.operators.search.matching import Matcher
 from shelfrank.operators.search.pivots import Pivots
 from tests.test_search import WIDTH, clustered_vectors, vector_rows
 
@@ -22,3 +23,14 @@ def test_many_pivots_find_their_leaders_within_the_work_budget():
 
     rows = pa.Table.from_batches(leaders).to_pandas().sort_values(["pivot", "affinity"]).groupby("pivot").tail(3)
     assert rows.asin.astype(int).tolist() == np.argsort(pivots.affinities(products))[:, -3:].ravel().tolist()
+
+
+def test_a_tile_copies_its_products_once_per_precision_and_its_queries_in_slices():
+    vectors = np.random.default_rng(0).normal(size=(20_000, 101))
+    rows = pa.table({"asin": np.arange(len(vectors)).astype(str), "vector": from_matrix(vectors)})
+    queries = rows.append_column("floor", pa.repeat(1e6, len(rows))).to_batches()
+    tracemalloc.start()
+    num_lists = sum(map(len, Matcher(DotProduct(101), 3, ("asin",)).match(queries, rows)))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert num_lists == len(rows) and peak < 2 * vectors.nbytes
