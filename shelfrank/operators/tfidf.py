@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.arrays import from_matrix, to_lists
+from shelfrank.functions.arrays import from_matrix, row_chunks, to_lists
 from shelfrank.functions.numbers import double_array
 from shelfrank.functions.tokens import Tokens, terms
 from shelfrank.operators.cleaning import TEXT_COLUMNS
@@ -140,10 +140,15 @@ def _count_per_product(texts: DataFrame, tokenize: Tokenizer, chosen: list[str])
 
     def add_up(batch: pa.RecordBatch) -> pa.RecordBatch:
         products = batch["asin"].dictionary_encode()
-        owners = products.indices.to_numpy().astype(np.int64)[pc.list_parent_indices(batch["term_nos"])]
-        cells, cell_of_entry = np.unique(owners * stride + batch["term_nos"].flatten(), return_inverse=True)
-        totals = np.bincount(cell_of_entry, batch["term_counts"].flatten()).astype(np.int64)
-        return per_product(products.dictionary, cells, totals)
+        numbers, parts = products.indices.to_numpy().astype(np.int64), []
+        for some in row_chunks(len(products.dictionary), 4 * stride):
+            chosen = np.flatnonzero((numbers >= some.start) & (numbers < some.stop))
+            rows = batch.take(chosen)
+            owners = (numbers[chosen] - some.start)[pc.list_parent_indices(rows["term_nos"]).to_numpy()]
+            totals = np.bincount(owners * stride + rows["term_nos"].flatten(), rows["term_counts"].flatten())
+            cells = np.flatnonzero(totals)
+            parts.append(per_product(products.dictionary[some], cells, totals[cells].astype(np.int64)))
+        return pa.concat_batches(parts) if parts else batch
 
     return aggregate_batches(texts, ["asin"], count, add_up, TERM_COUNTS)
 

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from shelfrank.functions.arrays import WORK_CELLS, from_matrix
+from shelfrank.operators import tfidf
 from shelfrank.operators.search import DotProduct
 from shelfrank.operators.search.matching import Matcher
 from shelfrank.operators.search.pivots import Pivots
@@ -34,3 +35,18 @@ def test_a_tile_copies_its_products_once_per_precision_and_its_queries_in_slices
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert num_lists == len(rows) and peak < 2 * vectors.nbytes
+
+
+def test_partial_term_counts_are_added_up_within_the_work_budget(monkeypatch):
+    monkeypatch.setattr(tfidf, "aggregate_batches", lambda frame, keys, summarize, merge, schema: merge)
+    add_up = tfidf._count_per_product(None, None, list(map(str, range(100))))
+    asins, counts = np.arange(30_000).astype(str), np.random.default_rng(0).integers(1, 9, (2, 30_000, 20))
+    terms = from_matrix((np.arange(30_000)[:, None] % 80 + np.arange(20)).astype(np.int32))
+    partials = [pa.record_batch({"asin": asins, "term_nos": terms, "term_counts": from_matrix(own)}) for own in counts]
+    both = pa.concat_batches(partials)
+    tracemalloc.start()
+    totals = add_up(both)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert totals.columns == [pa.array(asins), terms, from_matrix(counts.sum(axis=0))] and peak < 3 * 8 * WORK_CELLS
+    assert len(add_up(both[:0])) == 0
