@@ -129,3 +129,34 @@ def test_a_batch_of_users_too_small_for_a_band_still_gets_the_bounded_search(spa
     scores = network.score(network.raw(*every_pair(users, products[:50]))).reshape(len(users), -1)
     assert [int(row.asin) for row in lists.collect()] == scores.argmax(axis=1).tolist()
     assert [scorer.envelope is not None for scorer in openers] == [True]
+
+
+def keyed_vectors(spark, key: str, rows: np.ndarray):
+    keys = [f"{row:03}" for row in range(len(rows))]
+    return spark.createDataFrame(pa.table({key: keys, "vector": from_matrix(rows)}))
+
+
+def test_tiers_of_similar_users_get_tighter_bounds_and_exact_lists(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    network = random_network("ncf", rng, dim=2, hidden=(8, 4))
+    users, products = rng.normal(size=(600, 4)) * [0.01, 0.01, 3, 0.01], rng.normal(size=(400, 4))
+    excesses, match_in_tiles = [], strategies.match_in_tiles
+
+    def comparing(groups, candidates, links, matcher, side):
+        for_all = network.fitted(users, products)
+        for tier, scorer in enumerate(matcher.scorers):
+            own = to_matrix(groups.rows.where(f"group = {tier}").toArrow()["vector"], 4)[:, 2:]
+            outputs, _ = network.stack.forward(np.hstack(every_pair(own, products[:, 2:])))
+            bounds = [fitted.envelope.over(products[:, 2:])(own).ravel() for fitted in (scorer, for_all)]
+            excesses.append(np.median(bounds - outputs, axis=1))
+        return match_in_tiles(groups, candidates, links, matcher, side)
+
+    monkeypatch.setattr(strategies, "match_in_tiles", comparing)
+    scores = network.score(network.raw(*every_pair(users, products))).reshape(len(users), -1)
+    order = np.argsort(-scores, axis=1, kind="stable")
+    seen = spark.createDataFrame([(f"{user:03}", f"{row[0]:03}") for user, row in enumerate(order)], ["user", "asin"])
+    sides = keyed_vectors(spark, "user", users), keyed_vectors(spark, "asin", products)
+    lists = ranked(search(*sides, network, 5, seen=seen, settings=SearchSettings(tile_side=160)))
+    assert [int(row.asin) for row in lists.orderBy("user", "rank").collect()] == order[:, 1:6].ravel().tolist()
+    per_tier, for_all = np.mean(excesses, axis=0)
+    assert len(excesses) == 4 and per_tier < 0.75 * for_all
