@@ -160,3 +160,16 @@ def test_tiers_of_similar_users_get_tighter_bounds_and_exact_lists(spark, monkey
     assert [int(row.asin) for row in lists.orderBy("user", "rank").collect()] == order[:, 1:6].ravel().tolist()
     per_tier, for_all = np.mean(excesses, axis=0)
     assert len(excesses) == 4 and per_tier < 0.75 * for_all
+
+
+@pytest.mark.parametrize("settings", [SearchSettings(), SearchSettings(tile_side=20), SearchSettings(64, 400)])
+def test_each_user_gets_an_exact_list_of_their_own_length(spark, settings):
+    rng = np.random.default_rng(7)
+    network = random_network("ncf", rng, dim=2, hidden=(4,))
+    users, products = rng.normal(size=(30, 4)), rng.normal(size=(900, 4))
+    scores = network.score(network.raw(*every_pair(users, products))).reshape(len(users), -1)
+    asking = keyed_vectors(spark, "user", users).selectExpr("*", "int(user) % 10 + 1 AS wanted")
+    lists = search(asking, keyed_vectors(spark, "asin", products), network, 10, length="wanted", settings=settings)
+    assert [[int(match.asin) for match in matches] for _, matches in sorted(lists.collect())] == [
+        row[: user % 10 + 1].tolist() for user, row in enumerate(np.argsort(-scores, axis=1, kind="stable"))
+    ]
