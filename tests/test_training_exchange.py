@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
-from shelfrank.functions.arrays import WORK_CELLS
+from shelfrank.functions.arrays import WORK_CELLS, squeezed, unsqueezed
 from shelfrank.models.architecture import ARCHITECTURES
 from shelfrank.models.blocks import PARCELS, cut_into_blocks, weights_of_kind
 from shelfrank.models.collaborative import CollaborativeLearner
@@ -63,3 +63,24 @@ def test_a_large_shard_is_stepped_within_the_work_budget(spark):
     replies = blocks.apply("train", blocks.located(shards, "train"), shards, width, reply_with_ones, PARCELS)
     users = weights_of_kind(blocks.updated(shards, replies, width, add), "user", width)
     assert users.where(f"vector = array_repeat(float(int(key) + 1), {width})").count() == 3000
+
+
+def test_squeezing_keeps_every_bit():
+    any_bits = np.random.default_rng(0).integers(2**32, size=(3000, 3), dtype=np.uint32).view(np.float32)
+    parts = [any_bits, any_bits[::2], any_bits[:0], np.float32([[-0.0, np.inf, np.nan]])]
+    found = [unsqueezed(value, 3) for value in squeezed(parts)]
+    assert [(part.shape, part.tobytes()) for part in found] == [(part.shape, part.tobytes()) for part in parts]
+
+
+def test_parcels_are_smaller_than_the_vectors_in_them(spark):
+    splits = spark.range(3000).selectExpr(
+        "id AS row_no", "string(id) reviewer_id", "string(id % 97) asin", "1 is_positive", "'train' split"
+    )
+    blocks, width = cut_into_blocks(splits, block_rows=3000), 63
+    shards = blocks.into_shards(blocks.routes().selectExpr("*", f"array_repeat(float(key), {width}) vector"), width)
+
+    def reply_with_noise(block) -> pa.Table:
+        return block.reply(np.random.default_rng(0).standard_normal((len(block.vectors), width + 1), np.float32))
+
+    [reply] = blocks.apply("train", blocks.located(shards, "train"), shards, width, reply_with_noise, PARCELS).collect()
+    assert len(reply.vectors) < 0.87 * 3097 * (width + 1) * 4
