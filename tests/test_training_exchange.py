@@ -5,7 +5,7 @@ import pyarrow as pa
 
 from shelfrank.functions.arrays import WORK_CELLS, squeezed, unsqueezed
 from shelfrank.models.architecture import ARCHITECTURES
-from shelfrank.models.blocks import PARCELS, cut_into_blocks, weights_of_kind
+from shelfrank.models.blocks import PARCELS, Blocks, cut_into_blocks, weights_of_kind
 from shelfrank.models.collaborative import CollaborativeLearner
 from shelfrank.models.early_stopping import TrainSettings
 
@@ -84,3 +84,28 @@ def test_parcels_are_smaller_than_the_vectors_in_them(spark):
 
     [reply] = blocks.apply("train", blocks.located(shards, "train"), shards, width, reply_with_noise, PARCELS).collect()
     assert len(reply.vectors) < 0.87 * 3097 * (width + 1) * 4
+
+
+def test_vectors_that_one_block_trains_are_stepped_there_and_not_shuffled_again(spark, monkeypatch):
+    splits = spark.range(3000).selectExpr(
+        "id AS row_no", "string(id % 701) reviewer_id", "string(id % 97) asin", "1 is_positive", "'train' split"
+    )
+    blocks = cut_into_blocks(splits, block_rows=1000)
+    shards = blocks.into_shards(blocks.routes().selectExpr("*", "array(float(key)) AS vector"), width=1)
+    shuffled_again, updated = [], Blocks.updated
+
+    def recording(self, moved, *others, **options):
+        shuffled_again.extend(len(row.vectors) // 4 for row in moved.collect())
+        return updated(self, moved, *others, **options)
+
+    def count_pairs(block) -> np.ndarray:
+        counts = np.bincount(np.append(block.users, block.items), minlength=len(block.vectors))
+        return np.column_stack([counts, counts]).astype(np.float32)
+
+    monkeypatch.setattr(Blocks, "updated", recording)
+    located = blocks.located(shards, "train")
+    stepped = blocks.stepped(located, shards, 1, count_pairs, lambda old, sums, is_shared: 100 * old + sums[:, :1])
+    for kind, count in (("user", 701), ("item", 97)):
+        found = {int(row.key): row.vector[0] for row in weights_of_kind(stepped, kind, 1).collect()}
+        assert found == {key: 100 * key + len(range(key, 3000, count)) for key in range(count)}
+    assert sum(shuffled_again) == 97
